@@ -1,0 +1,55 @@
+"""Rows that one batch hands to the next, for steps that need window functions.
+
+Spark has no window functions on streams, and its custom state operators give all of a key's rows to
+one Python call. Carrying the few rows that are still in play lets such a step be an ordinary batch
+plan, which combines and splits hot keys like any other.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from kerbflow import filesystem
+from kerbflow.functions.times import seconds
+from kerbflow.sinks.commits import commit_folder, commit_once
+from kerbflow.sinks.tables import empty_rows
+from kerbflow.streaming.runtime import Batch, StreamOptions
+
+_KEPT_BATCHES = 10
+
+
+class CarryOver:
+    """Each batch's rows with the declared ``columns`` (DDL), stored with the job's checkpoint.
+
+    Rows also have ``arrived_at`` and ``expires_at``. A row is carried until the latest arrival has
+    passed its expiry.
+    """
+
+    def __init__(self, options: StreamOptions, columns: str):
+        self._folder = f"{options.checkpoint}/carry-over"
+        self._disorder_seconds = options.disorder_seconds
+        self._schema = StructType.fromDDL(
+            f"{columns}, arrived_at timestamp_ntz, expires_at timestamp_ntz"
+        )
+        self._written_here: list[str] = []
+
+    def carried_into(self, batch: Batch) -> DataFrame:
+        """The rows that the batch before has saved and that have not expired."""
+        if batch.number == 0:
+            return empty_rows(batch.rows.sparkSession, self._schema)
+        clock = self._read(batch, batch.number - 1).agg(F.max("arrived_at")).scalar()
+        in_play = F.col("expires_at") + seconds(self._disorder_seconds) > clock
+        return self._read(batch, batch.number - 1).where(in_play)
+
+    def save(self, batch: Batch, rows: DataFrame) -> DataFrame:
+        """Store a batch's rows and return them. A repeated batch gets what its first run stored."""
+        spark, name = rows.sparkSession, str(batch.number)
+        if commit_once(rows.to(self._schema), self._folder, "parquet", name):
+            self._written_here.append(commit_folder(self._folder, name))
+        if len(self._written_here) > _KEPT_BATCHES:
+            filesystem.remove(spark, self._written_here.pop(0))
+        return self._read(batch, batch.number)
+
+    def _read(self, batch: Batch, number: int) -> DataFrame:
+        reader = batch.rows.sparkSession.read.schema(self._schema)
+        return reader.parquet(commit_folder(self._folder, str(number)))
