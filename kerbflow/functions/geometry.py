@@ -1,7 +1,4 @@
-"""Planar and spherical geometry on degrees, with x = longitude and y = latitude.
-
-An *edge* is a struct ``(x1, y1, x2, y2)`` that points north: ``y1 <= y2``.
-"""
+"""Planar and spherical geometry on degrees, with x = longitude and y = latitude."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,60 +36,12 @@ def grid_cell(coordinate: Column, cells_per_unit: float) -> Column:
     return F.floor(coordinate * float(cells_per_unit))
 
 
-def ring_edges(ring: Column) -> Column:
-    """The edges of a closed list of [x, y] positions.
-
-    Edges point north, and level ones east, so two features that share a border compute exactly the
-    same numbers for it, whichever way their rings wind.
-    """
-
-    def edge(a: Column, b: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            return F.struct(
-                start[0].alias("x1"), start[1].alias("y1"), end[0].alias("x2"), end[1].alias("y2")
-            )
-
-        forward = (a[1] < b[1]) | ((a[1] == b[1]) & (a[0] <= b[0]))
-        return F.when(forward, between(a, b)).otherwise(between(b, a))
-
-    return _map_neighbours(ring, edge)
-
-
 def is_clockwise(ring: Column) -> Column:
     """Whether a closed list of [x, y] positions winds clockwise."""
     base = F.get(ring, 0)[1]
-    strips = _map_neighbours(ring, lambda a, b: (b[0] - a[0]) * ((a[1] - base) + (b[1] - base)))
-    return F.aggregate(strips, F.lit(0.0), lambda area, strip: area + strip) > 0
-
-
-def _map_neighbours(ring: Column, combine) -> Column:
-    pairs = F.greatest(F.size(ring) - 1, F.lit(0))
-    return F.zip_with(F.slice(ring, 1, pairs), F.slice(ring, 2, pairs), combine)
-
-
-def _side(edge: Column, x: Column, y: Column) -> Column:
-    """Positive to the left of the edge, negative to its right and zero on its line."""
-    return (edge.x2 - edge.x1) * (y - edge.y1) - (edge.y2 - edge.y1) * (x - edge.x1)
-
-
-def lies_on(edge: Column, x: Column, y: Column) -> Column:
-    """Whether a point lies on an edge, its two ends included."""
-    return (
-        y.between(edge.y1, edge.y2)
-        & x.between(F.least(edge.x1, edge.x2), F.greatest(edge.x1, edge.x2))
-        & (_side(edge, x, y) == 0)
+    strips = F.zip_with(
+        ring,
+        F.slice(ring, 2, F.size(ring)),
+        lambda a, b: F.zeroifnull((b[0] - a[0]) * ((a[1] - base) + (b[1] - base))),
     )
-
-
-def ray_crosses(edge: Column, x: Column, y: Column) -> Column:
-    """Whether the ray from a point to the east crosses an edge, its north end excluded."""
-    return (edge.y1 <= y) & (y < edge.y2) & (_side(edge, x, y) > 0)
-
-
-def distance_to_edge(edge: Column, x: Column, y: Column) -> Column:
-    """The planar distance from a point to the nearest point of an edge."""
-    run, rise = edge.x2 - edge.x1, edge.y2 - edge.y1
-    east, north = x - edge.x1, y - edge.y1
-    foot = F.try_divide(east * run + north * rise, run * run + rise * rise)
-    along = F.least(F.greatest(foot, F.lit(0.0)), F.lit(1.0))
-    return F.hypot(east - along * run, north - along * rise)
+    return F.aggregate(strips, F.lit(0.0), lambda area, strip: area + strip) > 0

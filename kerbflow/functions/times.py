@@ -30,12 +30,12 @@ def time_literal(moment: datetime) -> Column:
     """A constant ``timestamp_ntz``; a moment with a zone is converted to UTC."""
     if moment.tzinfo is not None:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def seconds(count: int | Column) -> Column:
+def seconds(count: int) -> Column:
     """An interval of ``count`` seconds."""
-    return F.make_dt_interval(secs=F.lit(count))
+    return F.expr(f"INTERVAL {count:d} SECONDS")
 
 
 def _epoch() -> Column:
@@ -78,7 +78,7 @@ def midnight(time: Column) -> Column:
 
 def shift_years(time: Column, years: int) -> Column:
     """The same time ``years`` calendar years later; 29 February becomes 28 where it must."""
-    return time + F.make_ym_interval(F.lit(years))
+    return time + F.expr(f"INTERVAL {years:d} YEARS")
 
 
 def in_shifted_week(time: Column, as_of: datetime, years: int) -> Column:
@@ -108,10 +108,10 @@ def peak_period(hour: Column) -> Column:
     )
 
 
-def parse_iso_time(text: Column, allow_fraction: bool = True) -> Column:
-    """The time written as YYYY-MM-DDTHH:MM:SS; null for other forms and impossible times."""
+def iso_time_sql(text: str, allow_fraction: bool = True) -> str:
+    """SQL for the time written as YYYY-MM-DDTHH:MM:SS; null for other forms and impossible times."""
     pattern = _ISO_SECONDS + (_ISO_FRACTION if allow_fraction else "") + r"\z"
-    return F.when(text.rlike(pattern), text.try_cast("timestamp_ntz"))
+    return f"if({text} RLIKE r'{pattern}', try_cast({text} AS timestamp_ntz), NULL)"
 
 
 def iso_text(time: Column) -> Column:

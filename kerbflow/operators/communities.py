@@ -14,6 +14,28 @@ from kerbflow.workspace import materialize, materialize_and_measure
 # Moving nodes goes on while a sweep adds at least this much modularity.
 _LEAST_GAIN = 1e-3
 
+# A community's pull on a node is the weight between them less what chance would give. Of two lone
+# nodes only the one of lower standing may move, or they would just trade places.
+_CHOICES = """
+    WITH options AS (
+        SELECT source AS node, community, volume, alone, sum(weight) AS whole_weight,
+               sum(if(source = target, 0, weight)) AS weight_to_others,
+               bool_or(source = target) AS is_home,
+               sum(sum(weight)) OVER (PARTITION BY source) AS degree
+        FROM {ties} GROUP BY source, community, volume, alone),
+    rated AS (
+        SELECT *, struct(
+            weight_to_others - degree / :total * if(is_home, volume - degree, volume) AS pull,
+            is_home, struct(volume, community) AS standing, alone) AS rating
+        FROM options)
+    SELECT node, degree, modularity, home.standing.community AS community,
+           if(home.alone AND best.alone AND best.standing < home.standing, home, best)
+               .standing.community AS choice
+    FROM (SELECT node, degree, max(rating) AS best, max(if(is_home, rating, NULL)) AS home,
+                 sum(if(is_home, whole_weight - degree / :total * volume, 0)) / :total AS modularity
+          FROM rated GROUP BY node, degree)
+"""
+
 
 def find_communities(links: DataFrame) -> DataFrame:
     """Each ``node`` and its ``community``, which is named after its least node.
@@ -75,39 +97,11 @@ def _improve(graph: DataFrame, members: DataFrame, total: float) -> tuple[DataFr
 
 def _sweep(graph: DataFrame, members: DataFrame, total: float) -> DataFrame:
     """Each node's part of the present ``modularity``, and its ``choice`` of community."""
-    together, is_loop = Window.partitionBy("community"), F.col("source") == F.col("target")
-    neighbours = members.select(
-        F.col("node").alias("target"),
+    neighbours = members.selectExpr(
+        "node AS target",
         "community",
-        F.sum("degree").over(together).alias("volume"),
-        (F.count("*").over(together) == 1).alias("alone"),
-    )
-    options = (
-        graph.join(neighbours, "target")
-        .groupBy(F.col("source").alias("node"), "community", "volume", "alone")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("ties"),
-            F.bool_or(is_loop).alias("is_home"),
-        )
-        .withColumn("degree", F.sum("weight").over(Window.partitionBy("node")))
-    )
-    is_home, degree, volume = F.col("is_home"), F.col("degree"), F.col("volume")
-    pull = F.col("ties") - degree / total * F.when(is_home, volume - degree).otherwise(volume)
-    standing = F.struct(volume, "community").alias("standing")
-    option = F.struct(pull.alias("pull"), is_home, standing, "alone")
-    chosen = options.groupBy("node", degree).agg(
-        F.max(option).alias("best"),
-        F.max(F.when(is_home, option)).alias("home"),
-        F.sum(F.when(is_home, (F.col("weight") - degree / total * volume) / total)).alias("modularity"),
-    )
-    best, home = F.col("best"), F.col("home")
-    # Of two lone nodes only the lighter one may move, or they would just trade places.
-    waits = home.alone & best.alone & (best.standing < home.standing)
-    return chosen.select(
-        "node",
-        degree,
-        home.standing.community.alias("community"),
-        F.when(waits, home).otherwise(best).standing.community.alias("choice"),
-        "modularity",
+        "sum(degree) OVER (PARTITION BY community) AS volume",
+        "count(*) OVER (PARTITION BY community) = 1 AS alone",
     )
+    ties = graph.join(neighbours.hint("shuffle_hash"), "target")
+    return graph.sparkSession.sql(_CHOICES, {"total": float(total)}, ties=ties)

@@ -4,7 +4,7 @@ Each one runs until its result is proven, not for a fixed number of steps, and c
 a reliable checkpoint every few steps.
 """
 
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +17,8 @@ _WALK_STEPS_PER_CHECKPOINT = 6
 _RELAXATIONS_PER_CHECKPOINT = 4
 _CONTRACTIONS_PER_CHECKPOINT = 2
 
+_IS_LOOP = "source = target"
+
 
 def with_loops(links: DataFrame) -> DataFrame:
     """Add a link of ``weight`` 0 from every node to itself, along which a step keeps its value."""
@@ -26,9 +28,7 @@ def with_loops(links: DataFrame) -> DataFrame:
 
 def both_ways(links: DataFrame, *carried: str) -> DataFrame:
     """Every link as it is and reversed."""
-    forward = F.struct("source", "target")
-    backward = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    return links.select(F.inline(F.array(forward, backward)), *carried)
+    return links.selectExpr("stack(2, source, target, target, source) AS (source, target)", *carried)
 
 
 def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -43,38 +43,45 @@ def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """
     leaving = F.sum("weight").over(Window.partitionBy("source"))
     chances = with_loops(links).withColumn("weight", F.zeroifnull(F.try_divide("weight", leaving)))
-    steps = range(_WALK_STEPS_PER_CHECKPOINT)
-    visits = [f"visits_{step}" for step in range(len(steps) + 1)]
-    changes = [f"({visits[step + 1]} - {visits[step]})" for step in steps]
-    products = F.expr(f"array({', '.join(f'sum({a} * {b})' for a, b in product(changes, changes))})")
+
+    # A node carries its visits after each of the last steps, the newest last.
+    visits = [f"visits_{step}" for step in range(_WALK_STEPS_PER_CHECKPOINT + 1)]
+    step = [F.expr(f"max(if({_IS_LOOP}, {new}, NULL)) AS {old}") for old, new in pairwise(visits)]
+    step.append(F.expr(f"1 + {damping!r}D * sum(weight * {visits[-1]}) AS {visits[-1]}"))
+    changes = [f"({new} - {old})" for old, new in pairwise(visits)]
+    products = ", ".join(f"sum({a} * {b})" for a, b in product(changes, changes))
+    figures = {
+        "change": F.expr(f"coalesce(max(abs({changes[-1]})), 0)"),
+        "total": F.expr(f"coalesce(sum({visits[-1]}), 1)"),
+        "products": F.expr(f"array({products})"),
+    }
 
     with iterating_over(chances, "source") as chances:
-        walk = chances.where(_is_loop()).select("source", F.lit(1 / (1 - damping)).alias(visits[0]))
+        walk, start, change_to_beat = chances.where(_IS_LOOP), f"{1 / (1 - damping)!r}D", np.inf
         while True:
-            for step in steps:
-                kept = [F.max(F.when(_is_loop(), F.col(name))).alias(name) for name in visits[: step + 1]]
-                inflow = F.sum(F.col("weight") * F.col(visits[step]))
-                walk = _send(chances, walk, *kept, (1 + damping * inflow).alias(visits[step + 1]))
-            walk, seen = materialize_and_measure(
-                walk, change=F.max(F.abs(F.expr(changes[-1]))), total=F.sum(visits[-1]), products=products
-            )
+            walk = walk.selectExpr("source", *(f"{start} AS {name}" for name in visits))
+            for _ in changes:
+                walk = _send(chances, walk, step)
+            walk, seen = materialize_and_measure(walk, **figures)
             # Dividing by the total can double the error.
-            if (seen["change"] or 0.0) <= tolerance / (2 + tolerance):
-                score = F.col(visits[-1]) / (seen["total"] or 1.0)
-                return walk.select(F.col("source").alias("node"), score.alias("score"))
-            weights = _extrapolation_weights(np.reshape(seen["products"], (len(steps), -1)))
-            blend = sum(F.col(name) * weight for name, weight in zip(visits[1:], weights))
-            walk = walk.select("source", blend.alias(visits[0]))
+            if seen["change"] <= tolerance / (2 + tolerance):
+                return walk.select("source", F.col(visits[-1]) / seen["total"]).toDF("node", "score")
+            # Plain steps always converge; extrapolation has to earn its place by halving the change.
+            start = visits[-1]
+            if seen["change"] < change_to_beat:
+                start, change_to_beat = _extrapolate(visits[1:], seen["products"]), seen["change"] / 2
 
 
-def _extrapolation_weights(products: np.ndarray) -> list[float]:
-    """Weights, adding up to 1, under which the steps' changes cancel best.
+def _extrapolate(steps: list[str], products: list[float]) -> str:
+    """SQL for the weighted mean of some steps' results under which their changes cancel best.
 
     This is reduced rank extrapolation; ``products`` holds the changes' inner products.
     """
-    ridge = np.eye(len(products)) * np.trace(products) * 1e-14
-    weights = np.linalg.solve(products + ridge, np.ones(len(products)))
-    return (weights / weights.sum()).tolist()
+    gram = np.reshape(products, (len(steps), len(steps)))
+    ridge = np.eye(len(steps)) * np.trace(gram) * 1e-14
+    weights = np.linalg.solve(gram + ridge, np.ones(len(steps)))
+    shares = (weights / weights.sum()).tolist()
+    return " + ".join(f"{share!r}D * {step}" for share, step in zip(shares, steps))
 
 
 def shortest_paths(links: DataFrame, origin: Column) -> DataFrame:
@@ -82,23 +89,20 @@ def shortest_paths(links: DataFrame, origin: Column) -> DataFrame:
 
     Weights must not be negative.
     """
-    distance = F.col("distance")
+    relax = [
+        F.expr("min(try_add(distance, weight)) AS distance"),
+        F.expr(f"min(if({_IS_LOOP}, distance, NULL)) AS before"),
+    ]
+    improved = F.expr("count_if(distance IS DISTINCT FROM before)")
     with iterating_over(with_loops(links), "source") as links:
         start = F.when(F.col("source") == origin, F.col("weight"))
-        reached = links.where(_is_loop()).select("source", start.alias("distance"))
+        reached = links.where(_IS_LOOP).select("source", start.alias("distance"))
         while True:
             for _ in range(_RELAXATIONS_PER_CHECKPOINT):
-                reached = _send(
-                    links,
-                    reached,
-                    F.min(F.try_add(distance, "weight")).alias("distance"),
-                    F.min(F.when(_is_loop(), distance)).alias("before"),
-                )
-            reached, seen = materialize_and_measure(
-                reached, improved=F.count_if(~distance.eqNullSafe(F.col("before")))
-            )
+                reached = _send(links, reached, relax)
+            reached, seen = materialize_and_measure(reached, improved=improved)
             if not seen["improved"]:
-                return reached.select(F.col("source").alias("node"), distance)
+                return reached.selectExpr("source AS node", "distance")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -108,36 +112,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     log(n) steps even on a long chain (Kiveris et al., "Connected Components in MapReduce and
     Beyond", 2014).
     """
-    source, target, least = F.col("source"), F.col("target"), F.col("least")
-    around = Window.partitionBy("source")
+    least, other = "min(target) OVER (PARTITION BY source)", "nullif(target, source)"
+    # In a star, a node that has a lesser neighbour has no other.
+    unsettled = f"{least} < source AND count({other}) OVER (PARTITION BY source) > 1"
     with iterating_over(links, "source") as stars:
         while True:
             for _ in range(_CONTRACTIONS_PER_CHECKPOINT):
-                greater_rewired = (
-                    both_ways(stars)
-                    .withColumn("least", F.least(source, F.min(target).over(around)))
-                    .where(target >= source)
-                    .select(target.alias("source"), least.alias("target"))
-                )
                 stars = (
-                    greater_rewired.withColumn("least", F.min(target).over(around))
-                    .select(F.explode(F.array(source, target)).alias("source"), least.alias("target"))
+                    both_ways(stars)
+                    .selectExpr("*", f"least(source, {least}) AS hub")
+                    .where("target >= source")
+                    .selectExpr("target AS source", "hub AS target")
+                    .selectExpr("*", f"{least} AS hub")
+                    .selectExpr("explode(array(source, target)) AS source", "hub AS target")
                     .distinct()
                 )
-            others = F.when(source != target, target)
-            unsettled = (F.min(others).over(around) < source) & (F.count(others).over(around) > 1)
+            checked = both_ways(stars).selectExpr("*", f"{unsettled} AS unsettled")
             stars, seen = materialize_and_measure(
-                both_ways(stars).withColumn("unsettled", unsettled).where(source >= target),
-                unsettled=F.count_if("unsettled"),
+                checked.where("source >= target"), unsettled=F.count_if("unsettled")
             )
             if not seen["unsettled"]:
-                return stars.groupBy(source.alias("node")).agg(F.min(target).alias("component"))
-
-
-def _is_loop() -> Column:
-    return F.col("source") == F.col("target")
+                return stars.groupBy("source").agg(F.min("target")).toDF("node", "component")
 
 
-def _send(links: DataFrame, nodes: DataFrame, *received: Column) -> DataFrame:
+def _send(links: DataFrame, nodes: DataFrame, received: list[Column]) -> DataFrame:
     """Send each node's columns along its links and aggregate what arrives."""
-    return links.join(nodes, "source").groupBy(F.col("target").alias("source")).agg(*received)
+    arrived = links.join(nodes.hint("shuffle_hash"), "source").groupBy("target").agg(*received)
+    return arrived.withColumnRenamed("target", "source")

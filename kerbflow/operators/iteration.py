@@ -11,7 +11,7 @@ from kerbflow.session import scoped_settings
 from kerbflow.workspace import materialize_and_measure
 
 LINKS_PER_TASK_SETTING = "spark.kerbflow.linksPerTask"
-DEFAULT_LINKS_PER_TASK = 100_000
+DEFAULT_LINKS_PER_TASK = 20_000
 
 
 @contextmanager
@@ -25,13 +25,14 @@ def iterating_over(links: DataFrame, key: str) -> Iterator[DataFrame]:
     spark = links.sparkSession
     links, size = materialize_and_measure(links, links=F.count("*"))
     per_task = int(spark.conf.get(LINKS_PER_TASK_SETTING, str(DEFAULT_LINKS_PER_TASK)))
+    # With a single partition, Spark would shuffle the links again for every join.
     settings = {
-        "spark.sql.shuffle.partitions": str(max(math.ceil(size["links"] / per_task), 1)),
+        "spark.sql.shuffle.partitions": str(max(math.ceil(size["links"] / per_task), 2)),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     with scoped_settings(spark, settings):
-        cached = links.repartition(key).sortWithinPartitions(key).persist()
+        cached = links.repartition(key).persist()
         try:
             yield cached
         finally:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from kerbflow.workspace import materialize_and_measure
 
@@ -21,8 +22,8 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns))) + 8 * len(rows.columns)
-        self.rows, figures = materialize_and_measure(rows, size=F.sum(row_bytes))
+        row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+        self.rows, figures = materialize_and_measure(rows, size=F.expr(f"sum({row_bytes})"))
         self.size_bytes = figures["size"] or 0
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
@@ -34,3 +35,20 @@ class Lookup:
         salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
         copies = self.rows.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+
+def _bytes(value: str, data_type: DataType) -> str:
+    """SQL for about the number of bytes that a value takes in one of Spark's rows."""
+    match data_type:
+        case StringType() | BinaryType():
+            content = f"octet_length({value})"
+        case StructType():
+            content = " + ".join(_bytes(f"{value}.`{f.name}`", f.dataType) for f in data_type)
+        case ArrayType():
+            item = _bytes("item", data_type.elementType)
+            content = f"aggregate({value}, 16L, (total, item) -> total + {item})"
+        case MapType():
+            content = f"octet_length(to_json({value}))"
+        case _:
+            return "8"
+    return f"if({value} IS NULL, 8, 16 + {content})"

@@ -7,16 +7,9 @@ near it, so a point meets one row, no point is multiplied and nothing is regroup
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.geometry import (
-    distance_to_edge,
-    grid_cell,
-    lies_on,
-    ray_crosses,
-    ring_edges,
-)
 from kerbflow.operators.lookup import Lookup
 from kerbflow.workspace import materialize_and_measure
 
@@ -29,9 +22,95 @@ _CELL = ["_cell_x", "_cell_y"]
 _CELLS_PER_EDGE = 8
 _MOST_CELLS = 1 << 18
 
+# Edges point north, and level ones east. Two features that share a border thus compute exactly the
+# same numbers for it, whichever way their rings wind. ``area`` adds up to what the grid must cover:
+# a square around every ring and around every edge.
+_EDGES = """
+    WITH rings AS (
+        SELECT struct(feature_no, name) AS feature, ring,
+               transform(ring, p -> p[0]) AS xs, transform(ring, p -> p[1]) AS ys
+        FROM {features} LATERAL VIEW explode(flatten(polygons)) AS ring),
+    measured AS (
+        SELECT feature, ring, pow(greatest(array_max(xs) - array_min(xs),
+                                           array_max(ys) - array_min(ys)), 2) / size(ring) AS share
+        FROM rings)
+    SELECT feature, if(a[1] < b[1] OR a[1] = b[1] AND a[0] <= b[0],
+                       struct(a[0] AS x1, a[1] AS y1, b[0] AS x2, b[1] AS y2),
+                       struct(b[0] AS x1, b[1] AS y1, a[0] AS x2, a[1] AS y2)) AS edge,
+           share + pow(greatest(abs(b[0] - a[0]), abs(b[1] - a[1])), 2) AS area
+    FROM measured LATERAL VIEW inline(arrays_zip(ring, slice(ring, 2, size(ring)))) ends AS a, b
+    WHERE b IS NOT NULL
+"""
+
+# A closed outline leaves a grid row to the north an even number of times. A cell is odd if it lies
+# between the first and the second exit, the third and the fourth, and so on.
+_CONTAINMENT_CELLS = """
+    WITH in_rows AS (
+        SELECT /*+ REPARTITION(_cell_y) */ feature, edge, _cell_y,
+               floor(least(edge.x1, edge.x2) * :scale) AS west,
+               floor(greatest(edge.x1, edge.x2) * :scale) AS east,
+               if(_cell_y < floor(edge.y2 * :scale), floor(edge.x2 * :scale), NULL) AS leaves_at
+        FROM {edges}
+        LATERAL VIEW explode(sequence(floor(edge.y1 * :scale), floor(edge.y2 * :scale))) AS _cell_y),
+    spans AS (
+        SELECT *, if(row_number() OVER along_row % 2 = 1, lead(leaves_at) OVER along_row - 1, NULL)
+                      AS odd_until
+        FROM in_rows
+        WINDOW along_row AS (PARTITION BY _cell_y, feature ORDER BY leaves_at NULLS LAST)),
+    candidates AS (
+        SELECT _cell_x, _cell_y, feature,
+               count_if(_cell_x BETWEEN leaves_at AND odd_until) > 0 AS odd,
+               collect_list(if(_cell_x <= east, edge, NULL)) AS edges
+        FROM spans LATERAL VIEW explode(sequence(west, greatest(east, odd_until))) AS _cell_x
+        GROUP BY ALL)
+    SELECT _cell_x, _cell_y,
+           if(size(listed[0].edges) = 0, listed[0].feature, NULL) AS _settled,
+           if(size(listed[0].edges) = 0, NULL, listed) AS _candidates
+    FROM (SELECT _cell_x, _cell_y, sort_array(collect_list(struct(feature, odd, edges))) AS listed
+          FROM candidates GROUP BY ALL)
+"""
+
+# Positive if the point (_x, _y) is to the left of edge e, and zero if it is on its line.
+_SIDE = "((e.x2 - e.x1) * (_y - e.y1) - (e.y2 - e.y1) * (_x - e.x1))"
+
+_ON_EDGE = f"""e.y1 <= _y AND _y <= e.y2 AND least(e.x1, e.x2) <= _x AND _x <= greatest(e.x1, e.x2)
+               AND {_SIDE} = 0"""
+
+_RAY_CROSSES = f"(e.y1 <= _y AND _y < e.y2 AND {_SIDE} > 0)"
+
+# Where the outline leaves the cell to the east, ``odd`` takes over from the end of its last edge.
+_HANDS_OVER = """((e.y1 > _y AND floor(e.x1 * _scale) > _cell_x)
+                  != (e.y2 > _y AND floor(e.x2 * _scale) > _cell_x))"""
+
+_CONTAINING_FEATURE = f"""
+    coalesce(_settled, get(filter(_candidates, c ->
+        aggregate(c.edges, c.odd, (odd, e) -> odd != ({_RAY_CROSSES} != {_HANDS_OVER}))
+        AND NOT exists(c.edges, e -> {_ON_EDGE})), 0).feature)
+"""
+
+_NEARBY_CELLS = """
+    SELECT _cell_x, _cell_y, collect_list(struct(feature, edge.*)) AS _nearby
+    FROM {edges}
+    LATERAL VIEW explode(sequence(floor((least(edge.x1, edge.x2) - :reach) * :scale),
+                                  floor((greatest(edge.x1, edge.x2) + :reach) * :scale))) AS _cell_x
+    LATERAL VIEW explode(sequence(floor((edge.y1 - :reach) * :scale),
+                                  floor((edge.y2 + :reach) * :scale))) AS _cell_y
+    GROUP BY ALL
+"""
+
+# How far along edge e, from 0 to 1, it comes closest to the point.
+_ALONG = """least(1, greatest(0, try_divide(
+    (_x - e.x1) * (e.x2 - e.x1) + (_y - e.y1) * (e.y2 - e.y1),
+    pow(e.x2 - e.x1, 2) + pow(e.y2 - e.y1, 2))))"""
+
+_DISTANCES = f"""
+    transform(_nearby, e -> named_struct('feature', e.feature, 'distance', hypot(
+        _x - e.x1 - {_ALONG} * (e.x2 - e.x1), _y - e.y1 - {_ALONG} * (e.y2 - e.y1))))
+"""
+
 
 class PolygonIndex:
-    """Finds the lowest-numbered feature that strictly contains each point.
+    """Features laid out on a grid whose size is in proportion to their number of edges.
 
     A point is inside a feature if the ray from it to the east crosses the feature's edges an odd
     number of times. All that the edges east of a cell add to that count is one bit, ``odd``, which
@@ -40,9 +119,16 @@ class PolygonIndex:
     """
 
     def __init__(self, features: DataFrame, cells_per_degree: float | None = None):
-        edges, fitting_scale = _edges_and_scale(features)
-        self._scale = cells_per_degree or fitting_scale
-        self._cells = Lookup(self._build_cells(edges), _CELL)
+        self._spark = features.sparkSession
+        self._edges, extent = materialize_and_measure(
+            self._spark.sql(_EDGES, features=features),
+            edges=F.expr("count(*)"),
+            area=F.expr("sum(area)"),
+        )
+        budget = min(extent["edges"] * _CELLS_PER_EDGE + 1, _MOST_CELLS)
+        self._scale = float(cells_per_degree or math.sqrt(budget / (extent["area"] or 1.0)))
+        cells = self._spark.sql(_CONTAINMENT_CELLS, {"scale": self._scale}, edges=self._edges)
+        self._cells = Lookup(cells, _CELL)
 
     def locate(
         self,
@@ -52,135 +138,45 @@ class PolygonIndex:
         latitude: str = "latitude",
         number: str | None = None,
     ) -> DataFrame:
-        """Add the feature's name as column ``name`` and, if asked, its number as ``number``.
+        """Add the lowest-numbered feature that strictly contains each point.
 
-        Points outside, in a hole, on an edge or with a null coordinate are 'unknown'.
+        Its name goes into column ``name`` and, if asked for, its number into ``number``. Points
+        outside, in a hole, on an edge or with a null coordinate are 'unknown'.
         """
-        x, y = F.col(longitude), F.col(latitude)
-        containing = F.filter("_candidates", lambda candidate: self._contains(candidate, x, y))
-        feature = F.coalesce("_settled", F.get(containing, 0)["feature"])
-        located = self._cells.join(_with_cell(points, x, y, self._scale))
-        return _with_feature(located, feature, points.columns, name, number)
-
-    def _cell(self, coordinate: Column) -> Column:
-        return grid_cell(coordinate, self._scale)
-
-    def _contains(self, candidate: Column, x: Column, y: Column) -> Column:
-        def ends_north_east(end_x: Column, end_y: Column) -> Column:
-            return (end_y > y) & (self._cell(end_x) > F.col("_cell_x"))
-
-        def flips(edge: Column) -> Column:
-            # Where the outline leaves the cell to the east, ``odd`` takes over from its last end.
-            handed_over = ends_north_east(edge.x1, edge.y1) != ends_north_east(edge.x2, edge.y2)
-            return ray_crosses(edge, x, y) != handed_over
-
-        inside = F.aggregate(candidate.edges, candidate.odd, lambda odd, edge: odd != flips(edge))
-        return inside & ~F.exists(candidate.edges, lambda edge: lies_on(edge, x, y))
-
-    def _build_cells(self, edges: DataFrame) -> DataFrame:
-        edge, column = F.col("edge"), F.col("_cell_x")
-        west = self._cell(F.least(edge.x1, edge.x2))
-        east = self._cell(F.greatest(edge.x1, edge.x2))
-
-        # A closed outline leaves a grid row to the north an even number of times. A cell is odd if
-        # it lies between the first and the second exit, the third and the fourth, and so on.
-        along_row = Window.partitionBy("_cell_y", "feature").orderBy(F.asc_nulls_last("exit"))
-        opens_span = F.row_number().over(along_row) % 2 == 1
-        by_row = (
-            edges.withColumn("_cell_y", _cells_between(edge.y1, edge.y2, self._scale))
-            .repartition("_cell_y")
-            .withColumn("exit", F.when(F.col("_cell_y") < self._cell(edge.y2), self._cell(edge.x2)))
-            .withColumn("span_end", F.when(opens_span, F.lead("exit").over(along_row) - 1))
-        )
-        in_span = F.coalesce(column.between(F.col("exit"), F.col("span_end")), F.lit(False))
-        candidates = (
-            by_row.withColumn("_cell_x", F.explode(F.sequence(west, F.greatest(east, "span_end"))))
-            .groupBy(*_CELL, "feature")
-            .agg(
-                F.bool_or(in_span).alias("odd"),
-                F.collect_list(F.when(column <= east, edge)).alias("edges"),
-            )
-            .groupBy(*_CELL)
-            .agg(F.sort_array(F.collect_list(F.struct("feature", "odd", "edges"))).alias("all"))
-        )
-        first = F.col("all")[0]
-        covers_cell = F.size(first.edges) == 0
-        return candidates.select(
-            *_CELL,
-            F.when(covers_cell, first.feature).alias("_settled"),
-            F.when(~covers_cell, F.col("all")).alias("_candidates"),
-        )
-
-
-def nearest_feature(
-    points: DataFrame,
-    features: DataFrame,
-    within_degrees: float,
-    name: str,
-    number: str | None = None,
-) -> DataFrame:
-    """Add the feature with the nearest edge, or 'unknown' if none is ``within_degrees``.
-
-    Points have a ``longitude`` and a ``latitude``, and distances are planar. Of features that are
-    equally near, the lowest number wins.
-    """
-    edges, fitting_scale = _edges_and_scale(features)
-    reach = within_degrees + 2 * TIE_DEGREES
-    scale = min(fitting_scale, 1 / reach)
-    edge = F.col("edge")
-    west, east = F.least(edge.x1, edge.x2), F.greatest(edge.x1, edge.x2)
-    cells = (
-        edges.withColumn("_cell_x", _cells_between(west - reach, east + reach, scale))
-        .withColumn("_cell_y", _cells_between(edge.y1 - reach, edge.y2 + reach, scale))
-        .groupBy(*_CELL)
-        .agg(F.collect_list(F.struct("feature", "edge")).alias("_nearby"))
-    )
-    x, y, least = F.col("longitude"), F.col("latitude"), F.col("_least")
-
-    def measure(near: Column) -> Column:
-        distance = distance_to_edge(near.edge, x, y)
-        return F.struct(near.feature.alias("feature"), distance.alias("distance"))
-
-    measured = (
-        Lookup(cells, _CELL)
-        .join(_with_cell(points, x, y, scale))
-        .withColumn("_measured", F.transform("_nearby", measure))
-        .withColumn("_least", F.array_min("_measured.distance"))
-    )
-    tied = F.filter("_measured", lambda near: near.distance <= least + TIE_DEGREES)
-    feature = F.when(least <= within_degrees, F.array_min(tied["feature"]))
-    return _with_feature(measured, feature, points.columns, name, number)
-
-
-def _edges_and_scale(features: DataFrame) -> tuple[DataFrame, float]:
-    """All edges, and the cells per degree of a grid whose size is in proportion to their number."""
-    edge = F.col("edge")
-    edges, extent = materialize_and_measure(
-        features.select(
-            F.struct("feature_no", "name").alias("feature"),
-            F.explode(F.flatten("polygons")).alias("ring"),
-        ).select("feature", F.explode(ring_edges(F.col("ring"))).alias("edge")),
-        edges=F.count("*"),
-        width=F.max(F.greatest(edge.x1, edge.x2)) - F.min(F.least(edge.x1, edge.x2)),
-        height=F.max(edge.y2) - F.min(edge.y1),
-    )
-    side = max(extent["width"] or 0.0, extent["height"] or 0.0)
-    cells = min(extent["edges"] * _CELLS_PER_EDGE, _MOST_CELLS)
-    return edges, math.sqrt(cells) / side if side > 0 else 1.0
+        placed = self._cells.join(_on_grid(points, longitude, latitude, self._scale))
+        return _with_feature(placed, _CONTAINING_FEATURE, name, number).drop("_settled", "_candidates")
 
+    def snap(
+        self, points: DataFrame, name: str, within_degrees: float, number: str | None = None
+    ) -> DataFrame:
+        """Add the feature with the nearest edge, or 'unknown' if none is ``within_degrees``.
 
-def _cells_between(low: Column, high: Column, scale: float) -> Column:
-    return F.explode(F.sequence(grid_cell(low, scale), grid_cell(high, scale)))
+        Points have a ``longitude`` and a ``latitude``, and distances are planar. Of features that
+        are equally near, the lowest number wins.
+        """
+        reach = within_degrees + 2 * TIE_DEGREES
+        scale = min(self._scale, 1 / reach)
+        cells = self._spark.sql(_NEARBY_CELLS, {"reach": reach, "scale": scale}, edges=self._edges)
+        measured = (
+            Lookup(cells, _CELL)
+            .join(_on_grid(points, "longitude", "latitude", scale))
+            .selectExpr("*", f"{_DISTANCES} AS _measured")
+            .selectExpr("*", "array_min(_measured.distance) AS _least")
+        )
+        tied = f"filter(_measured, near -> near.distance <= _least + {TIE_DEGREES!r}D)"
+        nearest = f"if(_least <= {float(within_degrees)!r}D, array_min({tied}.feature), NULL)"
+        return _with_feature(measured, nearest, name, number).drop("_nearby", "_measured", "_least")
 
 
-def _with_cell(points: DataFrame, x: Column, y: Column, scale: float) -> DataFrame:
-    return points.withColumns({"_cell_x": grid_cell(x, scale), "_cell_y": grid_cell(y, scale)})
+def _on_grid(points: DataFrame, x: str, y: str, scale: float) -> DataFrame:
+    named = points.selectExpr("*", f"{x} AS _x", f"{y} AS _y", f"{scale!r}D AS _scale")
+    return named.selectExpr("*", "floor(_x * _scale) AS _cell_x", "floor(_y * _scale) AS _cell_y")
 
 
-def _with_feature(
-    rows: DataFrame, feature: Column, kept: list[str], name: str, number: str | None
-) -> DataFrame:
-    numbered = [F.col("_feature.feature_no").alias(number)] if number else []
-    return rows.withColumn("_feature", feature).select(
-        *kept, *numbered, F.coalesce("_feature.name", F.lit(UNKNOWN)).alias(name)
+def _with_feature(placed: DataFrame, feature: str, name: str, number: str | None) -> DataFrame:
+    numbered = [f"_feature.feature_no AS {number}"] if number else []
+    return (
+        placed.selectExpr("*", f"{feature} AS _feature")
+        .selectExpr("*", *numbered, f"coalesce(_feature.name, '{UNKNOWN}') AS {name}")
+        .drop("_feature", "_x", "_y", "_scale", *_CELL)
     )

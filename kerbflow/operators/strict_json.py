@@ -1,92 +1,79 @@
-"""Strict, typed JSON decoding that stays in the JVM.
+"""Strict, typed JSON decoding that stays in the JVM and works on streams.
 
-Spark's parser stops at the end of the first value and ignores what follows. To catch that, the text
-is parsed as the first item of an array whose second item is a *seal*. The parser finds the seal in
-second place only if the text is exactly one JSON value. The seal is random, so that no text can
-bring its own.
+Spark's parser is lenient in two ways that no option turns off: it ignores whatever follows the
+first value, and it accepts any value for a string field. So there are two parsers here.
 
-Spark also turns any value into text when a field is declared as a string. String fields are
-therefore read as variants, which remember their JSON type.
+* The *quick* one is a plain typed ``from_json``. Its result is used only where neither leniency can
+  have played a part, which is nearly always.
+* The *careful* one takes the rest. It reads values as variants, which remember their JSON type, and
+  reads the text as the first item of an array whose second item is a *seal*. The seal comes second
+  only if the text is exactly one value, and it is random, so that no text can bring its own.
+
+The expressions are SQL text because they are large: as Column objects, each would take thousands of
+calls into the JVM to build.
 """
 
 import secrets
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-    VariantType,
-)
-
-from kerbflow.functions.times import parse_iso_time
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from kerbflow.functions.times import iso_time_sql
+
+# With this, a key that occurs twice in an array's element counts once, as it does in an object.
+ARRAY_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 _SEAL = f"_{secrets.token_hex(6)}"
 
-_PARSER_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
-}
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                 'columnNameOfCorruptRecord', '_fault')"""
+
+# What the quick parser makes of an array, a boolean or a number in a string field.
+_MAYBE_NO_STRING = r'\A(?:["\[]|(?:true|false|[-+.\deE]+)\z)'
 
-# The type that the parser is asked for, for each type that a field may be declared with.
-_PARSED_AS = {
-    LongType(): LongType(),
-    DoubleType(): DoubleType(),
-    StringType(): VariantType(),
-    TimestampNTZType(): StringType(),
-}
+_TIME = "timestamp_ntz"
+
+# The variant types that each declared type takes.
+_ACCEPTED = {"string": "'STRING'", "bigint": "'BIGINT'", "double": "'BIGINT', 'DECIMAL', 'DOUBLE'"}
 
 
 def decode_object(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
-    """Add the fields of the JSON object in column ``text``. Works on streams.
+    """Add the fields of the JSON object in column ``text``.
 
     Besides one column per field, the result has ``is_object``, true if the text is exactly one
-    strict JSON object, and ``mistyped``, a struct that tells for each field whether it holds a
-    value that its declared type cannot take. A field that is absent, null or mistyped is null.
-
-    Clean text is parsed once. Only text on which the typed parser reports a fault is parsed again,
-    without types, to tell broken JSON from a mistyped field.
+    strict JSON object, and ``mistyped``, the names of the fields that hold a value which their
+    declared type cannot take. A field that is absent, null or mistyped is null.
     """
+    types = _declared_types(schema)
+    quick_types = ", ".join(f"{name} {kind.replace(_TIME, 'string')}" for name, kind in types.items())
+    # Nothing can follow an object that ends at the only closing brace, if that is the last byte.
+    ends_at_only_brace = f"octet_length(substring_index({text}, '}}', 1)) + 1 = octet_length({text})"
+    quick = f"if({ends_at_only_brace}, {_parse(text, quick_types)}, NULL)"
+    trusted = ["_quick IS NOT NULL", "_quick._fault IS NULL"] + [
+        f"(_quick.{name} RLIKE r'{_MAYBE_NO_STRING}') IS NOT TRUE"
+        for name, kind in types.items()
+        if kind == "string"
+    ]
+    quick_values = {
+        name: iso_time_sql(f"_quick.{name}") if kind == _TIME else f"_quick.{name}"
+        for name, kind in types.items()
+    }
+    from_quick = _struct({"is_object": "true", "mistyped": "array()", **quick_values})
+    record = f"if({' AND '.join(trusted)}, {from_quick}, {_decode_carefully(text, types)})"
+    return _add_once(rows.selectExpr("*", f"{quick} AS _quick"), record).drop("_quick")
 
-    def parse(types: list[DataType]) -> Column:
-        fields = [StructField(name, data_type) for name, data_type in zip(schema.names, types)]
-        element = StructType([*fields, StructField(_SEAL, LongType())])
-        return _parse_sealed(F.col(text), f'{{"{_SEAL}":1}}', element)
-
-    typed, untyped = F.col("_typed"), F.col("_untyped")
-    parsed = rows.withColumn("_typed", parse([_PARSED_AS[field.dataType] for field in schema]))
-    parsed = parsed.withColumn(
-        "_untyped", F.when(typed.fault.isNotNull(), parse([StringType()] * len(schema)))
-    )
-
-    def holds_one_object(envelope: Column) -> Column:
-        return _holds_one_value(envelope, _item(envelope, 1)[_SEAL].isNotNull())
 
-    values = {
-        field.name: _finish(_item(typed, 0)[field.name], field.dataType)
-        for field in schema
-    }
-    mistyped = [
-        (_item(untyped, 0)[name].isNotNull() & value.isNull()).alias(name)
+def _decode_carefully(text: str, types: dict[str, str]) -> str:
+    variants = ", ".join(f"{name} variant" for name in types)
+    values = {name: _typed(f"object.{name}", kind) for name, kind in types.items()}
+    mistyped = ", ".join(
+        f"if(NOT is_variant_null(object.{name}) AND object.{name} IS NOT NULL"
+        f" AND {value} IS NULL, '{name}', NULL)"
         for name, value in values.items()
-    ]
-    decoded = {
-        "is_object": holds_one_object(typed) | holds_one_object(untyped),
-        "mistyped": F.struct(*mistyped),
-        **values,
-    }
-    return (
-        _evaluate_once(parsed, decoded)
-        .drop("_typed", "_untyped")
-        .withColumns({name: F.when(F.col("is_object"), F.col(name)) for name in values})
     )
+    record = {"is_object": "object IS NOT NULL", "mistyped": f"array_compact(array({mistyped}))"}
+    sealed = _sole_value(text, f"struct<{variants}, {_SEAL} int>", f'{{"{_SEAL}":1}}', f"seal.{_SEAL}")
+    return _let("object", sealed, _struct({**record, **values}))
 
 
 def decode_array(rows: DataFrame, text: str) -> DataFrame:
@@ -94,59 +81,70 @@ def decode_array(rows: DataFrame, text: str) -> DataFrame:
 
     It is null unless the text is exactly one complete, strict JSON array.
     """
-    envelope = F.col("_envelope")
-    parsed = rows.withColumn(
-        "_envelope", _parse_sealed(F.col(text), f'["{_SEAL}"]', ArrayType(VariantType()))
-    )
-    sealed = F.get(_item(envelope, 1), 0).try_cast("string") == _SEAL
-    elements = F.when(_holds_one_value(envelope, sealed), _item(envelope, 0))
-    return _evaluate_once(parsed, {"elements": elements}).drop("_envelope")
+    return _add_once(rows, _struct({"elements": _variant_elements(text)}))
+
 
+def pluck_from_array(rows: DataFrame, text: str, field: str) -> DataFrame:
+    """Like :func:`decode_array`, but each element is only the text of its ``field``, or null.
 
-def element_field(element: Column, field: StructField) -> Column:
-    """A field of a variant object, null if it is absent or not of the declared JSON type."""
-    return _from_variant(F.try_variant_get(element, f"$.{field.name}", "variant"), field.dataType)
+    That takes half the time for arrays that hold nothing but objects and nulls.
+    """
+    objects = f"array<struct<{field} string, {_SEAL} int>>"
+    quick = _sole_value(text, objects, f'[{{"{_SEAL}":1}}]', f"get(seal, 0).{_SEAL}")
+    careful = f"transform({_variant_elements(text)}, e -> try_variant_get(e, '$.{field}', 'string'))"
+    return _add_once(rows, _struct({"elements": f"coalesce({quick}.{field}, {careful})"}))
 
 
-def _parse_sealed(text: Column, seal: str, item: DataType) -> Column:
-    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
-    schema = StructType([StructField(_SEAL, ArrayType(item)), StructField("fault", StringType())])
-    return F.from_json(envelope, schema, _PARSER_OPTIONS)
+def element_fields(element: str, schema: StructType) -> dict[str, str]:
+    """SQL for each field of a variant object: null if absent or not of the declared JSON type."""
+    return {
+        name: _typed(f"try_variant_get({element}, '$.{name}')", kind)
+        for name, kind in _declared_types(schema).items()
+    }
 
 
-def _item(envelope: Column, place: int) -> Column:
-    return F.get(envelope[_SEAL], place)
+def _variant_elements(text: str) -> str:
+    mark = f"try_variant_get(get(seal, 0), '$.{_SEAL}', 'int')"
+    return _sole_value(text, "array<variant>", f'[{{"{_SEAL}":1}}]', mark)
 
 
-def _holds_one_value(envelope: Column, sealed: Column) -> Column:
-    return envelope.fault.isNull() & _item(envelope, 0).isNotNull() & sealed
+def _sole_value(text: str, value_type: str, seal: str, mark: str) -> str:
+    """The text's one JSON value as ``value_type``, or null. ``mark`` reads the 1 from ``seal``."""
+    envelope = f"""concat('{{"{_SEAL}":[', {text}, ',{seal}]}}')"""
+    is_sealed = _let("seal", f"get(envelope.{_SEAL}, 1)", f"{mark} = 1")
+    first = f"if(envelope._fault IS NULL AND {is_sealed}, get(envelope.{_SEAL}, 0), NULL)"
+    return _let("envelope", _parse(envelope, f"{_SEAL} array<{value_type}>"), first)
 
 
-def _finish(parsed: Column, declared: DataType) -> Column:
-    if declared == StringType():
-        return _from_variant(parsed, declared)
-    if declared == TimestampNTZType():
-        return parse_iso_time(parsed)
-    return parsed
+def _typed(variant: str, kind: str) -> str:
+    if kind == _TIME:
+        return iso_time_sql(f"try_cast({variant} AS string)")
+    fits = f"substring_index(schema_of_variant({variant}), '(', 1) IN ({_ACCEPTED[kind]})"
+    return f"if({fits}, try_cast({variant} AS {kind}), NULL)"
 
 
-def _from_variant(value: Column, declared: DataType) -> Column:
-    if declared == TimestampNTZType():
-        return parse_iso_time(value.try_cast("string"))
-    kind = F.schema_of_variant(value)
-    fits = {
-        StringType(): kind == "STRING",
-        LongType(): kind == "BIGINT",
-        DoubleType(): F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE"),
-    }
-    return F.when(fits[declared], value.try_cast(declared))
+def _declared_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
+def _parse(text: str, fields: str) -> str:
+    return f"from_json({text}, '{fields}, _fault string', {_STRICT})"
+
+
+def _struct(fields: dict[str, str]) -> str:
+    return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``, evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _evaluate_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add columns through a one-row generator.
+def _add_once(rows: DataFrame, record: str) -> DataFrame:
+    """Add a struct's fields through a one-row generator.
 
     The optimizer copies a projected expression into every filter that uses it, which would parse
     the text once per condition. It does not look through a generator.
     """
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))
+    with_record = rows.selectExpr("*", f"{record} AS _record")
+    return with_record.selectExpr("* EXCEPT (_record)", "inline(array(_record))")

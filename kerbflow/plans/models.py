@@ -191,7 +191,7 @@ def _weekly_history(trips: DataFrame, cutoff: datetime) -> DataFrame:
         .fillna(0, ["trips", "seen", "city_share"])
         .withColumns(
             {
-                "window_start": opens + times.seconds(slot),
+                "window_start": opens + times.seconds(1) * slot,
                 "weeks": F.floor((slot + history_seconds) / _WEEK),
                 "level": F.lit(level),
             }

@@ -9,7 +9,7 @@ from kerbflow import rules, schemas
 from kerbflow.functions import times
 from kerbflow.operators.polygons import PolygonIndex
 from kerbflow.sinks import revenue_table
-from kerbflow.sources.boundaries import borough_index, districts, read_boundaries
+from kerbflow.sources.boundaries import borough_index, district_index, read_boundaries
 from kerbflow.sources.rides import valid_reports
 from kerbflow.sources.warehouse import read_table, ride_messages, table_path
 from kerbflow.workspace import scratch_folder
@@ -130,8 +130,7 @@ def backfill_borough_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_revenue_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly revenue for each of several hundred districts."""
-    areas = PolygonIndex(districts(spark, data_dir))
-    return hourly_revenue(_reports(spark, data_dir), areas, "district")
+    return hourly_revenue(_reports(spark, data_dir), district_index(spark, data_dir), "district")
 
 
 def borough_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbflow import rules
 from kerbflow.functions.geometry import grid_cell, is_clockwise
 from kerbflow.operators.graphs import connected_components
-from kerbflow.operators.polygons import PolygonIndex, nearest_feature
+from kerbflow.operators.polygons import PolygonIndex
 from kerbflow.operators.proximity import join_within
 from kerbflow.sinks.tables import Table
 from kerbflow.sources import boundaries
@@ -74,12 +74,11 @@ def unlocated_revenue(reports: DataFrame, boroughs: PolygonIndex) -> DataFrame:
     return cells.groupBy("cell_x", "cell_y").agg(rules.message_count(), rules.revenue())
 
 
-def snap_to_boroughs(reports: DataFrame, features: DataFrame, within_degrees: float) -> DataFrame:
+def snap_to_boroughs(reports: DataFrame, boroughs: PolygonIndex, within_degrees: float) -> DataFrame:
     """For each message with a position in no borough, the nearest borough within reach."""
     positions = reports.select("message_id", *_POSITION).dropna()
-    strays = _outside(positions, PolygonIndex(features)).distinct()
-    snapped = nearest_feature(strays, features, within_degrees, "borough", "feature_no")
-    return snapped.drop(*_POSITION)
+    strays = _outside(positions, boroughs).distinct()
+    return boroughs.snap(strays, "borough", within_degrees, "feature_no").drop(*_POSITION)
 
 
 def pickups_by_station(messages: DataFrame, stations: DataFrame, metres: float) -> DataFrame:
@@ -163,7 +162,7 @@ def snap_unknown_to_borough(
 ) -> DataFrame:
     """The nearest borough of positions just outside all of them, as on bridges and piers."""
     reports = valid_reports(ride_messages(spark, data_dir))
-    return snap_to_boroughs(reports, boundaries.boroughs(spark, data_dir), within_degrees)
+    return snap_to_boroughs(reports, boundaries.borough_index(spark, data_dir), within_degrees)
 
 
 def pickups_near_stations(spark: SparkSession, data_dir: str, metres: float = 250.0) -> DataFrame:

@@ -9,10 +9,12 @@ from kerbflow import rules
 from kerbflow.functions import messages, times
 from kerbflow.functions.sketches import distinct_estimate
 from kerbflow.operators.ranking import top_per_group
-from kerbflow.operators.strict_json import decode_object
+from kerbflow.operators.strict_json import ARRAY_SETTINGS, decode_object
 from kerbflow.schemas import START_TEXT
+from kerbflow.session import scoped_settings
 from kerbflow.sinks.topics import publish
 from kerbflow.sources import exports
+from kerbflow.sources.status import only_ok, tallies
 from kerbflow.sources.warehouse import table_path
 from kerbflow.workspace import materialize, materialize_and_measure, scratch_folder
 
@@ -29,7 +31,7 @@ def ranking_messages(ranked: DataFrame, *further: str) -> DataFrame:
 def start_time_fields(lines: DataFrame) -> DataFrame:
     """Each line's start time in the forms that jobs need, and how it was written."""
     text, start = F.col("starttime"), F.col("start")
-    parsed = decode_object(lines, "line", START_TEXT).withColumn("start", times.parse_iso_time(text))
+    parsed = decode_object(lines, "line", START_TEXT).withColumn("start", F.expr(times.iso_time_sql("starttime")))
     form = F.when(start.isNull(), "invalid").when(text.contains("."), "fraction").otherwise("strict")
     return parsed.select(
         "line_id",
@@ -48,13 +50,10 @@ def _set_rejects_aside(counts: DataFrame, source: str, *reasons: str) -> DataFra
 
     Rejects travel through the job's own aggregation, so counting them needs no second parse.
     """
-
-    def rejected(reason: str) -> Column:
-        return F.zeroifnull(F.sum(F.when(F.col("status") == reason, F.col("trips"))))
-
-    counts, rejects = materialize_and_measure(counts, **{name: rejected(name) for name in reasons})
+    with scoped_settings(counts.sparkSession, ARRAY_SETTINGS):
+        counts, rejects = materialize_and_measure(counts, **tallies("trips", *reasons))
     log.info("Rejected from %s: %s", source, rejects)
-    return counts.where(F.col("status") == exports.OK).drop("status")
+    return only_ok(counts)
 
 
 def run_busiest_stations(spark: SparkSession, source: str, destination: str) -> DataFrame:
@@ -88,7 +87,7 @@ def run_average_duration(spark: SparkSession, source: str, destination: str) ->
 
 
 def _count_document_trips(spark: SparkSession, source: str, period: Column) -> DataFrame:
-    elements = exports.decode_trip_files(exports.read_trip_files(spark, source))
+    elements = exports.document_starts(exports.read_trip_files(spark, source))
     return elements.groupBy("status", period).agg(rules.trip_count())
 
 

@@ -3,7 +3,7 @@
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -30,7 +30,7 @@ class Table:
     def write(self, rows: DataFrame, commit: str | None = None) -> None:
         """Write all rows or none, once per ``commit`` name; a null in a NOT NULL column fails."""
         columns = [_conform(field) for field in StructType.fromDDL(self.columns)]
-        stamped = rows.select(*columns, F.lit(time.time_ns()).alias(VERSION))
+        stamped = rows.selectExpr(*columns, f"{time.time_ns()} AS {VERSION}")
         commit_once(stamped, self.path, "parquet", commit)
 
     def history(self, spark: SparkSession) -> DataFrame:
@@ -57,12 +57,12 @@ class Table:
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of a schema, in a form that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def _conform(field: StructField) -> Column:
-    value = F.col(field.name).cast(field.dataType)
+def _conform(field: StructField) -> str:
+    value = f"cast({field.name} AS {field.dataType.simpleString()})"
     if not field.nullable:
-        value = F.coalesce(value, F.raise_error(f"{field.name} must not be null"))
-    return value.alias(field.name)
+        value = f"coalesce({value}, raise_error('{field.name} must not be null'))"
+    return f"{value} AS {field.name}"

@@ -1,6 +1,6 @@
 """Boundary files: the named polygons of boroughs or districts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow import schemas
@@ -11,7 +11,15 @@ from kerbflow.sources.warehouse import is_table, read_table, table_path
 BOROUGH_NAME = "boro_name"
 DISTRICT_NAME = "district_name"
 
-_POLYGON = "array<array<array<double>>>"
+_POLYGONS = """
+    CASE get_json_object(geometry, '$.type')
+    WHEN 'Polygon' THEN array(from_json(
+        geometry, 'coordinates array<array<array<double>>>', map('mode', 'FAILFAST')).coordinates)
+    WHEN 'MultiPolygon' THEN from_json(
+        geometry, 'coordinates array<array<array<array<double>>>>', map('mode', 'FAILFAST')
+    ).coordinates
+    END
+"""
 
 
 def read_boundaries(
@@ -26,26 +34,19 @@ def read_boundaries(
         features = read_table(spark, source, schemas.shapes(name_property))
     else:
         features = _read_feature_collection(spark, source, name_property)
-    return features.select(
-        "feature_no",
-        F.col(name_property).alias("name"),
-        _polygons(F.col("geometry")).alias("polygons"),
-    )
-
-
-def boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The borough features in a dataset folder."""
-    return read_boundaries(spark, table_path(data_dir, "borough_shapes"), BOROUGH_NAME)
-
-
-def districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The district features in a dataset folder."""
-    return read_boundaries(spark, table_path(data_dir, "district_shapes"), DISTRICT_NAME)
+    return features.selectExpr("feature_no", f"`{name_property}` AS name", f"{_POLYGONS} AS polygons")
 
 
 def borough_index(spark: SparkSession, data_dir: str) -> PolygonIndex:
     """The boroughs in a dataset folder, ready to locate points."""
-    return PolygonIndex(boroughs(spark, data_dir))
+    source = table_path(data_dir, "borough_shapes")
+    return PolygonIndex(read_boundaries(spark, source, BOROUGH_NAME))
+
+
+def district_index(spark: SparkSession, data_dir: str) -> PolygonIndex:
+    """The districts in a dataset folder, ready to locate points."""
+    source = table_path(data_dir, "district_shapes")
+    return PolygonIndex(read_boundaries(spark, source, DISTRICT_NAME))
 
 
 def _read_feature_collection(spark: SparkSession, path: str, name_property: str) -> DataFrame:
@@ -58,13 +59,3 @@ def _read_feature_collection(spark: SparkSession, path: str, name_property: str)
         F.col("feature.properties")[name_property].alias(name_property),
         "feature.geometry",
     )
-
-
-def _polygons(geometry: Column) -> Column:
-    def coordinates(data_type: str) -> Column:
-        return F.from_json(geometry, f"coordinates {data_type}", {"mode": "FAILFAST"}).coordinates
-
-    kind = F.get_json_object(geometry, "$.type")
-    return F.when(kind == "Polygon", F.array(coordinates(_POLYGON))).when(
-        kind == "MultiPolygon", coordinates(f"array<{_POLYGON}>")
-    )

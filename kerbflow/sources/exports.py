@@ -8,14 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow import schemas
-from kerbflow.functions.times import from_instant, parse_iso_time
-from kerbflow.operators.strict_json import decode_array, decode_object, element_field
+from kerbflow.functions.times import from_instant, iso_time_sql
+from kerbflow.operators.strict_json import (
+    decode_array,
+    decode_object,
+    element_fields,
+    pluck_from_array,
+)
 from kerbflow.sources import warehouse
+from kerbflow.sources.status import IS_OK, keep_if_ok, only_ok
 
-OK = "ok"
 LINE_FAULTS = ("bad_json", "bad_start")
 DOCUMENT_FAULTS = ("unreadable", "bad_element")
 
+_LINE_STATUS = """
+    CASE WHEN NOT is_object THEN 'bad_json' WHEN starttime IS NULL THEN 'bad_start' ELSE 'ok' END
+"""
+
+_ELEMENT_STATUS = """
+    CASE WHEN unreadable THEN 'unreadable'
+         WHEN element_no IS NULL THEN 'empty'
+         WHEN starttime IS NULL THEN 'bad_element'
+         ELSE 'ok' END
+"""
+
 
 def read_trip_lines(spark: SparkSession, source: str) -> DataFrame:
     """One row per line. For text files, ``landed_at`` is the file's time and ``line_id`` null."""
@@ -75,61 +91,50 @@ def decode_trip_lines(lines: DataFrame, *fields: str) -> DataFrame:
     unless it is ok.
     """
     schema = schemas.subset(schemas.EXPORTED_TRIP, "starttime", *fields)
-    status = (
-        F.when(~F.col("is_object"), "bad_json")
-        .when(F.col("starttime").isNull(), "bad_start")
-        .otherwise(OK)
-    )
-    values = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in schema.names]
-    return (
-        decode_object(lines, "line", schema)
-        .withColumn("status", status)
-        .select(*lines.columns, "status", *values)
-    )
+    return keep_if_ok(decode_object(lines, "line", schema), _LINE_STATUS, schema)
 
 
 def valid_trip_lines(lines: DataFrame, *fields: str) -> DataFrame:
     """The lines that :func:`decode_trip_lines` finds ok, with their trip columns."""
-    return decode_trip_lines(lines, *fields).where(F.col("status") == OK).drop("status")
+    return only_ok(decode_trip_lines(lines, *fields))
 
 
-def decode_trip_files(files: DataFrame) -> DataFrame:
-    """One row per element of each document, with its ``element_no``, ``status`` and trip columns.
+def document_starts(files: DataFrame) -> DataFrame:
+    """One row per element of each document, with its ``status`` and ``starttime``.
 
     An element is ``ok`` if it is an object whose start is a real time in whole seconds, and
     otherwise a ``bad_element``. A document without elements gives one row all the same: ``empty``
     for an empty array, and ``unreadable`` if it is not exactly one complete, strict JSON array.
+    """
+    elements = _classify_elements(pluck_from_array(files, "content", "starttime"), "element")
+    return elements.select("file_name", "status", "starttime")
+
+
+def decode_trip_files(files: DataFrame) -> DataFrame:
+    """The rows of :func:`document_starts` with their ``element_no`` and all trip columns.
+
     ``rejected_text`` is the bad element or the unreadable document.
     """
-    element, status = F.col("element"), F.col("status")
-    unreadable = F.col("elements").isNull()
-    elements = (
-        decode_array(files, "content")
-        .select(
-            "file_name",
-            "elements",
-            unreadable.alias("unreadable"),
-            F.when(unreadable, F.col("content")).alias("content"),
-        )
-        .select("*", F.posexplode_outer("elements").alias("element_no", "element"))
-    )
-    start_text = F.try_variant_get(element, "$.starttime", "string")
-    classified = elements.withColumn(
-        "starttime", parse_iso_time(start_text, allow_fraction=False)
-    ).withColumn(
-        "status",
-        F.when(F.col("unreadable"), "unreadable")
-        .when(F.col("element_no").isNull(), "empty")
-        .when(F.col("starttime").isNull(), "bad_element")
-        .otherwise(OK),
-    )
-    values = {field.name: element_field(element, field) for field in schemas.EXPORTED_TRIP}
-    values["starttime"] = F.col("starttime")
-    element_text = F.coalesce(F.to_json(element), F.lit("null"))
-    return classified.select(
+    start_text = "try_variant_get(element, '$.starttime', 'string')"
+    fields = {**element_fields("element", schemas.EXPORTED_TRIP), "starttime": "starttime"}
+    return _classify_elements(decode_array(files, "content"), start_text).selectExpr(
         "file_name",
         "element_no",
         "status",
-        F.when(status == "bad_element", element_text).otherwise(F.col("content")).alias("rejected_text"),
-        *(F.when(status == OK, value).alias(name) for name, value in values.items()),
+        "if(status = 'bad_element', coalesce(to_json(element), 'null'), content) AS rejected_text",
+        *(f"if({IS_OK}, {value}, NULL) AS {name}" for name, value in fields.items()),
+    )
+
+
+def _classify_elements(documents: DataFrame, start_text: str) -> DataFrame:
+    return (
+        documents.selectExpr(
+            "file_name",
+            "elements",
+            "elements IS NULL AS unreadable",
+            "if(elements IS NULL, content, NULL) AS content",
+        )
+        .selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (element_no, element)")
+        .selectExpr("*", f"{iso_time_sql(start_text, allow_fraction=False)} AS starttime")
+        .selectExpr("*", f"{_ELEMENT_STATUS} AS status")
     )

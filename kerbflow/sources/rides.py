@@ -4,16 +4,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow import kafka, schemas
-from kerbflow.functions.times import from_instant, parse_iso_time
+from kerbflow.functions.times import from_instant, iso_time_sql
 from kerbflow.operators.strict_json import decode_object
+from kerbflow.sources.status import keep_if_ok, only_ok
 from kerbflow.sources.warehouse import stream_table
 
-OK = "ok"
 FAULTS = ("bad_json", "no_time", "bad_position", "bad_increment")
 
 # The payload fields that decide whether a message is valid; they are always decoded.
 _CHECKED_FIELDS = ("latitude", "longitude", "meter_increment")
 
+_STATUS = """
+    CASE WHEN NOT is_object THEN 'bad_json'
+         WHEN ts IS NULL THEN 'no_time'
+         WHEN array_contains(mistyped, 'latitude') OR array_contains(mistyped, 'longitude')
+         THEN 'bad_position'
+         WHEN meter_increment IS NULL THEN 'bad_increment'
+         ELSE 'ok' END
+"""
+
 _OFFSET_BITS = 48
 
 
@@ -35,19 +44,20 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     """
     header = F.get(F.filter("headers", lambda header: header.key == "ts"), 0).value.cast("string")
     partition = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS)
-    return records.select(
+    return records.withColumn("ts", header).select(
         (partition + F.col("offset")).alias("message_id"),
         from_instant(F.col("timestamp")).alias("publish_time"),
-        _event_time(header).alias("ts"),
+        _event_time("ts").alias("ts"),
         F.coalesce(F.col("value").cast("string"), F.lit("")).alias("payload"),
     )
 
 
-def _event_time(text: Column) -> Column:
+def _event_time(column: str) -> Column:
+    text = F.col(column)
     return (
         F.when(text.rlike(r"\A\d{1,14}\z"), from_instant(F.timestamp_millis(text.cast("bigint"))))
         .when(text.rlike(r"T.*(Z|[+-]\d\d:\d\d)\z"), from_instant(text.try_cast("timestamp")))
-        .otherwise(parse_iso_time(text))
+        .otherwise(F.expr(iso_time_sql(column)))
     )
 
 
@@ -63,24 +73,12 @@ def decode_reports(messages: DataFrame, *fields: str) -> DataFrame:
     * ``ok``.
     """
     schema = schemas.subset(schemas.METER_REPORT, *_CHECKED_FIELDS, *fields)
-    status = (
-        F.when(~F.col("is_object"), "bad_json")
-        .when(F.col("ts").isNull(), "no_time")
-        .when(F.col("mistyped.latitude") | F.col("mistyped.longitude"), "bad_position")
-        .when(F.col("meter_increment").isNull(), "bad_increment")
-        .otherwise(OK)
-    )
-    values = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in schema.names]
-    return (
-        decode_object(messages, "payload", schema)
-        .withColumn("status", status)
-        .select(*messages.columns, "status", *values)
-    )
+    return keep_if_ok(decode_object(messages, "payload", schema), _STATUS, schema)
 
 
 def valid_reports(messages: DataFrame, *fields: str) -> DataFrame:
     """The messages that :func:`decode_reports` finds ok, with their payload columns."""
-    return decode_reports(messages, *fields).where(F.col("status") == OK).drop("status")
+    return only_ok(decode_reports(messages, *fields))
 
 
 def reports_with_status(messages: DataFrame, statuses: list[str], *fields: str) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow import schemas
+from kerbflow.operators.strict_json import ARRAY_SETTINGS
 from kerbflow.sinks.tables import Table
 from kerbflow.sources import exports, rides
+from kerbflow.sources.status import OK
 from kerbflow.sources.warehouse import table_path
 from kerbflow.streaming import runtime
 from kerbflow.streaming.runtime import Batch, StreamOptions
@@ -46,18 +48,18 @@ def _start_load(
 ) -> StreamingQuery:
     def split(batch: Batch) -> None:
         # Cached, so that the two writes share one parse.
-        rows, is_ok = batch.rows.persist(), F.col("status") == "ok"
+        rows, is_ok = batch.rows.persist(), F.col("status") == OK
         try:
             typed.write(rows.where(is_ok), batch.commit)
             quarantine.write(rows.where(~is_ok), batch.commit)
         finally:
             rows.unpersist()
 
-    return runtime.start(decoded, split, options)
+    return runtime.start(decoded, split, options, settings=ARRAY_SETTINGS)
 
 
 def _keep_if_rejected(decoded: DataFrame, text: str) -> DataFrame:
-    return decoded.withColumn(text, F.when(F.col("status") != "ok", F.col(text)))
+    return decoded.withColumn(text, F.when(F.col("status") != OK, F.col(text)))
 
 
 def start_ride_message_load(
@@ -95,7 +97,7 @@ def file_report(loaded: DataFrame) -> DataFrame:
     status = F.col("status")
     return loaded.groupBy("file_name").agg(
         F.bool_and(status != "unreadable").alias("readable"),
-        F.count_if(status == exports.OK).alias("trips"),
+        F.count_if(status == OK).alias("trips"),
         F.count_if(status == "bad_element").alias("rejected"),
         F.min("starttime").alias("first_start"),
         F.max("starttime").alias("last_start"),

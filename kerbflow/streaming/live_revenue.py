@@ -14,6 +14,7 @@ from kerbflow.sinks import revenue_table
 from kerbflow.sinks.tables import Table
 from kerbflow.sources import rides
 from kerbflow.sources.boundaries import read_boundaries
+from kerbflow.sources.status import IS_OK, OK, tallies
 from kerbflow.sources.warehouse import table_path
 from kerbflow.streaming import runtime
 from kerbflow.streaming.carry_over import CarryOver
@@ -78,26 +79,23 @@ def start_borough_revenue(
     messages = rides.stream_ride_messages(spark, source, options.files_per_batch)
     boroughs = PolygonIndex(read_boundaries(spark, boundary_file))
     reports = rules.with_revenue_window(boroughs.locate(rides.decode_reports(messages), "borough"))
-    is_ok = F.col("status") == rides.OK
-    status = F.when(is_ok & F.col("too_late"), "too_late").otherwise(F.col("status"))
-    tallies = [
-        F.zeroifnull(F.sum(F.when(F.col("status") == name, F.col("messages")))).alias(name)
-        for name in (rides.OK, "too_late", *rides.FAULTS)
-    ]
+    outcome = f"if({IS_OK} AND too_late, 'too_late', status) AS status"
+    key = ["borough", "window_start", "window_end"]
+    counts = tallies("messages", OK, "too_late", *rides.FAULTS)
+    figures = [count.alias(name) for name, count in counts.items()]
 
     def append(batch: Batch) -> None:
         outcomes = Observation()
         increments = (
-            batch.rows.groupBy("status", "borough", "window_start", "window_end")
+            batch.rows.groupBy("status", *key)
             .agg(rules.message_count(), rules.revenue())
-            .observe(outcomes, *tallies)
-            .where(is_ok)
+            .observe(outcomes, *figures)
+            .where(IS_OK)
         )
         revenue_table.append_increments(increments, table, batch.commit)
         log.info("Messages of batch %d: %s", batch.number, outcomes.get)
 
-    needed = reports.select(status.alias("status"), "borough", "window_start", "window_end", "meter_increment")
-    return runtime.start(needed, append, options)
+    return runtime.start(reports.selectExpr(outcome, *key, "meter_increment"), append, options)
 
 
 def start_revenue_panes(

@@ -35,13 +35,15 @@ def start_daily_trip_counts(
     The source must deliver trips in the order of their starts: those of a closed day are dropped.
     """
     schema = schemas.subset(schemas.BIKE_TRIPS, *_COUNTED_COLUMNS)
+    # A watermark begins at 1970 and would take anything earlier, such as an unset clock, for late.
+    event_time = F.greatest(times.to_instant(F.col("starttime")), F.timestamp_seconds(F.lit(0)))
     days = (
         rules.timed_trips(stream_table(spark, source, schema, options.files_per_batch))
-        .withColumn("event_time", times.to_instant(F.col("starttime")))
+        .withColumn("event_time", event_time)
         .withWatermark("event_time", "0 seconds")
-        .groupBy(F.window("event_time", f"{times.DAY} seconds"))
+        .groupBy(F.window("event_time", f"{times.DAY} seconds"), F.to_date("starttime").alias("day"))
         .agg(rules.trip_count())
-        .withColumn("trip_date", times.day_text(times.from_instant(F.col("window.start"))))
+        .withColumn("trip_date", times.day_text(F.col("day")))
         .select(messages.day_figure(F.col("trip_date"), F.col("trips")).alias("message"))
     )
     return runtime.start(days, lambda batch: publish(batch.rows, destination, batch.commit), options)

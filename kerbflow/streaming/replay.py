@@ -48,7 +48,10 @@ def replay(archive: DataFrame, arrival: str) -> Replay:
         .parquet(source)
     )
     filesystem.stamp_in_name_order(spark, f"{source}/part-*")
-    return Replay(source, StreamOptions(f"{folder}/checkpoint", True, files_per_batch))
+    options = StreamOptions(
+        f"{folder}/checkpoint", drain=True, files_per_batch=files_per_batch, partitions=files_per_batch
+    )
+    return Replay(source, options)
 
 
 def replay_rides(spark: SparkSession, data_dir: str) -> Replay:

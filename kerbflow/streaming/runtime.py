@@ -22,6 +22,8 @@ class StreamOptions:
         checkpoint: Shared folder for the job's progress. A job resumes from what it finds there.
         drain: Stop when the present backlog is done, rather than wait for more.
         files_per_batch: The most files that one batch takes from a folder.
+        partitions: The job's shuffle and state partitions, if not those of the session. The
+            number of state partitions is fixed by a checkpoint's first run.
         disorder_seconds: How far the source may deviate from arrival order, as the partitions of a
             topic do. State is kept for this much longer than the deadlines ask for.
     """
@@ -29,6 +31,7 @@ class StreamOptions:
     checkpoint: str
     drain: bool = False
     files_per_batch: int | None = None
+    partitions: int | None = None
     disorder_seconds: int = 60
 
 
@@ -62,8 +65,11 @@ def start(
     else:
         writer = writer.trigger(processingTime=f"{every_seconds} seconds")
     # A batch without input can close windows, but it never updates one.
-    empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append")}
-    with scoped_settings(stream.sparkSession, {**empty_batches, **(settings or {})}):
+    job_settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append")}
+    if options.partitions:
+        job_settings["spark.sql.shuffle.partitions"] = str(options.partitions)
+    # A query takes a copy of the session as it starts, so the settings stay with this one.
+    with scoped_settings(stream.sparkSession, {**job_settings, **(settings or {})}):
         return writer.start(checkpointLocation=options.checkpoint)
 
 
