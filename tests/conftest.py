@@ -1,10 +1,11 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from kerbflow.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests import odd_rows
+from tests.support import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -23,10 +24,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def small_data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_dir(sample_dir, tmp_path_factory):
+    """The sample tables with the odd rows added."""
+    tables = {
+        table: pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist() + rows
+        for table, rows in odd_rows.BY_TABLE.items()
+    }
+    return write_dataset(tmp_path_factory.mktemp("data"), **tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"))

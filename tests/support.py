@@ -1,9 +1,10 @@
 """Building small tables, and comparing results with DuckDB. All rows built here are made up."""
 
+import contextlib
+import io
 import json
 import math
 import os
-import uuid
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -92,8 +93,11 @@ def write_dataset(folder, **tables):
 
 
 def deliver(folder, table, rows):
-    """Add one file to a folder that a stream reads."""
-    write_table(Path(folder, f"{uuid.uuid4().hex}.parquet"), table, rows)
+    """Add one complete file, younger than the others, to a folder that a stream reads."""
+    number = len(os.listdir(folder))
+    hidden = Path(write_table(Path(folder, f"_{number}.parquet"), table, rows))
+    os.utime(hidden, (1e9 + number, 1e9 + number))
+    hidden.rename(hidden.with_name(f"{number}.parquet"))
 
 
 def land(folder, name, text, landed_at=None):
@@ -165,3 +169,11 @@ def _in_order(rows):
         return value is None, round(value, 6) if isinstance(value, float) else value
 
     return sorted(rows, key=lambda row: tuple(map(key, row)))
+
+
+def physical_plan(result):
+    """The plan as it stands: after an action, the one that adaptive execution ended up with."""
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]

@@ -106,9 +106,7 @@ STATEMENTS = {
     station_network.station_travel_times: station_network_sql.TRAVEL_TIMES,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
-
-@each_query
-def test_on_the_sample_tables(spark, data_dir, query):
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
