@@ -37,17 +37,3 @@ def remove(spark: SparkSession, location: str) -> None:
     """Remove a folder that the caller has made itself in this run."""
     system, path = _resolve(spark, location)
     system.delete(path, True)
-
-
-def stamp_in_name_order(spark: SparkSession, pattern: str) -> int:
-    """Give the files that match a glob rising modification times, by name, and count them."""
-    system, path = _resolve(spark, pattern)
-    files = list(system.globStatus(path))
-    if not files:
-        return 0
-    first_stamp = (files[0].getModificationTime() // 1000 - len(files)) * 1000
-    for position, status in enumerate(files):
-        system.setTimes(status.getPath(), first_stamp + position * 1000, -1)
-    if system.getFileStatus(files[0].getPath()).getModificationTime() != first_stamp:
-        raise OSError(f"the file system of {pattern} cannot set modification times")
-    return len(files)

@@ -1,0 +1,22 @@
+"""Thinning out copies before a shuffle."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+
+def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the first row for each ``key`` within every Arrow batch of a task. Works on streams.
+
+    On a stream, ``dropDuplicates`` does not combine rows before its shuffle, so a storm of retries
+    of one message would land in one task. After this step, a few rows per task are left of it.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key)
+            yield batch.take(pc.index_in(pc.unique(keys), keys))
+
+    return rows.mapInArrow(first_of_each, rows.schema)

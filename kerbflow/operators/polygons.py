@@ -1,8 +1,8 @@
-"""Joins between points and polygons through a grid, for tables and for streams.
+"""Joins between points and polygons through a grid.
 
 *Features* have the columns ``feature_no``, ``name`` and ``polygons`` (polygons of rings of
-[x, y] positions). Each grid cell is one row that holds all there is to know about the features
-near it, so a point meets one row, no point is multiplied and nothing is regrouped afterwards.
+[x, y] positions). To locate points, each grid cell is one row that holds all there is to know about
+the features in it, so no point is multiplied and nothing is regrouped afterwards.
 """
 
 import math
@@ -88,14 +88,13 @@ _CONTAINING_FEATURE = f"""
         AND NOT exists(c.edges, e -> {_ON_EDGE})), 0).feature)
 """
 
-_NEARBY_CELLS = """
-    SELECT _cell_x, _cell_y, collect_list(struct(feature, edge.*)) AS _nearby
+_NEARBY_EDGES = """
+    SELECT _cell_x, _cell_y, feature AS _near, edge AS e
     FROM {edges}
     LATERAL VIEW explode(sequence(floor((least(edge.x1, edge.x2) - :reach) * :scale),
                                   floor((greatest(edge.x1, edge.x2) + :reach) * :scale))) AS _cell_x
     LATERAL VIEW explode(sequence(floor((edge.y1 - :reach) * :scale),
                                   floor((edge.y2 + :reach) * :scale))) AS _cell_y
-    GROUP BY ALL
 """
 
 # How far along edge e, from 0 to 1, it comes closest to the point.
@@ -103,10 +102,8 @@ _ALONG = """least(1, greatest(0, try_divide(
     (_x - e.x1) * (e.x2 - e.x1) + (_y - e.y1) * (e.y2 - e.y1),
     pow(e.x2 - e.x1, 2) + pow(e.y2 - e.y1, 2))))"""
 
-_DISTANCES = f"""
-    transform(_nearby, e -> named_struct('feature', e.feature, 'distance', hypot(
-        _x - e.x1 - {_ALONG} * (e.x2 - e.x1), _y - e.y1 - {_ALONG} * (e.y2 - e.y1))))
-"""
+_DISTANCE = f"""sqrt(pow(_x - e.x1 - {_ALONG} * (e.x2 - e.x1), 2)
+                     + pow(_y - e.y1 - {_ALONG} * (e.y2 - e.y1), 2))"""
 
 
 class PolygonIndex:
@@ -138,7 +135,7 @@ class PolygonIndex:
         latitude: str = "latitude",
         number: str | None = None,
     ) -> DataFrame:
-        """Add the lowest-numbered feature that strictly contains each point.
+        """Add the lowest-numbered feature that strictly contains each point. Works on streams.
 
         Its name goes into column ``name`` and, if asked for, its number into ``number``. Points
         outside, in a hole, on an edge or with a null coordinate are 'unknown'.
@@ -152,20 +149,26 @@ class PolygonIndex:
         """Add the feature with the nearest edge, or 'unknown' if none is ``within_degrees``.
 
         Points have a ``longitude`` and a ``latitude``, and distances are planar. Of features that
-        are equally near, the lowest number wins.
+        are equally near, the lowest number wins. Repeated rows come out once.
         """
         reach = within_degrees + 2 * TIE_DEGREES
         scale = min(self._scale, 1 / reach)
-        cells = self._spark.sql(_NEARBY_CELLS, {"reach": reach, "scale": scale}, edges=self._edges)
+        edges = self._spark.sql(_NEARBY_EDGES, {"reach": reach, "scale": scale}, edges=self._edges)
+        # Both aggregations run where distinct() has put the rows, so the pairs are never shuffled.
         measured = (
-            Lookup(cells, _CELL)
-            .join(_on_grid(points, "longitude", "latitude", scale))
-            .selectExpr("*", f"{_DISTANCES} AS _measured")
-            .selectExpr("*", "array_min(_measured.distance) AS _least")
+            Lookup(edges, _CELL)
+            .join(_on_grid(points.distinct(), "longitude", "latitude", scale))
+            .groupBy(*points.columns, "_near")
+            .agg(F.expr(f"min({_DISTANCE}) AS distance"))
+            .groupBy(*points.columns)
+            .agg(
+                F.expr("collect_list(struct(_near AS feature, distance)) AS _measured"),
+                F.expr("min(distance) AS _least"),
+            )
         )
         tied = f"filter(_measured, near -> near.distance <= _least + {TIE_DEGREES!r}D)"
         nearest = f"if(_least <= {float(within_degrees)!r}D, array_min({tied}.feature), NULL)"
-        return _with_feature(measured, nearest, name, number).drop("_nearby", "_measured", "_least")
+        return _with_feature(measured, nearest, name, number).drop("_measured", "_least")
 
 
 def _on_grid(points: DataFrame, x: str, y: str, scale: float) -> DataFrame:

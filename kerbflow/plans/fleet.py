@@ -1,12 +1,13 @@
 """Where the bikes are: flows through stations, moves by truck and the use of docks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow import rules
 from kerbflow.functions import times
 from kerbflow.operators.sequences import running_sum, with_previous
 from kerbflow.sources.warehouse import bike_stations, bike_trips
+from kerbflow.workspace import materialize
 
 
 def dock_events(trips: DataFrame) -> DataFrame:
@@ -91,6 +92,41 @@ def dock_utilization(trips: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def outages(trips: DataFrame, least_lost_trips: float) -> DataFrame:
+    """The runs of days on which a station had no departure although the system had some.
+
+    ``lost_trips`` is the station's usual share of the system's trips on those days. That share is
+    taken over its whole life, silent days included, so that a quiet station does not look shut.
+    Only runs between two of its active days, and with ``least_lost_trips``, are reported.
+    """
+    daily = materialize(
+        trips.dropna(subset=["start_station_id", "starttime"])
+        .groupBy(F.col("start_station_id").alias("station_id"), F.to_date("starttime").alias("day"))
+        .agg(rules.trip_count())
+    )
+    system = (
+        daily.groupBy("day")
+        .agg(F.sum("trips").alias("system_trips"))
+        .withColumn("system_so_far", running_sum("system_trips", [], "day"))
+    )
+    station = Window.partitionBy("station_id")
+    so_far, by_day = F.col("system_so_far"), station.orderBy("day")
+    until_morning = so_far - F.col("system_trips")
+    missed = until_morning - F.lag(so_far).over(by_day)
+    in_lifetime = F.max(so_far).over(station) - F.min(until_morning).over(station)
+    usual_share = F.sum("trips").over(station) / in_lifetime
+    return (
+        daily.join(system, "day")
+        .select(
+            "station_id",
+            (F.lag("day").over(by_day) + 1).alias("first_day"),
+            (F.col("day") - 1).alias("last_day"),
+            (missed * usual_share).alias("lost_trips"),
+        )
+        .where((F.col("lost_trips") > 0) & (F.col("lost_trips") >= least_lost_trips))
+    )
+
+
 def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily departures and arrivals, and the bikes it needs never to run empty."""
     return daily_flows(bike_trips(spark, data_dir))
@@ -105,3 +141,10 @@ def station_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's departures in relation to its docks."""
     trips = rules.timed_trips(bike_trips(spark, data_dir))
     return dock_utilization(trips, bike_stations(spark, data_dir))
+
+
+def station_outages(
+    spark: SparkSession, data_dir: str, least_lost_trips: float = 15.0
+) -> DataFrame:
+    """The days on which a station was evidently shut, and about how many trips that cost it."""
+    return outages(bike_trips(spark, data_dir), least_lost_trips)

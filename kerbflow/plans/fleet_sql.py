@@ -34,3 +34,22 @@ DOCK_UTILIZATION = f"""
     FULL JOIN (FROM timed WHERE start_station_id IS NOT NULL) ON s.station_id = start_station_id
     GROUP BY 1, 2, 3, 4
 """
+
+OUTAGES = """
+    WITH daily AS MATERIALIZED (
+        SELECT start_station_id AS station_id, starttime::DATE AS day, count(*) AS trips
+        FROM bike_trips WHERE start_station_id IS NOT NULL AND starttime IS NOT NULL GROUP BY ALL),
+    totals AS MATERIALIZED (SELECT day, sum(trips) AS system_trips FROM daily GROUP BY ALL),
+    shares AS (
+        SELECT station_id, max(trips) / sum(system_trips) AS usual_share
+        FROM (SELECT station_id, min(day) AS opened, max(day) AS last_seen, sum(trips) AS trips
+              FROM daily GROUP BY ALL)
+        JOIN totals ON day BETWEEN opened AND last_seen GROUP BY ALL),
+    pauses AS (
+        SELECT station_id, usual_share, day + 1 AS first_day,
+               lead(day) OVER (PARTITION BY station_id ORDER BY day) - 1 AS last_day
+        FROM daily JOIN shares USING (station_id))
+    SELECT station_id, first_day, last_day, sum(system_trips) * max(usual_share) AS lost_trips
+    FROM pauses JOIN totals ON day BETWEEN first_day AND last_day
+    GROUP BY ALL HAVING lost_trips >= 15
+"""

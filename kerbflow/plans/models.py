@@ -4,13 +4,13 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow import rules
 from kerbflow.functions import times
 from kerbflow.functions.geometry import great_circle_km
+from kerbflow.operators.regression import fit_linear
 from kerbflow.plans.fleet import dock_events
 from kerbflow.sources.warehouse import bike_trips
 from kerbflow.workspace import materialize, materialize_and_measure
@@ -21,6 +21,18 @@ FORECAST_CUTOFF = datetime(2016, 3, 25)
 
 _CLUSTERING_SEEDS = range(20)
 
+# The weights of the duration model before it has seen any trip: about six minutes per kilometre.
+_DURATION_PRIOR = {
+    "constant": 5.9,
+    "log_km": 1.0,
+    "log_long_km": 0.0,
+    "comes_back": 0.0,
+    "casual": 0.0,
+    "casual_comes_back": 0.0,
+    "at_peak": 0.0,
+    "at_weekend": 0.0,
+}
+
 _WEEK = 7 * times.DAY
 
 # How many trips it takes until a station's own history counts as much as the coarser estimate:
@@ -69,21 +81,24 @@ def cluster_stations(trips: DataFrame, clusters: int) -> DataFrame:
     raise RuntimeError(f"no start of k-means filled all {wanted} clusters")
 
 
-def _duration_features() -> list[Column]:
-    """What is known about a trip when it starts and has a destination."""
-    km = great_circle_km(*rules.start_position(), *rules.end_position())
+def _with_duration_features(trips: DataFrame) -> DataFrame:
+    """Add what is known about a trip when it starts and has a destination."""
+    km, casual = F.col("km"), F.col("usertype").eqNullSafe("casual")
     comes_back = km < 0.001
-    casual = F.col("usertype").eqNullSafe("casual")
-    features = [
-        F.log(km + 0.1),
-        F.log1p(km),
-        comes_back,
-        casual,
-        casual & comes_back,
-        times.is_peak_hour(F.hour("starttime")),
-        F.weekday(F.to_date("starttime")) >= 5,
-    ]
-    return [F.nanvl(feature.cast("double"), F.lit(0.0)) for feature in features]
+    features = {
+        "constant": F.lit(1),
+        "log_km": F.log(km + 0.1),
+        "log_long_km": F.log1p(km),
+        "comes_back": comes_back,
+        "casual": casual,
+        "casual_comes_back": casual & comes_back,
+        "at_peak": times.is_peak_hour(F.hour("starttime")),
+        "at_weekend": F.weekday(F.to_date("starttime")) >= 5,
+    }
+    distance = great_circle_km(*rules.start_position(), *rules.end_position())
+    return trips.withColumn("km", F.nanvl(distance, F.lit(0.0))).withColumns(
+        {name: feature.cast("double") for name, feature in features.items()}
+    )
 
 
 def predict_durations(trips: DataFrame, cutoff: datetime) -> DataFrame:
@@ -95,19 +110,12 @@ def predict_durations(trips: DataFrame, cutoff: datetime) -> DataFrame:
     usable = F.col("tripduration") > 0
     for coordinate in (*rules.start_position(), *rules.end_position()):
         usable &= coordinate != 0
-    is_past, features = F.col("starttime") < times.time_literal(cutoff), _duration_features()
-    training = trips.where(usable & is_past).select(
-        array_to_vector(F.array(*features)).alias("features"), F.log("tripduration").alias("label")
-    )
-    if training.isEmpty():
-        # With nothing to learn from, assume 10 km/h.
-        log_duration = features[0] + F.log(F.lit(times.HOUR / 10))
-    else:
-        model = LinearRegression(solver="normal", regParam=1e-4).fit(training)
-        terms = (feature * weight for feature, weight in zip(features, model.coefficients.tolist()))
-        log_duration = sum(terms, F.lit(model.intercept))
+    described = _with_duration_features(trips.where(usable))
+    is_past = F.col("starttime") < times.time_literal(cutoff)
+    weights = fit_linear(described.where(is_past), "ln(tripduration)", _DURATION_PRIOR)
+    log_duration = sum(F.col(feature) * weight for feature, weight in weights.items())
     prediction = F.least(F.greatest(F.exp(log_duration), F.lit(1.0)), F.lit(float(_WEEK)))
-    return trips.where(usable & ~is_past).select(
+    return described.where(~is_past).select(
         "starttime",
         "bikeid",
         "start_station_id",

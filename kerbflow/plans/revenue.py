@@ -1,5 +1,6 @@
 """Taxi revenue from the archived messages, where nothing is too late."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +15,9 @@ from kerbflow.sources.rides import valid_reports
 from kerbflow.sources.warehouse import read_table, ride_messages, table_path
 from kerbflow.workspace import scratch_folder
 
+# Candidates for the allowed lateness, in seconds.
+COMPARED_ALLOWANCES = (0, 60, 300, 900, 3600, 6 * 3600, 24 * 3600)
+
 
 def _too_late_revenue() -> Column:
     return F.sum(F.when(F.col("too_late"), F.col("meter_increment")).otherwise(0.0))
@@ -89,6 +93,52 @@ def lateness_audit(reports: DataFrame) -> DataFrame:
     )
 
 
+def loss_by_allowance(reports: DataFrame, allowances: Sequence[int]) -> DataFrame:
+    """For each allowed lateness in seconds, the messages and revenue that the stream would drop."""
+    overdue = times.seconds_between(F.col("window_end"), F.col("publish_time"))
+    losses = [
+        F.struct(
+            F.lit(allowance).alias("allowed_seconds"),
+            F.count_if(F.col("overdue") >= allowance).alias("lost_messages"),
+            F.zeroifnull(
+                F.sum(F.when(F.col("overdue") >= allowance, F.col("meter_increment")))
+            ).alias("lost_value"),
+        )
+        for allowance in allowances
+    ]
+    return (
+        rules.with_revenue_window(reports)
+        .withColumn("overdue", F.floor(overdue).cast("bigint"))
+        .agg(F.array(*losses).alias("losses"), rules.revenue())
+        .select(F.inline("losses"), "value")
+        .withColumn("lost_share", F.try_divide("lost_value", "value"))
+        .drop("value")
+    )
+
+
+def repeated_revenue(messages: DataFrame, boroughs: PolygonIndex) -> DataFrame:
+    """Each day's and borough's booked revenue, and the part that comes from copies of a message.
+
+    A *redelivery* repeats a message under its id; a *retry* repeats its time and payload under a
+    new one. Copies are merged before they are parsed.
+    """
+    originals = messages.groupBy("ts", "payload").agg(
+        F.count("*").alias("copies"), F.count_distinct("message_id").alias("ids")
+    )
+    copies, ids, increment = F.col("copies"), F.col("ids"), F.col("meter_increment")
+    return (
+        boroughs.locate(valid_reports(originals), "borough")
+        .groupBy(F.to_date("ts").alias("revenue_date"), "borough")
+        .agg(
+            F.sum(copies).alias("messages"),
+            F.sum(copies - ids).alias("redeliveries"),
+            F.sum(ids - 1).alias("retries"),
+            F.sum(copies * increment).alias("value"),
+            F.sum((copies - 1) * increment).alias("repeated_value"),
+        )
+    )
+
+
 def run_revenue_backfill(
     spark: SparkSession,
     source: str,
@@ -146,3 +196,13 @@ def borough_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_ride_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages of each window came on time, late or too late, and the revenue lost."""
     return lateness_audit(_reports(spark, data_dir))
+
+
+def revenue_loss_by_allowed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stream would lose with an allowed lateness from none to a day, to choose one."""
+    return loss_by_allowance(_reports(spark, data_dir), COMPARED_ALLOWANCES)
+
+
+def double_counted_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much redeliveries and retries overstate each borough's daily revenue."""
+    return repeated_revenue(ride_messages(spark, data_dir), borough_index(spark, data_dir))

@@ -51,3 +51,26 @@ LATENESS_AUDIT = f"""
            coalesce(sum(meter_increment) FILTER (is_too_late), 0) AS lost_value
     FROM reports GROUP BY ALL
 """
+
+LOSS_BY_ALLOWANCE = f"""
+    WITH {REPORTS}
+    SELECT allowed_seconds, count(ts) AS lost_messages,
+           coalesce(sum(meter_increment), 0) AS lost_value,
+           lost_value / (SELECT nullif(sum(meter_increment), 0) FROM reports) AS lost_share
+    FROM (SELECT unnest([0, 60, 300, 900, 3600, 21600, 86400]) AS allowed_seconds)
+    LEFT JOIN reports ON publish_time >= window_end + to_seconds(allowed_seconds)
+    GROUP BY allowed_seconds
+"""
+
+REPEATED_REVENUE = f"""
+    WITH {LOCATED_REPORTS},
+    numbered AS (
+        SELECT *, row_number() OVER same_text AS copy_no, rank() OVER same_text AS first_of_id
+        FROM located WINDOW same_text AS (PARTITION BY ts, payload ORDER BY message_id))
+    SELECT ts::DATE AS revenue_date, borough, count(*) AS messages,
+           count(*) FILTER (copy_no > first_of_id) AS redeliveries,
+           count(*) FILTER (copy_no = first_of_id AND copy_no > 1) AS retries,
+           sum(meter_increment) AS value,
+           coalesce(sum(meter_increment) FILTER (copy_no > 1), 0) AS repeated_value
+    FROM numbered GROUP BY ALL
+"""

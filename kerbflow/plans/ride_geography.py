@@ -77,7 +77,7 @@ def unlocated_revenue(reports: DataFrame, boroughs: PolygonIndex) -> DataFrame:
 def snap_to_boroughs(reports: DataFrame, boroughs: PolygonIndex, within_degrees: float) -> DataFrame:
     """For each message with a position in no borough, the nearest borough within reach."""
     positions = reports.select("message_id", *_POSITION).dropna()
-    strays = _outside(positions, boroughs).distinct()
+    strays = _outside(positions, boroughs)
     return boroughs.snap(strays, "borough", within_degrees, "feature_no").drop(*_POSITION)
 
 

@@ -121,6 +121,22 @@ def duration_quantiles(trips: DataFrame) -> DataFrame:
     )
 
 
+def name_conflicts(trips: DataFrame) -> DataFrame:
+    """The pairs of station id and name where the id has other names too, or the name other ids."""
+    return (
+        rules.with_station(trips.dropna(subset=["start_station_id"]))
+        .groupBy(F.col("start_station_id").alias("station_id"), "station")
+        .agg(
+            rules.trip_count(),
+            F.min("starttime").alias("first_start"),
+            F.max("starttime").alias("last_start"),
+        )
+        .withColumn("names_of_id", F.count("*").over(Window.partitionBy("station_id")))
+        .withColumn("ids_of_name", F.count("*").over(Window.partitionBy("station")))
+        .where((F.col("names_of_id") > 1) | (F.col("ids_of_name") > 1))
+    )
+
+
 def run_peak_window_messages(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """Publish the ten busiest stations of the peak-hour trips in every two-hour window."""
     windows = materialize(peak_window_messages(read_table(spark, source, schemas.BIKE_TRIPS)))
@@ -163,3 +179,8 @@ def station_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of the trip durations from each station."""
     return duration_quantiles(bike_trips(spark, data_dir))
+
+
+def station_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The renamed, misspelled and shared names that split or merge stations in the rankings."""
+    return name_conflicts(bike_trips(spark, data_dir))

@@ -65,3 +65,15 @@ WEEKLY_MOVERS = f"""
       ON earlier.station = this.station AND earlier.week_start = this.week_start - 7
     WHERE this.rank <= 10
 """
+
+NAME_CONFLICTS = """
+    WITH named AS (
+        SELECT start_station_id AS station_id, start_station_name AS station, starttime
+        FROM bike_trips WHERE start_station_id IS NOT NULL AND start_station_name IS NOT NULL)
+    SELECT station_id, station, count(*) AS trips, min(starttime) AS first_start,
+           max(starttime) AS last_start, names_of_id, ids_of_name
+    FROM named
+    NATURAL JOIN (SELECT station_id, count(DISTINCT station) AS names_of_id FROM named GROUP BY ALL)
+    NATURAL JOIN (SELECT station, count(DISTINCT station_id) AS ids_of_name FROM named GROUP BY ALL)
+    WHERE names_of_id > 1 OR ids_of_name > 1 GROUP BY ALL
+"""

@@ -78,7 +78,12 @@ def reconcile(trips: DataFrame, lines: DataFrame) -> DataFrame:
 
 def run_earliest_trips(spark: SparkSession, source: str, count: int = 100) -> DataFrame:
     """Log and return the earliest trips with all columns, ordered by their start plus one year."""
-    trips = read_table(spark, source, schemas.BIKE_TRIPS).where(F.col("starttime").isNotNull())
+    trips = read_table(spark, source, schemas.BIKE_TRIPS)
+    # A scan of the starts alone tells how far the wide scan has to go. The shift can move a trip
+    # of 29 February ahead of those of the day before, hence the extra day.
+    first_starts = trips.select("starttime").dropna().orderBy("starttime").limit(count)
+    horizon = first_starts.agg(F.max("starttime") + times.seconds(times.DAY)).scalar()
+    trips = trips.where(F.col("starttime") <= horizon)
     order = [
         times.shift_years(F.col("starttime"), 1),
         F.col("starttime"),

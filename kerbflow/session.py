@@ -12,6 +12,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Sketches are kept per day or station; Spark's default of 128 keys would sort the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

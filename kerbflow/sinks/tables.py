@@ -1,6 +1,7 @@
 """Parquet tables that take appends and upserts."""
 
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from kerbflow import filesystem
 from kerbflow.sinks.commits import commit_once
+from kerbflow.sources.warehouse import catalog_name
 
 # Nanoseconds since 1970 at which a row was written.
 VERSION = "written_at_ns"
@@ -21,6 +23,9 @@ class Table:
     Without a ``key``, writing appends. With one, writing is an upsert: a row takes the place of
     earlier rows with the same key. Stored files never change, so a write costs as much as the rows
     it brings; :meth:`read` leaves out the rows that have been replaced.
+
+    With the ``path`` ``table:NAME``, the folder is that of a table in the session catalog, which
+    has one partition per commit.
     """
 
     path: str
@@ -31,14 +36,23 @@ class Table:
         """Write all rows or none, once per ``commit`` name; a null in a NOT NULL column fails."""
         columns = [_conform(field) for field in StructType.fromDDL(self.columns)]
         stamped = rows.selectExpr(*columns, f"{time.time_ns()} AS {VERSION}")
-        commit_once(stamped, self.path, "parquet", commit)
+        spark, name, commit = rows.sparkSession, catalog_name(self.path), commit or uuid.uuid4().hex
+        if name is None:
+            commit_once(stamped, self.path, "parquet", commit)
+        else:
+            commit_once(stamped, _create_in_catalog(spark, name, stamped.dtypes), "parquet", commit)
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (commit = '{commit}')")
 
     def history(self, spark: SparkSession) -> DataFrame:
         """Every row that was ever written, with the time of writing; none if nothing was."""
         schema = StructType.fromDDL(f"{self.columns}, {VERSION} bigint")
-        if not filesystem.exists(spark, self.path):
-            return empty_rows(spark, schema)
-        return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
+        name = catalog_name(self.path)
+        if name is None and filesystem.exists(spark, self.path):
+            return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
+        if name is not None and spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
+            return spark.table(name).select(*schema.names)
+        return empty_rows(spark, schema)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows."""
@@ -61,6 +75,16 @@ def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def _create_in_catalog(spark: SparkSession, name: str, columns: list[tuple[str, str]]) -> str:
+    """Create a catalog table unless it exists, and return its folder."""
+    declared = ", ".join(f"{column} {data_type}" for column, data_type in columns)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({declared}, commit string) "
+        "USING parquet PARTITIONED BY (commit)"
+    )
+    return spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Location'").first().data_type
+
+
 def _conform(field: StructField) -> str:
     value = f"cast({field.name} AS {field.dataType.simpleString()})"
     if not field.nullable:

@@ -24,6 +24,11 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def catalog_name(location: str) -> str | None:
+    """The NAME in ``table:NAME``, or None for any other location."""
+    return location.removeprefix(_TABLE) if location.startswith(_TABLE) else None
+
+
 def is_table(source: str) -> bool:
     """For inputs that may also be raw files: whether ``source`` names a stored table instead."""
     return source.startswith((_TABLE, _SQL)) or source.rstrip("/").endswith(".parquet")
@@ -31,8 +36,8 @@ def is_table(source: str) -> bool:
 
 def read_table(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
     """The declared columns of a source, with the declared types."""
-    if source.startswith(_TABLE):
-        return _conform(spark.table(source.removeprefix(_TABLE)), schema)
+    if name := catalog_name(source):
+        return _conform(spark.table(name), schema)
     if source.startswith(_SQL):
         return _conform(spark.sql(source.removeprefix(_SQL)), schema)
     return spark.read.schema(schema).parquet(source).select(*schema.names)
@@ -43,8 +48,8 @@ def stream_table(
 ) -> DataFrame:
     """The rows of a source as a stream, oldest file first, including files that are added later."""
     reader = file_stream(spark, files_per_batch)
-    if source.startswith(_TABLE):
-        return _conform(reader.table(source.removeprefix(_TABLE)), schema)
+    if name := catalog_name(source):
+        return _conform(reader.table(name), schema)
     return reader.schema(schema).parquet(streamable(spark, source)).select(*schema.names)
 
 

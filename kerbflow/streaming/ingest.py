@@ -21,6 +21,9 @@ from kerbflow.workspace import scratch_folder
 # A named query's load takes this many files per core in one batch.
 _FILES_PER_CORE = 4
 
+# A batch is cached for only two reads, which do not repay compressing it.
+_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 def message_tables(table: str, quarantine: str) -> tuple[Table, Table]:
     """The tables that :func:`start_ride_message_load` writes."""
@@ -55,7 +58,7 @@ def _start_load(
         finally:
             rows.unpersist()
 
-    return runtime.start(decoded, split, options, settings=ARRAY_SETTINGS)
+    return runtime.start(decoded, split, options, settings={**ARRAY_SETTINGS, **_PLAIN_CACHE})
 
 
 def _keep_if_rejected(decoded: DataFrame, text: str) -> DataFrame:

@@ -202,9 +202,9 @@ def start_active_rides(
 
 def _replay_through(start_job, spark: SparkSession, data_dir: str) -> str:
     """Drain a dataset's messages through one of the jobs above; the path of the table it wrote."""
-    stream, table = replay_rides(spark, data_dir), scratch_folder(spark, "revenue")
+    replay, table = replay_rides(spark, data_dir), scratch_folder(spark, "revenue")
     boundary_file = table_path(data_dir, "borough_shapes")
-    start_job(spark, stream.source, boundary_file, table, stream.options).awaitTermination()
+    replay.feed(start_job(spark, replay.source, boundary_file, table, replay.options))
     return table
 
 

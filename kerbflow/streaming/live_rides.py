@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow import filesystem, rules
 from kerbflow.functions import times
+from kerbflow.operators.duplicates import drop_nearby_copies
 from kerbflow.operators.sequences import with_next_event
 from kerbflow.sinks.tables import Table
 from kerbflow.sources.rides import reports_with_status, stream_ride_messages, valid_reports
@@ -22,6 +23,14 @@ RIDE_LATENESS = 10 * times.MINUTE
 SESSION_GAP = 5 * times.MINUTE
 LONGEST_RIDE = 2 * times.HOUR
 
+# A day of messages does not fit on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _SESSION_TOTALS = "first_ts timestamp_ntz, last_ts timestamp_ntz, messages bigint, value double"
 
 
@@ -51,25 +60,21 @@ def start_deduplication(
     """Append each different event time and payload to a table once, as soon as it is seen.
 
     Messages that arrive ``horizon_seconds`` or more after their event time are dropped, because
-    their copies are no longer remembered.
-
-    This is an aggregation because ``dropDuplicates`` on a stream shuffles every copy, so a storm of
-    retries would land in one task. A group is new if all its copies carry this batch's timestamp.
+    their copies are no longer remembered. What is remembered of a message is its SHA-256 digest.
     """
     reports = valid_reports(stream_ride_messages(spark, source, options.files_per_batch))
+    digest = F.unhex(F.sha2(F.concat_ws("|", F.col("ts").cast("string"), "payload"), 256))
+    thinned = drop_nearby_copies(reports.withColumn("digest", digest), "digest")
     deadline = F.col("ts") + times.seconds(horizon_seconds)
-    first_sightings = (
-        runtime.until_deadline(reports, "publish_time", deadline, options)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("expires", "ts", "payload")
-        .agg(
-            F.min("meter_increment").alias("meter_increment"),
-            F.min("message_id").alias("message_id"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
+    in_time = runtime.until_deadline(thinned, "publish_time", deadline, options)
+    return runtime.start(
+        in_time.dropDuplicates(["expires", "digest"]),
+        lambda batch: unique_message_table(table).write(batch.rows, batch.commit),
+        options,
+        # Every batch walks the whole state to expire it, so batches are rarer than elsewhere.
+        every_seconds=times.MINUTE,
+        settings={**_STATE_ON_DISK, **runtime.NO_EMPTY_BATCHES},
     )
-    return runtime.keep_current(first_sightings, unique_message_table(table), options)
 
 
 def _timely_rides(reports: DataFrame) -> DataFrame:
@@ -185,23 +190,23 @@ def stream_dedup_ride_messages(
     spark: SparkSession, data_dir: str, horizon_seconds: int = COPY_HORIZON
 ) -> DataFrame:
     """The taxi stream without its second deliveries and retries."""
-    stream, table = replay_rides(spark, data_dir), scratch_folder(spark, "messages")
-    start_deduplication(spark, stream.source, table, stream.options, horizon_seconds).awaitTermination()
+    replay, table = replay_rides(spark, data_dir), scratch_folder(spark, "messages")
+    replay.feed(start_deduplication(spark, replay.source, table, replay.options, horizon_seconds))
     return unique_message_table(table).read(spark)
 
 
 def stream_ride_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride's sessions of unbroken reporting with their revenue, the open ones included."""
-    stream, table = replay_rides(spark, data_dir), scratch_folder(spark, "sessions")
-    start_ride_sessions(spark, stream.source, table, stream.options).awaitTermination()
-    return read_sessions(spark, table, stream.options.checkpoint)
+    replay, table = replay_rides(spark, data_dir), scratch_folder(spark, "sessions")
+    replay.feed(start_ride_sessions(spark, replay.source, table, replay.options))
+    return read_sessions(spark, table, replay.options.checkpoint)
 
 
 def stream_pickup_dropoff_match(
     spark: SparkSession, data_dir: str, longest_ride_seconds: int = LONGEST_RIDE
 ) -> DataFrame:
     """Every pickup with its dropoff and fare, both null for rides that never end."""
-    stream, table = replay_rides(spark, data_dir), scratch_folder(spark, "rides")
-    query = start_ride_matching(spark, stream.source, table, stream.options, longest_ride_seconds)
-    query.awaitTermination()
+    replay, table = replay_rides(spark, data_dir), scratch_folder(spark, "rides")
+    query = start_ride_matching(spark, replay.source, table, replay.options, longest_ride_seconds)
+    replay.feed(query)
     return match_table(table).read(spark)

@@ -152,8 +152,8 @@ def read_previews(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_daily_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per day and station, after merging the exported lines in as they landed."""
-    stream, table = replay_trip_lines(spark, data_dir), scratch_folder(spark, "station-days")
-    start_daily_station_counts(spark, stream.source, table, stream.options).awaitTermination()
+    replay, table = replay_trip_lines(spark, data_dir), scratch_folder(spark, "station-days")
+    replay.feed(start_daily_station_counts(spark, replay.source, table, replay.options))
     return daily_count_table(table).read(spark)
 
 
@@ -161,15 +161,17 @@ def stream_busiest_stations_2h(
     spark: SparkSession, data_dir: str, lateness_seconds: int = STATION_LATENESS
 ) -> DataFrame:
     """Each two-hour window's final ranking of stations, without the lines that landed too late."""
-    stream, folder = replay_trip_lines(spark, data_dir), scratch_folder(spark, "rankings")
+    replay, folder = replay_trip_lines(spark, data_dir), scratch_folder(spark, "rankings")
     table, topic = f"{folder}/table", f"{folder}/topic"
-    query = start_busiest_stations(spark, stream.source, table, topic, stream.options, lateness_seconds)
-    query.awaitTermination()
+    query = start_busiest_stations(spark, replay.source, table, topic, replay.options, lateness_seconds)
+    replay.feed(query)
     return ranking_table(table).read(spark)
 
 
-def stream_early_station_previews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All previews of open windows that are published while the exported lines land."""
-    stream, topic = replay_trip_lines(spark, data_dir), scratch_folder(spark, "topic")
-    start_station_previews(spark, stream.source, topic, stream.options).awaitTermination()
+def stream_early_station_previews(
+    spark: SparkSession, data_dir: str, batches: int = 4
+) -> DataFrame:
+    """The previews of open windows that are published while the lines land in some ``batches``."""
+    replay, topic = replay_trip_lines(spark, data_dir, batches), scratch_folder(spark, "topic")
+    replay.feed(start_station_previews(spark, replay.source, topic, replay.options))
     return read_previews(spark, topic)

@@ -14,7 +14,7 @@ from kerbflow.sinks.topics import publish, read_published
 from kerbflow.sources.exports import stream_trip_lines, valid_trip_lines
 from kerbflow.sources.warehouse import bike_trips, stream_table, table_path
 from kerbflow.streaming import runtime
-from kerbflow.streaming.replay import replay
+from kerbflow.streaming.replay import Replay
 from kerbflow.streaming.runtime import StreamOptions
 from kerbflow.workspace import scratch_folder
 
@@ -67,9 +67,9 @@ def start_average_duration(
 
 def stream_trips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of every closed day, as read back from the published messages."""
-    stream = replay(bike_trips(spark, data_dir).select(*_COUNTED_COLUMNS), "starttime")
+    replay = Replay(bike_trips(spark, data_dir).select(*_COUNTED_COLUMNS), "starttime")
     topic = scratch_folder(spark, "topic")
-    start_daily_trip_counts(spark, stream.source, topic, stream.options).awaitTermination()
+    replay.feed(start_daily_trip_counts(spark, replay.source, topic, replay.options))
     parts = F.from_json("message", "array<string>")
     return read_published(spark, topic).select(
         parts[0].alias("trip_date"), parts[1].cast("bigint").alias("trips"), "message"

@@ -1,10 +1,10 @@
 """Sending an archived table through a streaming job in the order in which it arrived."""
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow import filesystem
 from kerbflow.sources.exports import read_trip_lines
@@ -12,53 +12,60 @@ from kerbflow.sources.warehouse import ride_messages, table_path
 from kerbflow.streaming.runtime import StreamOptions
 from kerbflow.workspace import scratch_folder
 
-LEAST_BATCHES_SETTING = "spark.kerbflow.leastReplayBatches"
-DEFAULT_LEAST_BATCHES = 2
+LEAST_BATCHES = 2
 
 # A large archive is cut into batches of this many of its input splits per core.
 _SPLITS_PER_CORE = 4
 
 
-@dataclass(frozen=True)
 class Replay:
-    """An archive laid out as the ``source`` of a stream, and the ``options`` that drain it."""
+    """A copy of an archive, cut by the time in column ``arrival`` into batches of equal size.
 
-    source: str
-    options: StreamOptions
-
-
-def replay(archive: DataFrame, arrival: str) -> Replay:
-    """Copy an archive, unchanged, to files that a stream reads in the order of ``arrival``.
-
-    A file stream goes by modification time, so the sorted files are stamped in their order.
+    Start a job on ``source`` with ``options``, and pass it to :meth:`feed`.
     """
-    spark, splits = archive.sparkSession, archive.rdd.getNumPartitions()
-    least_batches = int(spark.conf.get(LEAST_BATCHES_SETTING, str(DEFAULT_LEAST_BATCHES)))
-    files_per_batch = min(max(splits, 1), spark.sparkContext.defaultParallelism * _SPLITS_PER_CORE)
-    batches = max(least_batches, math.ceil(splits / files_per_batch))
 
-    folder = scratch_folder(spark, "replay")
-    source = f"{folder}/arrivals.parquet"
-    (
-        # The input split breaks ties, so that a flood at one instant still spreads over many files.
-        archive.withColumn("_split", F.spark_partition_id())
-        .repartitionByRange(batches * files_per_batch, arrival, "_split")
-        .drop("_split")
-        .write.option("maxRecordsPerFile", 0)
-        .parquet(source)
-    )
-    filesystem.stamp_in_name_order(spark, f"{source}/part-*")
-    options = StreamOptions(
-        f"{folder}/checkpoint", drain=True, files_per_batch=files_per_batch, partitions=files_per_batch
-    )
-    return Replay(source, options)
+    def __init__(self, archive: DataFrame, arrival: str, least_batches: int = LEAST_BATCHES):
+        self._spark = archive.sparkSession
+        splits = max(archive.rdd.getNumPartitions(), 1)
+        tasks = min(splits, self._spark.sparkContext.defaultParallelism * _SPLITS_PER_CORE)
+        self._batches = max(least_batches, math.ceil(splits / tasks))
+        self._copy = scratch_folder(self._spark, "replay")
+        self.source = f"{self._copy}/arrived/*.parquet"
+        self.options = StreamOptions(
+            scratch_folder(self._spark, "checkpoint"), trigger_seconds=0, partitions=tasks
+        )
+        # The input split breaks ties, so that a flood at one instant still spreads over many tasks.
+        in_order = archive.withColumn("_split", F.spark_partition_id()).repartitionByRange(
+            self._batches * tasks, arrival, "_split"
+        )
+        batch = F.floor(F.spark_partition_id() / tasks).alias("batch")
+        in_order.select(*archive.columns, batch).write.parquet(self._copy, partitionBy="batch")
+        filesystem.make_folder(self._spark, f"{self._copy}/arrived")
+
+    def feed(self, query: StreamingQuery) -> None:
+        """Let the batches arrive one after the other; then stop the job and remove the copy."""
+        try:
+            for number in range(self._batches):
+                waiting = f"{self._copy}/batch={number}"
+                if filesystem.exists(self._spark, waiting):
+                    arrived = f"{self._copy}/arrived/{number}.parquet"
+                    filesystem.rename(self._spark, waiting, arrived)
+                    # The first wait can be ended by a trigger that looked just before the rename.
+                    query.processAllAvailable()
+                    query.processAllAvailable()
+        finally:
+            query.stop()
+        filesystem.remove(self._spark, self._copy)
 
 
 def replay_rides(spark: SparkSession, data_dir: str) -> Replay:
     """The taxi messages of a dataset folder, in the order in which they were published."""
-    return replay(ride_messages(spark, data_dir), "publish_time")
+    return Replay(ride_messages(spark, data_dir), "publish_time")
 
 
-def replay_trip_lines(spark: SparkSession, data_dir: str) -> Replay:
+def replay_trip_lines(
+    spark: SparkSession, data_dir: str, least_batches: int = LEAST_BATCHES
+) -> Replay:
     """The exported lines of a dataset folder, in the order in which their files landed."""
-    return replay(read_trip_lines(spark, table_path(data_dir, "trip_lines")), "landed_at")
+    lines = read_trip_lines(spark, table_path(data_dir, "trip_lines"))
+    return Replay(lines, "landed_at", least_batches)

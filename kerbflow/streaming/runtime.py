@@ -13,6 +13,9 @@ from kerbflow.sinks.tables import Table
 
 EARLY_RESULT_SECONDS = 5
 
+# A batch without input can close a window, but it has nothing else to write.
+NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -21,6 +24,7 @@ class StreamOptions:
     Attributes:
         checkpoint: Shared folder for the job's progress. A job resumes from what it finds there.
         drain: Stop when the present backlog is done, rather than wait for more.
+        trigger_seconds: The time between batches, if not the job's own.
         files_per_batch: The most files that one batch takes from a folder.
         partitions: The job's shuffle and state partitions, if not those of the session. The
             number of state partitions is fixed by a checkpoint's first run.
@@ -30,6 +34,7 @@ class StreamOptions:
 
     checkpoint: str
     drain: bool = False
+    trigger_seconds: int | None = None
     files_per_batch: int | None = None
     partitions: int | None = None
     disorder_seconds: int = 60
@@ -63,9 +68,9 @@ def start(
     if options.drain:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{every_seconds} seconds")
-    # A batch without input can close windows, but it never updates one.
-    job_settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append")}
+        pause = every_seconds if options.trigger_seconds is None else options.trigger_seconds
+        writer = writer.trigger(processingTime=f"{pause} seconds")
+    job_settings = dict(NO_EMPTY_BATCHES) if mode == "update" else {}
     if options.partitions:
         job_settings["spark.sql.shuffle.partitions"] = str(options.partitions)
     # A query takes a copy of the session as it starts, so the settings stay with this one.

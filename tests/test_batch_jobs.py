@@ -8,6 +8,7 @@ import pytest
 
 from kerbflow import rules, schemas
 from kerbflow.plans import (
+    fleet,
     last_week,
     last_week_sql,
     revenue,
@@ -24,12 +25,14 @@ from tests.support import (
     assert_same_rows,
     at,
     box,
+    frame,
     land,
     message,
     polygon,
     published,
     rows_of,
     sql_rows,
+    trip,
     write_feature_collection,
     write_table,
 )
@@ -154,6 +157,18 @@ def test_rejected_input_is_counted(spark, tmp_path, topic, logged):
     assert "{'unreadable': 1, 'bad_element': 3}" in logged.text
 
 
+def test_a_shut_station_is_an_outage_but_a_quiet_one_or_a_closed_system_is_not(spark):
+    open_days = [day for day in range(1, 31) if day != 25]
+    days = {1: open_days * 9, 2: [day for day in open_days if not 10 <= day <= 13] * 9, 3: [1, 30]}
+    trips = [
+        trip(f"2016-01-{day:02}T10:00", start_station_id=station)
+        for station in days
+        for day in days[station]
+    ]
+    [outage] = fleet.outages(frame(spark, "bike_trips", trips), 15).collect()
+    assert (outage.station_id, outage.first_day.day, outage.last_day.day) == (2, 10, 13)
+
+
 def test_a_boundary_load_stores_the_rings_in_place_of_the_last_load(spark, tmp_path):
     def load(*rings):
         boroughs = write_feature_collection(tmp_path / f"b{len(rings)}", [("B", polygon(*rings))])

@@ -3,11 +3,12 @@
 import math
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from kerbflow.operators.duplicates import drop_nearby_copies
 from kerbflow.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from kerbflow.operators.medians import middle_values
 from kerbflow.operators.proximity import join_within
@@ -30,6 +31,12 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, join):
     assert_same_rows(joined.collect(), [("hot", ["x" * 200])] * 50 + [("other", None), (None, None)])
 
 
+def test_a_storm_of_copies_shrinks_to_a_few_rows_and_no_key_is_lost(spark):
+    rows = spark.range(30_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    keys = Counter(row.key for row in drop_nearby_copies(rows, "key").collect())
+    assert keys == {-1: 3, **{key: 1 for key in range(30_000) if key % 3}}
+
+
 def test_previous_values_cross_block_borders(spark):
     chance = random.Random(4)
     rows = sorted({(key, chance.randrange(-200, 200)) for key in skewed_keys(chance, 1500)})

@@ -82,6 +82,8 @@ STATEMENTS = {
     station_rankings.peak_top_stations_message_2h: station_rankings_sql.PEAK_WINDOW_MESSAGES,
     station_rankings.top_routes_per_month: station_rankings_sql.MONTHLY_TOP_ROUTES,
     station_rankings.station_week_over_week: station_rankings_sql.WEEKLY_MOVERS,
+    station_rankings.station_name_conflicts: station_rankings_sql.NAME_CONFLICTS,
+    fleet.station_outages: fleet_sql.OUTAGES,
     fleet.station_net_flow: fleet_sql.DAILY_FLOWS,
     fleet.bike_relocations: fleet_sql.RELOCATIONS,
     fleet.station_utilization: fleet_sql.DOCK_UTILIZATION,
@@ -100,6 +102,8 @@ STATEMENTS = {
     revenue.borough_revenue_rollup: revenue_sql.REVENUE_ROLLUP,
     revenue.borough_revenue_trend: revenue_sql.REVENUE_TREND,
     revenue.late_ride_audit: revenue_sql.LATENESS_AUDIT,
+    revenue.revenue_loss_by_allowed_lateness: revenue_sql.LOSS_BY_ALLOWANCE,
+    revenue.double_counted_revenue: revenue_sql.REPEATED_REVENUE,
     rides.ride_summaries: rides_sql.RIDE_SUMMARIES,
     rides.ride_borough_flows: rides_sql.FARE_FLOWS,
     rides.meter_audit: rides_sql.DOUBTFUL_RIDES,

@@ -4,12 +4,12 @@ import json
 import logging
 import time
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbflow.plans.revenue import run_revenue_backfill
-from kerbflow.session import scoped_settings
 from kerbflow.sinks.revenue_table import read_revenue
 from kerbflow.sources.rides import stream_ride_messages
 from kerbflow.sources.warehouse import ride_messages
@@ -22,8 +22,9 @@ from kerbflow.streaming import (
     live_trips,
     runtime,
 )
-from kerbflow.streaming.replay import LEAST_BATCHES_SETTING, replay
-from kerbflow.streaming.runtime import StreamOptions
+from kerbflow.streaming.carry_over import CarryOver
+from kerbflow.streaming.replay import Replay
+from kerbflow.streaming.runtime import Batch, StreamOptions
 from tests.support import (
     after,
     assert_matches_sql,
@@ -117,6 +118,17 @@ def test_revenue_survives_a_crash_and_holds_only_increments(spark, site, crash,
     assert rows_of(backfilled.select("value", "recovered_value")) == [(1.0, None), (7.0, 4.0)]
 
 
+def test_revenue_goes_into_a_catalog_table_that_is_created_if_missing(spark, site, crash):
+    table = "table:borough_revenue"
+    assert read_revenue(spark, table).isEmpty()
+    run = taxi_job(spark, site, live_revenue.start_borough_revenue, site.shapes, table)
+    crash(run, message(1, 10))
+    assert [row.value for row in read_revenue(spark, table).collect()] == [1.0]
+    run(message(2, 20, meter_increment=2))
+    assert [row.value for row in read_revenue(spark, table).collect()] == [3.0]
+    assert rows_of(spark.sql("SELECT value FROM borough_revenue")) == [(1.0,), (2.0,)]
+
+
 def test_a_running_job_reports_a_window_before_it_has_ended(spark, site):
     options = replace(site.options, drain=False)
     query = live_revenue.start_borough_revenue(spark, site.source, site.shapes, site.table, options)
@@ -300,12 +312,21 @@ def test_a_file_load_skips_what_it_has_loaded(spark, site, start, tables, layout
     assert set_aside == list(zip("ab", rejects))
 
 
+def test_a_run_clears_out_only_the_carried_batches_that_it_wrote(spark, site):
+    rows = spark.sql("SELECT 1 AS n, localtimestamp() AS arrived_at, localtimestamp() AS expires_at")
+    for numbers in (range(2), range(1, 14)):
+        carry_over = CarryOver(site.options, "n int")
+        for number in numbers:
+            carry_over.save(Batch(rows, number, "unused"), rows)
+    kept = {path.name for path in Path(site.options.checkpoint, "carry-over").iterdir()}
+    assert kept == {f"commit={number}" for number in (0, 1, *range(4, 14))}
+
+
 def test_a_replay_delivers_every_row_in_order_of_arrival(spark, sample_dir):
     archive, batches = ride_messages(spark, sample_dir).repartition(3), []
-    with scoped_settings(spark, {LEAST_BATCHES_SETTING: "4"}):
-        stream = replay(archive, "publish_time")
-    messages = stream_ride_messages(spark, stream.source, stream.options.files_per_batch)
-    arrivals = messages.select("publish_time")
-    runtime.start(arrivals, lambda batch: batches.append(rows_of(batch.rows)), stream.options).awaitTermination()
+    replay = Replay(archive, "publish_time", least_batches=4)
+    arrivals = stream_ride_messages(spark, replay.source).select("publish_time")
+    query = runtime.start(arrivals, lambda new: batches.append(rows_of(new.rows)), replay.options)
+    replay.feed(query)
     assert len(batches) == 4
     assert [row for batch in batches for row in batch] == rows_of(archive.select("publish_time"))
