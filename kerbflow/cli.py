@@ -74,7 +74,8 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(metavar="COMMAND", required=True)
     for name, function in sorted(commands().items()):
         description = inspect.getdoc(function)
-        command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = subparsers.add_parser(name, help=summary, description=description)
         command.set_defaults(function=function)
         _add_options(command, function)
         if inspect.signature(function).return_annotation is DataFrame:

@@ -109,7 +109,7 @@ def peak_period(hour: Column) -> Column:
 
 
 def iso_time_sql(text: str, allow_fraction: bool = True) -> str:
-    """SQL for the time written as YYYY-MM-DDTHH:MM:SS; null for other forms and impossible times."""
+    """SQL for the time written as YYYY-MM-DDTHH:MM:SS; null for other forms and unreal times."""
     pattern = _ISO_SECONDS + (_ISO_FRACTION if allow_fraction else "") + r"\z"
     return f"if({text} RLIKE r'{pattern}', try_cast({text} AS timestamp_ntz), NULL)"
 

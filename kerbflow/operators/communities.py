@@ -4,7 +4,7 @@ See Blondel et al., "Fast unfolding of communities in large networks" (2008), an
 "Parallel heuristics for scalable community detection" (2015).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.graphs import both_ways, with_loops
@@ -51,14 +51,15 @@ def find_communities(links: DataFrame) -> DataFrame:
         if weight:
             members, modularity = _improve(graph, members, weight)
             while True:
-                merged_graph = materialize(_contract(graph, members))
-                groups, merged_modularity = _improve(merged_graph, _singletons(merged_graph), weight)
+                coarse = materialize(_contract(graph, members))
+                groups, merged_modularity = _improve(coarse, _singletons(coarse), weight)
                 if merged_modularity <= modularity + 1e-12:
                     break
-                group_of = groups.select(F.col("node").alias("community"), F.col("community").alias("group"))
-                merged = members.join(group_of, "community").withColumn("community", F.col("group"))
-                members, modularity = _improve(graph, merged.drop("group"), weight)
-    return members.select("node", F.min("node").over(Window.partitionBy("community")).alias("community"))
+                group_of = groups.selectExpr("node AS community", "community AS merged")
+                merged = members.join(group_of, "community")
+                merged = merged.selectExpr("node", "degree", "merged AS community")
+                members, modularity = _improve(graph, merged, weight)
+    return members.selectExpr("node", "min(node) OVER (PARTITION BY community) AS community")
 
 
 def _add_up(links: DataFrame) -> DataFrame:

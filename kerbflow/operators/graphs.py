@@ -28,15 +28,16 @@ def with_loops(links: DataFrame) -> DataFrame:
 
 def both_ways(links: DataFrame, *carried: str) -> DataFrame:
     """Every link as it is and reversed."""
-    return links.selectExpr("stack(2, source, target, target, source) AS (source, target)", *carried)
+    ends = "stack(2, source, target, target, source) AS (source, target)"
+    return links.selectExpr(ends, *carried)
 
 
 def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Each ``node``'s long-run share of a random walk along weighted links, as ``score``.
 
-    Scores are proportional to the solution of ``visits = 1 + damping * inflow(visits)``, which needs
-    no special case for nodes without a way out. If a step changes no node's visits by more than d,
-    each is within the fraction d of its limit; so every score is within ``tolerance`` of its own.
+    Scores are proportional to the solution of ``visits = 1 + damping * inflow(visits)``, which
+    needs no special case for nodes without a way out. If a step changes no node's visits by more
+    than d, each is within the fraction d of its limit. That proves the relative ``tolerance``.
 
     A network with nearly separate parts settles slowly. Each series of steps therefore starts from
     an extrapolation of the one before, which about halves the number of steps.
@@ -65,11 +66,13 @@ def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
             walk, seen = materialize_and_measure(walk, **figures)
             # Dividing by the total can double the error.
             if seen["change"] <= tolerance / (2 + tolerance):
-                return walk.select("source", F.col(visits[-1]) / seen["total"]).toDF("node", "score")
-            # Plain steps always converge; extrapolation has to earn its place by halving the change.
+                score = F.col(visits[-1]) / seen["total"]
+                return walk.select("source", score).toDF("node", "score")
+            # Plain steps always converge; extrapolation must earn its place by halving the change.
             start = visits[-1]
             if seen["change"] < change_to_beat:
-                start, change_to_beat = _extrapolate(visits[1:], seen["products"]), seen["change"] / 2
+                start = _extrapolate(visits[1:], seen["products"])
+                change_to_beat = seen["change"] / 2
 
 
 def _extrapolate(steps: list[str], products: list[float]) -> str:

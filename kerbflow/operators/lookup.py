@@ -31,7 +31,7 @@ class Lookup:
         limit = facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         if self.size_bytes <= int(limit):
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        # The input split is the salt: it spreads even identical rows, and a retried task repeats it.
+        # The input split is the salt: it spreads even identical rows, and a retry repeats it.
         salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
         copies = self.rows.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")

@@ -51,7 +51,8 @@ _CONTAINMENT_CELLS = """
                floor(greatest(edge.x1, edge.x2) * :scale) AS east,
                if(_cell_y < floor(edge.y2 * :scale), floor(edge.x2 * :scale), NULL) AS leaves_at
         FROM {edges}
-        LATERAL VIEW explode(sequence(floor(edge.y1 * :scale), floor(edge.y2 * :scale))) AS _cell_y),
+        LATERAL VIEW explode(sequence(floor(edge.y1 * :scale),
+                                      floor(edge.y2 * :scale))) AS _cell_y),
     spans AS (
         SELECT *, if(row_number() OVER along_row % 2 = 1, lead(leaves_at) OVER along_row - 1, NULL)
                       AS odd_until
@@ -141,7 +142,8 @@ class PolygonIndex:
         outside, in a hole, on an edge or with a null coordinate are 'unknown'.
         """
         placed = self._cells.join(_on_grid(points, longitude, latitude, self._scale))
-        return _with_feature(placed, _CONTAINING_FEATURE, name, number).drop("_settled", "_candidates")
+        located = _with_feature(placed, _CONTAINING_FEATURE, name, number)
+        return located.drop("_settled", "_candidates")
 
     def snap(
         self, points: DataFrame, name: str, within_degrees: float, number: str | None = None

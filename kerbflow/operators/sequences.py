@@ -49,7 +49,9 @@ def with_next_event(
     """
     block_seconds = max(within_seconds, 1)
     home, ahead = F.col("_home"), F.col("_ahead")
-    shown_to = F.when(is_event, F.array(home, home - seconds(block_seconds))).otherwise(F.array(home))
+    both_blocks = F.array(home, home - seconds(block_seconds))
+    shown_to = F.when(is_event, both_blocks).otherwise(F.array(home))
+    in_reach = ahead.time <= F.col(time) + seconds(within_seconds)
     backwards = (
         Window.partitionBy(*keys, "_block")
         .orderBy(F.desc(time))
@@ -61,7 +63,7 @@ def with_next_event(
         .withColumn("_block", F.explode(shown_to))
         .withColumn("_ahead", F.last(event, ignorenulls=True).over(backwards))
         .where(F.col("_block") == home)
-        .withColumn("next_event", F.when(ahead.time <= F.col(time) + seconds(within_seconds), ahead))
+        .withColumn("next_event", F.when(in_reach, ahead))
         .drop("_home", "_block", "_ahead")
     )
 

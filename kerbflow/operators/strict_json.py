@@ -24,6 +24,7 @@ from kerbflow.functions.times import iso_time_sql
 ARRAY_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 _SEAL = f"_{secrets.token_hex(6)}"
+_SEAL_OBJECT = f'{{"{_SEAL}":1}}'
 
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', '_fault')"""
@@ -45,9 +46,12 @@ def decode_object(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
     declared type cannot take. A field that is absent, null or mistyped is null.
     """
     types = _declared_types(schema)
-    quick_types = ", ".join(f"{name} {kind.replace(_TIME, 'string')}" for name, kind in types.items())
+    quick_types = ", ".join(
+        f"{name} {'string' if kind == _TIME else kind}" for name, kind in types.items()
+    )
     # Nothing can follow an object that ends at the only closing brace, if that is the last byte.
-    ends_at_only_brace = f"octet_length(substring_index({text}, '}}', 1)) + 1 = octet_length({text})"
+    first_brace = f"octet_length(substring_index({text}, '}}', 1)) + 1"
+    ends_at_only_brace = f"{first_brace} = octet_length({text})"
     quick = f"if({ends_at_only_brace}, {_parse(text, quick_types)}, NULL)"
     trusted = ["_quick IS NOT NULL", "_quick._fault IS NULL"] + [
         f"(_quick.{name} RLIKE r'{_MAYBE_NO_STRING}') IS NOT TRUE"
@@ -72,7 +76,7 @@ def _decode_carefully(text: str, types: dict[str, str]) -> str:
         for name, value in values.items()
     )
     record = {"is_object": "object IS NOT NULL", "mistyped": f"array_compact(array({mistyped}))"}
-    sealed = _sole_value(text, f"struct<{variants}, {_SEAL} int>", f'{{"{_SEAL}":1}}', f"seal.{_SEAL}")
+    sealed = _sole_value(text, f"struct<{variants}, {_SEAL} int>", _SEAL_OBJECT, f"seal.{_SEAL}")
     return _let("object", sealed, _struct({**record, **values}))
 
 
@@ -90,8 +94,9 @@ def pluck_from_array(rows: DataFrame, text: str, field: str) -> DataFrame:
     That takes half the time for arrays that hold nothing but objects and nulls.
     """
     objects = f"array<struct<{field} string, {_SEAL} int>>"
-    quick = _sole_value(text, objects, f'[{{"{_SEAL}":1}}]', f"get(seal, 0).{_SEAL}")
-    careful = f"transform({_variant_elements(text)}, e -> try_variant_get(e, '$.{field}', 'string'))"
+    quick = _sole_value(text, objects, f"[{_SEAL_OBJECT}]", f"get(seal, 0).{_SEAL}")
+    pluck = f"element -> try_variant_get(element, '$.{field}', 'string')"
+    careful = f"transform({_variant_elements(text)}, {pluck})"
     return _add_once(rows, _struct({"elements": f"coalesce({quick}.{field}, {careful})"}))
 
 
@@ -105,7 +110,7 @@ def element_fields(element: str, schema: StructType) -> dict[str, str]:
 
 def _variant_elements(text: str) -> str:
     mark = f"try_variant_get(get(seal, 0), '$.{_SEAL}', 'int')"
-    return _sole_value(text, "array<variant>", f'[{{"{_SEAL}":1}}]', mark)
+    return _sole_value(text, "array<variant>", f"[{_SEAL_OBJECT}]", mark)
 
 
 def _sole_value(text: str, value_type: str, seal: str, mark: str) -> str:

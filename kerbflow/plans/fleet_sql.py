@@ -26,8 +26,9 @@ RELOCATIONS = """
 
 DOCK_UTILIZATION = f"""
     WITH {TIMED_TRIPS}
-    SELECT coalesce(s.station_id, start_station_id) AS station_id, s.station_id IS NOT NULL AS listed,
-           station_name, capacity, count(starttime) AS departures,
+    SELECT coalesce(s.station_id, start_station_id) AS station_id,
+           s.station_id IS NOT NULL AS listed, station_name, capacity,
+           count(starttime) AS departures,
            count(DISTINCT starttime::DATE) AS active_days,
            CASE WHEN capacity > 0 THEN departures / capacity END AS departures_per_dock
     FROM bike_stations s

@@ -48,7 +48,8 @@ POPULAR_STATION_BY_WEEK = f"""
     WITH {TIMED_TRIPS},
     candidates AS (
         SELECT station, shifted, shifted::DATE + unnest(range(9))::INT AS as_of
-        FROM (SELECT start_station_name AS station, starttime + INTERVAL 6 YEAR AS shifted FROM timed)
+        FROM (SELECT start_station_name AS station, starttime + INTERVAL 6 YEAR AS shifted
+              FROM timed)
         WHERE station IS NOT NULL)
     SELECT as_of, (sum(count(*)) OVER (PARTITION BY as_of))::BIGINT AS week_trips, station,
            count(*) AS trips

@@ -46,7 +46,7 @@ _LEVEL_DAMPING = 0.5
 
 
 def usage_profiles(trips: DataFrame) -> DataFrame:
-    """Each station's events, and their shares by hour of day: 24 for departures, 24 for arrivals."""
+    """Each station's events and their shares by hour of day: 24 of departures, 24 of arrivals."""
     slot = F.hour("instant") + F.when(F.col("is_departure"), 0).otherwise(24)
     shares = F.transform(
         F.sequence(F.lit(0), F.lit(47)),
@@ -126,7 +126,7 @@ def predict_durations(trips: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def forecast_demand(trips: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each station's real and forecast departures in the two-hour windows of the week from ``cutoff``.
+    """Each station's real and forecast departures per two hours in the week from ``cutoff``.
 
     A station's own mean for a weekday and time rests on few trips. So the forecast starts from the
     city's weekly pattern scaled to the station, and moves towards the station's own daily rhythm,
@@ -147,7 +147,8 @@ def forecast_demand(trips: DataFrame, cutoff: datetime) -> DataFrame:
     return (
         weeks.withColumn("expected", F.sum(seen).over(station) * F.col("city_share"))
         .withColumn("expected", rhythm)
-        .select("station_id", "window_start", "trips", (per_week * F.col("level")).alias("forecast"))
+        .withColumn("forecast", per_week * F.col("level"))
+        .select("station_id", "window_start", "trips", "forecast")
     )
 
 

@@ -12,7 +12,7 @@ from kerbflow.operators.polygons import PolygonIndex
 from kerbflow.sinks import revenue_table
 from kerbflow.sources.boundaries import borough_index, district_index, read_boundaries
 from kerbflow.sources.rides import valid_reports
-from kerbflow.sources.warehouse import read_table, ride_messages, table_path
+from kerbflow.sources.warehouse import read_table, ride_messages, spread, table_path
 from kerbflow.workspace import scratch_folder
 
 # Candidates for the allowed lateness, in seconds.
@@ -60,7 +60,7 @@ def revenue_rollup(reports: DataFrame, boroughs: PolygonIndex) -> DataFrame:
 
 
 def revenue_trend(reports: DataFrame, boroughs: PolygonIndex) -> DataFrame:
-    """Each window's revenue beside the mean window of the hour before and that of the day before."""
+    """Each window's revenue beside the mean window of the hour before and its twin a day ago."""
     in_time = Window.partitionBy("borough").orderBy("second")
     hour_before = F.sum("value").over(in_time.rangeBetween(-times.HOUR, -1))
     day_before = F.sum("value").over(in_time.rangeBetween(-times.DAY, -times.DAY))
@@ -152,7 +152,7 @@ def run_revenue_backfill(
     ``since`` and ``until`` (excluded) narrow the backfill to a span of event time. They must be
     window borders, because a window is only ever replaced whole. Returns the whole table.
     """
-    messages = read_table(spark, source, schemas.RIDE_MESSAGES)
+    messages = spread(read_table(spark, source, schemas.RIDE_MESSAGES))
     if since is not None:
         messages = messages.where(F.col("ts") >= _window_border(since))
     if until is not None:

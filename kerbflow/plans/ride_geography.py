@@ -11,7 +11,7 @@ from kerbflow.functions.geometry import grid_cell, is_clockwise
 from kerbflow.operators.graphs import connected_components
 from kerbflow.operators.polygons import PolygonIndex
 from kerbflow.operators.proximity import join_within
-from kerbflow.sinks.tables import Table
+from kerbflow.sinks.tables import ReloadedTable
 from kerbflow.sources import boundaries
 from kerbflow.sources.rides import reports_with_status, valid_reports
 from kerbflow.sources.warehouse import bike_stations, ride_messages, table_path
@@ -74,7 +74,9 @@ def unlocated_revenue(reports: DataFrame, boroughs: PolygonIndex) -> DataFrame:
     return cells.groupBy("cell_x", "cell_y").agg(rules.message_count(), rules.revenue())
 
 
-def snap_to_boroughs(reports: DataFrame, boroughs: PolygonIndex, within_degrees: float) -> DataFrame:
+def snap_to_boroughs(
+    reports: DataFrame, boroughs: PolygonIndex, within_degrees: float
+) -> DataFrame:
     """For each message with a position in no borough, the nearest borough within reach."""
     positions = reports.select("message_id", *_POSITION).dropna()
     strays = _outside(positions, boroughs)
@@ -134,9 +136,9 @@ def run_boundary_load(
     """Load two GeoJSON boundary files into a table of rings, in place of any earlier load."""
     boroughs = boundaries.read_boundaries(spark, borough_file, boundaries.BOROUGH_NAME)
     districts = boundaries.read_boundaries(spark, district_file, boundaries.DISTRICT_NAME)
-    ring_table = Table(table, RING_COLUMNS)
+    ring_table = ReloadedTable(table, RING_COLUMNS)
     ring_table.write(rings(boroughs, "borough").unionByName(rings(districts, "district")))
-    return ring_table.last_write(spark)
+    return ring_table.read(spark)
 
 
 def load_boundary_rings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +169,8 @@ def snap_unknown_to_borough(
 
 def pickups_near_stations(spark: SparkSession, data_dir: str, metres: float = 250.0) -> DataFrame:
     """The taxi pickups within walking distance of each bike station."""
-    return pickups_by_station(ride_messages(spark, data_dir), bike_stations(spark, data_dir), metres)
+    stations = bike_stations(spark, data_dir)
+    return pickups_by_station(ride_messages(spark, data_dir), stations, metres)
 
 
 def pickup_hotspots(

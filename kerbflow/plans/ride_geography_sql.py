@@ -9,7 +9,8 @@ BOUNDARY_RINGS = """
                     THEN [(geometry -> 'coordinates')::DOUBLE[][][]]
                     ELSE (geometry -> 'coordinates')::DOUBLE[][][][] END AS polygons
         FROM (SELECT 'borough' AS layer, feature_no, boro_name AS name, geometry FROM borough_shapes
-              UNION ALL SELECT 'district', feature_no, district_name, geometry FROM district_shapes)),
+              UNION ALL
+              SELECT 'district', feature_no, district_name, geometry FROM district_shapes)),
     parts AS (
         SELECT layer, feature_no, name, generate_subscripts(polygons, 1) - 1 AS polygon_no,
                unnest(polygons) AS part

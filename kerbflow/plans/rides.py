@@ -24,10 +24,11 @@ def ride_points(messages: DataFrame, *fields: str) -> DataFrame:
     values of a fixed width, Spark removes the copies by hashing and not by sorting.
     """
     key = ["ride_id", "point_idx"]
-    values = {name: F.col(name) for name in ("ts", "latitude", "longitude", "meter_increment", *fields)}
+    names = ("ts", "latitude", "longitude", "meter_increment", *fields)
+    values = {name: F.col(name) for name in names}
     if "ride_status" in values:
         status = values.pop("ride_status")
-        values |= {"is_pickup": status.eqNullSafe("pickup"), "is_dropoff": status.eqNullSafe("dropoff")}
+        values |= {f"is_{end}": status.eqNullSafe(end) for end in ("pickup", "dropoff")}
     return (
         valid_reports(messages, *key, *fields)
         .dropna(subset=key)

@@ -14,7 +14,7 @@ RIDE_SUMMARIES = f"""
         SELECT ride_id, latitude, longitude, lag(latitude) OVER in_order AS from_latitude,
                lag(longitude) OVER in_order AS from_longitude
         FROM ride_points
-        WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)
+        WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND (latitude <> 0 OR longitude <> 0)
         WINDOW in_order AS (PARTITION BY ride_id ORDER BY point_idx)),
     paths AS (
         SELECT ride_id,

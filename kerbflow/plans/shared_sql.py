@@ -32,7 +32,7 @@ def json_field(document: str, name: str, sql_type: str) -> str:
 def iso_time(text: str, allow_fraction: bool) -> str:
     """The time that ``text`` gives as YYYY-MM-DDTHH:MM:SS, otherwise null."""
     pattern = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d" + r"(\.\d+)?" * allow_fraction
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS TIMESTAMP) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS TIMESTAMP), NULL)"
 
 
 def bucket(time: str, seconds: int) -> str:

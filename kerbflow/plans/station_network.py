@@ -25,13 +25,13 @@ def _trip_links(trips: DataFrame) -> DataFrame:
 
 
 def flow_ranks(trips: DataFrame) -> DataFrame:
-    """Each station's arrivals, and the share of its time that a randomly ridden bike spends there."""
+    """Each station's arrivals, and the share of its time that a wandering bike spends there."""
     links = _trip_links(trips)
     arrivals = links.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("arrivals"))
     return (
         page_rank(links, DAMPING, SCORE_TOLERANCE)
         .join(arrivals, "node", "left")
-        .select(F.col("node").alias("station_id"), F.zeroifnull("arrivals").alias("arrivals"), "score")
+        .selectExpr("node AS station_id", "zeroifnull(arrivals) AS arrivals", "score")
     )
 
 
@@ -45,9 +45,8 @@ def travel_times(trips: DataFrame) -> DataFrame:
     busiest = departures.orderBy(F.desc("trips"), "source").first()
     origin = F.lit(busiest.source if busiest else None).cast("bigint")
     links = medians.select("source", "target", F.col("lower_median").alias("weight"))
-    return shortest_paths(links, origin).select(
-        F.col("node").alias("station_id"), origin.alias("source_id"), F.col("distance").alias("seconds")
-    )
+    paths = shortest_paths(links, origin)
+    return paths.select("node", origin, "distance").toDF("station_id", "source_id", "seconds")
 
 
 def service_areas(trips: DataFrame) -> DataFrame:
@@ -70,7 +69,9 @@ def service_areas(trips: DataFrame) -> DataFrame:
         .withColumn("area_stations", F.count("*").over(whole_area))
         .withColumn(
             "area_retention",
-            F.try_divide(F.sum("departures_within").over(whole_area), F.sum("departures").over(whole_area)),
+            F.try_divide(
+                F.sum("departures_within").over(whole_area), F.sum("departures").over(whole_area)
+            ),
         )
     )
 

@@ -5,7 +5,8 @@ TRAVEL_TIMES = """
         SELECT start_station_id AS start_id, end_station_id AS end_id, count(*) AS trips,
                list_sort(list(tripduration))[(count(*) + 1) // 2] AS duration
         FROM bike_trips WHERE tripduration > 0 AND start_station_id <> end_station_id GROUP BY ALL),
-    busiest AS (SELECT start_id FROM links GROUP BY start_id ORDER BY sum(trips) DESC, start_id LIMIT 1),
+    busiest AS (
+        SELECT start_id FROM links GROUP BY start_id ORDER BY sum(trips) DESC, start_id LIMIT 1),
     reached(station_id, seconds) USING KEY (station_id) AS (
         SELECT start_id, 0::BIGINT FROM busiest
         UNION ALL

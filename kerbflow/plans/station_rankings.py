@@ -92,7 +92,8 @@ def weekly_movers(trips: DataFrame) -> DataFrame:
         .groupBy(F.trunc(F.to_date("starttime"), "week").alias("week_start"), "station")
         .agg(rules.trip_count())
     )
-    last_seen = F.lag(F.struct(week, "trips", "rank")).over(Window.partitionBy("station").orderBy(week))
+    by_week = Window.partitionBy("station").orderBy(week)
+    last_seen = F.lag(F.struct(week, "trips", "rank")).over(by_week)
     week_before = F.when(F.col("last_seen.week_start") == week - 7, F.col("last_seen"))
     return (
         with_rank(counts, ["week_start"], rules.busiest_first())
@@ -157,7 +158,8 @@ def station_counts_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_trips_with_station_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with a duration, labelled with its start station's trip count and rank."""
     trips = bike_trips(spark, data_dir).where(F.col("tripduration").isNotNull())
-    return with_station_rank(trips.select("starttime", "tripduration", "bikeid", "start_station_name"))
+    shown = trips.select("starttime", "tripduration", "bikeid", "start_station_name")
+    return with_station_rank(shown)
 
 
 def peak_top_stations_message_2h(spark: SparkSession, data_dir: str) -> DataFrame:

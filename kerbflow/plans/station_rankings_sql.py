@@ -28,7 +28,8 @@ TRIPS_WITH_STATION_RANK = """
 
 PEAK_WINDOW_MESSAGES = f"""
     WITH ranked AS (
-        SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY starts DESC, station) AS rank
+        SELECT *,
+               row_number() OVER (PARTITION BY window_start ORDER BY starts DESC, station) AS rank
         FROM (SELECT {bucket("starttime", 7200)} AS window_start, start_station_name AS station,
                      count(*) AS starts
               FROM bike_trips WHERE start_station_name IS NOT NULL AND {PEAK_HOUR} GROUP BY ALL))
@@ -41,7 +42,8 @@ PEAK_WINDOW_MESSAGES = f"""
 MONTHLY_TOP_ROUTES = f"""
     WITH {TIMED_TRIPS}
     SELECT month_start, row_number() OVER (
-               PARTITION BY month_start ORDER BY trips DESC, start_station, end_station)::INT AS rank,
+               PARTITION BY month_start ORDER BY trips DESC, start_station, end_station
+           )::INT AS rank,
            start_station, end_station, trips, average_duration
     FROM (SELECT date_trunc('month', starttime)::DATE AS month_start,
                  start_station_name AS start_station, end_station_name AS end_station,

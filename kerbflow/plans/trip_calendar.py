@@ -39,7 +39,9 @@ def monthly_durations(trips: DataFrame) -> DataFrame:
         trips.where(F.col("starttime").isNotNull())
         .groupBy(F.year("starttime").alias("year"), F.month("starttime").alias("month"))
         .agg(
-            rules.trip_count(), F.count("tripduration").alias("timed_trips"), rules.average_duration()
+            rules.trip_count(),
+            F.count("tripduration").alias("timed_trips"),
+            rules.average_duration(),
         )
     )
 
@@ -152,7 +154,7 @@ def compare_systems(city: DataFrame, town: DataFrame) -> DataFrame:
 
 
 def pass_usage(town: DataFrame) -> DataFrame:
-    """The different trips and bikes of each month and kind of pass, whatever its case and padding."""
+    """The different trips and bikes of each month and pass, whatever its case and padding."""
     return (
         town.where(F.col("start_time").isNotNull())
         .groupBy(

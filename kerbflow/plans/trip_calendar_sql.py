@@ -22,7 +22,8 @@ MONTHLY_DURATIONS = """
 
 BUSIEST_TIME_FRAMES = f"""
     SELECT window_start::DATE AS trip_date,
-           row_number() OVER (PARTITION BY trip_date ORDER BY trips DESC, window_start)::INT AS rank,
+           row_number() OVER (
+               PARTITION BY trip_date ORDER BY trips DESC, window_start)::INT AS rank,
            window_start, trips, average_duration
     FROM (SELECT {bucket("starttime", 600)} AS window_start, count(*) AS trips,
                  avg(tripduration) AS average_duration

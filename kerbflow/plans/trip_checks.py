@@ -36,7 +36,7 @@ def daily_faults(trips: DataFrame) -> DataFrame:
         .agg(
             F.sum(copies).alias("trips"),
             F.sum(copies - 1).alias("repeats"),
-            *(F.sum(F.when(has, copies).otherwise(0)).alias(fault) for fault, has in faults.items()),
+            *(F.sum(F.when(has, copies).otherwise(0)).alias(kind) for kind, has in faults.items()),
         )
     )
 
@@ -51,7 +51,9 @@ def reconcile(trips: DataFrame, lines: DataFrame) -> DataFrame:
 
     def side(rows: DataFrame, in_warehouse: int) -> DataFrame:
         return rows.withColumn("starttime", times.window_start(F.col("starttime"), 1)).select(
-            *identity, F.lit(in_warehouse).alias("stored"), F.lit(1 - in_warehouse).alias("exported")
+            *identity,
+            F.lit(in_warehouse).alias("stored"),
+            F.lit(1 - in_warehouse).alias("exported"),
         )
 
     exported, span = materialize_and_measure(

@@ -31,8 +31,11 @@ def ranking_messages(ranked: DataFrame, *further: str) -> DataFrame:
 def start_time_fields(lines: DataFrame) -> DataFrame:
     """Each line's start time in the forms that jobs need, and how it was written."""
     text, start = F.col("starttime"), F.col("start")
-    parsed = decode_object(lines, "line", START_TEXT).withColumn("start", F.expr(times.iso_time_sql("starttime")))
-    form = F.when(start.isNull(), "invalid").when(text.contains("."), "fraction").otherwise("strict")
+    written = decode_object(lines, "line", START_TEXT)
+    parsed = written.selectExpr("*", f"{times.iso_time_sql('starttime')} AS start")
+    form = (
+        F.when(start.isNull(), "invalid").when(text.contains("."), "fraction").otherwise("strict")
+    )
     return parsed.select(
         "line_id",
         form.alias("form"),
@@ -81,7 +84,8 @@ def run_average_duration(spark: SparkSession, source: str, destination: str) ->
         .agg(rules.trip_count(), rules.average_duration())
     )
     message = messages.json_object(averages, "window_start", "month", "average_duration")
-    windows = _set_rejects_aside(averages, source, *exports.LINE_FAULTS).withColumn("message", message)
+    accepted = _set_rejects_aside(averages, source, *exports.LINE_FAULTS)
+    windows = accepted.withColumn("message", message)
     publish(windows, destination)
     return windows
 

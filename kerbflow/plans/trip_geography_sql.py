@@ -4,7 +4,8 @@ from kerbflow.plans.shared_sql import BOROUGH_EDGES, PEAK_HOUR, REPORTS, TIMED_T
 
 _DEPARTURES = f"""
     {TIMED_TRIPS}, {BOROUGH_EDGES},
-    {locate("departures", "timed", "borough", "start_station_longitude", "start_station_latitude")}"""
+    {locate("departures", "timed", "borough", "start_station_longitude", "start_station_latitude")}
+"""
 
 DAILY_DEPARTURES = f"""
     WITH {_DEPARTURES}
@@ -25,7 +26,8 @@ ORIGIN_DESTINATION = f"""
 PEAK_LEADERS = f"""
     WITH {_DEPARTURES}
     SELECT borough, period,
-           row_number() OVER (PARTITION BY borough, period ORDER BY trips DESC, station)::INT AS rank,
+           row_number() OVER (
+               PARTITION BY borough, period ORDER BY trips DESC, station)::INT AS rank,
            station, trips
     FROM (SELECT borough, if(hour(starttime) < 12, 'morning', 'evening') AS period,
                  start_station_name AS station, count(*) AS trips

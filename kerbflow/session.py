@@ -21,7 +21,8 @@ def build_session(
     name: str = "kerbflow", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the library's defaults; without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=chosen)
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()

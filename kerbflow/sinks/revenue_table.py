@@ -5,7 +5,7 @@ writes *totals*, which have a ``recovered_value``. The newest totals of a window
 all its other rows, including increments that a lagging stream appends later.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.sinks.tables import VERSION, Table
@@ -15,26 +15,34 @@ COLUMNS = """
     window_end timestamp_ntz NOT NULL, recovered_value double
 """
 
+_CURRENT_REVENUE = f"""
+    WITH sums AS (
+        SELECT borough, window_start, window_end,
+               if(recovered_value IS NULL, 0, {VERSION}) AS backfill,
+               sum(value) AS value, sum(recovered_value) AS recovered_value
+        FROM {{history}} GROUP BY ALL)
+    SELECT borough, value, window_start, window_end, recovered_value
+    FROM (SELECT *, max(backfill) OVER (PARTITION BY window_start) AS last_backfill FROM sums)
+    WHERE backfill = last_backfill
+"""
+
+
+class _RevenueTable(Table):
+    def current_rows_sql(self) -> str:
+        return _CURRENT_REVENUE
+
 
 def append_increments(increments: DataFrame, table: str, commit: str) -> None:
     """Add new revenue to its windows, once per ``commit`` name."""
-    Table(table, COLUMNS).write(increments.withColumn("recovered_value", F.lit(None)), commit)
+    rows = increments.withColumn("recovered_value", F.lit(None))
+    _RevenueTable(table, COLUMNS).write(rows, commit)
 
 
 def replace_windows(totals: DataFrame, table: str) -> None:
     """Replace every window that ``totals`` has a row for, all at once, and keep the others."""
-    Table(table, COLUMNS).write(totals)
+    _RevenueTable(table, COLUMNS).write(totals)
 
 
 def read_revenue(spark: SparkSession, table: str) -> DataFrame:
     """The revenue table's current value for each borough and window."""
-    generation = F.when(F.col("recovered_value").isNotNull(), F.col(VERSION)).otherwise(0)
-    return (
-        Table(table, COLUMNS)
-        .history(spark)
-        .groupBy("window_start", "window_end", "borough", generation.alias("generation"))
-        .agg(F.sum("value").alias("value"), F.sum("recovered_value").alias("recovered_value"))
-        .withColumn("newest", F.max("generation").over(Window.partitionBy("window_start")))
-        .where(F.col("generation") == F.col("newest"))
-        .select("borough", "value", "window_start", "window_end", "recovered_value")
-    )
+    return _RevenueTable(table, COLUMNS).read(spark)

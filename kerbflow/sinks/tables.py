@@ -3,9 +3,9 @@
 import time
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from kerbflow import filesystem
@@ -24,49 +24,72 @@ class Table:
     earlier rows with the same key. Stored files never change, so a write costs as much as the rows
     it brings; :meth:`read` leaves out the rows that have been replaced.
 
-    With the ``path`` ``table:NAME``, the folder is that of a table in the session catalog, which
-    has one partition per commit.
+    With the ``path`` ``table:NAME``, the table is in the session catalog. ``NAME`` is then a view
+    of its current rows, and the commits are the partitions of ``NAME_commits``.
     """
 
     path: str
     columns: str
     key: tuple[str, ...] = ()
 
+    @cached_property
+    def schema(self) -> StructType:
+        """The declared columns."""
+        return StructType.fromDDL(self.columns)
+
     def write(self, rows: DataFrame, commit: str | None = None) -> None:
         """Write all rows or none, once per ``commit`` name; a null in a NOT NULL column fails."""
-        columns = [_conform(field) for field in StructType.fromDDL(self.columns)]
-        stamped = rows.selectExpr(*columns, f"{time.time_ns()} AS {VERSION}")
         spark, name, commit = rows.sparkSession, catalog_name(self.path), commit or uuid.uuid4().hex
-        if name is None:
-            commit_once(stamped, self.path, "parquet", commit)
-        else:
-            commit_once(stamped, _create_in_catalog(spark, name, stamped.dtypes), "parquet", commit)
-            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (commit = '{commit}')")
-
-    def history(self, spark: SparkSession) -> DataFrame:
-        """Every row that was ever written, with the time of writing; none if nothing was."""
-        schema = StructType.fromDDL(f"{self.columns}, {VERSION} bigint")
-        name = catalog_name(self.path)
-        if name is None and filesystem.exists(spark, self.path):
-            return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
-        if name is not None and spark.catalog.tableExists(name):
-            spark.catalog.refreshTable(name)
-            return spark.table(name).select(*schema.names)
-        return empty_rows(spark, schema)
+        stamped = rows.selectExpr(*map(_conform, self.schema), f"{time.time_ns()} AS {VERSION}")
+        folder = self._create_in_catalog(spark, name) if name else self.path
+        commit_once(stamped, folder, "parquet", commit)
+        if name:
+            spark.sql(f"ALTER TABLE {name}_commits ADD IF NOT EXISTS PARTITION (commit='{commit}')")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows."""
-        history = self.history(spark)
-        names = [name for name in history.columns if name != VERSION]
-        if not self.key:
-            return history.select(*names)
-        latest = [F.max_by(name, VERSION).alias(name) for name in names if name not in self.key]
-        return history.groupBy(*self.key).agg(*latest).select(*names)
+        return spark.sql(self.current_rows_sql(), history=self.history(spark))
 
-    def last_write(self, spark: SparkSession) -> DataFrame:
-        """Only the most recently written rows, for tables that are always loaded whole."""
-        newest = self.history(spark).agg(F.max(VERSION)).scalar()
-        return self.history(spark).where(F.col(VERSION) == newest).drop(VERSION)
+    def history(self, spark: SparkSession) -> DataFrame:
+        """Every row that was ever written, with the time of writing; none if nothing was."""
+        name, stored = catalog_name(self.path), f"{self.columns}, {VERSION} bigint"
+        if name and spark.catalog.tableExists(f"{name}_commits"):
+            spark.catalog.refreshTable(f"{name}_commits")
+            return spark.table(f"{name}_commits").drop("commit")
+        if not name and filesystem.exists(spark, self.path):
+            return spark.read.schema(stored).parquet(self.path, recursiveFileLookup=True)
+        return empty_rows(spark, StructType.fromDDL(stored))
+
+    def current_rows_sql(self) -> str:
+        """The query that finds the current rows in ``{history}``."""
+        if not self.key:
+            return f"SELECT {', '.join(self.schema.names)} FROM {{history}}"
+        latest = [
+            name if name in self.key else f"max_by({name}, {VERSION}) AS {name}"
+            for name in self.schema.names
+        ]
+        return f"SELECT {', '.join(latest)} FROM {{history}} GROUP BY {', '.join(self.key)}"
+
+    def _create_in_catalog(self, spark: SparkSession, name: str) -> str:
+        """Create the table and its view unless they exist, and return the table's folder."""
+        commits = f"{name}_commits"
+        spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {commits}
+                ({self.columns}, {VERSION} bigint, commit string)
+                USING parquet PARTITIONED BY (commit)"""
+        )
+        current_rows = self.current_rows_sql().format(history=commits)
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {current_rows}")
+        details = spark.sql(f"DESCRIBE EXTENDED {commits}")
+        return details.where("col_name = 'Location'").first().data_type
+
+
+class ReloadedTable(Table):
+    """A table that every write replaces whole."""
+
+    def current_rows_sql(self) -> str:
+        newest = f"SELECT max({VERSION}) FROM {{history}}"
+        return f"{super().current_rows_sql()} WHERE {VERSION} = ({newest})"
 
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -75,16 +98,6 @@ def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def _create_in_catalog(spark: SparkSession, name: str, columns: list[tuple[str, str]]) -> str:
-    """Create a catalog table unless it exists, and return its folder."""
-    declared = ", ".join(f"{column} {data_type}" for column, data_type in columns)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({declared}, commit string) "
-        "USING parquet PARTITIONED BY (commit)"
-    )
-    return spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Location'").first().data_type
-
-
 def _conform(field: StructField) -> str:
     value = f"cast({field.name} AS {field.dataType.simpleString()})"
     if not field.nullable:

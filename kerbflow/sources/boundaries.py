@@ -34,7 +34,8 @@ def read_boundaries(
         features = read_table(spark, source, schemas.shapes(name_property))
     else:
         features = _read_feature_collection(spark, source, name_property)
-    return features.selectExpr("feature_no", f"`{name_property}` AS name", f"{_POLYGONS} AS polygons")
+    named = features.withColumnRenamed(name_property, "name")
+    return named.selectExpr("feature_no", "name", f"{_POLYGONS} AS polygons")
 
 
 def borough_index(spark: SparkSession, data_dir: str) -> PolygonIndex:
@@ -53,7 +54,7 @@ def _read_feature_collection(spark: SparkSession, path: str, name_property: str)
     schema = f"features array<struct<properties struct<`{name_property}` string>, geometry string>>"
     collection = spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
     if len(collection.inputFiles()) != 1:
-        raise ValueError(f"{path} must be one file, since the order of its features settles overlaps")
+        raise ValueError(f"{path} must be one file: the order of its features settles overlaps")
     return collection.select(F.posexplode("features").alias("place", "feature")).select(
         F.col("place").cast("bigint").alias("feature_no"),
         F.col("feature.properties")[name_property].alias(name_property),

@@ -36,8 +36,8 @@ _ELEMENT_STATUS = """
 def read_trip_lines(spark: SparkSession, source: str) -> DataFrame:
     """One row per line. For text files, ``landed_at`` is the file's time and ``line_id`` null."""
     if warehouse.is_table(source):
-        return warehouse.read_table(spark, source, schemas.TRIP_LINES)
-    return _as_lines(spark.read.text(source, recursiveFileLookup=True))
+        return warehouse.spread(warehouse.read_table(spark, source, schemas.TRIP_LINES))
+    return warehouse.spread(_as_lines(spark.read.text(source, recursiveFileLookup=True)))
 
 
 def stream_trip_lines(
@@ -53,7 +53,9 @@ def stream_trip_lines(
 def read_trip_files(spark: SparkSession, source: str) -> DataFrame:
     """One row per document, with its whole text."""
     if warehouse.is_table(source):
-        return warehouse.read_table(spark, source, schemas.TRIP_FILES)
+        # Few rows make a large row group here, so most splits of a small table hold nothing.
+        documents = warehouse.read_table(spark, source, schemas.TRIP_FILES)
+        return warehouse.spread(documents, up_to_splits_per_core=1)
     return _as_documents(spark.read.text(source, wholetext=True, recursiveFileLookup=True))
 
 

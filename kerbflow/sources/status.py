@@ -12,7 +12,8 @@ def keep_if_ok(decoded: DataFrame, status: str, schema: StructType) -> DataFrame
     """Add the ``status`` (SQL) to decoded JSON objects, and blank the fields of faulty ones."""
     replaced = ", ".join(["is_object", "mistyped", *schema.names])
     fields = (f"if({IS_OK}, {name}, NULL) AS {name}" for name in schema.names)
-    return decoded.selectExpr("*", f"{status} AS status").selectExpr(f"* EXCEPT ({replaced})", *fields)
+    judged = decoded.selectExpr("*", f"{status} AS status")
+    return judged.selectExpr(f"* EXCEPT ({replaced})", *fields)
 
 
 def only_ok(rows: DataFrame) -> DataFrame:
@@ -22,4 +23,6 @@ def only_ok(rows: DataFrame) -> DataFrame:
 
 def tallies(count: str, *statuses: str) -> dict[str, Column]:
     """Aggregates that add up the column ``count`` for each of some statuses."""
-    return {name: F.expr(f"coalesce(sum(if(status = '{name}', {count}, 0)), 0)") for name in statuses}
+    return {
+        name: F.expr(f"zeroifnull(sum(if(status = '{name}', {count}, 0)))") for name in statuses
+    }

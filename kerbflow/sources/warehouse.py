@@ -43,6 +43,17 @@ def read_table(spark: SparkSession, source: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(source).select(*schema.names)
 
 
+def spread(scan: DataFrame, up_to_splits_per_core: float = 0.5) -> DataFrame:
+    """Deal a scan's rows out to all cores if it has too few splits to keep them busy.
+
+    That pays before JSON is parsed, for a few gzip files or row groups. Larger scans stay as they
+    are.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_narrow = scan.rdd.getNumPartitions() <= cores * up_to_splits_per_core
+    return scan.repartition(cores) if is_narrow else scan
+
+
 def stream_table(
     spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -84,7 +95,7 @@ def bike_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived taxi messages in a dataset folder."""
-    return read_table(spark, table_path(data_dir, "ride_messages"), schemas.RIDE_MESSAGES)
+    return spread(read_table(spark, table_path(data_dir, "ride_messages"), schemas.RIDE_MESSAGES))
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -68,7 +68,7 @@ def _keep_if_rejected(decoded: DataFrame, text: str) -> DataFrame:
 def start_ride_message_load(
     spark: SparkSession, source: str, table: str, quarantine: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Append valid taxi messages to a typed table, and the others with payload and reason to another."""
+    """Append valid taxi messages to a typed table, and the others with their fault to another."""
     messages = rides.stream_ride_messages(spark, source, options.files_per_batch)
     decoded = rides.decode_reports(messages, *schemas.METER_REPORT.names)
     tables = message_tables(table, quarantine)
@@ -92,7 +92,8 @@ def start_trip_file_load(
     The rest is unreadable documents, rejected elements and a note for each empty document.
     """
     files = exports.stream_trip_files(spark, source, options.files_per_batch)
-    return _start_load(exports.decode_trip_files(files), *document_tables(table, quarantine), options)
+    decoded = exports.decode_trip_files(files)
+    return _start_load(decoded, *document_tables(table, quarantine), options)
 
 
 def file_report(loaded: DataFrame) -> DataFrame:
@@ -126,7 +127,8 @@ def ingest_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported line as it was loaded: its status and, if that is ok, its typed fields."""
-    loaded = _load_once(spark, table_path(data_dir, "trip_lines"), start_trip_line_load, line_tables)
+    source = table_path(data_dir, "trip_lines")
+    loaded = _load_once(spark, source, start_trip_line_load, line_tables)
     return loaded.drop("file_name", "landed_at", "line")
 
 

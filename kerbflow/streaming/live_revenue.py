@@ -40,7 +40,9 @@ def pane_table(path: str) -> Table:
 
 def day_to_date_table(path: str) -> Table:
     """The table that :func:`start_day_to_date_revenue` writes."""
-    columns = "revenue_date date, borough string, messages bigint, value double, last_ts timestamp_ntz"
+    columns = """
+        revenue_date date, borough string, messages bigint, value double, last_ts timestamp_ntz
+    """
     return Table(path, columns, ("revenue_date", "borough"))
 
 
@@ -221,7 +223,8 @@ def stream_revenue_panes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_revenue_day_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's daily revenue after the whole stream."""
-    return day_to_date_table(_replay_through(start_day_to_date_revenue, spark, data_dir)).read(spark)
+    table = _replay_through(start_day_to_date_revenue, spark, data_dir)
+    return day_to_date_table(table).read(spark)
 
 
 def stream_sliding_borough_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ BOROUGH_REVENUE = f"""
 
 REVENUE_PANES = f"""
     WITH {LOCATED_REPORTS}
-    SELECT window_start, borough, pane_start, if(pane_start < window_end, 'early', 'late') AS timing,
-           value, sum(value) OVER (PARTITION BY window_start, borough ORDER BY pane_start)
-               AS running_value
+    SELECT window_start, borough, pane_start,
+           if(pane_start < window_end, 'early', 'late') AS timing, value,
+           sum(value) OVER (PARTITION BY window_start, borough ORDER BY pane_start) AS running_value
     FROM (SELECT window_start, window_end, borough, {bucket("publish_time", 5)} AS pane_start,
                  sum(meter_increment) AS value
           FROM located WHERE NOT is_too_late GROUP BY ALL)

@@ -36,7 +36,8 @@ _SESSION_TOTALS = "first_ts timestamp_ntz, last_ts timestamp_ntz, messages bigin
 
 def unique_message_table(path: str) -> Table:
     """The table that :func:`start_deduplication` writes."""
-    return Table(path, "ts timestamp_ntz, payload string, meter_increment double, message_id bigint")
+    columns = "ts timestamp_ntz, payload string, meter_increment double, message_id bigint"
+    return Table(path, columns)
 
 
 def session_table(path: str) -> Table:

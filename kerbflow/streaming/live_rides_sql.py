@@ -5,7 +5,8 @@ from kerbflow.plans.shared_sql import REPORTS
 _TIMELY = f"""
     {REPORTS},
     timely AS (
-        SELECT * FROM reports WHERE ride_id IS NOT NULL AND publish_time < ts + INTERVAL 600 SECOND)"""
+        SELECT * FROM reports
+        WHERE ride_id IS NOT NULL AND publish_time < ts + INTERVAL 600 SECOND)"""
 
 # The message id is left out: it may be that of any copy.
 UNIQUE_MESSAGES = f"""

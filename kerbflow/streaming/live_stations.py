@@ -84,7 +84,8 @@ def _start_ranking(
         """window_start timestamp_ntz, window_end timestamp_ntz, rank int, station string,
         trips bigint, changed boolean""",
     )
-    per_window = {name: F.max(name).over(Window.partitionBy(*_WINDOW)) for name in ("arrived_at", "changed")}
+    whole_window = Window.partitionBy(*_WINDOW)
+    per_window = {name: F.max(name).over(whole_window) for name in ("arrived_at", "changed")}
 
     def rank(batch: Batch) -> None:
         earlier = leaders.carried_into(batch).withColumn("changed", F.lit(False))
@@ -146,7 +147,8 @@ def start_station_previews(
 
 def read_previews(spark: SparkSession, folder: str) -> DataFrame:
     """The previews that were published to a folder, one row per ranked station."""
-    previews = read_published(spark, folder).select(F.from_json("message", _PREVIEW_MESSAGE).alias("preview"))
+    decoded = F.from_json("message", _PREVIEW_MESSAGE).alias("preview")
+    previews = read_published(spark, folder).select(decoded)
     return previews.select("preview.*").select("*", F.inline("stations")).drop("stations")
 
 
@@ -163,8 +165,9 @@ def stream_busiest_stations_2h(
     """Each two-hour window's final ranking of stations, without the lines that landed too late."""
     replay, folder = replay_trip_lines(spark, data_dir), scratch_folder(spark, "rankings")
     table, topic = f"{folder}/table", f"{folder}/topic"
-    query = start_busiest_stations(spark, replay.source, table, topic, replay.options, lateness_seconds)
-    replay.feed(query)
+    replay.feed(
+        start_busiest_stations(spark, replay.source, table, topic, replay.options, lateness_seconds)
+    )
     return ranking_table(table).read(spark)
 
 

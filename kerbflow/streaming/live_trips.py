@@ -41,12 +41,14 @@ def start_daily_trip_counts(
         rules.timed_trips(stream_table(spark, source, schema, options.files_per_batch))
         .withColumn("event_time", event_time)
         .withWatermark("event_time", "0 seconds")
-        .groupBy(F.window("event_time", f"{times.DAY} seconds"), F.to_date("starttime").alias("day"))
+        .groupBy(F.window("event_time", "24 hours"), F.to_date("starttime").alias("day"))
         .agg(rules.trip_count())
         .withColumn("trip_date", times.day_text(F.col("day")))
         .select(messages.day_figure(F.col("trip_date"), F.col("trips")).alias("message"))
     )
-    return runtime.start(days, lambda batch: publish(batch.rows, destination, batch.commit), options)
+    return runtime.start(
+        days, lambda batch: publish(batch.rows, destination, batch.commit), options
+    )
 
 
 def start_average_duration(
@@ -56,7 +58,8 @@ def start_average_duration(
 
     No message is too late, so the state grows by one row per ten minutes of starts.
     """
-    trips = valid_trip_lines(stream_trip_lines(spark, source, options.files_per_batch), "tripduration")
+    lines = stream_trip_lines(spark, source, options.files_per_batch)
+    trips = valid_trip_lines(lines, "tripduration")
     averages = (
         rules.with_window(trips, "starttime", rules.DURATION_WINDOW)
         .groupBy("window_start")

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow import filesystem
-from kerbflow.sources.exports import read_trip_lines
-from kerbflow.sources.warehouse import ride_messages, table_path
+from kerbflow import filesystem, schemas
+from kerbflow.sources.warehouse import read_table, table_path
 from kerbflow.streaming.runtime import StreamOptions
 from kerbflow.workspace import scratch_folder
 
@@ -27,12 +26,13 @@ class Replay:
     def __init__(self, archive: DataFrame, arrival: str, least_batches: int = LEAST_BATCHES):
         self._spark = archive.sparkSession
         splits = max(archive.rdd.getNumPartitions(), 1)
-        tasks = min(splits, self._spark.sparkContext.defaultParallelism * _SPLITS_PER_CORE)
+        cores = self._spark.sparkContext.defaultParallelism
+        tasks = min(max(splits, cores // 2), cores * _SPLITS_PER_CORE)
         self._batches = max(least_batches, math.ceil(splits / tasks))
         self._copy = scratch_folder(self._spark, "replay")
         self.source = f"{self._copy}/arrived/*.parquet"
         self.options = StreamOptions(
-            scratch_folder(self._spark, "checkpoint"), trigger_seconds=0, partitions=tasks
+            scratch_folder(self._spark, "checkpoint"), trigger_seconds=0, partitions=min(splits, tasks)
         )
         # The input split breaks ties, so that a flood at one instant still spreads over many tasks.
         in_order = archive.withColumn("_split", F.spark_partition_id()).repartitionByRange(
@@ -60,12 +60,13 @@ class Replay:
 
 def replay_rides(spark: SparkSession, data_dir: str) -> Replay:
     """The taxi messages of a dataset folder, in the order in which they were published."""
-    return Replay(ride_messages(spark, data_dir), "publish_time")
+    messages = read_table(spark, table_path(data_dir, "ride_messages"), schemas.RIDE_MESSAGES)
+    return Replay(messages, "publish_time")
 
 
 def replay_trip_lines(
     spark: SparkSession, data_dir: str, least_batches: int = LEAST_BATCHES
 ) -> Replay:
     """The exported lines of a dataset folder, in the order in which their files landed."""
-    lines = read_trip_lines(spark, table_path(data_dir, "trip_lines"))
+    lines = read_table(spark, table_path(data_dir, "trip_lines"), schemas.TRIP_LINES)
     return Replay(lines, "landed_at", least_batches)

@@ -90,25 +90,30 @@ def _dropoff(reading):
     return {"ride_status": "dropoff", "meter_reading": reading}
 
 
+def _point(index, reading):
+    return 0, 1, {"point_idx": index, "meter_reading": reading, "latitude": index / 4000}
+
+
 _PICKUP = {"ride_status": "pickup"}
 
+# A corner, an edge, the hole, its edge, an overlap, halfway to the twin, and two far ones.
+_BY_THE_RING = [(1, 1), (1, 2), (2.5, 2.5), (2, 2.5), (3.75, 3.75), (4.002, 2), (4.2, 2), (0, 0)]
+
 RIDE_MESSAGES = [
     *({**message(next(_ids), 0), "payload": payload} for payload in _PAYLOADS),
     {**message(next(_ids), 0), "ts": None},
-    *(message(next(_ids), 299.999, published) for published in (299.999, 300, 599.999, 600, 86_700)),
-    *(
-        message(next(_ids), 0, longitude=x, latitude=y)
-        for x, y in [(1, 1), (1, 2), (2.5, 2.5), (2, 2.5), (3.75, 3.75), (4.002, 2), (4.2, 2), (0, 0)]
-    ),
+    *(message(next(_ids), 299.999, arrival) for arrival in (299.999, 300, 599.999, 600, 86_700)),
+    *(message(next(_ids), 0, longitude=x, latitude=y) for x, y in _BY_THE_RING),
     *_ride("fast clock", (40 * 86_400, -40_000, _PICKUP), (40 * 86_400 + 9, 50_000, _dropoff(3))),
-    *_ride("gaps", (0, 1, {}), (600, 601, {}), (300, 899, {}), (900.001, 901, {}), (1000, 1600, {})),
+    *_ride("gaps", (0, 1, {}), (600, 601, {}), (300, 899, {})),
+    *_ride("gaps", (900.001, 901, {}), (1000, 1600, {})),
     *_ride("two hours", (0, 1, _PICKUP), (7200, 7201, _dropoff(5)), (7200, 7300, _dropoff(6))),
     *_ride("too long", (0, 1, _PICKUP), (7200.001, 7201, _dropoff(5))),
     *_ride("reversed", (0, 500, _PICKUP), (0, 2, _dropoff("much")), (-5, 1, _dropoff(1))),
     *_ride(
         "blocks",
-        *((0, 1, {"point_idx": i, "meter_reading": i, "latitude": i / 4000}) for i in (-2, 4094, 4095)),
-        *((0, 1, {"point_idx": i, "meter_reading": 9, "latitude": i / 4000}) for i in (4096, 20_000)),
+        *(_point(index, reading=index) for index in (-2, 4094, 4095)),
+        *(_point(index, reading=9) for index in (4096, 20_000)),
         (0, 0, {"point_idx": 4095, "meter_reading": 0}),
     ),
     *_ride("negative", (0, 1, {"point_idx": -1})),
@@ -133,7 +138,7 @@ _LINES = [
 ]
 
 TRIP_LINES = [
-    {"line_id": next(_ids), "file_name": "odd", "landed_at": at("2016-02-29T09:59:59"), "line": line}
+    {"line_id": next(_ids), "file_name": "x", "landed_at": at("2016-02-29T09:59:59"), "line": line}
     for line in _LINES
 ]
 

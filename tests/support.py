@@ -71,8 +71,8 @@ def write_feature_collection(path, features, name_property="boro_name"):
     collection = {
         "type": "FeatureCollection",
         "features": [
-            {"type": "Feature", "properties": {name_property: name, "code": 7}, "geometry": geometry}
-            for name, geometry in features
+            {"type": "Feature", "properties": {name_property: name, "code": 7}, "geometry": shape}
+            for name, shape in features
         ],
     }
     Path(path).write_text(json.dumps(collection, indent=1), encoding="utf-8")
@@ -140,7 +140,8 @@ def sql_rows(data_dir, statement):
 def assert_matches_sql(result, data_dir, statement):
     cursor = duck(data_dir).execute(statement)
     columns = [
-        (name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description
+        (name, _SPARK_TYPES.get(str(kind), str(kind).lower()))
+        for name, kind, *_ in cursor.description
     ]
     assert result.dtypes == columns
     assert_same_rows(result.collect(), cursor.fetchall())

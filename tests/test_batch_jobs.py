@@ -70,13 +70,15 @@ def test_the_week_ends_today_unless_a_date_is_given(spark, trips, topic, monkeyp
 
 
 def test_the_peak_stations_are_one_message_and_an_empty_week_is_none(spark, trips, topic):
-    assert last_week.run_peak_hour_busiest_stations(spark, trips, topic, at("1990-01-01")).isEmpty()
-    rows = last_week.run_peak_hour_busiest_stations(spark, trips, topic, rules.REPORT_DATE).collect()
+    job = last_week.run_peak_hour_busiest_stations
+    assert job(spark, trips, topic, at("1990-01-01")).isEmpty()
+    rows = job(spark, trips, topic, rules.REPORT_DATE).collect()
     assert published(topic) == [", ".join(row.station for row in sorted(rows))]
 
 
 def test_the_most_popular_station_is_logged_even_if_there_is_none(spark, trips, logged):
-    assert rows_of(last_week.run_most_popular_station(spark, trips, at("1990-01-01"))) == [(None, 0)]
+    winner = last_week.run_most_popular_station(spark, trips, at("1990-01-01"))
+    assert rows_of(winner) == [(None, 0)]
     assert "Most popular start station: None (0 trips)" in logged.text
 
 
@@ -127,7 +129,8 @@ def test_every_peak_window_has_its_message(spark, trips, topic):
 
 
 def test_every_window_has_one_message_with_its_ranking(spark, data_dir, topic):
-    rows = rows_of(trip_exports.run_busiest_stations(spark, f"{data_dir}/trip_lines.parquet", topic))
+    source = f"{data_dir}/trip_lines.parquet"
+    rows = rows_of(trip_exports.run_busiest_stations(spark, source, topic))
     assert rows == [
         (at(window["window_start"]), at(window["window_end"]), *station.values())
         for window in map(json.loads, sorted(published(topic)))
@@ -182,7 +185,8 @@ def test_a_boundary_load_stores_the_rings_in_place_of_the_last_load(spark, tmp_p
 
 def test_a_backfill_replaces_its_windows_whole_and_keeps_the_others(spark, tmp_path):
     messages = [message(1, 0), message(2, 1, 600, meter_increment=2), message(3, 300)]
-    source, table = write_table(tmp_path / "archive", "ride_messages", messages), str(tmp_path / "t")
+    source = write_table(tmp_path / "archive", "ride_messages", messages)
+    table = str(tmp_path / "table")
 
     def backfill(borough, **span):
         shapes = write_feature_collection(tmp_path / borough, [(borough, polygon(box(0, 0, 2, 2)))])

@@ -11,20 +11,23 @@ def run(spark, *words):
 
 def test_a_job_takes_its_locations_and_date(spark, sample_dir, tmp_path, capsys):
     source = f"{sample_dir}/bike_trips.parquet"
-    run(spark, "run_daily_trip_counts", "--source", source, "--destination", tmp_path, "--as-of", "2021-12-03")
+    locations = "--source", source, "--destination", tmp_path
+    run(spark, "run_daily_trip_counts", *locations, "--as-of", "2021-12-03")
     assert [text[2:12] for text in sorted(published(tmp_path))] == ["2015-12-01", "2015-12-02"]
     assert "2015-12-02" in capsys.readouterr().out
 
 
 def test_a_query_takes_parameters_and_stores_its_result(spark, sample_dir, tmp_path):
-    run(spark, "peak_time_frames", "--data-dir", sample_dir, "--count", 1, "--output", tmp_path / "out")
-    assert rows_of(spark.read.parquet(str(tmp_path / "out")).select("rank").distinct()) == [(1,)]
+    output = str(tmp_path / "out")
+    run(spark, "peak_time_frames", "--data-dir", sample_dir, "--count", 1, "--output", output)
+    assert rows_of(spark.read.parquet(output).select("rank").distinct()) == [(1,)]
 
 
 def test_a_stream_takes_its_options_and_is_waited_for(spark, tmp_path):
     land(tmp_path / "in", "a", '{"starttime": "2016-02-20T10:00:00", "start_station_name": "A"}')
-    locations = "--source", tmp_path / "in", "--table", tmp_path / "t", "--checkpoint", tmp_path / "c"
-    run(spark, "start_daily_station_counts", *locations, "--drain", "--partitions", 1)
+    locations = "--source", tmp_path / "in", "--table", tmp_path / "t"
+    options = "--checkpoint", tmp_path / "c", "--drain", "--partitions", 1
+    run(spark, "start_daily_station_counts", *locations, *options)
     assert daily_count_table(str(tmp_path / "t")).read(spark).count() == 1
 
 

@@ -53,7 +53,8 @@ def test_a_day_that_is_sketched_again_replaces_its_sketch(spark, tmp_path):
     first = [trip("2016-01-01T10:00", bikeid=1), trip("2016-01-02T10:00", bikeid=2)]
     again = [trip("2016-01-02T10:00", bikeid=1), trip("2016-01-02T11:00")]
     for name, trips in [("first", first), ("again", again)]:
-        estimates.run_daily_sketches(spark, write_table(tmp_path / name, "bike_trips", trips), table)
+        source = write_table(tmp_path / name, "bike_trips", trips)
+        estimates.run_daily_sketches(spark, source, table)
     weeks = rows_of(estimates.run_rolling_weeks(spark, table))
     assert [week[1:] for week in weeks] == [(1, 1, 1), (3, 3, 1)]
 

@@ -31,7 +31,8 @@ def test_stations_are_nearest_to_the_mean_of_their_own_cluster(spark, data_dir):
             counts[place[station], slot] += 1
     assert [row.events for row in rows] == counts.sum(axis=1).tolist()
 
-    profiles, own = counts / counts.sum(axis=1, keepdims=True), np.array([row.cluster for row in rows])
+    profiles = counts / counts.sum(axis=1, keepdims=True)
+    own = np.array([row.cluster for row in rows])
     assert set(own) == {0, 1, 2, 3}
     means = np.array([profiles[own == cluster].mean(axis=0) for cluster in range(4)])
     nearest = np.linalg.norm(profiles[:, None] - means, axis=2).argmin(axis=1)
@@ -49,8 +50,9 @@ def test_as_many_clusters_are_used_as_there_are_profiles(spark, profiles):
 def test_durations_are_predicted_better_than_by_the_median(spark, data_dir):
     rows = models.trip_duration_model(spark, data_dir).collect()
     columns = "starttime, bikeid, start_station_id, end_station_id, tripduration"
-    later = f"SELECT {columns} FROM bike_trips WHERE {USABLE} AND starttime >= '2016-03-01'"
-    earlier = f"SELECT median(tripduration) FROM bike_trips WHERE {USABLE} AND starttime < '2016-03-01'"
+    usable = f"FROM bike_trips WHERE {USABLE}"
+    later = f"SELECT {columns} {usable} AND starttime >= '2016-03-01'"
+    earlier = f"SELECT median(tripduration) {usable} AND starttime < '2016-03-01'"
     assert_same_rows([row[:-1] for row in rows], sql_rows(data_dir, later))
     assert all(0 < row.predicted_duration < math.inf for row in rows)
 

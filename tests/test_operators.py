@@ -21,14 +21,17 @@ def skewed_keys(chance, count):
     return ["hot" if chance.random() < 0.4 else str(chance.randrange(60)) for _ in range(count)]
 
 
-@pytest.mark.parametrize(("limit", "join"), [("1000", "BroadcastHashJoin"), ("100", "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit", "join"), [("1000", "BroadcastHashJoin"), ("100", "SortMergeJoin")]
+)
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, join):
     facts = spark.createDataFrame([("hot",)] * 50 + [("other",), (None,)], "key string")
-    lookup = Lookup(spark.createDataFrame([("hot", ["x" * 200])], "key string, v array<string>"), ["key"])
+    texts = ["x" * 200]
+    lookup = Lookup(spark.createDataFrame([("hot", texts)], "key string, v array<string>"), ["key"])
     with scoped_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
         joined = lookup.join(facts)
     assert join in physical_plan(joined)
-    assert_same_rows(joined.collect(), [("hot", ["x" * 200])] * 50 + [("other", None), (None, None)])
+    assert_same_rows(joined.collect(), [("hot", texts)] * 50 + [("other", None), (None, None)])
 
 
 def test_a_storm_of_copies_shrinks_to_a_few_rows_and_no_key_is_lost(spark):
@@ -41,9 +44,8 @@ def test_previous_values_cross_block_borders(spark):
     chance = random.Random(4)
     rows = sorted({(key, chance.randrange(-200, 200)) for key in skewed_keys(chance, 1500)})
     place = F.col("place")
-    result = with_previous(
-        spark.createDataFrame(rows, "key string, place int"), ["key"], [place], F.floor(place / 7), place
-    )
+    frame = spark.createDataFrame(rows, "key string, place int")
+    result = with_previous(frame, ["key"], [place], F.floor(place / 7), place)
     before = [None] + [a[1] if a[0] == b[0] else None for a, b in zip(rows, rows[1:])]
     assert_same_rows(result.collect(), [(*row, value) for row, value in zip(rows, before)])
 
@@ -53,12 +55,13 @@ def test_the_next_event_is_the_first_one_in_reach(spark, within):
     chance = random.Random(5)
     instants = {(key, chance.randrange(300)) for key in skewed_keys(chance, 800)}
     rows = [(key, after(second), second, chance.random() < 0.2) for key, second in sorted(instants)]
-    frame = spark.createDataFrame(rows, "key string, time timestamp_ntz, second int, marked boolean")
+    columns = "key string, time timestamp_ntz, second int, marked boolean"
+    frame = spark.createDataFrame(rows, columns)
     result = with_next_event(frame, ["key"], "time", F.col("marked"), F.col("second"), within)
 
     def first_event(key, start):
-        seconds = [s for k, _, s, marked in rows if marked and k == key and start <= s <= start + within]
-        return min(seconds, default=None)
+        seconds = [second for other, _, second, marked in rows if marked and other == key]
+        return min((second for second in seconds if 0 <= second - start <= within), default=None)
 
     assert_same_rows(
         result.select("key", "second", "next_event.value").collect(),
@@ -68,7 +71,8 @@ def test_the_next_event_is_the_first_one_in_reach(spark, within):
 
 def test_middle_values_are_exact(spark):
     chance = random.Random(6)
-    rows = [(key, round(chance.gauss(3, 5), chance.randrange(6))) for key in skewed_keys(chance, 4000)]
+    keys = skewed_keys(chance, 4000)
+    rows = [(key, round(chance.gauss(3, 5), chance.randrange(6))) for key in keys]
     rows += [(None, 1.0), (None, 1e300), (None, None), ("one", 0.0), ("nothing", None)]
     rows += [("close", 1 + i * 1e-12) for i in range(10)]
     groups = defaultdict(list)
@@ -78,8 +82,8 @@ def test_middle_values_are_exact(spark):
     frame = spark.createDataFrame(rows, "key string, speed double").withColumn("one", F.lit(1))
     result = middle_values(frame, ["key"], "speed", sums=["one"])
     assert {key: tuple(figures) for key, *figures in result.collect()} == {
-        key: (len(values), len(values), statistics.median_low(values), statistics.median_high(values))
-        for key, values in groups.items()
+        key: (len(group), len(group), statistics.median_low(group), statistics.median_high(group))
+        for key, group in groups.items()
     }
 
 
@@ -87,10 +91,13 @@ def test_sites_in_reach_are_found_anywhere_on_earth(spark):
     chance = random.Random(7)
     centres = [(38.6, -47.3, 0.01), (0, 0, 0.01), (10, 180, 0.01), (89.995, 0, 180)]
 
+    def near(centre, spread):
+        return centre + chance.uniform(-spread, spread)
+
     def scatter(count):
         return [
-            (i, lat + chance.uniform(-0.005, 0.005), (lon + chance.uniform(-w, w) + 180) % 360 - 180)
-            for i, (lat, lon, w) in enumerate(centres * count)
+            (i, near(latitude, 0.005), (near(longitude, width) + 180) % 360 - 180)
+            for i, (latitude, longitude, width) in enumerate(centres * count)
         ]
 
     def in_space(lat, lon):
@@ -98,16 +105,17 @@ def test_sites_in_reach_are_found_anywhere_on_earth(spark):
         return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
 
     points, sites = scatter(100), scatter(20)
+    position = "latitude double, longitude double"
     pairs = join_within(
-        spark.createDataFrame([*points, (-1, None, 0.0)], "point int, latitude double, longitude double"),
-        spark.createDataFrame([*sites, (-1, 0.0, None)], "site int, latitude double, longitude double"),
+        spark.createDataFrame([*points, (-1, None, 0.0)], f"point int, {position}"),
+        spark.createDataFrame([*sites, (-1, 0.0, None)], f"site int, {position}"),
         250,
     )
     expected = [
         (point, site)
         for point, *here in points
         for site, *there in sites
-        if 2 * 6_371_000 * math.asin(min(math.dist(in_space(*here), in_space(*there)) / 2, 1)) <= 250
+        if math.dist(in_space(*here), in_space(*there)) <= 2 * math.sin(250 / 6_371_000 / 2)
     ]
     assert {point % len(centres) for point, _ in expected} == {0, 1, 2, 3}
     assert_same_rows(pairs.select("point", "site").collect(), expected)

@@ -8,7 +8,7 @@ from kerbflow import rules
 from kerbflow.plans import fleet, last_week, ride_geography, rides, station_rankings
 from kerbflow.session import scoped_settings
 from kerbflow.sources.rides import valid_reports
-from kerbflow.sources.warehouse import bike_trips, ride_messages
+from kerbflow.sources.warehouse import bike_trips, ride_messages, spread
 from tests.support import physical_plan
 
 
@@ -32,11 +32,18 @@ def test_filters_do_not_repeat_the_parsing_of_payloads(spark, sample_dir):
     assert len(re.findall(r"from_json\([^\n]*?payload#", plan)) == 2, "one quick, one careful"
 
 
-def test_locating_points_shuffles_nothing(spark, sample_dir):
-    plan = physical_plan(ride_geography.locate_ride_points(spark, sample_dir))
+def test_locating_the_points_of_a_large_scan_shuffles_nothing(spark, sample_dir):
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
+        plan = physical_plan(ride_geography.locate_ride_points(spark, sample_dir))
     assert "BroadcastHashJoin" in plan and " Exchange " not in plan
 
 
+def test_a_scan_with_few_splits_is_filtered_and_then_dealt_out(spark, sample_dir):
+    scan = spark.read.parquet(f"{sample_dir}/ride_messages.parquet")
+    plan = physical_plan(spread(scan, up_to_splits_per_core=1).where("message_id > 5"))
+    assert re.search(r"(?s)Exchange .*GreaterThan\(message_id,5\)", plan)
+
+
 def test_labelling_trips_shuffles_nothing(spark, sample_dir):
     plan = physical_plan(station_rankings.label_trips_with_station_rank(spark, sample_dir))
     assert "BroadcastHashJoin" in plan and " Exchange " not in plan

@@ -1,5 +1,6 @@
 """The grid against brute force in exact arithmetic, on made-up polygons with lattice corners."""
 
+import json
 import math
 import random
 from fractions import Fraction
@@ -28,10 +29,8 @@ def made_up_features():
         [[box(0, -6, 3, 0)], [box(-4, -4, -2, -2)]],
         *(scribble() for _ in range(4)),
     ]
-    return [
-        (no, f"area {no % 5}", [[[list(map(float, p)) for p in ring] for ring in part] for part in shape])
-        for no, shape in enumerate(shapes)
-    ]
+    in_floats = json.loads(json.dumps(shapes), parse_int=float)
+    return [(no, f"area {no % 5}", shape) for no, shape in enumerate(in_floats)]
 
 
 FEATURES = made_up_features()

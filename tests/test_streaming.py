@@ -47,8 +47,11 @@ class Site:
 
     def __init__(self, folder):
         (folder / "source").mkdir()
-        self.source, self.table, self.topic = (str(folder / n) for n in ("source", "table", "topic"))
-        self.shapes = write_feature_collection(folder / "shapes", [("Mid", polygon(box(1, 1, 2, 2)))])
+        self.source, self.table, self.topic = (
+            str(folder / name) for name in ("source", "table", "topic")
+        )
+        boroughs = [("Mid", polygon(box(1, 1, 2, 2)))]
+        self.shapes = write_feature_collection(folder / "shapes", boroughs)
         self.options = StreamOptions(
             str(folder / "checkpoint"), drain=True, partitions=2, disorder_seconds=0
         )
@@ -126,7 +129,8 @@ def test_revenue_goes_into_a_catalog_table_that_is_created_if_missing(spark, sit
     assert [row.value for row in read_revenue(spark, table).collect()] == [1.0]
     run(message(2, 20, meter_increment=2))
     assert [row.value for row in read_revenue(spark, table).collect()] == [3.0]
-    assert rows_of(spark.sql("SELECT value FROM borough_revenue")) == [(1.0,), (2.0,)]
+    assert rows_of(spark.sql("SELECT value FROM borough_revenue")) == [(3.0,)]
+    assert rows_of(spark.sql("SELECT value FROM borough_revenue_commits")) == [(1.0,), (2.0,)]
 
 
 def test_a_running_job_reports_a_window_before_it_has_ended(spark, site):
@@ -208,18 +212,21 @@ def test_a_late_message_joins_two_sessions(spark, site, crash):
     assert len(sessions()) == 2
     crash(run, message(3, 300, 899, ride_id="r"))
     run(message(4, 1500, ride_id="r"))
-    joined, still_open = ("r", after(0), after(600), 3, 3.0), ("r", after(1500), after(1500), 1, 1.0)
+    joined = ("r", after(0), after(600), 3, 3.0)
+    still_open = ("r", after(1500), after(1500), 1, 1.0)
     assert sessions() == [joined, still_open]
     assert rows_of(live_rides.session_table(site.table).read(spark)) == [joined]
 
 
 def test_pickups_get_their_first_dropoff_whichever_comes_first(spark, site, crash):
     def end(ride_id, status, ts, published_at, reading=None):
-        return message(0, ts, published_at, ride_id=ride_id, ride_status=status, meter_reading=reading)
+        report = {"ride_id": ride_id, "ride_status": status, "meter_reading": reading}
+        return message(0, ts, published_at, **report)
 
     run = taxi_job(spark, site, live_rides.start_ride_matching, site.table)
     run(end("a", "pickup", 0, 1), end("b", "dropoff", 90, 91, 7), end("c", "pickup", 0, 92))
-    crash(run, end("b", "pickup", 0, 599), end("a", "dropoff", 900, 901, 9), end("d", "pickup", 902, 902))
+    late_pickup = end("b", "pickup", 0, 599)
+    crash(run, late_pickup, end("a", "dropoff", 900, 901, 9), end("d", "pickup", 902, 902))
     run(end("a", "dropoff", 800, 1399, 8), end("x", "dropoff", 7000, 7000))
     run(end("c", "dropoff", 7200, 7799, 5))
     assert rows_of(live_rides.match_table(site.table).read(spark)) == [
@@ -235,7 +242,8 @@ def test_pickups_get_their_first_dropoff_whichever_comes_first(spark, site, cras
 def test_a_day_is_published_once_when_a_later_trip_is_counted(spark, site, crash):
     def run(*trips):
         deliver(site.source, "bike_trips", list(trips))
-        live_trips.start_daily_trip_counts(spark, site.source, site.topic, site.options).awaitTermination()
+        start = live_trips.start_daily_trip_counts
+        start(spark, site.source, site.topic, site.options).awaitTermination()
 
     run(trip("2016-02-28T10:00"), trip("2016-03-05T00:00", seconds=None))
     assert published(site.topic) == []
@@ -256,7 +264,8 @@ def test_a_station_climbs_into_the_ranking_with_all_its_trips(spark, site, crash
     ranking = rows_of(live_stations.ranking_table(site.table).read(spark))
     assert [row[2:] for row in ranking] == [("k", 2), *((name, 1) for name in "abcdefghi")]
     revisions = [json.loads(text) for text in published(site.topic)]
-    assert [(sent["revision"], sent["stations"][0]["station"]) for sent in revisions] == [(0, "a"), (1, "k")]
+    leaders = [(sent["revision"], sent["stations"][0]["station"]) for sent in revisions]
+    assert leaders == [(0, "a"), (1, "k")]
 
 
 def test_previews_cover_the_open_windows_with_their_totals_so_far(spark, site):
@@ -266,9 +275,9 @@ def test_previews_cover_the_open_windows_with_their_totals_so_far(spark, site):
     land(site.source, "d", trip_lines(("13:00", "b")), "2016-02-20T14:10")
     options = replace(site.options, files_per_batch=1)
     live_stations.start_station_previews(spark, site.source, site.topic, options).awaitTermination()
-    previews = live_stations.read_previews(spark, site.topic).select("preview_no", "station", "trips")
+    previews = live_stations.read_previews(spark, site.topic)
     expected = [(0, "a", 1), (1, "a", 2), (1, "b", 1), (2, "a", 2), (2, "b", 2), (3, "b", 3)]
-    assert rows_of(previews) == expected
+    assert rows_of(previews.select("preview_no", "station", "trips")) == expected
 
 
 def test_merging_counts_no_file_twice(spark, site, crash):
@@ -296,24 +305,25 @@ def test_a_message_load_quarantines_payloads_and_adds_nothing_twice(spark, site,
 
 
 @pytest.mark.parametrize(
-    ("start", "tables", "layout", "rejects"),
+    ("start", "tables", "layout", "faults"),
     [
-        (ingest.start_trip_line_load, ingest.line_tables, "{}7\n", [("bad_json", "7"), ("bad_json", "[")]),
-        (ingest.start_trip_file_load, ingest.document_tables, "[{},7]", [("bad_element", "7"), ("unreadable", "[")]),
+        (ingest.start_trip_line_load, ingest.line_tables, "{}7\n", "bad_json bad_json"),
+        (ingest.start_trip_file_load, ingest.document_tables, "[{},7]", "bad_element unreadable"),
     ],
 )
-def test_a_file_load_skips_what_it_has_loaded(spark, site, start, tables, layout, rejects):
+def test_a_file_load_skips_what_it_has_loaded(spark, site, start, tables, layout, faults):
     for name, text in [("a", layout.format(trip_lines(("10:00", "Café")))), ("b", "[")]:
         land(site.source, name, text)
         start(spark, site.source, site.table, site.topic, site.options).awaitTermination()
     typed, quarantine = (table.read(spark) for table in tables(site.table, site.topic))
-    assert rows_of(typed.select("starttime", "start_station_name")) == [(at("2016-02-20T10:00"), "Café")]
-    set_aside = sorted((row.file_name[-1], row[-2:]) for row in quarantine.collect())
-    assert set_aside == list(zip("ab", rejects))
+    [loaded] = typed.collect()
+    assert (loaded.starttime, loaded.start_station_name) == (at("2016-02-20T10:00"), "Café")
+    set_aside = sorted((row.file_name[-1], *row[-2:]) for row in quarantine.collect())
+    assert set_aside == list(zip("ab", faults.split(), "7["))
 
 
 def test_a_run_clears_out_only_the_carried_batches_that_it_wrote(spark, site):
-    rows = spark.sql("SELECT 1 AS n, localtimestamp() AS arrived_at, localtimestamp() AS expires_at")
+    rows = spark.sql("SELECT 1 AS n, localtimestamp() AS arrived_at, arrived_at AS expires_at")
     for numbers in (range(2), range(1, 14)):
         carry_over = CarryOver(site.options, "n int")
         for number in numbers:

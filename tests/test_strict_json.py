@@ -54,7 +54,7 @@ def expected_record(text):
         "amount": float(amount) if type(amount) in (int, float) else None,
         "label": label if type(label) is str else None,
     }
-    mistyped = [name for name, value in typed.items() if value is None and parsed.get(name) is not None]
+    mistyped = [name for name in typed if typed[name] is None and parsed.get(name) is not None]
     return True, mistyped, *typed.values()
 
 

@@ -41,8 +41,8 @@ def test_peak_hours_include_their_start_but_not_their_end(spark):
 
 
 def test_window_start_rounds_down_and_keeps_nulls(spark):
-    values = [at("2016-03-13T02:09:59.999999"), at("2016-03-13T02:10"), at("1969-12-31T23:59"), None]
-    starts = evaluate(spark, lambda t: times.window_start(t, 600), values)
+    values = map(at, ["2016-03-13T02:09:59.999999", "2016-03-13T02:10", "1969-12-31T23:59"])
+    starts = evaluate(spark, lambda t: times.window_start(t, 600), [*values, None])
     assert starts == [at("2016-03-13T02:00"), at("2016-03-13T02:10"), at("1969-12-31T23:50"), None]
 
 
@@ -61,7 +61,8 @@ def test_a_literal_with_a_zone_is_converted_to_utc(spark):
 
 
 def test_iso_parsing_takes_fractions_only_when_asked_to(spark):
-    texts = ["2017-10-01T09:16:46", "2017-10-01T09:16:46.5", "2017-10-01 09:16:46", "2017-02-30T09:16:46"]
+    texts = ["2017-10-01T09:16:46", "2017-10-01T09:16:46.5"]
+    texts += ["2017-10-01 09:16:46", "2017-02-30T09:16:46"]
     whole, half = at(texts[0]), at(texts[1])
     lenient, strict = (F.expr(times.iso_time_sql("t", allowed)) for allowed in (True, False))
     assert evaluate(spark, lambda _: lenient, texts, "string") == [whole, half, None, None]
