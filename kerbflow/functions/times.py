@@ -28,9 +28,18 @@ def today() -> datetime:
 
 def time_literal(moment: datetime) -> Column:
     """A constant ``timestamp_ntz``; a moment with a zone is converted to UTC."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
+    return F.expr(f"TIMESTAMP_NTZ '{_in_utc(moment).isoformat()}'")
+
+
+def window_border(moment: datetime, length_seconds: int) -> Column:
+    """Like :func:`time_literal`, for a moment that must be the start of an epoch-aligned window."""
+    if (_in_utc(moment) - datetime(1970, 1, 1)) % timedelta(seconds=length_seconds):
+        raise ValueError(f"{moment} lies inside a window of {length_seconds} seconds")
+    return time_literal(moment)
+
+
+def _in_utc(moment: datetime) -> datetime:
+    return moment if moment.tzinfo is None else moment.astimezone(UTC).replace(tzinfo=None)
 
 
 def seconds(count: int) -> Column:

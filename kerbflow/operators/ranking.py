@@ -1,4 +1,4 @@
-"""Top lists with places that have no gaps and no repeats."""
+"""Sorting, and top lists with places that have no gaps and no repeats."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def in_order(rows: DataFrame, key: Column | str) -> DataFrame:
+    """Sort all rows by ``key``.
+
+    The input split breaks ties, so that a flood of equal rows still spreads over many tasks.
+    """
+    return rows.withColumn("_split", F.spark_partition_id()).orderBy(key, "_split").drop("_split")
+
+
 def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Add ``rank``, each row's place in its group. Meant for rows that are already aggregated."""
     return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))

@@ -1,6 +1,6 @@
 """Where the bikes are: flows through stations, moves by truck and the use of docks."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow import rules
@@ -13,7 +13,7 @@ from kerbflow.workspace import materialize
 def dock_events(trips: DataFrame) -> DataFrame:
     """Every departure and arrival whose station and time are known."""
 
-    def event(station: str, instant: str, is_departure: bool):
+    def event(station: str, instant: str, is_departure: bool) -> Column:
         return F.struct(
             F.col(station).alias("station_id"),
             F.col(instant).alias("instant"),

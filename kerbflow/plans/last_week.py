@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbflow import rules, schemas
 from kerbflow.functions import messages, times
 from kerbflow.functions.sketches import distinct_estimate
-from kerbflow.operators.ranking import top_overall
+from kerbflow.operators.ranking import in_order, top_overall
 from kerbflow.sinks.topics import publish
 from kerbflow.sources.warehouse import bike_trips, read_table, table_path
 from kerbflow.workspace import materialize, scratch_folder
@@ -153,9 +153,8 @@ def run_trip_replay(
 ) -> DataFrame:
     """Publish every trip of the last week as a JSON message, in the order of the shifted starts."""
     trips = rules.timed_trips(_read_week(spark, source, as_of)).select(*schemas.TRIP_MESSAGE.names)
-    # The other columns break ties, so that a flood of equal starts still spreads over many tasks.
     shifted_start = times.shift_years(F.col("starttime"), rules.CITY_SHIFT_YEARS)
-    publish(trip_messages(trips.orderBy(shifted_start, *trips.columns)), destination)
+    publish(trip_messages(in_order(trips, shifted_start)), destination)
     return trip_messages(trips)
 
 
@@ -164,7 +163,7 @@ def run_recent_town_trips(
 ) -> DataFrame:
     """The town system's last week of trips, in order, with starts moved forward by a year."""
     start, years = F.col("start_time"), rules.TOWN_SHIFT_YEARS
-    return (
+    recent = (
         read_table(spark, source, schemas.TOWN_TRIPS)
         .where(times.in_shifted_week(start, as_of or times.today(), years))
         .select(
@@ -175,8 +174,8 @@ def run_recent_town_trips(
             "start_station_id",
             "start_station_name",
         )
-        .orderBy("timestamp", "trip_id")
     )
+    return in_order(recent, "timestamp")
 
 
 def _source_and_topic(spark: SparkSession, data_dir: str) -> tuple[str, str]:

@@ -1,10 +1,10 @@
-"""What can be learned from the trips: kinds of station, trip durations and next week's demand."""
+"""What can be learned from the trips: kinds of station and trip durations."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow import rules
@@ -13,11 +13,10 @@ from kerbflow.functions.geometry import great_circle_km
 from kerbflow.operators.regression import fit_linear
 from kerbflow.plans.fleet import dock_events
 from kerbflow.sources.warehouse import bike_trips
-from kerbflow.workspace import materialize, materialize_and_measure
+from kerbflow.workspace import materialize
 
-# Where the named queries end their training data.
+# Where the named query ends its training data.
 DURATION_CUTOFF = datetime(2016, 3, 1)
-FORECAST_CUTOFF = datetime(2016, 3, 25)
 
 _CLUSTERING_SEEDS = range(20)
 
@@ -33,16 +32,8 @@ _DURATION_PRIOR = {
     "at_weekend": 0.0,
 }
 
-_WEEK = 7 * times.DAY
-
-# How many trips it takes until a station's own history counts as much as the coarser estimate:
-# first for its daily rhythm against the city's, then for one weekday against days of the same kind.
-_RHYTHM_PRIOR_TRIPS = 10
-_WEEKDAY_PRIOR_TRIPS = 50
-
-# The level of demand is taken from this many last weeks, and believed by half.
-_LEVEL_WEEKS = 4
-_LEVEL_DAMPING = 0.5
+# Durations outside these seconds are false starts or bikes that were not docked.
+_SHORTEST_RIDE, _LONGEST_RIDE = 30, 4 * times.HOUR
 
 
 def usage_profiles(trips: DataFrame) -> DataFrame:
@@ -104,17 +95,18 @@ def _with_duration_features(trips: DataFrame) -> DataFrame:
 def predict_durations(trips: DataFrame, cutoff: datetime) -> DataFrame:
     """Predict the duration of the trips from ``cutoff`` on with a model of the earlier ones.
 
-    The model is a linear regression, fitted in one pass, of the duration's logarithm. That keeps
-    the few days-long trips from bending it, and every prediction positive.
+    The model is a linear regression, fitted in one pass, of the duration's logarithm, so its
+    errors are relative and its predictions positive. It learns only from plausible rides.
     """
     usable = F.col("tripduration") > 0
     for coordinate in (*rules.start_position(), *rules.end_position()):
         usable &= coordinate != 0
     described = _with_duration_features(trips.where(usable))
     is_past = F.col("starttime") < times.time_literal(cutoff)
-    weights = fit_linear(described.where(is_past), "ln(tripduration)", _DURATION_PRIOR)
+    is_ride = F.col("tripduration").between(_SHORTEST_RIDE, _LONGEST_RIDE)
+    weights = fit_linear(described.where(is_past & is_ride), "ln(tripduration)", _DURATION_PRIOR)
     log_duration = sum(F.col(feature) * weight for feature, weight in weights.items())
-    prediction = F.least(F.greatest(F.exp(log_duration), F.lit(1.0)), F.lit(float(_WEEK)))
+    prediction = F.least(F.greatest(F.exp(log_duration), F.lit(1)), F.lit(times.DAY))
     return described.where(~is_past).select(
         "starttime",
         "bikeid",
@@ -125,89 +117,6 @@ def predict_durations(trips: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def forecast_demand(trips: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each station's real and forecast departures per two hours in the week from ``cutoff``.
-
-    A station's own mean for a weekday and time rests on few trips. So the forecast starts from the
-    city's weekly pattern scaled to the station, and moves towards the station's own daily rhythm,
-    and then its own weekday, as far as there are trips to support that. Last, it follows the city's
-    recent level of demand.
-    """
-    weeks = _weekly_history(trips, cutoff)
-    station = Window.partitionBy("station_id")
-    is_weekend = F.weekday(F.to_date("window_start")) >= 5
-    alike = Window.partitionBy("station_id", is_weekend, F.hour("window_start"))
-    expected, seen = F.col("expected"), F.col("seen")
-
-    def adjusted(own: Column, coarse: Column, prior_trips: int) -> Column:
-        return expected * (own + prior_trips) / (coarse + prior_trips)
-
-    rhythm = adjusted(F.sum(seen).over(alike), F.sum(expected).over(alike), _RHYTHM_PRIOR_TRIPS)
-    per_week = F.zeroifnull(F.try_divide(adjusted(seen, expected, _WEEKDAY_PRIOR_TRIPS), "weeks"))
-    return (
-        weeks.withColumn("expected", F.sum(seen).over(station) * F.col("city_share"))
-        .withColumn("expected", rhythm)
-        .withColumn("forecast", per_week * F.col("level"))
-        .select("station_id", "window_start", "trips", "forecast")
-    )
-
-
-def _weekly_history(trips: DataFrame, cutoff: datetime) -> DataFrame:
-    """One row per known station and window of the week from ``cutoff``.
-
-    ``trips`` is the real count. The other columns use only the time before the cutoff: the trips
-    ``seen`` at that time of the week in so many ``weeks``, that time's ``city_share`` of all trips,
-    and the city's recent ``level`` relative to its whole history.
-    """
-    if (cutoff - datetime.min) % timedelta(seconds=rules.STATION_WINDOW):
-        raise ValueError(f"{cutoff} lies inside a two-hour window")
-    opens, week, slot = times.time_literal(cutoff), F.col("week"), F.col("slot")
-    offset = times.seconds_between(opens, F.col("window_start")).cast("bigint")
-    started = trips.dropna(subset=["start_station_id"]).where(
-        F.col("starttime") < opens + times.seconds(_WEEK)
-    )
-
-    def trips_when(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("trips")).otherwise(0))
-
-    slots, city = materialize_and_measure(
-        rules.with_window(started, "starttime", rules.STATION_WINDOW)
-        .groupBy(F.col("start_station_id").alias("station_id"), "window_start")
-        .agg(rules.trip_count())
-        .withColumns({"week": F.floor(offset / _WEEK), "slot": F.pmod(offset, F.lit(_WEEK))})
-        .groupBy("station_id", slot)
-        .agg(
-            trips_when(week == 0).alias("trips"),
-            trips_when(week < 0).alias("seen"),
-            trips_when(week.between(-_LEVEL_WEEKS, -1)).alias("recent"),
-            F.min("window_start").alias("first"),
-        ),
-        seen=F.sum("seen"),
-        recent=F.sum("recent"),
-        seconds=times.seconds_between(times.midnight(F.min("first")), opens).cast("bigint"),
-    )
-    history_seconds, level = max(city["seconds"] or 0, 0), 1.0
-    if history_seconds > _LEVEL_WEEKS * _WEEK:
-        growth = (city["recent"] / _LEVEL_WEEKS) / (city["seen"] * _WEEK / history_seconds)
-        level += _LEVEL_DAMPING * (growth - 1)
-
-    all_slots = F.explode(F.lit(list(range(0, _WEEK, rules.STATION_WINDOW)))).alias("slot")
-    grid = slots.where(F.col("seen") > 0).select("station_id").distinct().select("*", all_slots)
-    pattern = slots.groupBy(slot).agg((F.sum("seen") / (city["seen"] or 1)).alias("city_share"))
-    return (
-        grid.join(slots, ["station_id", "slot"], "left")
-        .join(pattern, "slot", "left")
-        .fillna(0, ["trips", "seen", "city_share"])
-        .withColumns(
-            {
-                "window_start": opens + times.seconds(1) * slot,
-                "weeks": F.floor((slot + history_seconds) / _WEEK),
-                "level": F.lit(level),
-            }
-        )
-    )
-
-
 def station_usage_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Stations grouped by their daily rhythm, such as commuter and leisure stations."""
     return cluster_stations(bike_trips(spark, data_dir), clusters)
@@ -218,10 +127,3 @@ def trip_duration_model(
 ) -> DataFrame:
     """The trips from the cutoff on, with the duration that the earlier trips predict for them."""
     return predict_durations(bike_trips(spark, data_dir), cutoff)
-
-
-def station_demand_forecast(
-    spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_CUTOFF
-) -> DataFrame:
-    """Each station's forecast and real departures in every two-hour window of a week."""
-    return forecast_demand(bike_trips(spark, data_dir), cutoff)

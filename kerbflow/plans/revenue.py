@@ -154,20 +154,14 @@ def run_revenue_backfill(
     """
     messages = spread(read_table(spark, source, schemas.RIDE_MESSAGES))
     if since is not None:
-        messages = messages.where(F.col("ts") >= _window_border(since))
+        messages = messages.where(F.col("ts") >= times.window_border(since, rules.REVENUE_WINDOW))
     if until is not None:
-        messages = messages.where(F.col("ts") < _window_border(until))
+        messages = messages.where(F.col("ts") < times.window_border(until, rules.REVENUE_WINDOW))
     boroughs = PolygonIndex(read_boundaries(spark, boundary_file))
     revenue_table.replace_windows(window_revenue(valid_reports(messages), boroughs), table)
     return revenue_table.read_revenue(spark, table)
 
 
-def _window_border(moment: datetime) -> Column:
-    if moment.microsecond or (moment.minute * times.MINUTE + moment.second) % rules.REVENUE_WINDOW:
-        raise ValueError(f"{moment} lies inside a revenue window")
-    return times.time_literal(moment)
-
-
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_reports(ride_messages(spark, data_dir))
 

@@ -3,7 +3,7 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow import rules
@@ -110,7 +110,7 @@ def hotspots(messages: DataFrame, least_share: Fraction) -> DataFrame:
     dense = cells.where(F.col("pickups") >= math.ceil(total["pickups"] * least_share))
     dense = dense.withColumn("node", F.struct("cell_x", "cell_y"))
 
-    def shifted(east: int, north: int):
+    def shifted(east: int, north: int) -> Column:
         return F.struct(
             F.try_add("cell_x", F.lit(east)).alias("cell_x"),
             F.try_add("cell_y", F.lit(north)).alias("cell_y"),

@@ -1,6 +1,6 @@
 """Bike demand over time: by day, month, weekday, hour and instant."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow import rules
@@ -135,7 +135,9 @@ def daily_concurrency_peaks(trips: DataFrame) -> DataFrame:
 def compare_systems(city: DataFrame, town: DataFrame) -> DataFrame:
     """Both systems' trips and mean minutes for each day of their shifted calendars."""
 
-    def shifted(trips: DataFrame, system: str, start: str, years: int, minutes) -> DataFrame:
+    def shifted(
+        trips: DataFrame, system: str, start: str, years: int, minutes: Column
+    ) -> DataFrame:
         return trips.where(F.col(start).isNotNull()).select(
             times.shift_years(F.to_date(start), years).alias("shifted_date"),
             F.lit(1).alias(f"{system}_trips"),

@@ -1,6 +1,6 @@
 """Bike trips by borough. Each trip is located by its own position, because stations move."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow import rules
@@ -63,7 +63,7 @@ def compare_modes(messages: DataFrame, trips: DataFrame, boroughs: PolygonIndex)
         .agg(F.count("*").alias("bike_starts"))
     )
 
-    def share(count: str):
+    def share(count: str) -> Column:
         return F.try_divide(count, F.sum(count).over(Window.partitionBy("borough")))
 
     return (

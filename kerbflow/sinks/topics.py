@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 from kerbflow import filesystem, kafka
 from kerbflow.sinks.commits import commit_once
 from kerbflow.sinks.tables import empty_rows
+from kerbflow.workspace import materialize
+
+CONSOLE = "console:"
 
 
 def publish(rows: DataFrame, destination: str, commit: str | None = None) -> None:
@@ -16,10 +19,15 @@ def publish(rows: DataFrame, destination: str, commit: str | None = None) -> Non
     files keep the order of the rows. A line break inside a message becomes a space there.
 
     Kafka gets every message unchanged, at least once, and keeps the order only within a partition.
+
+    For trying a job out, ``console:`` prints the first messages and publishes none.
     """
     topic = kafka.parse_address(destination)
     if topic is not None:
         topic.send(rows.select(F.col("message").cast("binary").alias("value")))
+    elif destination == CONSOLE:
+        # Printing alone would stop early, and a stream's state needs its whole batch to be run.
+        materialize(rows.select("message")).write.format("console").save(truncate=False)
     else:
         lines = rows.select(F.regexp_replace("message", r"\r\n?|\n", " "))
         commit_once(lines, destination, "text", commit)

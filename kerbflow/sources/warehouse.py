@@ -8,7 +8,7 @@ the session knows, or ``sql:QUERY`` for the result of a query. A *dataset folder
 import posixpath
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
@@ -99,7 +99,7 @@ def ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    def convert(stored: StructField, declared: StructField):
+    def convert(stored: StructField, declared: StructField) -> Column:
         column = F.col(declared.name)
         if (stored.dataType, declared.dataType) == (TimestampType(), TimestampNTZType()):
             column = from_instant(column)

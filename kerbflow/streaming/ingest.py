@@ -4,6 +4,8 @@ The loads are streams so that the checkpoint remembers what has been read: with
 as scheduled jobs that take only what is new.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -108,7 +110,12 @@ def file_report(loaded: DataFrame) -> DataFrame:
     )
 
 
-def _load_once(spark: SparkSession, source: str, start_load, tables) -> DataFrame:
+def _load_once(
+    spark: SparkSession,
+    source: str,
+    start_load: Callable[..., StreamingQuery],
+    tables: Callable[[str, str], tuple[Table, Table]],
+) -> DataFrame:
     """Drain a source through one of the loads above; the rows of both tables that it wrote."""
     folder = scratch_folder(spark, "load")
     paths = f"{folder}/table", f"{folder}/quarantine"

@@ -1,6 +1,7 @@
 """Taxi revenue per borough, kept up to date from the message stream."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -202,7 +203,9 @@ def start_active_rides(
     return runtime.keep_current(totals, active_rides_table(table), options)
 
 
-def _replay_through(start_job, spark: SparkSession, data_dir: str) -> str:
+def _replay_through(
+    start_job: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str
+) -> str:
     """Drain a dataset's messages through one of the jobs above; the path of the table it wrote."""
     replay, table = replay_rides(spark, data_dir), scratch_folder(spark, "revenue")
     boundary_file = table_path(data_dir, "borough_shapes")

@@ -32,7 +32,9 @@ class Replay:
         self._copy = scratch_folder(self._spark, "replay")
         self.source = f"{self._copy}/arrived/*.parquet"
         self.options = StreamOptions(
-            scratch_folder(self._spark, "checkpoint"), trigger_seconds=0, partitions=min(splits, tasks)
+            checkpoint=scratch_folder(self._spark, "checkpoint"),
+            trigger_seconds=0,
+            partitions=min(splits, tasks),
         )
         # The input split breaks ties, so that a flood at one instant still spreads over many tasks.
         in_order = archive.withColumn("_split", F.spark_partition_id()).repartitionByRange(

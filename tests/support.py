@@ -117,7 +117,7 @@ def published(folder):
 
 
 def frame(spark, table, rows):
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table])))
+    return spark.createDataFrame(rows, TABLES[table])
 
 
 def rows_of(result):

@@ -195,5 +195,5 @@ def test_a_backfill_replaces_its_windows_whole_and_keeps_the_others(spark, tmp_p
     first, second = (3.0, after(0), after(300), 2.0), (1.0, after(300), after(600), 0.0)
     assert backfill("Old") == backfill("Old") == [("Old", *second), ("Old", *first)]
     assert backfill("New", until=after(300)) == [("New", *first), ("Old", *second)]
-    with pytest.raises(ValueError, match="inside a revenue window"):
+    with pytest.raises(ValueError, match="inside a window of 300 seconds"):
         backfill("New", since=after(10))

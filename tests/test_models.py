@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import time_literal
-from kerbflow.plans import models
+from kerbflow.plans import forecast, models
 from kerbflow.sources.warehouse import bike_trips
 from tests.support import assert_same_rows, at, frame, sql_rows, trip
 
@@ -78,7 +78,7 @@ def test_durations_are_predicted_without_any_training_trip(spark, sample_dir):
 
 
 def test_the_forecast_beats_each_stations_own_weekly_mean(spark, sample_dir):
-    cutoff, week, two_hours = models.FORECAST_CUTOFF, timedelta(days=7), timedelta(hours=2)
+    cutoff, week, two_hours = forecast.FORECAST_CUTOFF, timedelta(days=7), timedelta(hours=2)
     windows = """
         SELECT start_station_id, time_bucket(INTERVAL 2 HOUR, starttime) FROM bike_trips
         WHERE start_station_id IS NOT NULL AND starttime IS NOT NULL"""
@@ -91,7 +91,7 @@ def test_the_forecast_beats_each_stations_own_weekly_mean(spark, sample_dir):
         weeks = range(1, (start - first_day) // week + 1)
         return statistics.fmean(counts[station, start - week * back] for back in weeks)
 
-    rows = models.station_demand_forecast(spark, sample_dir).collect()
+    rows = forecast.station_demand_forecast(spark, sample_dir).collect()
     assert_same_rows([row[:3] for row in rows], [(*key, counts[key]) for key in grid])
     assert all(0 <= row.forecast < math.inf for row in rows)
     error = sum((row.forecast - row.trips) ** 2 for row in rows)
@@ -99,9 +99,17 @@ def test_the_forecast_beats_each_stations_own_weekly_mean(spark, sample_dir):
 
 
 def test_the_forecast_ignores_the_week_that_it_is_for(spark, sample_dir):
-    trips, cutoff = bike_trips(spark, sample_dir), models.FORECAST_CUTOFF
+    trips, cutoff = bike_trips(spark, sample_dir), forecast.FORECAST_CUTOFF
     past = trips.where(F.col("starttime") < time_literal(cutoff))
     assert_same_rows(
-        models.forecast_demand(past, cutoff).drop("trips").collect(),
-        models.forecast_demand(trips, cutoff).drop("trips").collect(),
+        forecast.forecast_demand(past, cutoff).drop("trips").collect(),
+        forecast.forecast_demand(trips, cutoff).drop("trips").collect(),
     )
+
+
+def test_a_flood_of_repeated_rows_is_not_expected_again(spark):
+    cutoff = forecast.FORECAST_CUTOFF
+    weekly = [trip(cutoff - timedelta(weeks=back), start_station_id=1) for back in range(1, 17)]
+    trips = frame(spark, "bike_trips", weekly * 4 + weekly[:1] * 5000)
+    rows = sorted(forecast.forecast_demand(trips, cutoff).collect())
+    assert 4 <= rows[0].forecast < 8 and all(row.forecast == 0 for row in rows[1:])

@@ -4,12 +4,15 @@ import json
 import logging
 import time
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kerbflow.operators.lookup import BROADCAST_LIMIT_SETTING
 from kerbflow.plans.revenue import run_revenue_backfill
+from kerbflow.session import scoped_settings
 from kerbflow.sinks.revenue_table import read_revenue
 from kerbflow.sources.rides import stream_ride_messages
 from kerbflow.sources.warehouse import ride_messages
@@ -169,6 +172,40 @@ def test_day_totals_are_replaced_and_not_doubled(spark, site, crash):
     assert rows_of(totals) == [(after(0).date(), "Mid", 2, 3.0, after(50))]
 
 
+def test_sliding_windows_resume_and_work_without_a_broadcast(spark, site, crash):
+    run = taxi_job(spark, site, live_revenue.start_sliding_revenue, site.shapes, site.table)
+    with scoped_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        crash(run, message(1, 0))
+        run(message(2, 300, 599, meter_increment=2), message(3, 0, 600))
+    windows = rows_of(live_revenue.sliding_table(site.table).read(spark))
+    assert [(start, borough, value) for start, borough, *_, value in windows] == [
+        (after(start), "Mid", value) for start, value in [(-600, 1), (-300, 3), (0, 3), (300, 2)]
+    ]
+
+
+def test_average_durations_span_batches_and_crashes(spark, site, crash):
+    def run(name, seconds):
+        sent = {"starttime": "2016-02-29T10:05:00", "tripduration": seconds}
+        land(site.source, name, json.dumps(sent))
+        query = live_trips.start_average_duration(spark, site.source, site.table, site.options)
+        query.awaitTermination()
+
+    crash(run, "a", -10)
+    run("b", 30)
+    averages = live_trips.average_duration_table(site.table).read(spark)
+    assert rows_of(averages) == [(at("2016-02-29T10:00"), 2, 10.0)]
+
+
+def test_a_stateful_job_can_be_tried_out_on_the_console(spark, site):
+    start, options = live_trips.start_daily_trip_counts, replace(site.options, partitions=8)
+    for year in (2016, 2017):
+        days = [at(f"{year}-01-01") + timedelta(days=day) for day in range(300)]
+        deliver(site.source, "bike_trips", [trip(day) for day in days])
+        query = start(spark, site.source, "console:", options)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_a_fast_clock_closes_no_window_but_arrivals_do(spark, site):
     run = taxi_job(spark, site, live_revenue.start_active_rides, site.shapes, site.table)
     site.options = replace(site.options, files_per_batch=1)
