@@ -152,13 +152,13 @@ def run_revenue_backfill(
     ``since`` and ``until`` (excluded) narrow the backfill to a span of event time. They must be
     window borders, because a window is only ever replaced whole. Returns the whole table.
     """
-    messages = spread(read_table(spark, source, schemas.RIDE_MESSAGES))
+    messages = read_table(spark, source, schemas.RIDE_MESSAGES)
     if since is not None:
         messages = messages.where(F.col("ts") >= times.window_border(since, rules.REVENUE_WINDOW))
     if until is not None:
         messages = messages.where(F.col("ts") < times.window_border(until, rules.REVENUE_WINDOW))
     boroughs = PolygonIndex(read_boundaries(spark, boundary_file))
-    revenue_table.replace_windows(window_revenue(valid_reports(messages), boroughs), table)
+    revenue_table.replace_windows(window_revenue(valid_reports(spread(messages)), boroughs), table)
     return revenue_table.read_revenue(spark, table)
 
 

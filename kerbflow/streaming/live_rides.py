@@ -65,11 +65,13 @@ def start_deduplication(
     """
     reports = valid_reports(stream_ride_messages(spark, source, options.files_per_batch))
     digest = F.unhex(F.sha2(F.concat_ws("|", F.col("ts").cast("string"), "payload"), 256))
-    thinned = drop_nearby_copies(reports.withColumn("digest", digest), "digest")
     deadline = F.col("ts") + times.seconds(horizon_seconds)
-    in_time = runtime.until_deadline(thinned, "publish_time", deadline, options)
+    # Too-late copies go first, or one of them could be the copy that the thinning keeps.
+    in_time = reports.where(F.col("publish_time") < deadline)
+    thinned = drop_nearby_copies(in_time.withColumn("digest", digest), "digest")
+    expiring = runtime.until_deadline(thinned, "publish_time", deadline, options)
     return runtime.start(
-        in_time.dropDuplicates(["expires", "digest"]),
+        expiring.dropDuplicates(["expires", "digest"]),
         lambda batch: unique_message_table(table).write(batch.rows, batch.commit),
         options,
         # Every batch walks the whole state to expire it, so batches are rarer than elsewhere.

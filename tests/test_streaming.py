@@ -22,6 +22,7 @@ from kerbflow.streaming import (
     live_rides,
     live_rides_sql,
     live_stations,
+    live_stations_sql,
     live_trips,
     runtime,
 )
@@ -232,6 +233,13 @@ def test_copies_are_removed_across_batches_and_crashes(spark, site, crash):
     assert rows_of(unique.select("ts", "message_id")) == [(after(0), 1), (after(1), 2)]
 
 
+def test_a_copy_that_is_too_late_does_not_displace_the_timely_one(spark, site):
+    run = taxi_job(spark, site, live_rides.start_deduplication, site.table)
+    run(message(2, 0, 86_400), message(1, 0, 1))
+    unique = live_rides.unique_message_table(site.table).read(spark)
+    assert rows_of(unique.select("message_id")) == [(1,)]
+
+
 def test_the_deduplicated_stream_has_each_message_under_one_of_its_ids(spark, data_dir):
     unique = live_rides.stream_dedup_ride_messages(spark, data_dir)
     assert_matches_sql(unique.drop("message_id"), data_dir, live_rides_sql.UNIQUE_MESSAGES)
@@ -317,6 +325,14 @@ def test_previews_cover_the_open_windows_with_their_totals_so_far(spark, site):
     assert rows_of(previews.select("preview_no", "station", "trips")) == expected
 
 
+def test_each_windows_last_preview_is_its_final_ranking(spark, data_dir):
+    previews = live_stations.stream_early_station_previews(spark, data_dir)
+    last = previews.selectExpr("*", "max(preview_no) OVER (PARTITION BY window_start) AS last_no")
+    final = last.where("preview_no = last_no").select("window_start", "rank", "station", "trips")
+    assert_matches_sql(final, data_dir, live_stations_sql.FINAL_RANKINGS)
+    assert previews.count() > final.count()
+
+
 def test_merging_counts_no_file_twice(spark, site, crash):
     def run():
         start = live_stations.start_daily_station_counts
