@@ -11,7 +11,8 @@ from kerbflow.sources.warehouse import read_table, table_path
 from kerbflow.streaming.runtime import StreamOptions
 from kerbflow.workspace import scratch_folder
 
-LEAST_BATCHES = 2
+LEAST_BATCHES_SETTING = "spark.kerbflow.leastReplayBatches"
+DEFAULT_LEAST_BATCHES = 2
 
 # A large archive is cut into batches of this many of its input splits per core.
 _SPLITS_PER_CORE = 4
@@ -23,18 +24,20 @@ class Replay:
     Start a job on ``source`` with ``options``, and pass it to :meth:`feed`.
     """
 
-    def __init__(self, archive: DataFrame, arrival: str, least_batches: int = LEAST_BATCHES):
+    def __init__(self, archive: DataFrame, arrival: str, least_batches: int | None = None):
         self._spark = archive.sparkSession
         splits = max(archive.rdd.getNumPartitions(), 1)
         cores = self._spark.sparkContext.defaultParallelism
         tasks = min(max(splits, cores // 2), cores * _SPLITS_PER_CORE)
-        self._batches = max(least_batches, math.ceil(splits / tasks))
+        configured = int(self._spark.conf.get(LEAST_BATCHES_SETTING, str(DEFAULT_LEAST_BATCHES)))
+        self._batches = max(least_batches or configured, math.ceil(splits / tasks))
         self._copy = scratch_folder(self._spark, "replay")
         self.source = f"{self._copy}/arrived/*.parquet"
         self.options = StreamOptions(
             checkpoint=scratch_folder(self._spark, "checkpoint"),
             trigger_seconds=0,
             partitions=min(splits, tasks),
+            disorder_seconds=0,
         )
         # The input split breaks ties, so that a flood at one instant still spreads over many tasks.
         in_order = archive.withColumn("_split", F.spark_partition_id()).repartitionByRange(
@@ -67,7 +70,7 @@ def replay_rides(spark: SparkSession, data_dir: str) -> Replay:
 
 
 def replay_trip_lines(
-    spark: SparkSession, data_dir: str, least_batches: int = LEAST_BATCHES
+    spark: SparkSession, data_dir: str, least_batches: int | None = None
 ) -> Replay:
     """The exported lines of a dataset folder, in the order in which their files landed."""
     lines = read_table(spark, table_path(data_dir, "trip_lines"), schemas.TRIP_LINES)

@@ -26,6 +26,7 @@ from kerbflow.plans import (
     trip_geography,
     trip_geography_sql,
 )
+from kerbflow.session import scoped_settings
 from kerbflow.streaming import (
     ingest,
     ingest_sql,
@@ -38,7 +39,9 @@ from kerbflow.streaming import (
     live_trips,
     live_trips_sql,
 )
-from tests.support import assert_matches_sql
+from kerbflow.streaming.replay import LEAST_BATCHES_SETTING
+from tests.crowded_rows import crowded_tables
+from tests.support import assert_matches_sql, write_dataset
 
 STATEMENTS = {
     live_revenue.stream_borough_revenue_5min: live_revenue_sql.BOROUGH_REVENUE,
@@ -114,3 +117,30 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("crowded"), **crowded_tables(seed=2))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        live_revenue.stream_revenue_panes,
+        live_revenue.stream_sliding_borough_revenue,
+        live_rides.stream_ride_sessions,
+        live_rides.stream_pickup_dropoff_match,
+        live_stations.stream_busiest_stations_2h,
+        live_trips.stream_trips_per_day,
+        fleet.bike_relocations,
+        fleet.station_net_flow,
+        rides.meter_audit,
+        trip_calendar.trips_under_way_peak,
+        trip_checks.reconcile_trip_export,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_ties_copies_and_small_batches_change_nothing(spark, crowded_dir, query):
+    with scoped_settings(spark, {LEAST_BATCHES_SETTING: "6"}):
+        assert_matches_sql(query(spark, crowded_dir), crowded_dir, STATEMENTS[query])
