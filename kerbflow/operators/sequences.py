@@ -1,11 +1,11 @@
-"""Neighbours in ordered sequences, computed in blocks so that no key has to fit into one task."""
+"""Walks along ordered sequences, done in blocks so that no key has to fit into one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import seconds, window_start
+from kerbflow.functions.times import DAY, HOUR, seconds, window_start
 
 
 def with_previous(
@@ -68,6 +68,33 @@ def with_next_event(
     )
 
 
+def sweep_days(changes: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Follow a level through each day, given one row per key and ``instant`` with its ``change``.
+
+    The result has one row per key and ``day``, with the day's net ``change``, its ``first_instant``
+    and the columns in ``sums`` added up. ``rise`` is the most that the level stood above its value
+    at the start of the day after any instant, and ``risen_at`` the first instant with that.
+
+    Each hour is swept on its own, and then the hours of a day in the same way.
+    """
+    instant, change, rise = F.col("instant"), F.col("change"), F.col("rise")
+    spans = changes.withColumns({"first_instant": instant, "rise": change, "risen_at": instant})
+    earlier_change = running_sum("change", [*keys, "span"], "first_instant") - change
+    for length in (HOUR, DAY):
+        spans = (
+            spans.withColumn("span", window_start(F.col("first_instant"), length))
+            .withColumn("rise", rise + earlier_change)
+            .groupBy(*keys, "span")
+            .agg(
+                F.min("first_instant").alias("first_instant"),
+                F.max(rise).alias("rise"),
+                F.min_by("risen_at", F.struct(-rise, "risen_at")).alias("risen_at"),
+                *(F.sum(name).alias(name) for name in ("change", *sums)),
+            )
+        )
+    return spans.withColumn("day", F.to_date("span")).drop("span")
+
+
 def running_sum(value: str, keys: Sequence[str], order: str) -> Column:
     """The sum of ``value`` over a key's rows up to and including each row."""
     frame = (

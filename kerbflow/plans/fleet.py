@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow import rules
 from kerbflow.functions import times
-from kerbflow.operators.sequences import running_sum, with_previous
+from kerbflow.operators.sequences import running_sum, sweep_days, with_previous
 from kerbflow.sources.warehouse import bike_stations, bike_trips
 from kerbflow.workspace import materialize
 
@@ -27,30 +27,23 @@ def dock_events(trips: DataFrame) -> DataFrame:
 
 
 def daily_flows(trips: DataFrame) -> DataFrame:
-    """Each station's daily departures and arrivals, and the bikes it needs at midnight.
-
-    Events are netted per instant before they are sorted, and each day is swept on its own.
-    """
-    instants = (
+    """Each station's daily departures and arrivals, and the bikes it needs at midnight."""
+    bikes_taken = (
         dock_events(trips)
         .groupBy("station_id", "instant")
         .agg(
             F.count_if("is_departure").alias("departures"),
             F.count_if(~F.col("is_departure")).alias("arrivals"),
         )
-        .withColumn("flow_date", F.to_date("instant"))
-        .withColumn("taken", F.col("departures") - F.col("arrivals"))
+        .withColumn("change", F.col("departures") - F.col("arrivals"))
     )
-    station_day = ["station_id", "flow_date"]
-    return (
-        instants.withColumn("shortfall", running_sum("taken", station_day, "instant"))
-        .groupBy(*station_day)
-        .agg(
-            F.sum("departures").alias("departures"),
-            F.sum("arrivals").alias("arrivals"),
-            (-F.sum("taken")).alias("net"),
-            F.greatest(F.max("shortfall"), F.lit(0)).alias("bikes_needed"),
-        )
+    return sweep_days(bikes_taken, ["station_id"], ["departures", "arrivals"]).select(
+        "station_id",
+        F.col("day").alias("flow_date"),
+        "departures",
+        "arrivals",
+        (-F.col("change")).alias("net"),
+        F.greatest("rise", F.lit(0)).alias("bikes_needed"),
     )
 
 

@@ -8,7 +8,7 @@ from kerbflow.functions import times
 from kerbflow.functions.geometry import great_circle_km, is_on_earth
 from kerbflow.operators.medians import middle_values
 from kerbflow.operators.ranking import top_per_group
-from kerbflow.operators.sequences import running_sum
+from kerbflow.operators.sequences import running_sum, sweep_days
 from kerbflow.sources.warehouse import bike_trips, town_trips
 
 
@@ -103,32 +103,20 @@ def daily_concurrency_peaks(trips: DataFrame) -> DataFrame:
     Starts and stops are netted per instant, and each day is swept on its own. The trips that a day
     inherits come from a running sum over one row per day.
     """
-    instant, day = F.col("instant"), F.col("trip_date")
     changes = (
         trips.where(F.col("stoptime") > F.col("starttime"))
-        .select(F.stack(F.lit(2), "starttime", F.lit(1), "stoptime", F.lit(-1)))
-        .toDF("instant", "change")
+        .selectExpr("stack(2, starttime, 1, stoptime, -1) AS (instant, change)")
         .groupBy("instant")
-        .agg(F.sum("change").alias("change"), F.bool_or(F.col("change") > 0).alias("has_start"))
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
     )
-    days = (
-        changes.withColumn("trip_date", F.to_date(instant))
-        .withColumn("rise", running_sum("change", ["trip_date"], "instant"))
-        .groupBy(day)
-        .agg(
-            F.sum("change").alias("net"),
-            F.bool_or("has_start").alias("has_start"),
-            F.min(instant).alias("first_change"),
-            F.max("rise").alias("rise"),
-            F.min_by(instant, F.struct(-F.col("rise"), instant)).alias("risen_at"),
-        )
-        .withColumn("inherited", running_sum("net", [], "trip_date") - F.col("net"))
-    )
-    at_midnight = (F.col("first_change") > times.midnight(day)) & (F.col("rise") <= 0)
-    return days.where("has_start").select(
-        day,
+    inherited = running_sum("change", [], "day") - F.col("change")
+    days = sweep_days(changes, [], ["starts"]).withColumn("inherited", inherited)
+    midnight = times.midnight(F.col("day"))
+    at_midnight = (F.col("first_instant") > midnight) & (F.col("rise") <= 0)
+    return days.where(F.col("starts") > 0).select(
+        F.col("day").alias("trip_date"),
         (F.col("inherited") + F.when(at_midnight, 0).otherwise(F.col("rise"))).alias("peak_trips"),
-        F.when(at_midnight, times.midnight(day)).otherwise(F.col("risen_at")).alias("peak_time"),
+        F.when(at_midnight, midnight).otherwise(F.col("risen_at")).alias("peak_time"),
     )
 
 
