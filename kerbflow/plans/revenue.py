@@ -162,6 +162,11 @@ def run_revenue_backfill(
     return revenue_table.read_revenue(spark, table)
 
 
+def run_revenue_report(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of a revenue table, latest window first."""
+    return revenue_table.read_revenue(spark, table).orderBy(F.desc("window_start"), "borough")
+
+
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_reports(ride_messages(spark, data_dir))
 

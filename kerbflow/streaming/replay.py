@@ -55,9 +55,11 @@ class Replay:
                 if filesystem.exists(self._spark, waiting):
                     arrived = f"{self._copy}/arrived/{number}.parquet"
                     filesystem.rename(self._spark, waiting, arrived)
-                    # The first wait can be ended by a trigger that looked just before the rename.
+                    # Twice, so that no trigger that began before the rename can end the wait.
                     query.processAllAvailable()
                     query.processAllAvailable()
+            if not query.isActive:
+                raise query.exception() or RuntimeError("the job was stopped during the replay")
         finally:
             query.stop()
         filesystem.remove(self._spark, self._copy)

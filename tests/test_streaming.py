@@ -27,7 +27,7 @@ from kerbflow.streaming import (
     runtime,
 )
 from kerbflow.streaming.carry_over import CarryOver
-from kerbflow.streaming.replay import Replay
+from kerbflow.streaming.replay import Replay, replay_rides
 from kerbflow.streaming.runtime import Batch, StreamOptions
 from tests.support import (
     after,
@@ -393,3 +393,11 @@ def test_a_replay_delivers_every_row_in_order_of_arrival(spark, sample_dir):
     replay.feed(query)
     assert len(batches) == 4
     assert [row for batch in batches for row in batch] == rows_of(archive.select("publish_time"))
+
+
+def test_a_replay_into_a_stopped_job_fails_rather_than_lose_rows(spark, sample_dir):
+    replay = replay_rides(spark, sample_dir)
+    query = runtime.start(stream_ride_messages(spark, replay.source), print, replay.options)
+    query.stop()
+    with pytest.raises(RuntimeError, match="stopped during the replay"):
+        replay.feed(query)

@@ -16,6 +16,7 @@ from kerbflow.session import scoped_settings
 
 VALUES = r"""
     0 -7 1.0 2.5e-3 1E2 9223372036854775807 9223372036854775808 0.1234567890123456789 true null
+    -0 0.00 0.001 100.0 1e400 123456789012345678901234567890123456789012
     "" "text" "12" "true" "[x" "}" "\"" "café" "é" [] [1,{"a":2}] {} {"count":5}
 """.split()
 
