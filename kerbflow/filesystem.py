@@ -20,6 +20,22 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def uri(spark: SparkSession, location: str) -> str:
+    """``location`` with its scheme and authority, so that it means the same outside Spark."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file; it is an error if it exists."""
+    system, path = _resolve(spark, location)
+    stream = system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, path = _resolve(spark, location)
