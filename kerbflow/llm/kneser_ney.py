@@ -1,14 +1,15 @@
 """Interpolated Kneser-Ney bigram models of two classes that back off to shared counts.
 
-Both orders use continuation counts: an n-gram counts once for each different word before it, so
+All orders use continuation counts: an n-gram counts once for each different word before it, so
 copies of a document add nothing. An n-gram has counts of its own in each class only if it is shown
 to be typical of the second class. All others, the rare ones above all, are pooled, and both classes
 back off to that pool::
 
     P(w | h, class) = own(h, w) + rest(h) * (shared(h, w) + shared_rest(h) * P(w | class))
 
-The word level has the same form and ends in the uniform distribution. A pooled n-gram is about as
-likely under either model, so topic, language and chance cancel out of their ratio.
+A pooled n-gram is about as likely under either model, so topic, language and chance cancel out of
+their ratio. The word order has the same form. It backs off to the word's *stem*, its longest typical
+beginning, through which rare and unseen forms of a word share their evidence.
 """
 
 from dataclasses import dataclass
@@ -16,23 +17,27 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.execution import Batches, map_batches, store
-from kerbflow.llm.words import BOUNDARY, hash_tokens, offsets_of, preceding, small_batches
+from kerbflow.llm.words import BOUNDARY, BYTE_MASKS, Words, offsets_of, preceding, small_batches
 
 _CLASSES = (0, 1)
-_TRIGRAMS = "label int, before int, key long, pair_holders long, word_holders long"
+_WORD_MASK = 0xFFFFFFFF
+# A stem is the first three to eight bytes of a word.
+_STEM_MASKS = BYTE_MASKS[3:].view(np.int64)
+_TRIGRAMS = "label int, before int, key long, head long, pair_holders long, word_holders long"
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """The absolute ``discount``, the size of the model, and when an n-gram leaves the pool.
+    """The absolute ``discount``, the size of the model, and when an expression leaves the pool.
 
     It leaves if it is ``least_ratio`` times as frequent in the second class, with a G statistic of
     ``least_evidence``, both by continuation counts and by the documents that hold it. Each order
-    keeps at most ``max_entries`` of its most frequent n-grams; the others' mass backs off.
+    keeps at most ``max_entries`` of its most frequent expressions; the others' mass backs off.
     """
 
     discount: float = 0.75
@@ -55,103 +60,138 @@ class _Order:
 
 @dataclass(frozen=True)
 class ClassModels:
-    """The two fitted models, of at most about 64 bytes for each of ``max_entries``."""
+    """The two fitted models, of less than 100 bytes for each of ``max_entries``.
+
+    ``by_stem`` is the probability of any one word with each of ``stems``, and lastly with none.
+    """
 
-    words: _Order
     pairs: _Order
-    vocabulary_size: int
+    words: _Order
+    stems: pd.Index
+    by_stem: np.ndarray
 
-    def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's mean natural log-likelihood per token under both classes, and its words."""
-        tokens, _, pairs, lengths = _tokenize(texts)
+    def probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of every word and end under both classes, and their number per text."""
+        tokens, heads, lengths = _tokenize(texts)
         word = self.words.keys.get_indexer(tokens)
         history = preceding(word, lengths, self.words.keys.get_indexer([BOUNDARY])[0])
-        alone = self.words.direct[word] + self.words.backoff[0] / (self.vocabulary_size + 1)
-        after = self.pairs.direct[self.pairs.keys.get_indexer(pairs)]
-        after += self.pairs.backoff[history] * alone
-        sums = np.add.reduceat(np.log(after), offsets_of(lengths)[:-1])
+        pair = self.pairs.keys.get_indexer(preceding(tokens, lengths, BOUNDARY) << 32 | tokens)
+        spelled = self.by_stem.take(_longest_stem(self.stems, heads), axis=0)
+        alone = self.words.direct.take(word, axis=0) + self.words.backoff[0] * spelled
+        backed_off = self.pairs.backoff.take(history, axis=0) * alone
+        return self.pairs.direct.take(pair, axis=0) + backed_off, lengths
+
+    def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's mean natural log-likelihood per token under both classes, and its words."""
+        probabilities, lengths = self.probabilities(texts)
+        sums = np.add.reduceat(np.log(probabilities), offsets_of(lengths)[:-1])
         return sums / lengths[:, None], lengths - 1
 
 
 def fit_class_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
     """Count the whole ``text`` of all examples by their ``label``, 0 or 1, and smooth the counts."""
-    trigrams = map_batches(examples.select("label", "text"), _trigrams, _TRIGRAMS)
-    holders = [F.sum(name).alias(name) for name in ("pair_holders", "word_holders")]
-    different = trigrams.repartition("key").groupBy("key", "before", "label").agg(*holders)
-    sums = {"count": "1", "holders": "pair_holders", "word_holders": "word_holders"}
-    pairs = store(
-        different.groupBy("key").agg(
-            *(
-                F.expr(f"sum(if(label = {c}, {value}, 0)) AS {name}_{c}")
-                for name, value in sums.items()
-                for c in _CLASSES
-            )
-        )
-    )
-    as_word = pairs.selectExpr(
-        "key & 4294967295L AS key",
-        *(f"least(count_{c}, 1) AS count_{c}" for c in _CLASSES),
-        *(f"word_holders_{c} AS holders_{c}" for c in _CLASSES),
-    )
-    as_history = pairs.selectExpr(
-        "shiftrightunsigned(key, 32) AS key", *(f"count_{c} AS followers_{c}" for c in _CLASSES)
-    )
-    uses = as_word.unionByName(as_history, allowMissingColumns=True).fillna(0)
-    words = store(uses.groupBy("key").agg(*(F.sum(c).alias(c) for c in uses.columns[1:])))
-
-    words, word_totals, vocabulary_size = _most_frequent(words, smoothing.max_entries)
-    pairs, pair_totals, _ = _most_frequent(pairs, smoothing.max_entries)
-    word_keys = pd.Index(words["key"])
-    history = word_keys.get_indexer((pairs["key"].to_numpy() >> 32) & 0xFFFFFFFF)
+    counted = (_most_frequent(order, smoothing.max_entries) for order in _count(examples))
+    (pairs, pair_totals), (words, word_totals), (stems, _) = counted
+    history = pd.Index(words["key"]).get_indexer((pairs["key"].to_numpy() >> 32) & _WORD_MASK)
     pairs, history = pairs[history >= 0], history[history >= 0]
 
+    stems = stems[_is_typical(stems, word_totals, smoothing)]
+    stem_keys = pd.Index(stems["key"])
     own_words = _is_typical(words, word_totals, smoothing)
+    own_words |= _longest_stem(stem_keys, words["head"].to_numpy()) >= 0
     own_pairs = _is_typical(pairs, pair_totals, smoothing)
-    own_pairs |= np.isin(pairs["key"] & 0xFFFFFFFF, word_keys[own_words])
+    own_pairs |= np.isin(pairs["key"] & _WORD_MASK, words["key"][own_words])
+
     no_context = np.zeros(len(words), int), _by_class(word_totals, "count")
     return ClassModels(
-        _smooth(words, own_words, *no_context, smoothing.discount),
         _smooth(pairs, own_pairs, history, _by_class(words, "followers"), smoothing.discount),
-        vocabulary_size,
+        _smooth(words, own_words, *no_context, smoothing.discount),
+        stem_keys,
+        _spelling(stems, word_totals),
     )
 
 
-def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens as 32-bit hashes, their histories, both in one 64-bit key, and tokens per text."""
-    hashes, lengths = hash_tokens(texts)
-    tokens = (hashes >> 32).view(np.int64)
-    histories = preceding(tokens, lengths, BOUNDARY)
-    return tokens, histories, (histories << 32) | tokens, lengths
+def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-cased words and ends as 32-bit hashes, their first bytes, and their number in each text."""
+    words = Words(pc.utf8_lower(texts))
+    tokens, heads = (words.with_ends(v).view(np.int64) for v in (words.hashes() >> 32, words.heads()))
+    return tokens, heads, words.counts + 1
 
 
 def _trigrams(batches: Batches) -> Batches:
-    """The different trigrams of each slice, with the documents whose pair or word is first there."""
+    """The different trigrams of each slice, with the documents whose pair or word is first there.
+
+    Of a word's rows, one carries its ``head``.
+    """
     for batch in small_batches(batches):
-        tokens, histories, pairs, lengths = _tokenize(batch["text"])
+        tokens, heads, lengths = _tokenize(batch["text"])
+        histories = preceding(tokens, lengths, BOUNDARY)
         rows = pd.DataFrame(
             {
                 "label": np.repeat(batch["label"].to_numpy(), lengths),
                 "before": preceding(histories, lengths, BOUNDARY).astype(np.int32),
-                "key": pairs,
+                "key": histories << 32 | tokens,
                 "word": tokens,
                 "document": np.repeat(np.arange(len(lengths)), lengths),
             }
         )
+        rows["head"] = heads * ~rows.duplicated("word")
         rows["pair_holders"] = ~rows.duplicated(["document", "key"])
         rows["word_holders"] = ~rows.duplicated(["document", "word"])
         grouped = rows.groupby(["label", "before", "key"], as_index=False, sort=False)
-        yield pa.RecordBatch.from_pandas(grouped[["pair_holders", "word_holders"]].sum())
+        yield pa.RecordBatch.from_pandas(grouped[["head", "pair_holders", "word_holders"]].sum())
+
+
+def _count(examples: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The pairs, words and stems by ``key``, with ``count`` and ``holders`` in each class."""
+
+    def per_class(**templates: str) -> list[Column]:
+        return [
+            F.expr(template.format(c=c)).alias(f"{name}_{c}")
+            for name, template in templates.items()
+            for c in _CLASSES
+        ]
+
+    head = F.expr("zeroifnull(max(nullif(head, 0))) AS head")
+
+    def added_up(rows: DataFrame, *keys: str) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in rows.columns if name not in (*keys, "head")]
+        return rows.groupBy(*keys).agg(head, *sums)
+
+    trigrams = map_batches(examples.select("label", "text"), _trigrams, _TRIGRAMS)
+    pair_counts = per_class(
+        count="count_if(label = {c})",
+        holders="sum(if(label = {c}, pair_holders, 0))",
+        word_holders="sum(if(label = {c}, word_holders, 0))",
+    )
+    different = added_up(trigrams.repartition("key"), "key", "before", "label")
+    pairs = store(different.groupBy("key").agg(head, *pair_counts))
 
+    as_word = pairs.select(
+        F.col("key").bitwiseAND(_WORD_MASK).alias("key"),
+        "head",
+        *per_class(count="least(count_{c}, 1)", holders="word_holders_{c}"),
+    )
+    as_history = pairs.select(
+        F.shiftrightunsigned("key", 32).alias("key"), *per_class(followers="count_{c}")
+    )
+    uses = as_word.unionByName(as_history, allowMissingColumns=True).fillna(0)
+    words = store(added_up(uses, "key").withColumn("forms", F.lit(1)))
 
-def _most_frequent(ngrams: DataFrame, limit: int) -> tuple[pd.DataFrame, pd.DataFrame, int]:
-    """At most ``limit`` n-grams, those above some count, and the totals and number of all."""
+    beginnings = F.array(*(F.col("head").bitwiseAND(mask) for mask in _STEM_MASKS.tolist()))
+    stems = added_up(words.withColumn("key", F.explode(F.array_distinct(beginnings))), "key")
+    return pairs, words, store(stems)
+
+
+def _most_frequent(ngrams: DataFrame, limit: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """At most ``limit`` n-grams, those above some count, and one row with the totals of all."""
     pooled = (F.col("count_0") + F.col("count_1")).alias("pooled")
-    sums = [F.sum(name).alias(name) for name in ngrams.columns if name != "key"]
+    sums = [F.sum(name).alias(name) for name in ngrams.columns if name not in ("key", "head")]
     by_count = ngrams.groupBy(pooled).agg(F.count("*").alias("ngrams"), *sums).toArrow().to_pandas()
     by_count = by_count.sort_values("pooled", ascending=False)
     too_rare = by_count["pooled"][by_count["ngrams"].cumsum() > limit].to_numpy().max(initial=-1)
     kept = ngrams.where(pooled > int(too_rare)).toArrow().sort_by("key").to_pandas()
-    return kept, by_count.sum().to_frame().T, int(by_count["ngrams"].sum())
+    return kept, by_count.sum().to_frame().T
 
 
 def _by_class(table: pd.DataFrame, name: str) -> np.ndarray:
@@ -187,3 +227,24 @@ def _smooth(
     shared = pooled * ~is_own[:, None]
     direct = np.vstack([own + left_by(own)[context] * shared, np.zeros(len(_CLASSES))])
     return _Order(pd.Index(ngrams["key"]), direct, left_by(own) * left_by(shared))
+
+
+def _longest_stem(stems: pd.Index, heads: np.ndarray, proper: bool = False) -> np.ndarray:
+    """The place of the longest stem that begins each head, and is not all of it if ``proper``."""
+    longest = np.full(len(heads), -1)
+    rows = np.flatnonzero(pd.Index(heads & _STEM_MASKS[0]).isin(stems.to_numpy() & _STEM_MASKS[0]))
+    for mask in _STEM_MASKS:
+        places = stems.get_indexer(heads[rows] & mask)
+        found = (places >= 0) & ~(proper & (heads[rows] & mask == heads[rows]))
+        longest[rows[found]] = places[found]
+    return longest
+
+
+def _spelling(stems: pd.DataFrame, totals: pd.DataFrame) -> np.ndarray:
+    """A class draws a stem by the counts of its words, then any known form of it or a new one."""
+    columns = [*(f"count_{c}" for c in _CLASSES), "forms"]
+    below = np.vstack([stems[columns].to_numpy(float), totals[columns].to_numpy(float)])
+    shorter = _longest_stem(pd.Index(stems["key"]), stems["key"].to_numpy(), proper=True)
+    np.subtract.at(below, shorter, stems[columns].to_numpy(float))
+    counts, forms = below[:, :-1] + 0.5, below[:, -1:]
+    return counts / counts.sum(axis=0) / (forms + 1)

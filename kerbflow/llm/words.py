@@ -14,6 +14,7 @@ _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
 SLICE_BYTES = 1 << 20
 BOUNDARY = 0
+BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -57,34 +58,54 @@ def small_batches(
     return (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
 
 
+class Words:
+    """All words of some texts in order, with A to Z lower-cased; ``counts`` has them per text."""
+
+    def __init__(self, texts: pa.Array):
+        lowered = pc.ascii_lower(texts.cast(pa.string()).fill_null(""))
+        # The spaces end each text's last word, and let eight bytes be loaded anywhere in a word.
+        _, offsets, content = pc.binary_join_element_wise(lowered, " " * 8, "").buffers()
+        offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
+        data = np.frombuffer(content, np.uint8, offsets[-1])
+        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        self._starts, self._lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+        self._octets = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+        self.counts = np.diff(np.searchsorted(self._starts, offsets))
+
+    def heads(self) -> np.ndarray:
+        """The first eight bytes of each word as a little-endian integer."""
+        return self._load(self._starts, self._lengths)
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each whole word."""
+        hashes = mix(self.heads()) + self._lengths.astype(np.uint64) * GOLDEN
+        long = np.flatnonzero(self._lengths > 8)
+        further = (self._lengths[long] - 1) // 8
+        word, skipped = np.repeat(long, further), 8 * spans(np.ones_like(further), further)
+        tails = self._load(self._starts[word] + skipped, self._lengths[word] - skipped)
+        tails = mix(mix(tails) + skipped.astype(np.uint64))
+        hashes[long] += np.add.reduceat(tails, offsets_of(further)[:-1])
+        return mix(hashes)
+
+    def with_ends(self, values: np.ndarray) -> np.ndarray:
+        """One value per word, with a ``BOUNDARY`` added after each text."""
+        return np.insert(values, np.cumsum(self.counts), BOUNDARY)
+
+    def _load(self, positions: np.ndarray, available: np.ndarray) -> np.ndarray:
+        return self._octets[positions] & BYTE_MASKS[np.minimum(available, 8)]
+
+
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in order, with A to Z lower-cased, and each text's number of them."""
-    lowered = pc.ascii_lower(texts.cast(pa.string()).fill_null(""))
-    # The spaces end each text's last word, and let eight bytes be loaded at any place in a word.
-    _, offsets, content = pc.binary_join_element_wise(lowered, " " * 8, "").buffers()
-    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
-    data = np.frombuffer(content, np.uint8, offsets[-1])
-    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    edges = np.flatnonzero(np.diff(in_word, prepend=False))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    octets = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
-
-    def load(positions: np.ndarray, available: np.ndarray) -> np.ndarray:
-        return mix(octets[positions] << (64 - 8 * np.minimum(available, 8)).astype(np.uint64))
-
-    hashes = load(starts, lengths) + lengths.astype(np.uint64) * GOLDEN
-    long = np.flatnonzero(lengths > 8)
-    further = (lengths[long] - 1) // 8
-    word, skipped = np.repeat(long, further), 8 * spans(np.ones_like(further), further)
-    tails = mix(load(starts[word] + skipped, lengths[word] - skipped) + skipped.astype(np.uint64))
-    hashes[long] += np.add.reduceat(tails, offsets_of(further)[:-1])
-    return mix(hashes), np.diff(np.searchsorted(starts, offsets))
+    """The hashes of all words in order, and each text's number of them."""
+    words = Words(texts)
+    return words.hashes(), words.counts
 
 
 def hash_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """As :func:`hash_words`, with one ``BOUNDARY`` token after each text."""
-    hashes, counts = hash_words(texts)
-    return np.insert(hashes, np.cumsum(counts), BOUNDARY), counts + 1
+    words = Words(texts)
+    return words.with_ends(words.hashes()), words.counts + 1
 
 
 def preceding(values: np.ndarray, lengths: np.ndarray, first: int) -> np.ndarray:
