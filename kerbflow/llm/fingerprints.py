@@ -86,7 +86,9 @@ class OnePermutationMinHash:
             # Array functions cannot stop at the first hit, but coalesce does.
             later = F.transform(F.sequence(F.lit(0), F.lit(self.bins - 1)), probe)
             quick = [probe(F.lit(attempt)) for attempt in range(_QUICK_PROBES)]
-            return F.coalesce(value, *quick, F.get(F.array_compact(later), 0))
+            borrowed = F.coalesce(*quick, F.get(F.array_compact(later), 0))
+            # Bins that borrow the same value must not all agree by the same accident.
+            return F.coalesce(value, F.xxhash64(borrowed, number))
 
         return F.transform(bins, filled)
 
