@@ -8,10 +8,12 @@ span without ``record_id`` up to the next record that does. Every byte thus lies
 import hashlib
 import io
 import re
+import string
 import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -44,7 +46,7 @@ def read_spans(spark: SparkSession, folder: str) -> DataFrame:
 def _scan_files(batches: Batches, folder: str) -> Batches:
     _, root = FileSystem.from_uri(folder)
     for location in (name for batch in batches for name in batch["file_path"].to_pylist()):
-        system, path = FileSystem.from_uri(location)
+        system, path = FileSystem.from_uri(quote(location, safe=string.printable))
         name = path.removeprefix(root).lstrip("/")
         form = (_GZIP_START, _gzip_record) if name.endswith(".gz") else (_PLAIN_START, _plain_record)
         with system.open_input_file(path) as source:
