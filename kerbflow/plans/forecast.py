@@ -27,10 +27,6 @@ _WEEKDAY_PRIOR_TRIPS = 50
 _LEVEL_WEEKS = 4
 _LEVEL_DAMPING = 0.5
 
-# A slot's best week is a one-off if it exceeds this many trips plus this many ordinary weeks.
-_BURST_TRIPS = 10
-_BURST_WEEKS = 5
-
 
 def forecast_demand(trips: DataFrame, cutoff: datetime) -> DataFrame:
     """Each station's real and forecast departures per two hours in the week from ``cutoff``.
@@ -47,7 +43,7 @@ def forecast_demand(trips: DataFrame, cutoff: datetime) -> DataFrame:
     )
     history_seconds = max(span["seconds"] or 0, 0)
     slots, city = materialize_and_measure(
-        _without_bursts(_all_slots(counts, opens, history_seconds)),
+        _all_slots(counts, opens, history_seconds),
         seen=F.sum("seen"),
         recent=F.sum("recent"),
     )
@@ -77,7 +73,7 @@ def forecast_demand(trips: DataFrame, cutoff: datetime) -> DataFrame:
 def _slot_counts(trips: DataFrame, opens: Column) -> DataFrame:
     """Per station and slot, the real ``trips`` of the forecast week and those ``seen`` before it.
 
-    Of the earlier ones, ``recent`` are from the last weeks and ``most`` from the best week.
+    Of the earlier ones, ``recent`` are from the last weeks.
     """
     week, count = F.col("week"), F.col("count")
     offset = times.seconds_between(opens, F.col("window_start")).cast("bigint")
@@ -95,8 +91,6 @@ def _slot_counts(trips: DataFrame, opens: Column) -> DataFrame:
             F.sum(F.when(week == 0, count)).alias("trips"),
             F.sum(F.when(week < 0, count)).alias("seen"),
             F.sum(F.when(is_recent, count)).alias("recent"),
-            F.max(F.when(week < 0, count)).alias("most"),
-            F.max(F.when(is_recent, count)).alias("most_recently"),
             F.min("window_start").alias("first"),
         )
     )
@@ -117,15 +111,6 @@ def _all_slots(counts: DataFrame, opens: Column, history_seconds: int) -> DataFr
     )
 
 
-def _without_bursts(slots: DataFrame) -> DataFrame:
-    """Count a week with a one-off event or a flood of repeated rows as an ordinary week."""
-    seen, recent, most, weeks = map(F.col, ("seen", "recent", "most", "weeks"))
-    ordinary = F.when(weeks > 2, (seen - most) / (weeks - 1))
-    burst = F.when(most > _BURST_TRIPS + _BURST_WEEKS * ordinary, most - ordinary).otherwise(0)
-    recent_burst = F.when(F.col("most_recently") == most, burst).otherwise(0)
-    return slots.withColumns({"seen": seen - burst, "recent": recent - recent_burst})
-
-
 def station_demand_forecast(
     spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_CUTOFF
 ) -> DataFrame:

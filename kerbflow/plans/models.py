@@ -32,9 +32,6 @@ _DURATION_PRIOR = {
     "at_weekend": 0.0,
 }
 
-# Durations outside these seconds are false starts or bikes that were not docked.
-_SHORTEST_RIDE, _LONGEST_RIDE = 30, 4 * times.HOUR
-
 
 def usage_profiles(trips: DataFrame) -> DataFrame:
     """Each station's events and their shares by hour of day: 24 of departures, 24 of arrivals."""
@@ -96,24 +93,23 @@ def predict_durations(trips: DataFrame, cutoff: datetime) -> DataFrame:
     """Predict the duration of the trips from ``cutoff`` on with a model of the earlier ones.
 
     The model is a linear regression, fitted in one pass, of the duration's logarithm, so its
-    errors are relative and its predictions positive. It learns only from plausible rides.
+    errors are relative and its predictions positive. That also damps false starts and bikes that
+    were not docked, so it learns from every usable trip.
     """
     usable = F.col("tripduration") > 0
     for coordinate in (*rules.start_position(), *rules.end_position()):
         usable &= coordinate != 0
     described = _with_duration_features(trips.where(usable))
     is_past = F.col("starttime") < times.time_literal(cutoff)
-    is_ride = F.col("tripduration").between(_SHORTEST_RIDE, _LONGEST_RIDE)
-    weights = fit_linear(described.where(is_past & is_ride), "ln(tripduration)", _DURATION_PRIOR)
+    weights = fit_linear(described.where(is_past), "ln(tripduration)", _DURATION_PRIOR)
     log_duration = sum(F.col(feature) * weight for feature, weight in weights.items())
-    prediction = F.least(F.greatest(F.exp(log_duration), F.lit(1)), F.lit(times.DAY))
     return described.where(~is_past).select(
         "starttime",
         "bikeid",
         "start_station_id",
         "end_station_id",
         "tripduration",
-        prediction.alias("predicted_duration"),
+        F.exp(log_duration).alias("predicted_duration"),
     )
 
 

@@ -61,6 +61,15 @@ def test_durations_are_predicted_better_than_by_the_median(spark, data_dir):
     assert error <= 0.4 * statistics.median(abs(median - row.tripduration) for row in rows)
 
 
+def test_durations_of_any_length_are_learned(spark, sample_dir):
+    def typical_prediction(factor):
+        trips = bike_trips(spark, sample_dir).withColumn("tripduration", F.col("tripduration") * factor)
+        predicted = models.predict_durations(trips, models.DURATION_CUTOFF)
+        return predicted.agg(F.median("predicted_duration")).first()[0]
+
+    assert typical_prediction(600) == pytest.approx(600 * typical_prediction(1), rel=0.01)
+
+
 def test_predicted_durations_ignore_the_real_ones(spark, sample_dir):
     trips, cutoff = bike_trips(spark, sample_dir), models.DURATION_CUTOFF
     is_later = F.col("starttime") >= time_literal(cutoff)
@@ -107,9 +116,18 @@ def test_the_forecast_ignores_the_week_that_it_is_for(spark, sample_dir):
     )
 
 
-def test_a_flood_of_repeated_rows_is_not_expected_again(spark):
+def test_the_forecast_grows_in_proportion_with_the_trips(spark, sample_dir):
+    def total_per_copy(copies):
+        trips = bike_trips(spark, sample_dir).selectExpr("*", f"explode(sequence(1, {copies}))")
+        rows = forecast.forecast_demand(trips, forecast.FORECAST_CUTOFF)
+        return rows.agg(F.sum("forecast")).first()[0] / copies
+
+    assert total_per_copy(100) == pytest.approx(total_per_copy(1), rel=0.1)
+
+
+def test_a_station_that_has_just_opened_is_forecast_at_least_its_weekly_mean(spark):
     cutoff = forecast.FORECAST_CUTOFF
     weekly = [trip(cutoff - timedelta(weeks=back), start_station_id=1) for back in range(1, 17)]
-    trips = frame(spark, "bike_trips", weekly * 4 + weekly[:1] * 5000)
-    rows = sorted(forecast.forecast_demand(trips, cutoff).collect())
-    assert 4 <= rows[0].forecast < 8 and all(row.forecast == 0 for row in rows[1:])
+    opened = [trip(cutoff - timedelta(weeks=1), start_station_id=2)] * 1600
+    rows = forecast.forecast_demand(frame(spark, "bike_trips", weekly * 4 + opened), cutoff)
+    assert sum(row.forecast for row in rows.where("station_id = 2").collect()) >= 100
