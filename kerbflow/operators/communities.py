@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.graphs import both_ways, with_loops
-from kerbflow.operators.iteration import iterating_over
+from kerbflow.operators.iteration import in_session, iterating_over
 from kerbflow.workspace import materialize, materialize_and_measure
 
 # Moving nodes goes on while a sweep adds at least this much modularity.
@@ -59,6 +59,7 @@ def find_communities(links: DataFrame) -> DataFrame:
                 merged = members.join(group_of, "community")
                 merged = merged.selectExpr("node", "degree", "merged AS community")
                 members, modularity = _improve(graph, merged, weight)
+    members = in_session(links.sparkSession, members)
     return members.selectExpr("node", "min(node) OVER (PARTITION BY community) AS community")
 
 

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.operators.iteration import iterating_over
+from kerbflow.operators.iteration import in_session, iterating_over
 from kerbflow.workspace import materialize_and_measure
 
 _WALK_STEPS_PER_CHECKPOINT = 6
@@ -67,7 +67,8 @@ def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
             # Dividing by the total can double the error.
             if seen["change"] <= tolerance / (2 + tolerance):
                 score = F.col(visits[-1]) / seen["total"]
-                return walk.select("source", score).toDF("node", "score")
+                scores = walk.select("source", score).toDF("node", "score")
+                return in_session(links.sparkSession, scores)
             # Plain steps always converge; extrapolation must earn its place by halving the change.
             start = visits[-1]
             if seen["change"] < change_to_beat:
@@ -97,6 +98,7 @@ def shortest_paths(links: DataFrame, origin: Column) -> DataFrame:
         F.expr(f"min(if({_IS_LOOP}, distance, NULL)) AS before"),
     ]
     improved = F.expr("count_if(distance IS DISTINCT FROM before)")
+    spark = links.sparkSession
     with iterating_over(with_loops(links), "source") as links:
         start = F.when(F.col("source") == origin, F.col("weight"))
         reached = links.where(_IS_LOOP).select("source", start.alias("distance"))
@@ -105,7 +107,7 @@ def shortest_paths(links: DataFrame, origin: Column) -> DataFrame:
                 reached = _send(links, reached, relax)
             reached, seen = materialize_and_measure(reached, improved=improved)
             if not seen["improved"]:
-                return reached.selectExpr("source AS node", "distance")
+                return in_session(spark, reached.selectExpr("source AS node", "distance"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -135,7 +137,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                 checked.where("source >= target"), unsettled=F.count_if("unsettled")
             )
             if not seen["unsettled"]:
-                return stars.groupBy("source").agg(F.min("target")).toDF("node", "component")
+                nodes = in_session(links.sparkSession, stars).groupBy("source")
+                return nodes.agg(F.min("target")).toDF("node", "component")
 
 
 def _send(links: DataFrame, nodes: DataFrame, received: list[Column]) -> DataFrame:

@@ -1,13 +1,13 @@
 """Set-up for algorithms that pass over the same links many times."""
 
 import math
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.session import scoped_settings
 from kerbflow.workspace import materialize_and_measure
 
 LINKS_PER_TASK_SETTING = "spark.kerbflow.linksPerTask"
@@ -21,6 +21,9 @@ def iterating_over(links: DataFrame, key: str) -> Iterator[DataFrame]:
     A graph is far smaller than the trips it is counted from, and the session's shuffles are sized
     for those. With the size known, adaptive execution would only add a job to every step. The cache
     is backed by a checkpoint, so a lost executor never sends the work back to the trips.
+
+    These settings belong to a session of their own, so the caller's other queries keep theirs.
+    Hand results back with :func:`in_session`.
     """
     spark = links.sparkSession
     links, size = materialize_and_measure(links, links=F.count("*"))
@@ -31,9 +34,22 @@ def iterating_over(links: DataFrame, key: str) -> Iterator[DataFrame]:
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with scoped_settings(spark, settings):
-        cached = links.repartition(key).persist()
-        try:
-            yield cached
-        finally:
-            cached.unpersist()
+    own = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    cached = in_session(own, links).repartition(key).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows as a DataFrame of another session of the application."""
+    name = f"kerbflow_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
