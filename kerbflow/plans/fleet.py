@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow import rules
 from kerbflow.functions import times
+from kerbflow.operators.lookup import Lookup
 from kerbflow.operators.sequences import running_sum, sweep_days, with_previous
 from kerbflow.sources.warehouse import bike_stations, bike_trips
 from kerbflow.workspace import materialize
@@ -47,16 +48,28 @@ def daily_flows(trips: DataFrame) -> DataFrame:
     )
 
 
-def relocations(trips: DataFrame) -> DataFrame:
-    """Every time that a bike starts from another station than the one where it last stopped."""
-    order = ["starttime", "start_station_id", "end_station_id"]
-    sequence = with_previous(
-        trips.dropna(subset=["bikeid", "starttime"]).select("bikeid", *order).distinct(),
-        keys=["bikeid"],
-        order=[F.asc_nulls_last(name) for name in order],
-        block=times.window_start(F.col("starttime"), times.HOUR),
-        value=F.struct("starttime", "end_station_id"),
-    )
+def relocations(trips: DataFrame, trips_per_task: int = 100_000) -> DataFrame:
+    """Every time that a bike starts from another station than the one where it last stopped.
+
+    One shuffle brings each bike's trips together. Only a bike with more than ``trips_per_task`` has
+    its copies combined first and is then sorted in blocks.
+    """
+    columns = ["starttime", "start_station_id", "end_station_id"]
+    order, value = [F.asc_nulls_last(name) for name in columns], F.struct("starttime", "end_station_id")
+    rides = trips.dropna(subset=["bikeid", "starttime"]).select("bikeid", *columns)
+    counts = rides.groupBy("bikeid").count()
+    heavy = Lookup(counts.where(F.col("count") > trips_per_task).drop("count"), ["bikeid"])
+
+    def in_one_piece(bikes: DataFrame) -> DataFrame:
+        previous = F.lag(value).over(Window.partitionBy("bikeid").orderBy(*order))
+        return bikes.repartition("bikeid").distinct().withColumn("previous", previous)
+
+    sequence = in_one_piece(rides)
+    if heavy.size_bytes:
+        hour = times.window_start(F.col("starttime"), times.HOUR)
+        of_heavy = heavy.join(rides, "left_semi").distinct()
+        in_blocks = with_previous(of_heavy, ["bikeid"], order, hour, value)
+        sequence = in_one_piece(heavy.join(rides, "left_anti")).unionByName(in_blocks)
     return sequence.where(F.col("previous.end_station_id") != F.col("start_station_id")).select(
         "bikeid",
         F.col("previous.starttime").alias("previous_start"),
