@@ -80,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_options(command, function)
         if inspect.signature(function).return_annotation is DataFrame:
             command.add_argument("--output", help="a new folder for the result, as Parquet")
-            command.add_argument("--show", type=int, default=20, help="rows to print otherwise")
+            command.add_argument("--show", type=int, help="print only this many rows, as a table")
     return parser
 
 
@@ -98,8 +98,12 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.awaitTermination()
     elif result is not None and arguments.output:
         result.write.parquet(arguments.output)
-    elif result is not None:
+    elif result is not None and arguments.show is not None:
         result.show(arguments.show, truncate=False)
+    elif result is not None:
+        print(*result.columns, sep="\t")
+        for row in result.toLocalIterator(prefetchPartitions=True):
+            print(*row, sep="\t")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

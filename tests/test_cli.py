@@ -38,3 +38,10 @@ def test_every_command_explains_itself(capsys):
         with pytest.raises(SystemExit) as stopped:
             parser.parse_args([name, "--help"])
         assert stopped.value.code == 0 and f"usage: kerbflow {name}" in capsys.readouterr().out
+
+
+def test_all_rows_are_printed_unless_fewer_are_asked_for(spark, sample_dir, capsys):
+    run(spark, "weekday_hour_profile", "--data-dir", sample_dir)
+    assert len(capsys.readouterr().out.splitlines()) == 1 + 7 * 24
+    run(spark, "weekday_hour_profile", "--data-dir", sample_dir, "--show", 3)
+    assert "only showing top 3 rows" in capsys.readouterr().out
