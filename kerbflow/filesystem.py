@@ -1,11 +1,23 @@
 """The few file operations that Spark has no API for, on any Hadoop-compatible file system."""
 
+import posixpath
+from collections.abc import Iterator
+from functools import lru_cache
+from typing import Any
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    path_class, configuration = _hadoop(spark.sparkContext)
+    path = path_class(location)
+    return path.getFileSystem(configuration), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -36,6 +48,36 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
+def _entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, Any]]:
+    """The names and statuses in a folder, without those that Spark takes for hidden."""
+    system, path = _resolve(spark, folder)
+    for status in system.listStatus(path) if system.exists(path) else ():
+        if not (name := status.getPath().getName()).startswith(("_", ".")):
+            yield name, status
+
+
+def first_data_entry(spark: SparkSession, folder: str) -> str | None:
+    """The name of any one visible file or subfolder; None for an empty or missing folder."""
+    return next((name for name, _ in _entries(spark, folder)), None)
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's visible subfolders, in order."""
+    return sorted(name for name, status in _entries(spark, folder) if status.isDirectory())
+
+
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The visible files at any depth in a folder, by relative path and in order, with their bytes."""
+    found = {}
+    for name, status in _entries(spark, folder):
+        if status.isDirectory():
+            below = data_files(spark, f"{folder}/{name}")
+            found |= {f"{name}/{file}": size for file, size in below.items()}
+        else:
+            found[name] = status.getLen()
+    return dict(sorted(found.items()))
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, path = _resolve(spark, location)
@@ -49,7 +91,13 @@ def rename(spark: SparkSession, location: str, target: str) -> None:
         raise OSError(f"could not rename {location} to {target}")
 
 
+def move_file(spark: SparkSession, location: str, target: str) -> None:
+    """Rename a file into a folder that is created if it is missing."""
+    make_folder(spark, posixpath.dirname(target))
+    rename(spark, location, target)
+
+
 def remove(spark: SparkSession, location: str) -> None:
-    """Remove a folder that the caller has made itself in this run."""
+    """Remove a file or folder that the caller has made itself in this run."""
     system, path = _resolve(spark, location)
     system.delete(path, True)

@@ -1,38 +1,61 @@
-"""Kafka topics, addressed as ``kafka://HOST:PORT[,HOST:PORT]/TOPIC``.
+"""Kafka topics, addressed as ``kafka://HOST:PORT[,HOST:PORT]/TOPIC[?partitions=N]``.
 
 Using one needs Spark's Kafka connector on the class path.
 """
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbflow.workspace import materialize
 
 _SCHEME = "kafka://"
+_ADDRESS = re.compile(r"([^/]+)/([^?]+)(?:\?partitions=([1-9]\d*))?")
+_OFFSET_BITS = 48
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic and the brokers through which it is reached."""
+    """A topic, its brokers, and over how many of its ``partitions`` ordered messages are dealt."""
 
     servers: str
     name: str
+    partitions: int = 1
+
+    def source_options(self, records_per_batch: int | None) -> dict[str, str]:
+        """The connector's options for reading from the oldest record, a bounded batch at a time."""
+        limit = {"maxOffsetsPerTrigger": str(records_per_batch)} if records_per_batch else {}
+        reading = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
+        return {"kafka.bootstrap.servers": self.servers, **reading, **limit}
+
+    def subscribe(self, spark: SparkSession, records_per_batch: int | None) -> DataFrame:
+        """The topic's records with their headers."""
+        return spark.readStream.format("kafka").load(**self.source_options(records_per_batch))
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The topic's records with their headers, from the oldest one that it still holds."""
-        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return reader.load(subscribe=self.name, startingOffsets="earliest", includeHeaders=True)
+    def in_sending_order(self, records: DataFrame) -> DataFrame:
+        """Deal records out in turn, so that one task sends each ``partition`` its share in order."""
+        numbered = materialize(records.withColumn("place", F.monotonically_increasing_id()))
+        dealt = numbered.withColumn("partition", (F.col("place") % self.partitions).cast("int"))
+        by_task = dealt.repartitionById(self.partitions, "partition")
+        return by_task.sortWithinPartitions("place").drop("place")
 
     def send(self, records: DataFrame) -> None:
-        """Send the ``value`` column, at least once."""
-        writer = records.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        writer.save(topic=self.name)
+        """Send the ``value`` column, at least once. The producer's retries keep a task's order."""
+        options = {"kafka.bootstrap.servers": self.servers, "kafka.enable.idempotence": "true"}
+        records.write.format("kafka").options(**options).save(topic=self.name)
 
 
 def parse_address(address: str) -> KafkaTopic | None:
     """The topic at an address, or None if the address is not a Kafka one."""
     if not address.startswith(_SCHEME):
         return None
-    servers, _, name = address.removeprefix(_SCHEME).partition("/")
-    if not servers or not name:
+    if not (parts := _ADDRESS.fullmatch(address.removeprefix(_SCHEME))):
         raise ValueError(f"expected {_SCHEME}HOST:PORT/TOPIC, got {address!r}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(parts[1], parts[2], int(parts[3] or 1))
+
+
+def record_id() -> Column:
+    """A record's partition and offset as one number, which identifies it in its topic."""
+    return F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")

@@ -154,7 +154,7 @@ def run_trip_replay(
     """Publish every trip of the last week as a JSON message, in the order of the shifted starts."""
     trips = rules.timed_trips(_read_week(spark, source, as_of)).select(*schemas.TRIP_MESSAGE.names)
     shifted_start = times.shift_years(F.col("starttime"), rules.CITY_SHIFT_YEARS)
-    publish(trip_messages(in_order(trips, shifted_start)), destination)
+    publish(trip_messages(in_order(trips, shifted_start)), destination, in_order=True)
     return trip_messages(trips)
 
 

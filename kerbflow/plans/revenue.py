@@ -11,7 +11,7 @@ from kerbflow.functions import times
 from kerbflow.operators.polygons import PolygonIndex
 from kerbflow.sinks import revenue_table
 from kerbflow.sources.boundaries import borough_index, district_index, read_boundaries
-from kerbflow.sources.rides import valid_reports
+from kerbflow.sources.rides import message_digest, valid_reports, with_arrival_checked
 from kerbflow.sources.warehouse import read_table, ride_messages, spread, table_path
 from kerbflow.workspace import scratch_folder
 
@@ -28,7 +28,7 @@ def window_revenue(reports: DataFrame, boroughs: PolygonIndex) -> DataFrame:
     return (
         rules.with_revenue_window(boroughs.locate(reports, "borough"))
         .groupBy("borough", "window_start", "window_end")
-        .agg(rules.revenue(), _too_late_revenue().alias("recovered_value"))
+        .agg(rules.revenue(), _too_late_revenue().alias("recovered_value"), rules.message_count())
     )
 
 
@@ -120,15 +120,15 @@ def repeated_revenue(messages: DataFrame, boroughs: PolygonIndex) -> DataFrame:
     """Each day's and borough's booked revenue, and the part that comes from copies of a message.
 
     A *redelivery* repeats a message under its id; a *retry* repeats its time and payload under a
-    new one. Copies are merged before they are parsed.
+    new one. Copies meet by their digest, so no payload is shuffled.
     """
-    originals = messages.groupBy("ts", "payload").agg(
-        F.count("*").alias("copies"), F.count_distinct("message_id").alias("ids")
-    )
+    day, digest = F.to_date("ts").alias("revenue_date"), message_digest().alias("digest")
     copies, ids, increment = F.col("copies"), F.col("ids"), F.col("meter_increment")
     return (
-        boroughs.locate(valid_reports(originals), "borough")
-        .groupBy(F.to_date("ts").alias("revenue_date"), "borough")
+        boroughs.locate(valid_reports(messages), "borough")
+        .groupBy(digest, day, "borough", "meter_increment")
+        .agg(F.count("*").alias("copies"), F.count_distinct("message_id").alias("ids"))
+        .groupBy("revenue_date", "borough")
         .agg(
             F.sum(copies).alias("messages"),
             F.sum(copies - ids).alias("redeliveries"),
@@ -146,25 +146,30 @@ def run_revenue_backfill(
     table: str,
     since: datetime | None = None,
     until: datetime | None = None,
+    open_windows: bool = False,
 ) -> DataFrame:
     """Recompute revenue from the archive, late messages included, and replace it in the table.
 
     ``since`` and ``until`` (excluded) narrow the backfill to a span of event time. They must be
-    window borders, because a window is only ever replaced whole. Returns the whole table.
+    window borders, because a window is only ever replaced whole. Windows that the table's stream
+    has not finished are left to it, unless ``open_windows`` says that it has stopped for good.
+    Returns the whole table.
     """
-    messages = read_table(spark, source, schemas.RIDE_MESSAGES)
+    messages = with_arrival_checked(read_table(spark, source, schemas.RIDE_MESSAGES))
     if since is not None:
         messages = messages.where(F.col("ts") >= times.window_border(since, rules.REVENUE_WINDOW))
     if until is not None:
         messages = messages.where(F.col("ts") < times.window_border(until, rules.REVENUE_WINDOW))
     boroughs = PolygonIndex(read_boundaries(spark, boundary_file))
-    revenue_table.replace_windows(window_revenue(valid_reports(spread(messages)), boroughs), table)
+    totals = window_revenue(valid_reports(spread(messages)), boroughs)
+    revenue_table.replace_windows(totals, table, open_windows)
     return revenue_table.read_revenue(spark, table)
 
 
-def run_revenue_report(spark: SparkSession, table: str) -> DataFrame:
-    """The current rows of a revenue table, latest window first."""
-    return revenue_table.read_revenue(spark, table).orderBy(F.desc("window_start"), "borough")
+def run_revenue_report(spark: SparkSession, table: str, day: str | None = None) -> DataFrame:
+    """The revenue in a table, of all time or of one ``day`` (YYYY-MM-DD), latest window first."""
+    rows = revenue_table.read_revenue(spark, table, [day] if day else None)
+    return rows.orderBy(F.desc("window_start"), "borough")
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:

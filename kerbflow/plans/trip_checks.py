@@ -9,7 +9,7 @@ from kerbflow import rules, schemas
 from kerbflow.functions import times
 from kerbflow.functions.geometry import has_fix
 from kerbflow.operators.ranking import top_overall
-from kerbflow.sinks.commits import commit_once
+from kerbflow.sinks.commits import FolderWriter
 from kerbflow.sources import exports
 from kerbflow.sources.warehouse import bike_trips, read_table, table_path
 from kerbflow.workspace import materialize, materialize_and_measure, scratch_folder
@@ -112,7 +112,7 @@ def run_trip_scan(spark: SparkSession, source: str, destination: str) -> DataFra
         F.max("tripduration").alias("max_duration"),
     ]
     observation = Observation()
-    commit_once(trips.observe(observation, *figures), destination, "parquet")
+    FolderWriter(spark, destination, "parquet").append(trips.observe(observation, *figures))
     log.info("Copied to %s: %s", destination, observation.get)
     return spark.range(1).select(
         *(

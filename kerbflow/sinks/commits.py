@@ -1,31 +1,96 @@
-"""All-or-nothing writes into a folder."""
+"""Appending to a plain folder of files, once per commit name even after a crash."""
 
+import posixpath
 import uuid
+from collections import defaultdict
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow import filesystem
 
+MERGED_AT_FILES = 16
+_SMALL_FILE_BYTES = 32 * 1024 * 1024
+_COMPLETE = "_complete"
 
-def commit_folder(folder: str, commit: str) -> str:
-    """Where the files of a commit lie."""
-    return f"{folder}/commit={commit}"
 
+class FolderWriter:
+    """One run's writes to a folder, which Spark partitions by the column ``partition``, if any.
 
-def commit_once(rows: DataFrame, folder: str, file_format: str, commit: str | None = None) -> bool:
-    """Add ``rows`` to a folder as the subfolder ``commit=NAME``; false if that was there already.
-
-    The files are written to a hidden subfolder that is renamed when they are complete. Readers
-    never see half a commit, a repeated commit adds nothing, and nothing is ever deleted.
+    Spark writes to a hidden subfolder, from which the finished files are moved one by one. A run
+    that finds such a subfolder for its commit only moves what is left in it. Nothing depends on
+    renaming a folder, and a run removes no file but those that it has written itself.
     """
-    spark = rows.sparkSession
-    attempt = uuid.uuid4().hex
-    target = commit_folder(folder, commit or attempt)
-    if filesystem.exists(spark, target):
-        # A stream that repeats a batch still has to run it, to rebuild the state that goes with it.
-        rows.write.format("noop").mode("append").save()
-        return False
-    staging = f"{folder}/_staging-{attempt}"
-    rows.write.format(file_format).save(staging)
-    filesystem.rename(spark, staging, target)
-    return True
+
+    def __init__(
+        self, spark: SparkSession, folder: str, file_format: str, partition: str | None = None
+    ):
+        self._spark, self._folder = spark, folder
+        self._format, self._partition = file_format, partition
+        self._last_staging: str | None = None
+        self._small_files: dict[str, list[str]] = defaultdict(list)
+
+    def append(self, rows: DataFrame, commit: str | None = None) -> set[str]:
+        """Add ``rows`` unless this commit has been added; returns its partition subfolders.
+
+        Only the latest commit of a run can be repeated, as it is for the batches of a stream.
+        """
+        spark, attempt = self._spark, uuid.uuid4().hex
+        staging = f"{self._folder}/_commits/{commit or attempt}"
+        earlier = [f"{staging}/{name}" for name in filesystem.subfolders(spark, staging)]
+        staged = next((e for e in earlier if filesystem.exists(spark, f"{e}/{_COMPLETE}")), None)
+        if is_repeated := staged is not None:
+            # A stream that repeats a batch still has to run it, to rebuild its state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            staged = f"{staging}/{attempt}"
+            rows.write.save(staged, self._format, partitionBy=self._partition)
+            filesystem.write_bytes(spark, f"{staged}/{_COMPLETE}", b"")
+
+        partitions = set(filesystem.subfolders(spark, staged))
+        for name, size in filesystem.data_files(spark, staged).items():
+            subfolder, file_name = posixpath.split(name)
+            placed = posixpath.join(subfolder, f"{commit or attempt}-{file_name}")
+            filesystem.move_file(spark, f"{staged}/{name}", f"{self._folder}/{placed}")
+            if size < _SMALL_FILE_BYTES and not is_repeated:
+                self._small_files[subfolder].append(placed)
+
+        if commit is None:
+            filesystem.remove(spark, staging)
+        elif not earlier:
+            if self._last_staging:
+                filesystem.remove(spark, self._last_staging)
+            self._last_staging = staging
+        return partitions
+
+    def merge_small_files(self, combine: Callable[[list[str]], DataFrame]) -> None:
+        """Where this run has left many small files, put one file of their combined rows instead."""
+        spark = self._spark
+        for subfolder, names in self._small_files.items():
+            if len(names) < MERGED_AT_FILES:
+                continue
+            staging = f"{self._folder}/_merges/{uuid.uuid4().hex}"
+            combined = combine([f"{self._folder}/{name}" for name in names])
+            combined.repartition(1).write.save(f"{staging}/new", self._format)
+            [(merged, size)] = filesystem.data_files(spark, f"{staging}/new").items()
+            for name in names:
+                filesystem.move_file(spark, f"{self._folder}/{name}", f"{staging}/old/{name}")
+            placed = posixpath.join(subfolder, merged)
+            filesystem.move_file(spark, f"{staging}/new/{merged}", f"{self._folder}/{placed}")
+            filesystem.remove(spark, staging)
+            names[:] = [placed] if size < _SMALL_FILE_BYTES else []
+
+    def set_aside(self) -> dict[str, str]:
+        """The files that an unfinished merge has taken out, and where each belongs."""
+        found = {}
+        for merge in filesystem.subfolders(self._spark, f"{self._folder}/_merges"):
+            staging = f"{self._folder}/_merges/{merge}"
+            if filesystem.data_files(self._spark, f"{staging}/new"):
+                for name in filesystem.data_files(self._spark, f"{staging}/old"):
+                    found[f"{staging}/old/{name}"] = f"{self._folder}/{name}"
+        return found
+
+    def undo_unfinished_merge(self) -> None:
+        """Put back what a run that crashed during a merge has taken out."""
+        for location, target in self.set_aside().items():
+            filesystem.move_file(self._spark, location, target)

@@ -1,48 +1,117 @@
 """The table of five-minute revenue per borough, which the stream and the backfill both write.
 
-The stream appends *increments*: a window and borough can have many rows, which add up. The backfill
-writes *totals*, which have a ``recovered_value``. The newest totals of a window take the place of
-all its other rows, including increments that a lagging stream appends later.
+It is a ledger: a window and borough can have many rows, and a plain sum of them is its revenue. The
+stream appends increments. A backfill appends the differences between its totals and those sums, so
+running it again appends nothing. An existing table needs only the first four columns.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.sinks.tables import VERSION, Table
+from kerbflow import filesystem, rules
+from kerbflow.functions import times
+from kerbflow.sinks.tables import Table, TableWriter
+from kerbflow.workspace import materialize, materialize_and_measure
+
+KEY = ("borough", "window_start", "window_end")
 
-COLUMNS = """
+_COLUMNS = """
     borough string, value double NOT NULL, window_start timestamp_ntz NOT NULL,
-    window_end timestamp_ntz NOT NULL, recovered_value double
+    window_end timestamp_ntz NOT NULL, recovered_value double, messages bigint
 """
+_SUMS = ("value", "recovered_value", "messages")
 
-_CURRENT_REVENUE = f"""
-    WITH sums AS (
-        SELECT borough, window_start, window_end,
-               if(recovered_value IS NULL, 0, {VERSION}) AS backfill,
-               sum(value) AS value, sum(recovered_value) AS recovered_value
-        FROM {{history}} GROUP BY ALL)
-    SELECT borough, value, window_start, window_end, recovered_value
-    FROM (SELECT *, max(backfill) OVER (PARTITION BY window_start) AS last_backfill FROM sums)
-    WHERE backfill = last_backfill
-"""
+# Sums that differ by less than this share of their size differ only in the order of adding.
+_ROUNDING = 1e-9
+_NOTHING_READ = -(2**62)
 
 
 class _RevenueTable(Table):
+    has_view = False
+    optional_columns = ("recovered_value", "messages")
+
     def current_rows_sql(self) -> str:
-        return _CURRENT_REVENUE
+        # A borough whose messages a backfill has moved to another is left with none.
+        return f"""SELECT * EXCEPT (messages) FROM ({super().current_rows_sql()})
+                   WHERE messages IS DISTINCT FROM 0"""
+
+
+def _table(path: str) -> Table:
+    return _RevenueTable(path, _COLUMNS, KEY, "window_start", dict.fromkeys(_SUMS, "sum"))
+
+
+class IncrementWriter:
+    """A stream's writes. It notes beside the table how far it has read, for backfills to see."""
+
+    def __init__(self, spark: SparkSession, table: str):
+        self._spark, self._writer = spark, TableWriter(spark, _table(table))
+        self._writer.files.undo_unfinished_merge()
+        self._note, self._read_until = None, _read_until(spark, self._writer)
+        self.note_progress(_NOTHING_READ)
+
+    def append(self, increments: DataFrame, commit: str) -> None:
+        """Add new ``value`` and ``messages`` to their windows, once per ``commit`` name."""
+        self._writer.write(increments.withColumn("recovered_value", F.lit(None)), commit)
+
+    def note_progress(self, epoch_seconds: int) -> None:
+        """Record that every message published before this time has been booked."""
+        if self._read_until is None or epoch_seconds > self._read_until:
+            note = f"{self._writer.folder}/_read_until/{epoch_seconds}"
+            filesystem.write_bytes(self._spark, note, b"")
+            if self._note:
+                filesystem.remove(self._spark, self._note)
+            self._note, self._read_until = note, epoch_seconds
+
+
+def replace_windows(totals: DataFrame, table: str, open_windows: bool = False) -> None:
+    """Make every window that ``totals`` has a row for add up to them, and keep the others.
+
+    Windows that the table's stream can still add to are left to it, or the messages that it has not
+    read yet would be booked twice. Set ``open_windows`` if that stream will never run again.
+    """
+    spark, ledger = totals.sparkSession, _table(table)
+    writer = TableWriter(spark, ledger)
+    read_until = _read_until(spark, writer)
+    if read_until is not None and not open_windows:
+        deadline = times.epoch_seconds(F.col("window_end")) + rules.REVENUE_LATENESS
+        totals = totals.where(deadline <= read_until)
+    if filesystem.first_data_entry(spark, writer.folder):
+        totals = _corrections(totals, ledger, writer)
+        if totals.isEmpty():
+            return
+    writer.write(totals)
+
+
+def read_revenue(spark: SparkSession, table: str, days: Collection[str] | None = None) -> DataFrame:
+    """The revenue of each borough and window, on all or on some ``days`` (YYYY-MM-DD)."""
+    return _table(table).read(spark, days)
+
 
+def _read_until(spark: SparkSession, writer: TableWriter) -> int | None:
+    return max(map(int, filesystem.data_files(spark, f"{writer.folder}/_read_until")), default=None)
 
-def append_increments(increments: DataFrame, table: str, commit: str) -> None:
-    """Add new revenue to its windows, once per ``commit`` name."""
-    rows = increments.withColumn("recovered_value", F.lit(None))
-    _RevenueTable(table, COLUMNS).write(rows, commit)
 
+def _corrections(totals: DataFrame, ledger: Table, writer: TableWriter) -> DataFrame:
+    spark = totals.sparkSession
+    days = F.collect_set(ledger.partition_of(F.col("window_start")))
+    totals, seen = materialize_and_measure(totals.select(*KEY, *_SUMS), days=days)
+    booked = ledger.history(spark, seen["days"])
+    if writer.files.set_aside() or not _same_files(booked, ledger.history(spark, seen["days"])):
+        raise RuntimeError(f"the stream is rearranging {ledger.path}; let it go on and try again")
 
-def replace_windows(totals: DataFrame, table: str) -> None:
-    """Replace every window that ``totals`` has a row for, all at once, and keep the others."""
-    _RevenueTable(table, COLUMNS).write(totals)
+    booked = booked.join(totals, "window_start", "left_semi")
+    entries = totals.union(booked.select(*KEY, *(-F.col(name) for name in _SUMS)))
+    counts_messages = "messages" in writer.column_names
+    differences = entries.groupBy(*KEY).agg(
+        *(F.sum(name).alias(name) for name in _SUMS),
+        (F.sum(F.abs("value")) + 1).alias("size"),
+        F.count("*").alias("entries"),
+    )
+    is_unbooked = F.col("messages") != 0 if counts_messages else F.expr("entries = 1 AND messages > 0")
+    return materialize(differences.where(is_unbooked | (F.abs("value") > _ROUNDING * F.col("size"))))
 
 
-def read_revenue(spark: SparkSession, table: str) -> DataFrame:
-    """The revenue table's current value for each borough and window."""
-    return _RevenueTable(table, COLUMNS).read(spark)
+def _same_files(first: DataFrame, second: DataFrame) -> bool:
+    return set(first.inputFiles()) == set(second.inputFiles())

@@ -1,105 +1,240 @@
-"""Parquet tables that take appends and upserts."""
+"""Parquet tables, partitioned by time, that take appends, partial totals and upserts."""
 
-import time
-import uuid
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from kerbflow import filesystem
-from kerbflow.sinks.commits import commit_once
+from kerbflow.functions import times
+from kerbflow.sinks.commits import FolderWriter
 from kerbflow.sources.warehouse import catalog_name
 
-# Nanoseconds since 1970 at which a row was written.
-VERSION = "written_at_ns"
+# The number of the write that brought an upserted row, counted over all runs.
+VERSION = "version"
+
+_PERIODS = {"day": times.day_text, "hour": times.hour_text}
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet commits with declared ``columns`` (DDL), created by the first write.
-
-    Without a ``key``, writing appends. With one, writing is an upsert: a row takes the place of
-    earlier rows with the same key. Stored files never change, so a write costs as much as the rows
-    it brings; :meth:`read` leaves out the rows that have been replaced.
+    """A Parquet folder, or ``table:NAME`` in the catalog, with the declared ``columns`` (DDL).
 
-    With the ``path`` ``table:NAME``, the table is in the session catalog. ``NAME`` is then a view
-    of its current rows, and the commits are the partitions of ``NAME_commits``.
+    It is created if it is missing, with a partition for each ``period`` of the column ``time``.
+    Without a ``key``, its rows are simply those written. With one, :meth:`read` combines the rows of
+    each key: by the SQL aggregates in ``totals`` if there are any, and otherwise the latest wins. In
+    the catalog, NAME is then a view of the combined rows of the table ``NAME_history``.
     """
 
     path: str
     columns: str
     key: tuple[str, ...] = ()
+    time: str | None = None
+    totals: Mapping[str, str] = field(default_factory=dict)
+    period: str = "day"
+
+    optional_columns = ()
 
     @cached_property
     def schema(self) -> StructType:
         """The declared columns."""
         return StructType.fromDDL(self.columns)
 
+    @cached_property
+    def stored_schema(self) -> StructType:
+        """The columns of the files."""
+        return StructType.fromDDL(f"{self.columns}, {VERSION} bigint") if self.upserts else self.schema
+
+    @property
+    def upserts(self) -> bool:
+        """Whether later rows take the place of earlier ones."""
+        return bool(self.key) and not self.totals
+
+    @property
+    def has_view(self) -> bool:
+        """Whether the stored rows are of use only when they are combined."""
+        return bool(self.key) or self.upserts
+
+    def partition_of(self, time: Column) -> Column:
+        """The name of the partition for a time."""
+        return _PERIODS[self.period](time)
+
     def write(self, rows: DataFrame, commit: str | None = None) -> None:
-        """Write all rows or none, once per ``commit`` name; a null in a NOT NULL column fails."""
-        spark, name, commit = rows.sparkSession, catalog_name(self.path), commit or uuid.uuid4().hex
-        stamped = rows.selectExpr(*map(_conform, self.schema), f"{time.time_ns()} AS {VERSION}")
-        folder = self._create_in_catalog(spark, name) if name else self.path
-        commit_once(stamped, folder, "parquet", commit)
-        if name:
-            spark.sql(f"ALTER TABLE {name}_commits ADD IF NOT EXISTS PARTITION (commit='{commit}')")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's current rows."""
-        return spark.sql(self.current_rows_sql(), history=self.history(spark))
-
-    def history(self, spark: SparkSession) -> DataFrame:
-        """Every row that was ever written, with the time of writing; none if nothing was."""
-        name, stored = catalog_name(self.path), f"{self.columns}, {VERSION} bigint"
-        if name and spark.catalog.tableExists(f"{name}_commits"):
-            spark.catalog.refreshTable(f"{name}_commits")
-            return spark.table(f"{name}_commits").drop("commit")
-        if not name and filesystem.exists(spark, self.path):
-            return spark.read.schema(stored).parquet(self.path, recursiveFileLookup=True)
-        return empty_rows(spark, StructType.fromDDL(stored))
+        """A single :meth:`TableWriter.write`."""
+        TableWriter(rows.sparkSession, self).write(rows, commit)
+
+    def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all or only of some ``partitions``, such as ``["2022-03-01"]``."""
+        return spark.sql(self.current_rows_sql(), history=self.history(spark, partitions))
+
+    def history(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
+        """The stored rows. Other partitions than those asked for are not even listed."""
+        layout = _find(spark, self)
+        folders = [layout.folder] if layout else []
+        if partitions is not None and layout and layout.is_partitioned:
+            wanted = (f"{layout.folder}/{self.period}={name}" for name in partitions)
+            folders = [folder for folder in wanted if filesystem.exists(spark, folder)]
+        if not folders:
+            return empty_rows(spark, self.stored_schema)
+        rows = spark.read.schema(self.stored_schema).parquet(*folders, recursiveFileLookup=True)
+        if partitions is None or layout.is_partitioned:
+            return rows
+        return rows.where(self.partition_of(F.col(self.time)).isin(*partitions))
+
+    def combined_rows_sql(self) -> str:
+        """The query that reduces stored rows, ``{history}``, to one for each key."""
+        values = [name for name in self.stored_schema.names if name not in self.key]
+        combined = [
+            f"{self.totals[name]}({name})" if self.totals else f"max_by({name}, {VERSION})"
+            for name in values
+        ]
+        columns = [*self.key, *(f"{value} AS {name}" for value, name in zip(combined, values))]
+        return f"SELECT {', '.join(columns)} FROM {{history}} GROUP BY {', '.join(self.key)}"
 
     def current_rows_sql(self) -> str:
         """The query that finds the current rows in ``{history}``."""
-        if not self.key:
-            return f"SELECT {', '.join(self.schema.names)} FROM {{history}}"
-        latest = [
-            name if name in self.key else f"max_by({name}, {VERSION}) AS {name}"
-            for name in self.schema.names
-        ]
-        return f"SELECT {', '.join(latest)} FROM {{history}} GROUP BY {', '.join(self.key)}"
-
-    def _create_in_catalog(self, spark: SparkSession, name: str) -> str:
-        """Create the table and its view unless they exist, and return the table's folder."""
-        commits = f"{name}_commits"
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {commits}
-                ({self.columns}, {VERSION} bigint, commit string)
-                USING parquet PARTITIONED BY (commit)"""
-        )
-        current_rows = self.current_rows_sql().format(history=commits)
-        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {current_rows}")
-        details = spark.sql(f"DESCRIBE EXTENDED {commits}")
-        return details.where("col_name = 'Location'").first().data_type
+        rows = f"({self.combined_rows_sql()})" if self.key else "{history}"
+        return f"SELECT {', '.join(self.schema.names)} FROM {rows}"
 
 
 class ReloadedTable(Table):
-    """A table that every write replaces whole."""
+    """A table that every write replaces whole. Its first column must not be null."""
+
+    upserts = True
+
+    def write(self, rows: DataFrame, commit: str | None = None) -> None:
+        # A row of nulls records the load even if it is empty.
+        marker = rows.sparkSession.range(1, numPartitions=1).drop("id")
+        super().write(rows.unionByName(marker, allowMissingColumns=True), commit)
 
     def current_rows_sql(self) -> str:
-        newest = f"SELECT max({VERSION}) FROM {{history}}"
-        return f"{super().current_rows_sql()} WHERE {VERSION} = ({newest})"
+        is_newest = f"{VERSION} = (SELECT max({VERSION}) FROM {{history}})"
+        return f"{super().current_rows_sql()} WHERE {is_newest} AND {self.schema[0].name} IS NOT NULL"
+
+
+class TableWriter:
+    """One run's writes to a table, which is created or checked once, at the start.
+
+    The small files that a run leaves in a table with a key are merged as it goes.
+    """
+
+    def __init__(self, spark: SparkSession, table: Table):
+        self._spark, self._table, self._name = spark, table, _stored_name(table)
+        if self._name:
+            _create_in_catalog(spark, table)
+        layout = _find(spark, table) or _Layout(table.path, table.time is not None)
+        self._fields = _fitting_fields(spark, table, layout)
+        self.column_names = [column.name for column in self._fields]
+        self._period = table.period if layout.is_partitioned else None
+        self.folder = layout.folder
+        self.files = FolderWriter(spark, layout.folder, "parquet", self._period)
+        self._registered: set[str] = set()
+        self._version = 0
+        if table.upserts and filesystem.exists(spark, layout.folder):
+            self.files.undo_unfinished_merge()
+            self._version = table.history(spark).agg(F.max(VERSION)).first()[0] or 0
+
+    def write(self, rows: DataFrame, commit: str | None = None) -> None:
+        """Write rows once per ``commit`` name. A null in a NOT NULL column fails, writing none."""
+        table, spark = self._table, rows.sparkSession
+
+        def combine(files: list[str]) -> DataFrame:
+            stored = spark.read.schema(table.stored_schema).parquet(*files)
+            return self._conform(spark.sql(table.combined_rows_sql(), history=stored))
+
+        if table.key:
+            self.files.merge_small_files(combine)
+        self._version += 1
+        stored = self._conform(rows.withColumn(VERSION, F.lit(self._version)))
+        if self._period:
+            stored = stored.withColumn(self._period, table.partition_of(F.col(table.time)))
+        partitions = self.files.append(stored, commit)
+        if self._name:
+            self._register(partitions - self._registered)
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        def checked(column: StructField) -> str:
+            value = f"cast({column.name} AS {column.dataType.simpleString()})"
+            if not column.nullable:
+                value = f"coalesce({value}, raise_error('{column.name} must not be null'))"
+            return f"{value} AS {column.name}"
+
+        return rows.selectExpr(*map(checked, self._fields))
+
+    def _register(self, partitions: set[str]) -> None:
+        if partitions:
+            added = " ".join("PARTITION ({}='{}')".format(*name.split("=")) for name in partitions)
+            self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {added}")
+            self._registered |= partitions
+        self._spark.catalog.refreshTable(self._name)
 
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of a schema, in a form that the optimizer knows to be empty."""
-    nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    nulls = [f"cast(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema]
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def _conform(field: StructField) -> str:
-    value = f"cast({field.name} AS {field.dataType.simpleString()})"
-    if not field.nullable:
-        value = f"coalesce({value}, raise_error('{field.name} must not be null'))"
-    return f"{value} AS {field.name}"
+@dataclass(frozen=True)
+class _Layout:
+    folder: str
+    is_partitioned: bool
+
+
+def _stored_name(table: Table) -> str | None:
+    name = catalog_name(table.path)
+    return f"{name}_history" if name and table.has_view else name
+
+
+def _find(spark: SparkSession, table: Table) -> _Layout | None:
+    """Where an existing table lies. It must be Parquet, partitioned as declared or not at all."""
+    if name := _stored_name(table):
+        if not spark.catalog.tableExists(name):
+            return None
+        description = spark.sql(f"DESCRIBE EXTENDED {name}").collect()
+        details = {row.col_name: row.data_type for row in description}
+        if details.get("Provider", "").lower() != "parquet" or "Num Buckets" in details:
+            raise ValueError(f"{name} exists and is not a plain Parquet table")
+        folder = details["Location"]
+        partitions = {column.name for column in spark.catalog.listColumns(name) if column.isPartition}
+    elif entry := filesystem.first_data_entry(spark, table.path):
+        folder, partitions = table.path, set(entry.split("=")[:-1])
+    else:
+        return None
+    if partitions - ({table.period} if table.time else set()):
+        raise ValueError(f"{table.path} exists and is partitioned by {', '.join(partitions)}")
+    return _Layout(folder, bool(partitions))
+
+
+def _fitting_fields(spark: SparkSession, table: Table, layout: _Layout) -> list[StructField]:
+    """The columns to write. It is an error if an existing table lacks one or gives it another type."""
+    if name := _stored_name(table):
+        found = dict(spark.table(name).dtypes)
+    elif entry := filesystem.first_data_entry(spark, layout.folder):
+        sample = f"{layout.folder}/{entry}"
+        if layout.is_partitioned and not filesystem.first_data_entry(spark, sample):
+            return table.stored_schema.fields
+        found = dict(spark.read.parquet(sample).dtypes)
+    else:
+        return table.stored_schema.fields
+    fields = [f for f in table.stored_schema if f.name in found or f.name not in table.optional_columns]
+    for column in fields:
+        if found.get(column.name) != (kind := column.dataType.simpleString()):
+            raise ValueError(f"{table.path} exists and has no column {column.name} of type {kind}")
+    return fields
+
+
+def _create_in_catalog(spark: SparkSession, table: Table) -> None:
+    name, stored = catalog_name(table.path), _stored_name(table)
+    if table.has_view and spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "VIEW" or not spark.catalog.tableExists(stored):
+            raise ValueError(f"{name} exists and is not a view of {stored}, as this job needs")
+    partitioning = f"PARTITIONED BY ({table.period} string)" if table.time else ""
+    columns = table.stored_schema.toDDL()
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {stored} ({columns}) USING parquet {partitioning}")
+    if table.has_view:
+        current_rows = table.current_rows_sql().format(history=stored)
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {current_rows}")

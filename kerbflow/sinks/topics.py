@@ -1,40 +1,50 @@
-"""Publishing UTF-8 messages to a Kafka topic or to a folder."""
+"""Publishing UTF-8 messages to a Kafka topic, a folder or the console."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow import filesystem, kafka
-from kerbflow.sinks.commits import commit_once
+from kerbflow.sinks.commits import FolderWriter
 from kerbflow.sinks.tables import empty_rows
 from kerbflow.workspace import materialize
 
 CONSOLE = "console:"
 
+# Marks a line as a JSON text, as in RFC 7464.
+_RECORD_SEPARATOR = "\x1e"
 
-def publish(rows: DataFrame, destination: str, commit: str | None = None) -> None:
+
+def publish(
+    rows: DataFrame, destination: str, commit: str | None = None, in_order: bool = False
+) -> None:
     """Publish the ``message`` of every row.
 
     A folder gets text files with one message per line, once per ``commit`` name. Taken by name, the
-    files keep the order of the rows. A line break inside a message becomes a space there.
-
-    Kafka gets every message unchanged, at least once, and keeps the order only within a partition.
+    files keep the order of the rows. A message that a line cannot hold as it is, such as one with a
+    line break, is written as U+001E and a JSON array of its text.
 
-    For trying a job out, ``console:`` prints the first messages and publishes none.
+    Kafka gets every message unchanged, at least once, and with ``in_order`` in the order of the rows.
+    ``console:`` prints every message.
     """
-    topic = kafka.parse_address(destination)
-    if topic is not None:
-        topic.send(rows.select(F.col("message").cast("binary").alias("value")))
+    message = F.col("message")
+    if topic := kafka.parse_address(destination):
+        records = rows.select(message.cast("binary").alias("value"))
+        topic.send(topic.in_sending_order(records) if in_order else records)
     elif destination == CONSOLE:
-        # Printing alone would stop early, and a stream's state needs its whole batch to be run.
-        materialize(rows.select("message")).write.format("console").save(truncate=False)
+        for row in materialize(rows.select(message)).toLocalIterator():
+            print(row.message)
     else:
-        lines = rows.select(F.regexp_replace("message", r"\r\n?|\n", " "))
-        commit_once(lines, destination, "text", commit)
+        escaped = F.concat(F.lit(_RECORD_SEPARATOR), F.to_json(F.array(message)))
+        line = F.when(message.rlike(r"[\r\n]|\A[\x1e﻿]"), escaped).otherwise(message)
+        FolderWriter(rows.sparkSession, destination, "text").append(rows.select(line), commit)
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``message`` that was published to a folder; none if nothing was."""
+    """Every ``message`` that was published to a folder, unchanged; none if nothing was."""
     if not filesystem.exists(spark, folder):
         return empty_rows(spark, StructType.fromDDL("message string"))
-    return spark.read.text(folder, recursiveFileLookup=True).toDF("message")
+    line = F.col("value")
+    unescaped = F.from_json(F.substr(line, F.lit(2)), "array<string>")[0]
+    message = F.when(line.startswith(_RECORD_SEPARATOR), unescaped).otherwise(line)
+    return spark.read.text(folder, recursiveFileLookup=True).select(message.alias("message"))

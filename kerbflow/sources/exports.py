@@ -7,7 +7,7 @@ A source is a file or folder of such text, or a table that archives it (see
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow import schemas
+from kerbflow import kafka, schemas
 from kerbflow.functions.times import from_instant, iso_time_sql
 from kerbflow.operators.strict_json import (
     decode_array,
@@ -17,6 +17,7 @@ from kerbflow.operators.strict_json import (
 )
 from kerbflow.sources import warehouse
 from kerbflow.sources.status import IS_OK, keep_if_ok, only_ok
+from kerbflow.sources.warehouse import Intake
 
 LINE_FAULTS = ("bad_json", "bad_start")
 DOCUMENT_FAULTS = ("unreadable", "bad_element")
@@ -40,13 +41,18 @@ def read_trip_lines(spark: SparkSession, source: str) -> DataFrame:
     return warehouse.spread(_as_lines(spark.read.text(source, recursiveFileLookup=True)))
 
 
-def stream_trip_lines(
-    spark: SparkSession, source: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """:func:`read_trip_lines` as a stream of newly landed files."""
+def stream_trip_lines(spark: SparkSession, source: str, intake: Intake = Intake()) -> DataFrame:
+    """:func:`read_trip_lines` as a stream of newly landed files, or of a Kafka topic's records."""
+    if topic := kafka.parse_address(source):
+        return topic.subscribe(spark, intake.records_per_batch).select(
+            kafka.record_id().alias("line_id"),
+            F.col("topic").alias("file_name"),
+            from_instant(F.col("timestamp")).alias("landed_at"),
+            F.coalesce(F.col("value").cast("string"), F.lit("")).alias("line"),
+        )
     if warehouse.is_table(source):
-        return warehouse.stream_table(spark, source, schemas.TRIP_LINES, files_per_batch)
-    reader = warehouse.file_stream(spark, files_per_batch)
+        return warehouse.stream_table(spark, source, schemas.TRIP_LINES, intake)
+    reader = warehouse.file_stream(spark, intake)
     return _as_lines(reader.text(warehouse.streamable(spark, source), recursiveFileLookup=True))
 
 
@@ -59,13 +65,11 @@ def read_trip_files(spark: SparkSession, source: str) -> DataFrame:
     return _as_documents(spark.read.text(source, wholetext=True, recursiveFileLookup=True))
 
 
-def stream_trip_files(
-    spark: SparkSession, source: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_trip_files(spark: SparkSession, source: str, intake: Intake = Intake()) -> DataFrame:
     """:func:`read_trip_files` as a stream of newly landed documents."""
     if warehouse.is_table(source):
-        return warehouse.stream_table(spark, source, schemas.TRIP_FILES, files_per_batch)
-    reader = warehouse.file_stream(spark, files_per_batch)
+        return warehouse.stream_table(spark, source, schemas.TRIP_FILES, intake)
+    reader = warehouse.file_stream(spark, intake)
     path = warehouse.streamable(spark, source)
     return _as_documents(reader.text(path, wholetext=True, recursiveFileLookup=True))
 

@@ -7,7 +7,7 @@ from kerbflow import kafka, schemas
 from kerbflow.functions.times import from_instant, iso_time_sql
 from kerbflow.operators.strict_json import decode_object
 from kerbflow.sources.status import keep_if_ok, only_ok
-from kerbflow.sources.warehouse import stream_table
+from kerbflow.sources.warehouse import Intake, stream_table
 
 FAULTS = ("bad_json", "no_time", "bad_position", "bad_increment")
 
@@ -23,17 +23,23 @@ _STATUS = """
          ELSE 'ok' END
 """
 
-_OFFSET_BITS = 48
 
-
-def stream_ride_messages(
-    spark: SparkSession, source: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_ride_messages(spark: SparkSession, source: str, intake: Intake = Intake()) -> DataFrame:
     """Taxi messages as they arrive on a Kafka topic, or in a folder or table of messages."""
-    topic = kafka.parse_address(source)
-    if topic is None:
-        return stream_table(spark, source, schemas.RIDE_MESSAGES, files_per_batch)
-    return from_kafka_records(topic.subscribe(spark))
+    if topic := kafka.parse_address(source):
+        return from_kafka_records(topic.subscribe(spark, intake.records_per_batch))
+    return with_arrival_checked(stream_table(spark, source, schemas.RIDE_MESSAGES, intake))
+
+
+def with_arrival_checked(messages: DataFrame) -> DataFrame:
+    """Fail on a message without ``publish_time``, whose lateness could not be judged."""
+    refusal = F.raise_error("the source has messages without publish_time")
+    return messages.withColumn("publish_time", F.coalesce("publish_time", refusal))
+
+
+def message_digest() -> Column:
+    """The SHA-256 digest of a message's event time and payload, which all its copies share."""
+    return F.unhex(F.sha2(F.concat_ws("|", F.col("ts").cast("string"), "payload"), 256))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -43,9 +49,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     it names an offset. Partition and offset together identify a message.
     """
     header = F.get(F.filter("headers", lambda header: header.key == "ts"), 0).value.cast("string")
-    partition = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS)
     return records.withColumn("ts", header).select(
-        (partition + F.col("offset")).alias("message_id"),
+        kafka.record_id().alias("message_id"),
         from_instant(F.col("timestamp")).alias("publish_time"),
         _event_time("ts").alias("ts"),
         F.coalesce(F.col("value").cast("string"), F.lit("")).alias("payload"),

@@ -7,6 +7,7 @@ the session knows, or ``sql:QUERY`` for the result of a query. A *dataset folder
 
 import posixpath
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,22 @@ from kerbflow.functions.times import from_instant
 _TABLE, _SQL = "table:", "sql:"
 
 
+@dataclass(frozen=True, kw_only=True)
+class Intake:
+    """How much a stream takes in at once. The rest of a backlog waits for the next batches.
+
+    Attributes:
+        files_per_batch: The most files that one batch takes from a folder; 0 for all.
+        records_per_batch: The most records that one batch takes from a topic; 0 for all.
+        file_memory_days: Files this much older than the newest are neither remembered nor read. The
+            default loses no file, even one that was copied in with its old time.
+    """
+
+    files_per_batch: int = 1_000
+    records_per_batch: int = 10_000_000
+    file_memory_days: int = 36_500
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a dataset folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
@@ -54,20 +71,20 @@ def spread(scan: DataFrame, up_to_splits_per_core: float = 0.5) -> DataFrame:
     return scan.repartition(cores) if is_narrow else scan
 
 
-def stream_table(
-    spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, source: str, schema: StructType, intake: Intake) -> DataFrame:
     """The rows of a source as a stream, oldest file first, including files that are added later."""
-    reader = file_stream(spark, files_per_batch)
+    reader = file_stream(spark, intake)
     if name := catalog_name(source):
         return _conform(reader.table(name), schema)
-    return reader.schema(schema).parquet(streamable(spark, source)).select(*schema.names)
+    files = reader.schema(schema).parquet(streamable(spark, source), recursiveFileLookup=True)
+    return files.select(*schema.names)
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A stream reader that takes every new file, however old its modification time is."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def file_stream(spark: SparkSession, intake: Intake) -> DataStreamReader:
+    """A reader of new files, a bounded batch at a time."""
+    reader = spark.readStream.option("maxFileAge", f"{intake.file_memory_days}d")
+    limit = {"maxFilesPerTrigger": intake.files_per_batch} if intake.files_per_batch else {}
+    return reader.options(**limit)
 
 
 def streamable(spark: SparkSession, path: str) -> str:

@@ -51,12 +51,14 @@ def document_tables(table: str, quarantine: str) -> tuple[Table, Table]:
 def _start_load(
     decoded: DataFrame, typed: Table, quarantine: Table, options: StreamOptions
 ) -> StreamingQuery:
+    accepted, rejected = (runtime.open_table(decoded.sparkSession, t) for t in (typed, quarantine))
+
     def split(batch: Batch) -> None:
         # Cached, so that the two writes share one parse.
         rows, is_ok = batch.rows.persist(), F.col("status") == OK
         try:
-            typed.write(rows.where(is_ok), batch.commit)
-            quarantine.write(rows.where(~is_ok), batch.commit)
+            accepted.write(rows.where(is_ok), batch.commit)
+            rejected.write(rows.where(~is_ok), batch.commit)
         finally:
             rows.unpersist()
 
@@ -71,7 +73,7 @@ def start_ride_message_load(
     spark: SparkSession, source: str, table: str, quarantine: str, options: StreamOptions
 ) -> StreamingQuery:
     """Append valid taxi messages to a typed table, and the others with their fault to another."""
-    messages = rides.stream_ride_messages(spark, source, options.files_per_batch)
+    messages = rides.stream_ride_messages(spark, source, options)
     decoded = rides.decode_reports(messages, *schemas.METER_REPORT.names)
     tables = message_tables(table, quarantine)
     return _start_load(_keep_if_rejected(decoded, "payload"), *tables, options)
@@ -81,7 +83,7 @@ def start_trip_line_load(
     spark: SparkSession, source: str, table: str, quarantine: str, options: StreamOptions
 ) -> StreamingQuery:
     """Append valid JSON lines to a typed table, and the others with file and reason to another."""
-    lines = exports.stream_trip_lines(spark, source, options.files_per_batch)
+    lines = exports.stream_trip_lines(spark, source, options)
     decoded = exports.decode_trip_lines(lines, *schemas.EXPORTED_TRIP.names)
     return _start_load(_keep_if_rejected(decoded, "line"), *line_tables(table, quarantine), options)
 
@@ -93,7 +95,7 @@ def start_trip_file_load(
 
     The rest is unreadable documents, rejected elements and a note for each empty document.
     """
-    files = exports.stream_trip_files(spark, source, options.files_per_batch)
+    files = exports.stream_trip_files(spark, source, options)
     decoded = exports.decode_trip_files(files)
     return _start_load(decoded, *document_tables(table, quarantine), options)
 

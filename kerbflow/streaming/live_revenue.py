@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow import rules
 from kerbflow.functions import times
-from kerbflow.functions.sketches import distinct_estimate
+from kerbflow.functions.sketches import distinct_sketch
 from kerbflow.operators.polygons import PolygonIndex
 from kerbflow.sinks import revenue_table
 from kerbflow.sinks.tables import Table
@@ -18,7 +18,7 @@ from kerbflow.sources.boundaries import read_boundaries
 from kerbflow.sources.status import IS_OK, OK, tallies
 from kerbflow.sources.warehouse import table_path
 from kerbflow.streaming import runtime
-from kerbflow.streaming.carry_over import CarryOver
+from kerbflow.streaming.history import History
 from kerbflow.streaming.replay import replay_rides
 from kerbflow.streaming.runtime import Batch, StreamOptions
 from kerbflow.workspace import scratch_folder
@@ -28,15 +28,19 @@ log = logging.getLogger(__name__)
 SLIDING_WINDOW = 15 * times.MINUTE
 
 _PANE_KEY = ("window_start", "borough", "pane_start")
-_PANE_COLUMNS = """
-    window_start timestamp_ntz, borough string, pane_start timestamp_ntz, timing string,
-    value double, running_value double
-"""
+_PANE_KEY_COLUMNS = "window_start timestamp_ntz, borough string, pane_start timestamp_ntz"
+
+
+class _ActiveRidesTable(Table):
+    def current_rows_sql(self) -> str:
+        estimate = "double(hll_sketch_estimate(rides)) AS rides_estimate"
+        return f"SELECT * EXCEPT (rides), {estimate} FROM ({super().current_rows_sql()})"
 
 
 def pane_table(path: str) -> Table:
     """The table that :func:`start_revenue_panes` writes."""
-    return Table(path, _PANE_COLUMNS, _PANE_KEY)
+    columns = f"{_PANE_KEY_COLUMNS}, timing string, value double, running_value double"
+    return Table(path, columns, _PANE_KEY, "window_start")
 
 
 def day_to_date_table(path: str) -> Table:
@@ -44,7 +48,7 @@ def day_to_date_table(path: str) -> Table:
     columns = """
         revenue_date date, borough string, messages bigint, value double, last_ts timestamp_ntz
     """
-    return Table(path, columns, ("revenue_date", "borough"))
+    return Table(path, columns, ("revenue_date", "borough"), "revenue_date")
 
 
 def sliding_table(path: str) -> Table:
@@ -53,19 +57,21 @@ def sliding_table(path: str) -> Table:
         window_start timestamp_ntz, borough string, window_end timestamp_ntz, messages bigint,
         value double
     """
-    return Table(path, columns, ("window_start", "borough"))
+    key, totals = ("window_start", "borough", "window_end"), {"messages": "sum", "value": "sum"}
+    return Table(path, columns, key, "window_start", totals)
 
 
 def active_rides_table(path: str) -> Table:
-    """The table that :func:`start_active_rides` writes."""
-    columns = "window_start timestamp_ntz, borough string, messages bigint, rides_estimate double"
-    return Table(path, columns, ("window_start", "borough"))
+    """The table that :func:`start_active_rides` writes; reading it turns sketches into estimates."""
+    columns = "window_start timestamp_ntz, borough string, messages bigint, rides binary"
+    totals = {"messages": "sum", "rides": "hll_union_agg"}
+    return _ActiveRidesTable(path, columns, ("window_start", "borough"), "window_start", totals)
 
 
 def _located_reports(
     spark: SparkSession, source: str, boundary_file: str, options: StreamOptions, *fields: str
 ) -> DataFrame:
-    messages = rides.stream_ride_messages(spark, source, options.files_per_batch)
+    messages = rides.stream_ride_messages(spark, source, options)
     boroughs = PolygonIndex(read_boundaries(spark, boundary_file))
     return boroughs.locate(rides.valid_reports(messages, *fields), "borough")
 
@@ -79,26 +85,31 @@ def start_borough_revenue(
     so the job keeps no state. Rejected and too-late messages are counted in the same aggregation,
     and logged.
     """
-    messages = rides.stream_ride_messages(spark, source, options.files_per_batch)
+    messages = rides.stream_ride_messages(spark, source, options)
     boroughs = PolygonIndex(read_boundaries(spark, boundary_file))
     reports = rules.with_revenue_window(boroughs.locate(rides.decode_reports(messages), "borough"))
     outcome = f"if({IS_OK} AND too_late, 'too_late', status) AS status"
-    key = ["borough", "window_start", "window_end"]
     counts = tallies("messages", OK, "too_late", *rides.FAULTS)
     figures = [count.alias(name) for name, count in counts.items()]
+    clock = F.floor(times.epoch_seconds(F.max("publish_time"))).cast("bigint").alias("clock")
+    ledger = revenue_table.IncrementWriter(spark, table)
 
     def append(batch: Batch) -> None:
-        outcomes = Observation()
+        observation = Observation()
         increments = (
-            batch.rows.groupBy("status", *key)
-            .agg(rules.message_count(), rules.revenue())
-            .observe(outcomes, *figures)
+            batch.rows.groupBy("status", *revenue_table.KEY)
+            .agg(rules.message_count(), rules.revenue(), F.max("publish_time").alias("publish_time"))
+            .observe(observation, *figures, clock)
             .where(IS_OK)
         )
-        revenue_table.append_increments(increments, table, batch.commit)
-        log.info("Messages of batch %d: %s", batch.number, outcomes.get)
+        ledger.append(increments, batch.commit)
+        outcomes = observation.get
+        if (latest := outcomes.pop("clock")) is not None:
+            ledger.note_progress(latest - options.disorder_seconds)
+        log.info("Messages of batch %d: %s", batch.number, outcomes)
 
-    return runtime.start(reports.selectExpr(outcome, *key, "meter_increment"), append, options)
+    needed = reports.selectExpr(outcome, *revenue_table.KEY, "meter_increment", "publish_time")
+    return runtime.start(needed, append, options)
 
 
 def start_revenue_panes(
@@ -115,34 +126,33 @@ def start_revenue_panes(
         "borough",
         times.window_start(F.col("publish_time"), runtime.EARLY_RESULT_SECONDS).alias("pane_start"),
         F.col("meter_increment").alias("value"),
-        F.lit(True).alias("changed"),
     )
-    open_panes = CarryOver(options, f"{_PANE_COLUMNS}, changed boolean")
+    history = History(spark, options, f"{_PANE_KEY_COLUMNS}, value double", _PANE_KEY, {"value": "sum"})
+    writer = runtime.open_table(spark, pane_table(table))
 
     def write(batch: Batch) -> None:
-        earlier = open_panes.carried_into(batch).withColumn("changed", F.lit(False))
-        together = batch.rows.unionByName(earlier.select(*arrivals.columns))
-        panes = open_panes.save(batch, _accumulate_panes(together))
-        pane_table(table).write(panes.where("changed"), batch.commit)
+        added = batch.rows.groupBy(*_PANE_KEY).agg(F.sum("value").alias("value"))
+        parts = history.extend(batch, added, ["window_start", "borough"])
+        writer.write(_changed_panes(parts), batch.commit)
 
     return runtime.start(arrivals, write, options)
 
 
-def _accumulate_panes(parts: DataFrame) -> DataFrame:
+def _changed_panes(parts: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("window_start", "borough").orderBy("pane_start")
     window_end = F.col("window_start") + times.seconds(rules.REVENUE_WINDOW)
     return (
-        parts.groupBy(*_PANE_KEY)
-        .agg(F.sum("value").alias("value"), F.bool_or("changed").alias("changed"))
+        parts.repartition("window_start", "borough")
+        .groupBy(*_PANE_KEY)
+        .agg(F.sum("value").alias("value"), F.bool_or("is_new").alias("is_new"))
         .withColumns(
             {
                 "timing": F.when(F.col("pane_start") < window_end, "early").otherwise("late"),
                 "running_value": F.sum("value").over(so_far),
-                "changed": F.bool_or("changed").over(so_far),
-                "arrived_at": F.col("pane_start"),
-                "expires_at": window_end + times.seconds(rules.REVENUE_LATENESS),
+                "changed": F.bool_or("is_new").over(so_far),
             }
         )
+        .where("changed")
     )
 
 
@@ -175,15 +185,13 @@ def start_sliding_revenue(
         sliding.end.alias("window_end"),
         "borough",
         "meter_increment",
-        "publish_time",
     )
-    deadline = F.col("window_end") + times.seconds(rules.REVENUE_LATENESS)
-    totals = (
-        runtime.until_deadline(windowed, "publish_time", deadline, options)
-        .groupBy("expires", "window_start", "window_end", "borough")
-        .agg(rules.message_count(), rules.revenue())
-    )
-    return runtime.keep_current(totals, sliding_table(table), options)
+
+    def per_window(batch: DataFrame) -> DataFrame:
+        windows = batch.groupBy("window_start", "window_end", "borough")
+        return windows.agg(rules.message_count(), rules.revenue())
+
+    return runtime.keep_adding(windowed, per_window, sliding_table(table), options)
 
 
 def start_active_rides(
@@ -191,16 +199,17 @@ def start_active_rides(
 ) -> StreamingQuery:
     """Keep an estimate of the different rides in each borough and five-minute window current.
 
-    The state is one sketch per open window and borough, whatever the number of rides.
+    Each batch adds one sketch per window and borough, whatever the number of rides.
     """
     reports = _located_reports(spark, source, boundary_file, options, "ride_id")
     windowed = rules.with_revenue_window(reports.dropna(subset=["ride_id"]))
-    totals = (
-        runtime.until_deadline(windowed, "publish_time", F.col("deadline"), options)
-        .groupBy("expires", "window_start", "borough")
-        .agg(rules.message_count(), distinct_estimate(F.col("ride_id")).alias("rides_estimate"))
-    )
-    return runtime.keep_current(totals, active_rides_table(table), options)
+    in_time = windowed.where(~F.col("too_late")).select("window_start", "borough", "ride_id")
+
+    def per_window(batch: DataFrame) -> DataFrame:
+        sketch = distinct_sketch(F.col("ride_id")).alias("rides")
+        return batch.groupBy("window_start", "borough").agg(rules.message_count(), sketch)
+
+    return runtime.keep_adding(in_time, per_window, active_rides_table(table), options)
 
 
 def _replay_through(

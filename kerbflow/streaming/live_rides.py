@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow import filesystem, rules
+from kerbflow import rules
 from kerbflow.functions import times
-from kerbflow.operators.duplicates import drop_nearby_copies
 from kerbflow.operators.sequences import with_next_event
 from kerbflow.sinks.tables import Table
-from kerbflow.sources.rides import reports_with_status, stream_ride_messages, valid_reports
+from kerbflow.sources import rides
 from kerbflow.streaming import runtime
-from kerbflow.streaming.carry_over import CarryOver
+from kerbflow.streaming.history import History
 from kerbflow.streaming.replay import replay_rides
 from kerbflow.streaming.runtime import Batch, StreamOptions
-from kerbflow.workspace import scratch_folder
+from kerbflow.workspace import materialize_and_measure, scratch_folder
 
 # All in seconds: how long copies are looked out for, how late a ride's message may be, the longest
 # silence within a session, and the longest ride.
@@ -23,32 +22,57 @@ RIDE_LATENESS = 10 * times.MINUTE
 SESSION_GAP = 5 * times.MINUTE
 LONGEST_RIDE = 2 * times.HOUR
 
-# A day of messages does not fit on the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
-_SESSION_TOTALS = "first_ts timestamp_ntz, last_ts timestamp_ntz, messages bigint, value double"
+class _SessionTable(Table):
+    """Totals per ride and slot. A slot is as long as the gap, so no session ends inside one."""
+
+    def current_rows_sql(self) -> str:
+        along_ride = "OVER (PARTITION BY ride_id ORDER BY slot)"
+        after_gap = f"first_ts > lag(last_ts) {along_ride} + INTERVAL {SESSION_GAP} SECONDS"
+        return f"""
+            WITH marked AS (SELECT *, {after_gap} AS after_gap FROM ({super().current_rows_sql()})),
+            numbered AS (SELECT *, count_if(after_gap) {along_ride} AS session FROM marked)
+            SELECT ride_id, min(first_ts) AS first_ts, max(last_ts) AS last_ts,
+                   sum(messages) AS messages, sum(value) AS value
+            FROM numbered GROUP BY ride_id, session
+        """
 
 
 def unique_message_table(path: str) -> Table:
-    """The table that :func:`start_deduplication` writes."""
-    columns = "ts timestamp_ntz, payload string, meter_increment double, message_id bigint"
-    return Table(path, columns)
+    """The table that :func:`start_deduplication` writes. Every taxi job takes it as its source."""
+    columns = """
+        ts timestamp_ntz, payload string, meter_increment double, message_id bigint,
+        publish_time timestamp_ntz, digest binary
+    """
+    return Table(path, columns, time="ts", period="hour")
 
 
 def session_table(path: str) -> Table:
-    """The table of closed sessions that :func:`start_ride_sessions` writes."""
-    return Table(path, f"ride_id string, {_SESSION_TOTALS}")
+    """The table that :func:`start_ride_sessions` writes; reading it gives whole sessions."""
+    columns = """
+        ride_id string, slot timestamp_ntz, first_ts timestamp_ntz, last_ts timestamp_ntz,
+        messages bigint, value double
+    """
+    totals = {"first_ts": "min", "last_ts": "max", "messages": "sum", "value": "sum"}
+    return _SessionTable(path, columns, ("ride_id", "slot"), "slot", totals)
 
 
 def match_table(path: str) -> Table:
     """The table that :func:`start_ride_matching` writes."""
     columns = "ride_id string, pickup_time timestamp_ntz, dropoff_time timestamp_ntz, fare double"
-    return Table(path, columns, ("ride_id", "pickup_time"))
+    return Table(path, columns, ("ride_id", "pickup_time"), "pickup_time")
+
+
+def first_copies(messages: DataFrame) -> DataFrame:
+    """The first to arrive of each event time and payload, with its ``digest``.
+
+    Each task combines its own copies, so a storm of retries never reaches the shuffle.
+    """
+    firsts = messages.groupBy("ts", "payload", "meter_increment").agg(
+        F.min_by("message_id", "publish_time").alias("message_id"),
+        F.min("publish_time").alias("publish_time"),
+    )
+    return firsts.withColumn("digest", rides.message_digest())
 
 
 def start_deduplication(
@@ -60,24 +84,24 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Append each different event time and payload to a table once, as soon as it is seen.
 
-    Messages that arrive ``horizon_seconds`` or more after their event time are dropped, because
-    their copies are no longer remembered. What is remembered of a message is its SHA-256 digest.
+    Messages that arrive ``horizon_seconds`` or more after their event time are dropped. The table is
+    the job's only memory: a batch looks up its SHA-256 digests in the hours that it touches.
     """
-    reports = valid_reports(stream_ride_messages(spark, source, options.files_per_batch))
-    digest = F.unhex(F.sha2(F.concat_ws("|", F.col("ts").cast("string"), "payload"), 256))
-    deadline = F.col("ts") + times.seconds(horizon_seconds)
-    # Too-late copies go first, or one of them could be the copy that the thinning keeps.
-    in_time = reports.where(F.col("publish_time") < deadline)
-    thinned = drop_nearby_copies(in_time.withColumn("digest", digest), "digest")
-    expiring = runtime.until_deadline(thinned, "publish_time", deadline, options)
-    return runtime.start(
-        expiring.dropDuplicates(["expires", "digest"]),
-        lambda batch: unique_message_table(table).write(batch.rows, batch.commit),
-        options,
-        # Every batch walks the whole state to expire it, so batches are rarer than elsewhere.
-        every_seconds=times.MINUTE,
-        settings={**_STATE_ON_DISK, **runtime.NO_EMPTY_BATCHES},
-    )
+    reports = rides.valid_reports(rides.stream_ride_messages(spark, source, options))
+    in_time = reports.where(F.col("publish_time") < F.col("ts") + times.seconds(horizon_seconds))
+    unique = unique_message_table(table)
+    writer, hour = runtime.open_table(spark, unique), unique.partition_of(F.col("ts"))
+
+    def append(batch: Batch) -> None:
+        firsts, seen = materialize_and_measure(first_copies(batch.rows), hours=F.collect_set(hour))
+        stored = unique.history(firsts.sparkSession, seen["hours"]).select("digest")
+        # A small batch is broadcast to the stored digests, and only its copies come back.
+        known = stored.join(firsts.select("digest"), "digest", "left_semi")
+        new = firsts.join(known, "digest", "left_anti")
+        writer.write(new.withColumn("hour", hour).hint("rebalance", "hour"), batch.commit)
+
+    # Late messages make a batch read the digests of many hours, so batches are rarer than elsewhere.
+    return runtime.start(in_time, append, options, every_seconds=times.MINUTE)
 
 
 def _timely_rides(reports: DataFrame) -> DataFrame:
@@ -88,65 +112,40 @@ def _timely_rides(reports: DataFrame) -> DataFrame:
 def start_ride_sessions(
     spark: SparkSession, source: str, table: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Append each stretch of a ride's unbroken reporting to a table, once nothing can extend it."""
-    messages = stream_ride_messages(spark, source, options.files_per_batch)
-    reports = _timely_rides(valid_reports(messages, "ride_id"))
-    delay = RIDE_LATENESS + options.disorder_seconds
-    sessions = (
-        runtime.on_arrival_clock(reports, "publish_time", delay, "event_time", F.col("ts"))
-        .groupBy(F.session_window("event_time", f"{SESSION_GAP} seconds"), "ride_id")
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            rules.message_count(),
-            rules.revenue(),
-        )
-    )
-    return runtime.start(
-        sessions,
-        lambda batch: session_table(table).write(batch.rows, batch.commit),
-        options,
-        # Merging before the shuffle shrinks a stuck meter's messages to a few sessions per task.
-        settings={"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"},
-    )
+    """Keep a table of each ride's stretches of unbroken reporting current."""
+    messages = rides.stream_ride_messages(spark, source, options)
+    reports = _timely_rides(rides.valid_reports(messages, "ride_id"))
 
+    def per_slot(batch: DataFrame) -> DataFrame:
+        slot = times.window_start(F.col("ts"), SESSION_GAP).alias("slot")
+        ends = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        return batch.groupBy("ride_id", slot).agg(*ends, rules.message_count(), rules.revenue())
 
-def read_sessions(spark: SparkSession, table: str, checkpoint: str) -> DataFrame:
-    """A stopped job's sessions: the closed ones from its table and the open ones from its state."""
-    closed = session_table(table).read(spark)
-    if not filesystem.exists(spark, f"{checkpoint}/state"):
-        return closed
-    state = spark.read.format("statestore").load(checkpoint).select("value.*")
-    return closed.union(state.drop("session_window"))
+    needed = reports.select("ride_id", "ts", "meter_increment")
+    return runtime.keep_adding(needed, per_slot, session_table(table), options)
 
 
-def match_ride_ends(ends: DataFrame, longest_ride_seconds: int) -> DataFrame:
-    """Merge a ride's pickups and dropoffs per instant, and give each pickup its next dropoff.
+def read_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """The sessions in a table, those that may still grow included."""
+    return session_table(table).read(spark)
 
-    ``changed`` marks the pickups whose match is not the one that was ``reported`` before. A row
-    expires when no message can come any more that would change it or need it.
-    """
-    instants = ends.groupBy("ride_id", "ts").agg(
-        *(F.max(name).alias(name) for name in ends.columns if name not in ("ride_id", "ts"))
-    )
+
+def _per_instant(ends: DataFrame) -> DataFrame:
+    values = [name for name in ends.columns if name not in ("ride_id", "ts")]
+    return ends.groupBy("ride_id", "ts").agg(*(F.max(name).alias(name) for name in values))
+
+
+def changed_matches(ends: DataFrame, longest_ride_seconds: int) -> DataFrame:
+    """Each pickup with its ride's next dropoff, if either of the two ``is_new``."""
+    carried = F.struct("reading", "is_new")
     matched = with_next_event(
-        instants, ["ride_id"], "ts", F.col("is_dropoff"), F.col("reading"), longest_ride_seconds
-    )
-    dropoff = F.col("next_event")
-    unchanged = (
-        F.col("reported")
-        & dropoff.time.eqNullSafe(F.col("dropoff_time"))
-        & dropoff.value.eqNullSafe(F.col("fare"))
+        _per_instant(ends), ["ride_id"], "ts", F.col("is_dropoff"), carried, longest_ride_seconds
     )
-    ride_end = F.coalesce(dropoff.time, F.col("ts") + times.seconds(longest_ride_seconds))
-    return matched.withColumns(
-        {
-            "changed": F.col("is_pickup") & ~unchanged,
-            "reported": F.col("is_pickup"),
-            "dropoff_time": dropoff.time,
-            "fare": dropoff.value,
-            "expires_at": ride_end + times.seconds(RIDE_LATENESS),
-        }
+    return matched.where("is_pickup AND (is_new OR next_event.value.is_new)").selectExpr(
+        "ride_id",
+        "ts AS pickup_time",
+        "next_event.time AS dropoff_time",
+        "next_event.value.reading AS fare",
     )
 
 
@@ -160,10 +159,10 @@ def start_ride_matching(
     """Keep a table of pickups current, each with its ride's next dropoff and fare once known.
 
     A stream-stream join would pair every pickup of a stuck meter with every one of its dropoffs.
-    Here the rides under way are carried from batch to batch and matched by an as-of join.
+    Here each batch fetches the earlier ends of only its own rides and matches by an as-of join.
     """
-    messages = stream_ride_messages(spark, source, options.files_per_batch)
-    reports = reports_with_status(messages, ["pickup", "dropoff"], "ride_id", "meter_reading")
+    messages = rides.stream_ride_messages(spark, source, options)
+    reports = rides.reports_with_status(messages, ["pickup", "dropoff"], "ride_id", "meter_reading")
     is_dropoff = F.col("ride_status") == "dropoff"
     ends = _timely_rides(reports).select(
         "ride_id",
@@ -171,20 +170,15 @@ def start_ride_matching(
         (~is_dropoff).alias("is_pickup"),
         is_dropoff.alias("is_dropoff"),
         F.when(is_dropoff, F.col("meter_reading")).alias("reading"),
-        F.lit(False).alias("reported"),
-        F.col("publish_time").alias("arrived_at"),
-    )
-    under_way = CarryOver(
-        options,
-        """ride_id string, ts timestamp_ntz, is_pickup boolean, is_dropoff boolean, reading double,
-        reported boolean, dropoff_time timestamp_ntz, fare double, changed boolean""",
     )
+    columns = "ride_id string, ts timestamp_ntz, is_pickup boolean, is_dropoff boolean, reading double"
+    totals = dict.fromkeys(("is_pickup", "is_dropoff", "reading"), "max")
+    history = History(spark, options, columns, ("ts", "ride_id"), totals)
+    writer = runtime.open_table(spark, match_table(table))
 
     def write(batch: Batch) -> None:
-        together = batch.rows.unionByName(under_way.carried_into(batch), allowMissingColumns=True)
-        matched = under_way.save(batch, match_ride_ends(together, longest_ride_seconds))
-        changes = matched.where("changed").withColumnRenamed("ts", "pickup_time")
-        match_table(table).write(changes, batch.commit)
+        in_play = history.extend(batch, _per_instant(batch.rows), ["ride_id"], longest_ride_seconds)
+        writer.write(changed_matches(in_play, longest_ride_seconds), batch.commit)
 
     return runtime.start(ends, write, options)
 
@@ -195,14 +189,14 @@ def stream_dedup_ride_messages(
     """The taxi stream without its second deliveries and retries."""
     replay, table = replay_rides(spark, data_dir), scratch_folder(spark, "messages")
     replay.feed(start_deduplication(spark, replay.source, table, replay.options, horizon_seconds))
-    return unique_message_table(table).read(spark)
+    return unique_message_table(table).read(spark).drop("publish_time", "digest")
 
 
 def stream_ride_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride's sessions of unbroken reporting with their revenue, the open ones included."""
     replay, table = replay_rides(spark, data_dir), scratch_folder(spark, "sessions")
     replay.feed(start_ride_sessions(spark, replay.source, table, replay.options))
-    return read_sessions(spark, table, replay.options.checkpoint)
+    return read_sessions(spark, table)
 
 
 def stream_pickup_dropoff_match(

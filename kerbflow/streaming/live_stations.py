@@ -1,50 +1,62 @@
 """Station counts and rankings, kept current as line-delimited trip files land."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow import rules
 from kerbflow.functions import times
 from kerbflow.operators.ranking import top_per_group
+from kerbflow.operators.sequences import running_sum
 from kerbflow.plans.trip_exports import ranking_messages
 from kerbflow.sinks.tables import Table
 from kerbflow.sinks.topics import publish, read_published
 from kerbflow.sources.exports import stream_trip_lines, valid_trip_lines
 from kerbflow.streaming import runtime
-from kerbflow.streaming.carry_over import CarryOver
+from kerbflow.streaming.history import History
 from kerbflow.streaming.replay import replay_trip_lines
 from kerbflow.streaming.runtime import Batch, StreamOptions
-from kerbflow.workspace import scratch_folder
+from kerbflow.workspace import materialize, scratch_folder
 
 # In seconds: how long after a window's end its lines may land, and how often it is ranked.
 STATION_LATENESS = 2 * times.HOUR
 PREVIEW_SECONDS = 10
 
 _WINDOW = ["window_start", "window_end"]
+_BEFORE_ALL_TIMES = -(2**62)
 
 _PREVIEW_MESSAGE = """
-    preview_no bigint, window_start timestamp_ntz, window_end timestamp_ntz,
-    landed_until timestamp_ntz, stations array<struct<rank int, station string, trips bigint>>
+    window_start timestamp_ntz, window_end timestamp_ntz, landed_until timestamp_ntz,
+    is_final boolean, stations array<struct<rank int, station string, trips bigint>>
+"""
+
+# Walks along a window's ticks. Counts only grow, so the leaders after a tick are among those before
+# it and the best of the stations that it has changed.
+_LEADERS_AFTER_EACH_TICK = f"""
+    aggregate(ticks, slice(ticks, 1, 0), (done, tick) -> array_append(done, named_struct(
+        'landed_until', tick.landed_until,
+        'leaders', slice(array_sort(concat(tick.leaders, filter(
+            coalesce(try_element_at(done, -1).leaders, array()),
+            earlier -> NOT array_contains(tick.leaders.station, earlier.station)
+        ))), 1, {rules.TOP_STATIONS})
+    )))
 """
 
 
 def daily_count_table(path: str) -> Table:
     """The table that :func:`start_daily_station_counts` writes."""
     columns = "trip_date date, station string, trips bigint, last_landed_at timestamp_ntz"
-    return Table(path, columns, ("trip_date", "station"))
+    return Table(path, columns, ("trip_date", "station"), "trip_date")
 
 
 def ranking_table(path: str) -> Table:
     """The table that :func:`start_busiest_stations` writes."""
     columns = "window_start timestamp_ntz, rank int, station string, trips bigint"
-    return Table(path, columns, ("window_start", "rank"))
+    return Table(path, columns, ("window_start", "rank"), "window_start")
 
 
 def _landed_trips(spark: SparkSession, source: str, options: StreamOptions) -> DataFrame:
-    lines = stream_trip_lines(spark, source, options.files_per_batch)
+    lines = stream_trip_lines(spark, source, options)
     return rules.with_station(valid_trip_lines(lines, "start_station_name"))
 
 
@@ -60,46 +72,33 @@ def start_daily_station_counts(
     return runtime.keep_current(counts, daily_count_table(table), options)
 
 
-def _start_ranking(
-    trips: DataFrame,
-    deliver: Callable[[DataFrame, Batch], None],
-    options: StreamOptions,
-    lateness_seconds: int,
-) -> StreamingQuery:
-    """Hand ``deliver`` the top stations of every open window after each batch.
+def _deadline(lateness_seconds: int) -> Column:
+    return F.col("window_end") + times.seconds(lateness_seconds)
 
-    Counts only grow, so a window's leaders are always among its earlier leaders and the stations
-    that the batch has changed. Only those are ranked. ``changed`` marks the windows with new trips.
-    """
-    deadline = F.col("window_end") + times.seconds(lateness_seconds)
+
+def _timely_trips(trips: DataFrame, lateness_seconds: int) -> DataFrame:
     windowed = rules.with_window(trips, "starttime", rules.STATION_WINDOW)
-    counts = (
-        runtime.until_deadline(windowed, "landed_at", deadline, options)
-        .groupBy("expires", *_WINDOW, "station")
-        .agg(rules.trip_count(), F.max("landed_at").alias("arrived_at"))
-        .select(*_WINDOW, "station", "trips", "arrived_at", F.lit(True).alias("changed"))
-    )
-    leaders = CarryOver(
-        options,
-        """window_start timestamp_ntz, window_end timestamp_ntz, rank int, station string,
-        trips bigint, changed boolean""",
-    )
-    whole_window = Window.partitionBy(*_WINDOW)
-    per_window = {name: F.max(name).over(whole_window) for name in ("arrived_at", "changed")}
+    in_time = windowed.where(F.col("landed_at") < _deadline(lateness_seconds))
+    return in_time.select(*_WINDOW, "station", F.lit(1).alias("trips"), "landed_at")
 
-    def rank(batch: Batch) -> None:
-        earlier = leaders.carried_into(batch).withColumn("changed", F.lit(False))
-        candidates = (
-            batch.rows.unionByName(earlier.select(*counts.columns))
-            .repartition(*_WINDOW)
-            .groupBy(*_WINDOW, "station")
-            .agg(*(F.max(name).alias(name) for name in ("trips", "arrived_at", "changed")))
-            .withColumns({**per_window, "expires_at": deadline})
-        )
-        top = top_per_group(candidates, _WINDOW, rules.busiest_first(), rules.TOP_STATIONS)
-        deliver(leaders.save(batch, top), batch)
 
-    return runtime.start(counts, rank, options, "update", PREVIEW_SECONDS)
+def _count_history(spark: SparkSession, options: StreamOptions) -> History:
+    columns = """
+        window_start timestamp_ntz, window_end timestamp_ntz, station string, trips bigint,
+        landed_at timestamp_ntz
+    """
+    totals = {"trips": "sum", "landed_at": "max"}
+    return History(spark, options, columns, (*_WINDOW, "station"), totals)
+
+
+def _add_up(counts: DataFrame, *further: Column) -> DataFrame:
+    figures = F.sum("trips").alias("trips"), F.max("landed_at").alias("landed_at")
+    return counts.groupBy(*_WINDOW, "station", *further).agg(*figures)
+
+
+def _leaders(counts: DataFrame) -> DataFrame:
+    totals = _add_up(counts.repartition(*_WINDOW))
+    return top_per_group(totals, _WINDOW, rules.busiest_first(), rules.TOP_STATIONS)
 
 
 def start_busiest_stations(
@@ -114,13 +113,43 @@ def start_busiest_stations(
 
     Of a window's messages, the one with the highest ``revision`` is current.
     """
+    history, writer = _count_history(spark, options), runtime.open_table(spark, ranking_table(table))
 
-    def deliver(leaders: DataFrame, batch: Batch) -> None:
-        revised = leaders.where("changed").withColumn("revision", F.lit(batch.number))
-        ranking_table(table).write(revised, batch.commit)
+    def rank(batch: Batch) -> None:
+        counts = history.extend(batch, _add_up(batch.rows), _WINDOW)
+        revised = materialize(_leaders(counts)).withColumn("revision", F.lit(batch.number))
+        writer.write(revised, batch.commit)
         publish(ranking_messages(revised, "revision"), destination, batch.commit)
 
-    return _start_ranking(_landed_trips(spark, source, options), deliver, options, lateness_seconds)
+    trips = _timely_trips(_landed_trips(spark, source, options), lateness_seconds)
+    return runtime.start(trips, rank, options, every_seconds=PREVIEW_SECONDS)
+
+
+def _leaders_after_each_tick(counts: DataFrame) -> DataFrame:
+    """Each window's ranking after every ``tick``; rows without a tick are the counts before all."""
+    so_far = counts.repartition(*_WINDOW).transform(_add_up, F.col("tick"))
+    so_far = so_far.withColumn("trips", running_sum("trips", [*_WINDOW, "station"], "tick"))
+    best_first = F.array_sort(F.collect_list(F.struct((-F.col("trips")).alias("fewer"), "station")))
+    ticks = so_far.groupBy(*_WINDOW, "tick").agg(
+        F.max(F.when(F.col("tick").isNotNull(), F.col("landed_at"))).alias("landed_until"),
+        F.slice(best_first, 1, rules.TOP_STATIONS).alias("leaders"),
+    )
+    return (
+        ticks.groupBy(*_WINDOW)
+        .agg(F.sort_array(F.collect_list(F.struct("landed_until", "leaders"))).alias("ticks"))
+        .select(*_WINDOW, F.inline(F.expr(_LEADERS_AFTER_EACH_TICK)))
+        .where("landed_until IS NOT NULL")
+        .selectExpr(*_WINDOW, "landed_until", "posexplode(leaders) AS (place, leader)")
+        .selectExpr(
+            *_WINDOW, "landed_until", "place + 1 AS rank", "leader.station", "-leader.fewer AS trips"
+        )
+    )
+
+
+def _clock(counts: DataFrame) -> int:
+    """The latest landing, in whole seconds since 1970."""
+    latest = counts.agg(F.floor(times.epoch_seconds(F.max("landed_at")))).first()[0]
+    return _BEFORE_ALL_TIMES if latest is None else int(latest)
 
 
 def start_station_previews(
@@ -130,19 +159,40 @@ def start_station_previews(
     options: StreamOptions,
     lateness_seconds: int = STATION_LATENESS,
 ) -> StreamingQuery:
-    """Every ten seconds in which files land, publish the ten busiest stations of each open window.
+    """Publish an open window's ten busiest stations after every ten seconds that bring it trips.
 
-    A preview ranks all of a window's trips so far; ``landed_until`` is when the last of them came.
-    A window gets its last preview from the batch in which its deadline passes.
+    A preview ranks all of a window's trips that have landed by ``landed_until``. A backlog gets the
+    previews that it would have had live. Once a line has landed after a window's deadline, the
+    window's ranking is published as ``is_final``, and again if a lagging file still changes it.
     """
-
-    def deliver(leaders: DataFrame, batch: Batch) -> None:
-        numbered = leaders.withColumns(
-            {"preview_no": F.lit(batch.number), "landed_until": F.col("arrived_at")}
+    history, deadline = _count_history(spark, options), _deadline(lateness_seconds)
+    tick = times.window_start(F.col("landed_at"), PREVIEW_SECONDS).alias("tick")
+    clock = None
+
+    def is_open_at(second: int) -> Column:
+        return times.epoch_seconds(deadline) > second
+
+    def closed_windows(second: int) -> int:
+        return (second - lateness_seconds) // rules.STATION_WINDOW
+
+    def preview(batch: Batch) -> None:
+        nonlocal clock
+        before = _clock(history.before(batch)) if clock is None else clock
+        counts = history.extend(batch, _add_up(batch.rows, tick), _WINDOW)
+        clock = max(before, _clock(counts.where("is_new")))
+        previews = _leaders_after_each_tick(counts.where(is_open_at(before)))
+
+        if closed_windows(clock) > closed_windows(before):
+            untouched = history.before(batch).join(counts.where("is_new"), _WINDOW, "left_anti")
+            counts = counts.unionByName(untouched.where(is_open_at(before)), allowMissingColumns=True)
+        finals = _leaders(counts.where(~is_open_at(clock))).withColumn("landed_until", deadline)
+        rankings = previews.withColumn("is_final", F.lit(False)).union(
+            finals.select(*previews.columns, F.lit(True))
         )
-        publish(ranking_messages(numbered, "preview_no", "landed_until"), destination, batch.commit)
+        publish(ranking_messages(rankings, "landed_until", "is_final"), destination, batch.commit)
 
-    return _start_ranking(_landed_trips(spark, source, options), deliver, options, lateness_seconds)
+    trips = _timely_trips(_landed_trips(spark, source, options), lateness_seconds)
+    return runtime.start(trips, preview, options, every_seconds=PREVIEW_SECONDS)
 
 
 def read_previews(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,10 +221,8 @@ def stream_busiest_stations_2h(
     return ranking_table(table).read(spark)
 
 
-def stream_early_station_previews(
-    spark: SparkSession, data_dir: str, batches: int = 4
-) -> DataFrame:
-    """The previews of open windows that are published while the lines land in some ``batches``."""
-    replay, topic = replay_trip_lines(spark, data_dir, batches), scratch_folder(spark, "topic")
+def stream_early_station_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every preview of an open window as the lines land, and each closed window's final ranking."""
+    replay, topic = replay_trip_lines(spark, data_dir), scratch_folder(spark, "topic")
     replay.feed(start_station_previews(spark, replay.source, topic, replay.options))
     return read_previews(spark, topic)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow import rules, schemas
+from kerbflow import filesystem, kafka, rules, schemas
 from kerbflow.functions import messages, times
 from kerbflow.plans.last_week import run_trip_replay
 from kerbflow.sinks.tables import Table
 from kerbflow.sinks.topics import publish, read_published
 from kerbflow.sources.exports import stream_trip_lines, valid_trip_lines
-from kerbflow.sources.warehouse import bike_trips, stream_table, table_path
+from kerbflow.sources.warehouse import bike_trips, is_table, stream_table, table_path
 from kerbflow.streaming import runtime
 from kerbflow.streaming.replay import Replay
 from kerbflow.streaming.runtime import StreamOptions
@@ -20,11 +20,24 @@ from kerbflow.workspace import scratch_folder
 
 _COUNTED_COLUMNS = ("tripduration", "starttime")
 
+# A watermark begins at 1970 and would take anything earlier for late. The clock that closes days
+# is therefore set ahead by the days from the year 0 to 1970.
+_CLOCK_AHEAD_SECONDS = 719_528 * times.DAY
+
 
 def average_duration_table(path: str) -> Table:
     """The table that :func:`start_average_duration` writes."""
     columns = "window_start timestamp_ntz, trips bigint, average_duration double"
-    return Table(path, columns, ("window_start",))
+    return Table(path, columns, ("window_start",), "window_start")
+
+
+def _stream_trips(spark: SparkSession, source: str, options: StreamOptions) -> DataFrame:
+    """Trips from a table or a folder of Parquet files, or else from JSON messages."""
+    if not kafka.parse_address(source):
+        if is_table(source) or is_table(filesystem.first_data_entry(spark, source) or ""):
+            schema = schemas.subset(schemas.BIKE_TRIPS, *_COUNTED_COLUMNS)
+            return stream_table(spark, source, schema, options)
+    return valid_trip_lines(stream_trip_lines(spark, source, options), "tripduration")
 
 
 def start_daily_trip_counts(
@@ -32,13 +45,12 @@ def start_daily_trip_counts(
 ) -> StreamingQuery:
     """Publish each day's number of trips once, when a trip of a later day has been read.
 
-    The source must deliver trips in the order of their starts: those of a closed day are dropped.
+    The source is a table of trips, or a topic or folder of replayed JSON messages. It must deliver
+    trips in the order of their starts: a day that has been published is not counted again.
     """
-    schema = schemas.subset(schemas.BIKE_TRIPS, *_COUNTED_COLUMNS)
-    # A watermark begins at 1970 and would take anything earlier, such as an unset clock, for late.
-    event_time = F.greatest(times.to_instant(F.col("starttime")), F.timestamp_seconds(F.lit(0)))
+    event_time = F.timestamp_seconds(times.epoch_seconds(F.col("starttime")) + _CLOCK_AHEAD_SECONDS)
     days = (
-        rules.timed_trips(stream_table(spark, source, schema, options.files_per_batch))
+        rules.timed_trips(_stream_trips(spark, source, options))
         .withColumn("event_time", event_time)
         .withWatermark("event_time", "0 seconds")
         .groupBy(F.window("event_time", "24 hours"), F.to_date("starttime").alias("day"))
@@ -54,11 +66,11 @@ def start_daily_trip_counts(
 def start_average_duration(
     spark: SparkSession, source: str, table: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep the average duration per ten minutes current from a folder of JSON trip messages.
+    """Keep the average duration per ten minutes current from a topic or folder of JSON trips.
 
     No message is too late, so the state grows by one row per ten minutes of starts.
     """
-    lines = stream_trip_lines(spark, source, options.files_per_batch)
+    lines = stream_trip_lines(spark, source, options)
     trips = valid_trip_lines(lines, "tripduration")
     averages = (
         rules.with_window(trips, "starttime", rules.DURATION_WINDOW)

@@ -1,12 +1,11 @@
 """Sending an archived table through a streaming job in the order in which it arrived."""
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow import filesystem, schemas
+from kerbflow.functions import times
 from kerbflow.sources.warehouse import read_table, table_path
 from kerbflow.streaming.runtime import StreamOptions
 from kerbflow.workspace import scratch_folder
@@ -14,37 +13,41 @@ from kerbflow.workspace import scratch_folder
 LEAST_BATCHES_SETTING = "spark.kerbflow.leastReplayBatches"
 DEFAULT_LEAST_BATCHES = 2
 
-# A large archive is cut into batches of this many of its input splits per core.
-_SPLITS_PER_CORE = 4
+_ROWS_PER_BATCH = 100_000_000
+_CUT_SECONDS = 10
+_FILES_PER_CORE = 4
 
 
 class Replay:
-    """A copy of an archive, cut by the time in column ``arrival`` into batches of equal size.
+    """A copy of an archive, cut by the time in column ``arrival`` into batches of about equal size.
 
-    Start a job on ``source`` with ``options``, and pass it to :meth:`feed`.
+    The cuts fall on multiples of ten seconds and depend only on the rows, not on their files or on
+    the cluster. Start a job on ``source`` with ``options``, and pass it to :meth:`feed`.
     """
 
     def __init__(self, archive: DataFrame, arrival: str, least_batches: int | None = None):
         self._spark = archive.sparkSession
-        splits = max(archive.rdd.getNumPartitions(), 1)
-        cores = self._spark.sparkContext.defaultParallelism
-        tasks = min(max(splits, cores // 2), cores * _SPLITS_PER_CORE)
         configured = int(self._spark.conf.get(LEAST_BATCHES_SETTING, str(DEFAULT_LEAST_BATCHES)))
-        self._batches = max(least_batches or configured, math.ceil(splits / tasks))
+        tick = F.floor(times.epoch_seconds(F.col(arrival)) / _CUT_SECONDS).cast("bigint")
+        cuts = _cuts(archive, tick, least_batches or configured)
+        self._batches = len(cuts) + 1
+
+        cores = self._spark.sparkContext.defaultParallelism
+        splits = archive.rdd.getNumPartitions()
+        files = min(max(splits // self._batches, cores // 2, 1), cores * _FILES_PER_CORE)
         self._copy = scratch_folder(self._spark, "replay")
         self.source = f"{self._copy}/arrived/*.parquet"
+        checkpoint = scratch_folder(self._spark, "checkpoint")
         self.options = StreamOptions(
-            checkpoint=scratch_folder(self._spark, "checkpoint"),
-            trigger_seconds=0,
-            partitions=min(splits, tasks),
-            disorder_seconds=0,
+            checkpoint, trigger_seconds=0, partitions=files, disorder_seconds=0, files_per_batch=0
         )
-        # The input split breaks ties, so that a flood at one instant still spreads over many tasks.
-        in_order = archive.withColumn("_split", F.spark_partition_id()).repartitionByRange(
-            self._batches * tasks, arrival, "_split"
-        )
-        batch = F.floor(F.spark_partition_id() / tasks).alias("batch")
-        in_order.select(*archive.columns, batch).write.parquet(self._copy, partitionBy="batch")
+
+        batch = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut <= tick))
+        # With the input split in it, even a flood of equal rows spreads over many files.
+        file = F.pmod(F.hash(arrival, F.spark_partition_id()), F.lit(files))
+        dealt = archive.withColumn("batch", batch).withColumn("task", F.col("batch") * files + file)
+        dealt = dealt.repartitionById(self._batches * files, "task").drop("task")
+        dealt.write.parquet(self._copy, partitionBy="batch")
         filesystem.make_folder(self._spark, f"{self._copy}/arrived")
 
     def feed(self, query: StreamingQuery) -> None:
@@ -65,15 +68,23 @@ class Replay:
         filesystem.remove(self._spark, self._copy)
 
 
+def _cuts(archive: DataFrame, tick: Column, least_batches: int) -> list[int]:
+    """The first tick of every batch but the first. The window sees one row per tick."""
+    ticks = archive.groupBy(tick.alias("tick")).count().dropna()
+    rows = F.sum("count").over(Window.partitionBy())
+    before = F.sum("count").over(Window.orderBy("tick")) - F.col("count")
+    batches = F.greatest(F.ceil(rows / _ROWS_PER_BATCH), F.lit(least_batches))
+    firsts = ticks.withColumn("batch", F.floor(before * batches / rows)).groupBy("batch").min("tick")
+    return sorted(first for _, first in firsts.collect())[1:]
+
+
 def replay_rides(spark: SparkSession, data_dir: str) -> Replay:
     """The taxi messages of a dataset folder, in the order in which they were published."""
     messages = read_table(spark, table_path(data_dir, "ride_messages"), schemas.RIDE_MESSAGES)
     return Replay(messages, "publish_time")
 
 
-def replay_trip_lines(
-    spark: SparkSession, data_dir: str, least_batches: int | None = None
-) -> Replay:
+def replay_trip_lines(spark: SparkSession, data_dir: str) -> Replay:
     """The exported lines of a dataset folder, in the order in which their files landed."""
     lines = read_table(spark, table_path(data_dir, "trip_lines"), schemas.TRIP_LINES)
-    return Replay(lines, "landed_at", least_batches)
+    return Replay(lines, "landed_at")

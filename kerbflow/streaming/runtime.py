@@ -1,41 +1,38 @@
-"""What all streaming jobs share: options, the arrival clock, and batches that commit once."""
+"""What all streaming jobs share: options, and batches that commit once."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.functions.times import to_instant
 from kerbflow.session import scoped_settings
-from kerbflow.sinks.tables import Table
+from kerbflow.sinks.tables import Table, TableWriter
+from kerbflow.sources.warehouse import Intake
 
 EARLY_RESULT_SECONDS = 5
 
 # A batch without input can close a window, but it has nothing else to write.
-NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 @dataclass(frozen=True)
-class StreamOptions:
-    """How a streaming job runs.
+class StreamOptions(Intake):
+    """How a streaming job runs, besides how much it takes in at once.
 
     Attributes:
         checkpoint: Shared folder for the job's progress. A job resumes from what it finds there.
         drain: Stop when the present backlog is done, rather than wait for more.
         trigger_seconds: The time between batches, if not the job's own.
-        files_per_batch: The most files that one batch takes from a folder.
         partitions: The job's shuffle and state partitions, if not those of the session. The
             number of state partitions is fixed by a checkpoint's first run.
         disorder_seconds: How far the source may deviate from arrival order, as the partitions of a
-            topic do. State is kept for this much longer than the deadlines ask for.
+            topic do. Backfills leave a window to the revenue stream for this much longer.
     """
 
     checkpoint: str
     drain: bool = False
     trigger_seconds: int | None = None
-    files_per_batch: int | None = None
     partitions: int | None = None
     disorder_seconds: int = 60
 
@@ -70,7 +67,7 @@ def start(
     else:
         pause = every_seconds if options.trigger_seconds is None else options.trigger_seconds
         writer = writer.trigger(processingTime=f"{pause} seconds")
-    job_settings = dict(NO_EMPTY_BATCHES) if mode == "update" else {}
+    job_settings = dict(_NO_EMPTY_BATCHES) if mode == "update" else {}
     if options.partitions:
         job_settings["spark.sql.shuffle.partitions"] = str(options.partitions)
     # A query takes a copy of the session as it starts, so the settings stay with this one.
@@ -78,32 +75,25 @@ def start(
         return writer.start(checkpointLocation=options.checkpoint)
 
 
-def keep_current(totals: DataFrame, table: Table, options: StreamOptions) -> StreamingQuery:
-    """Start a streaming aggregation that upserts the totals that each batch changes."""
-    return start(totals, lambda batch: table.write(batch.rows, batch.commit), options, "update")
+def open_table(spark: SparkSession, table: Table) -> TableWriter:
+    """A writer for the one stream that fills a table, with the table as its last run left it."""
+    writer = TableWriter(spark, table)
+    writer.files.undo_unfinished_merge()
+    return writer
 
 
-def on_arrival_clock(
-    stream: DataFrame, arrival: str, delay_seconds: int, name: str, time: Column
-) -> DataFrame:
-    """Add ``time`` as the event-time column ``name``, under a watermark that follows ``arrival``.
-
-    A watermark on event time trusts the senders: one taxi whose clock runs a day ahead would close
-    everyone's windows. Arrival times come from the topic, so the watermark is taken from those, and
-    its mark is handed to the column by which Spark is to expire state.
-    """
-    clocked = stream.withColumn("_clock", to_instant(F.col(arrival)))
-    clocked = clocked.withWatermark("_clock", f"{delay_seconds} seconds")
-    marked = to_instant(time).alias(name, metadata=clocked.schema["_clock"].metadata)
-    return clocked.select(*stream.columns, marked)
+def keep_current(totals: DataFrame, table: Table, options: StreamOptions) -> StreamingQuery:
+    """Start a streaming aggregation that upserts the totals that each batch changes."""
+    writer = open_table(totals.sparkSession, table)
+    return start(totals, lambda batch: writer.write(batch.rows, batch.commit), options, "update")
 
 
-def until_deadline(
-    stream: DataFrame, arrival: str, deadline: Column, options: StreamOptions
-) -> DataFrame:
-    """Keep the rows that arrive before their deadline, and add that as ``expires``.
+def keep_adding(
+    rows: DataFrame, total: Callable[[DataFrame], DataFrame], table: Table, options: StreamOptions
+) -> StreamingQuery:
+    """Start a stream that adds the ``total`` of each batch to a table of totals.
 
-    An aggregation that also groups by ``expires`` forgets each group once its deadline has passed.
+    It has neither state nor watermark, so a row counts however far its file or partition lags.
     """
-    in_time = stream.where(F.col(arrival) < deadline)
-    return on_arrival_clock(in_time, arrival, options.disorder_seconds, "expires", deadline)
+    writer = open_table(rows.sparkSession, table)
+    return start(rows, lambda batch: writer.write(total(batch.rows), batch.commit), options)

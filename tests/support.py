@@ -112,7 +112,7 @@ def land(folder, name, text, landed_at=None):
 
 def published(folder):
     """The messages in a folder, in the order of commits and files."""
-    files = sorted(Path(folder).glob("commit=*/part-*"))
+    files = sorted(Path(folder).glob("[!._]*"))
     return [line for path in files for line in path.read_text(encoding="utf-8").split("\n")[:-1]]
 
 

@@ -194,6 +194,7 @@ def test_a_backfill_replaces_its_windows_whole_and_keeps_the_others(spark, tmp_p
 
     first, second = (3.0, after(0), after(300), 2.0), (1.0, after(300), after(600), 0.0)
     assert backfill("Old") == backfill("Old") == [("Old", *second), ("Old", *first)]
+    assert rows_of(spark.read.parquet(table).select("value")) == [(1.0,), (3.0,)]
     assert backfill("New", until=after(300)) == [("New", *first), ("Old", *second)]
     assert [row.borough for row in revenue.run_revenue_report(spark, table).collect()] == [
         "Old",

@@ -8,12 +8,13 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from kerbflow.operators.duplicates import drop_nearby_copies
+from kerbflow.operators.iteration import iterating_over
 from kerbflow.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from kerbflow.operators.medians import middle_values
 from kerbflow.operators.proximity import join_within
 from kerbflow.operators.sequences import with_next_event, with_previous
 from kerbflow.session import scoped_settings
+from kerbflow.streaming.live_rides import first_copies
 from tests.support import after, assert_same_rows, physical_plan
 
 
@@ -35,9 +36,24 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, join):
 
 
 def test_a_storm_of_copies_shrinks_to_a_few_rows_and_no_key_is_lost(spark):
-    rows = spark.range(30_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS key")
-    keys = Counter(row.key for row in drop_nearby_copies(rows, "key").collect())
-    assert keys == {-1: 3, **{key: 1 for key in range(30_000) if key % 3}}
+    rows = spark.range(30_000, numPartitions=3).selectExpr(
+        "TIMESTAMP_NTZ '2022-03-01' AS ts",
+        "string(if(id % 3 = 0, -1, id)) AS payload",
+        "1D AS meter_increment",
+        "id AS message_id",
+        "ts AS publish_time",
+    )
+    firsts = first_copies(rows)
+    assert "partial_min" in physical_plan(firsts).partition("Exchange")[2]
+    assert "Arrow" not in physical_plan(firsts)
+    keys = Counter(int(row.payload) for row in firsts.collect())
+    assert keys == {-1: 1, **{key: 1 for key in range(30_000) if key % 3}}
+
+
+def test_iterating_leaves_the_callers_settings_alone(spark):
+    with iterating_over(spark.range(5), "id") as links:
+        assert links.sparkSession.conf.get("spark.sql.adaptive.enabled") == "false"
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
 def test_previous_values_cross_block_borders(spark):

@@ -5,11 +5,11 @@ import re
 import pytest
 
 from kerbflow import rules
-from kerbflow.plans import fleet, last_week, ride_geography, rides, station_rankings
+from kerbflow.plans import fleet, last_week, revenue, ride_geography, rides, station_rankings
 from kerbflow.session import scoped_settings
 from kerbflow.sources.rides import valid_reports
 from kerbflow.sources.warehouse import bike_trips, ride_messages, spread
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 
 @pytest.fixture(autouse=True)
@@ -59,3 +59,17 @@ def test_sequences_in_blocks_read_their_input_once(spark, sample_dir, query):
     result = query(spark, sample_dir)
     result.collect()
     assert physical_plan(result).count("FileScan") == 1
+
+
+def test_ordinary_bikes_are_shuffled_once_and_heavy_ones_give_the_same_moves(spark, sample_dir):
+    trips = bike_trips(spark, sample_dir)
+    moves = fleet.relocations(trips)
+    assert physical_plan(moves).count("Exchange") == 1
+    typical = trips.groupBy("bikeid").count().selectExpr("int(median(count))").first()[0]
+    assert_same_rows(fleet.relocations(trips, trips_per_task=typical).collect(), moves.collect())
+
+
+def test_copies_of_a_message_meet_without_their_payload(spark, sample_dir):
+    plan = physical_plan(revenue.double_counted_revenue(spark, sample_dir))
+    above_first_shuffle, _, below = plan.rpartition("Exchange hashpartitioning")
+    assert "payload" not in above_first_shuffle + "".join(below.splitlines()[:2])

@@ -1,11 +1,16 @@
+import time
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from kerbflow import kafka
+from kerbflow import filesystem, kafka
 from kerbflow.sinks import revenue_table
-from kerbflow.sinks.tables import Table
+from kerbflow.sinks.commits import MERGED_AT_FILES
+from kerbflow.sinks.tables import ReloadedTable, Table, TableWriter
 from kerbflow.sinks.topics import publish, read_published
+from kerbflow.streaming.runtime import open_table
 from tests.support import after, published, rows_of
 
 WRITE_ERRORS = (PySparkException, Py4JJavaError)
@@ -41,21 +46,114 @@ def test_the_revenue_table_refuses_nulls_and_keeps_nothing_of_that_write(spark,
     good = {"borough": None, "value": 1.0, "window_start": after(0), "window_end": after(300)}
     columns = "borough string, value double, window_start timestamp_ntz, window_end timestamp_ntz"
     table = str(tmp_path)
+
+    def append(*rows):
+        increments = spark.createDataFrame(rows, columns).withColumn("messages", F.lit(1))
+        revenue_table.IncrementWriter(spark, table).append(increments, "batch")
+
     with pytest.raises(WRITE_ERRORS, match=f"{column} must not be null"):
-        rows = spark.createDataFrame([good, {**good, column: None}], columns)
-        revenue_table.append_increments(rows, table, "batch")
+        append(good, {**good, column: None})
     assert revenue_table.read_revenue(spark, table).isEmpty()
 
-    revenue_table.append_increments(spark.createDataFrame([good], columns), table, "batch")
+    append(good)
     assert rows_of(revenue_table.read_revenue(spark, table)) == [(*good.values(), None)]
 
 
+def test_the_later_upsert_wins_on_a_host_whose_clock_is_behind(spark, tmp_path, monkeypatch):
+    table = Table(str(tmp_path), "name string, amount int", ("name",))
+    table.write(pairs(spark, ("a", 1)))
+    monkeypatch.setattr(time, "time_ns", lambda: 0)
+    table.write(pairs(spark, ("a", 2)))
+    assert rows_of(table.read(spark)) == [("a", 2)]
+
+
+def daily_totals(folder):
+    return Table(str(folder), "at date, amount bigint", ("at",), "at", {"amount": "sum"})
+
+
+def one_on_each_of_two_days(spark):
+    return spark.range(2, numPartitions=1).selectExpr("DATE '2022-03-01' + int(id) AS at", "1 AS amount")
+
+
+def test_files_do_not_pile_up_and_a_day_is_read_from_its_own(spark, tmp_path):
+    table, batches = daily_totals(tmp_path), 2 * MERGED_AT_FILES
+    writer = TableWriter(spark, table)
+    for number in range(batches):
+        writer.write(one_on_each_of_two_days(spark), str(number))
+    assert len([path for path in tmp_path.rglob("[!.]*") if path.is_file()]) < 10
+    day = table.read(spark, ["2022-03-02"])
+    assert [row.amount for row in day.collect()] == [batches]
+    assert {file.split("/")[-2] for file in day.inputFiles()} == {"day=2022-03-02"}
+
+
+def test_a_crash_while_merging_files_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    table, move_file = daily_totals(tmp_path), filesystem.move_file
+    writer = TableWriter(spark, table)
+    many = spark.range(MERGED_AT_FILES, numPartitions=MERGED_AT_FILES)
+    writer.write(many.selectExpr("DATE '2022-03-01' AS at", "1 AS amount"), "first")
+
+    def fail_before_the_merged_file_is_in(spark, location, target):
+        if "/new/" in location:
+            raise OSError("made-up crash")
+        move_file(spark, location, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(filesystem, "move_file", fail_before_the_merged_file_is_in)
+        writer.write(one_on_each_of_two_days(spark), "second")
+    open_table(spark, table).write(one_on_each_of_two_days(spark), "second")
+    assert [amount for _, amount in rows_of(table.read(spark))] == [MERGED_AT_FILES + 1, 1]
+
+
+def test_an_existing_table_that_does_not_fit_is_refused(spark, tmp_path):
+    spark.sql("CREATE TABLE unfit (name string, amount string) USING parquet")
+    pairs(spark, ("a", 1)).write.parquet(f"{tmp_path}/by-name", partitionBy="name")
+    for path, key, reason in [
+        ("table:unfit", (), "no column amount of type int"),
+        ("table:unfit", ("name",), "is not a view"),
+        (f"{tmp_path}/by-name", (), "is partitioned by name"),
+    ]:
+        with pytest.raises(ValueError, match=reason):
+            Table(path, "name string, amount int", key).write(pairs(spark, ("a", 1)))
+
+
+def test_a_catalog_table_with_a_key_shows_its_combined_rows(spark):
+    for _ in range(2):
+        daily_totals("table:combined").write(one_on_each_of_two_days(spark))
+    assert rows_of(spark.sql("SELECT amount FROM combined")) == [(2,), (2,)]
+
+
+def test_an_empty_load_replaces_the_last_one(spark, tmp_path):
+    table = ReloadedTable(str(tmp_path), "name string, amount int")
+    table.write(pairs(spark, ("a", 1)))
+    assert rows_of(table.read(spark)) == [("a", 1)]
+    table.write(pairs(spark))
+    assert table.read(spark).isEmpty()
+
+
 def test_a_folder_gets_each_message_once_as_one_utf8_line(spark, tmp_path):
-    rows = spark.createDataFrame([("Café 🚲",), ("",), ("two\r\nlines",)], "message string")
+    texts = ["Café 🚲", "", "two\r\nlines", "\x1emarked"]
+    rows = spark.createDataFrame(zip(texts), "message string")
     for _ in range(2):
         publish(rows, str(tmp_path), "only")
-    assert published(tmp_path) == ["Café 🚲", "", "two lines"]
-    assert rows_of(read_published(spark, str(tmp_path))) == [("",), ("Café 🚲",), ("two lines",)]
+    assert published(tmp_path) == [*texts[:2], '\x1e["two\\r\\nlines"]', '\x1e["\\u001Emarked"]']
+    assert rows_of(read_published(spark, str(tmp_path))) == sorted(zip(texts))
+
+
+def test_the_console_gets_every_message(spark, capsys):
+    publish(spark.range(50).selectExpr("string(id) AS message"), "console:")
+    assert capsys.readouterr().out.split() == list(map(str, range(50)))
+
+
+@pytest.mark.parametrize(("address", "partitions"), [("trips", 1), ("trips?partitions=3", 3)])
+def test_each_kafka_partition_is_sent_in_order_by_one_task(spark, monkeypatch, address, partitions):
+    sent = []
+    monkeypatch.setattr(kafka.KafkaTopic, "send", lambda _, rows: sent.append(rows))
+    rows = spark.range(300, numPartitions=7).selectExpr("string(id) AS message")
+    publish(rows, f"kafka://a:9092/{address}", in_order=True)
+    records = sent[0].withColumn("task", F.spark_partition_id()).collect()
+    assert {(record.task, record.partition) for record in records} == {(n, n) for n in range(partitions)}
+    in_tasks = [(record.task, int(record.value)) for record in records]
+    assert in_tasks == sorted(in_tasks) and len(set(in_tasks)) == 300
 
 
 def test_a_kafka_address_gets_the_messages_as_utf8_bytes(spark, monkeypatch):

@@ -5,12 +5,14 @@ import logging
 import time
 from dataclasses import replace
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
+from kerbflow import kafka
 from kerbflow.operators.lookup import BROADCAST_LIMIT_SETTING
+from kerbflow.plans.last_week import run_trip_replay
 from kerbflow.plans.revenue import run_revenue_backfill
 from kerbflow.session import scoped_settings
 from kerbflow.sinks.revenue_table import read_revenue
@@ -26,9 +28,8 @@ from kerbflow.streaming import (
     live_trips,
     runtime,
 )
-from kerbflow.streaming.carry_over import CarryOver
-from kerbflow.streaming.replay import Replay, replay_rides
-from kerbflow.streaming.runtime import Batch, StreamOptions
+from kerbflow.streaming.replay import LEAST_BATCHES_SETTING, Replay, replay_rides
+from kerbflow.streaming.runtime import StreamOptions
 from tests.support import (
     after,
     assert_matches_sql,
@@ -43,6 +44,7 @@ from tests.support import (
     sql_rows,
     trip,
     write_feature_collection,
+    write_table,
 )
 
 
@@ -133,8 +135,132 @@ def test_revenue_goes_into_a_catalog_table_that_is_created_if_missing(spark, sit
     assert [row.value for row in read_revenue(spark, table).collect()] == [1.0]
     run(message(2, 20, meter_increment=2))
     assert [row.value for row in read_revenue(spark, table).collect()] == [3.0]
-    assert rows_of(spark.sql("SELECT value FROM borough_revenue")) == [(3.0,)]
-    assert rows_of(spark.sql("SELECT value FROM borough_revenue_commits")) == [(1.0,), (2.0,)]
+    assert rows_of(spark.sql("SELECT value FROM borough_revenue")) == [(1.0,), (2.0,)]
+
+
+@pytest.mark.parametrize("kind", ["new folder", "existing folder", "existing catalog table"])
+def test_a_plain_sum_of_the_table_stays_right_between_streams_and_backfills(spark, site, kind):
+    columns = "borough string, value double, window_start timestamp_ntz, window_end timestamp_ntz"
+    table, existing = site.table, spark.createDataFrame([], columns).write
+    if kind == "existing folder":
+        existing.parquet(table)
+    elif kind == "existing catalog table":
+        existing.saveAsTable("four_columns")
+        table = "table:four_columns"
+
+    def stored():
+        rows = spark.read.parquet(table) if table == site.table else spark.table("four_columns")
+        return sorted(row.value for row in rows.collect())
+
+    run = taxi_job(spark, site, live_revenue.start_borough_revenue, site.shapes, table)
+    run(message(1, 10))
+    deliver(site.source, "ride_messages", [message(2, 20, meter_increment=50)])
+    run_revenue_backfill(spark, site.source, site.shapes, table)
+    run(message(3, 30, meter_increment=7), message(4, 40, 600, meter_increment=100))
+    assert stored() == [1, 57]
+    for _ in range(2):
+        run_revenue_backfill(spark, site.source, site.shapes, table)
+        assert stored() == [1, 57, 100]
+
+
+def test_a_backfill_finishes_the_windows_of_a_retired_stream(spark, site):
+    taxi_job(spark, site, live_revenue.start_borough_revenue, site.shapes, site.table)(message(1, 10))
+    deliver(site.source, "ride_messages", [message(2, 20, meter_increment=50)])
+    whole = run_revenue_backfill(spark, site.source, site.shapes, site.table, open_windows=True)
+    assert [row.value for row in whole.collect()] == [51]
+
+
+def test_early_results_come_every_five_and_previews_every_ten_seconds(spark, site, monkeypatch):
+    triggers, options = [], replace(site.options, drain=False)
+    monkeypatch.setattr(DataStreamWriter, "trigger", lambda w, **how: triggers.append(how) or w)
+    monkeypatch.setattr(DataStreamWriter, "start", lambda *_, **__: None)
+    live_revenue.start_borough_revenue(spark, site.source, site.shapes, site.table, options)
+    live_stations.start_station_previews(spark, site.source, site.topic, options)
+    assert triggers == [{"processingTime": "5 seconds"}, {"processingTime": "10 seconds"}]
+
+
+BEFORE_1970 = -53 * 365 * 86_400
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "figure", "expected"),
+    [
+        (live_revenue.start_sliding_revenue, live_revenue.sliding_table, "sum(messages)", 12),
+        (live_revenue.start_active_rides, live_revenue.active_rides_table, "sum(messages)", 4),
+        (live_revenue.start_revenue_panes, live_revenue.pane_table, "sum(running_value)", 5),
+        (live_rides.start_deduplication, live_rides.unique_message_table, "count(*)", 4),
+        (live_rides.start_ride_sessions, live_rides.session_table, "sum(messages * messages)", 6),
+        (live_rides.start_ride_matching, live_rides.match_table, "count(*) + count(dropoff_time)", 4),
+    ],
+)
+def test_a_lagging_file_and_times_before_1970_lose_no_message(spark, site, start, table, figure, expected):
+    def report(ts, status="pickup"):
+        return message(ts, ts, ride_id="r", ride_status=status)
+
+    for messages in ([report(BEFORE_1970), report(0)], [report(200_000)], [report(20, "dropoff")]):
+        deliver(site.source, "ride_messages", messages)
+    site.options = replace(site.options, files_per_batch=1)
+    shapes = [site.shapes] if start.__module__ == live_revenue.__name__ else []
+    taxi_job(spark, site, start, *shapes, site.table)()
+    assert table(site.table).read(spark).selectExpr(figure).first()[0] == expected
+
+
+def test_a_lagging_file_and_times_before_1970_lose_no_trip_from_the_rankings(spark, site):
+    old = trip_lines(("10:00", "old")).replace("2016", "1969")
+    arrivals = [(old, "1969-02-20"), (trip_lines(("10:00", "new")), "2016-02-20"), (old, "1969-02-20")]
+    source = f"{site.source}/lines.parquet"
+    for number, (line, day) in enumerate(arrivals):
+        write_table(f"{source}/{number}", "trip_lines", [{"line": line, "landed_at": at(f"{day}T11:00")}])
+        start = live_stations.start_busiest_stations
+        start(spark, source, site.table, site.topic, site.options).awaitTermination()
+    ranking = live_stations.ranking_table(site.table).read(spark)
+    assert rows_of(ranking.select("station", "trips")) == [("new", 1), ("old", 2)]
+
+
+def test_days_before_1970_are_closed_like_any_other(spark, site):
+    deliver(site.source, "bike_trips", [trip(f"1969-12-{day}T10:00") for day in (29, 30, 31)])
+    start = live_trips.start_daily_trip_counts
+    start(spark, site.source, site.topic, site.options).awaitTermination()
+    assert sorted(published(site.topic)) == ['["1969-12-29", 1]', '["1969-12-30", 1]']
+
+
+@pytest.mark.parametrize("through_kafka", [False, True])
+def test_both_trip_streams_take_the_replayed_messages(spark, site, monkeypatch, through_kafka):
+    trips = [trip("2016-03-01T10:00", 60), trip("2016-03-01T10:01", 120), trip("2016-03-02T10:00")]
+    archive = write_table(f"{site.shapes}.parquet", "bike_trips", trips)
+    run_trip_replay(spark, archive, site.source, at("2022-03-04"))
+
+    def records_in_the_folder(topic, spark, records_per_batch):
+        assert topic.source_options(records_per_batch)["maxOffsetsPerTrigger"] == "10000000"
+        place = "'t' AS topic", "0 AS partition", "0L AS offset", "timestamp_seconds(0) AS timestamp"
+        return spark.readStream.text(site.source).selectExpr("binary(value) AS value", *place)
+
+    monkeypatch.setattr(kafka.KafkaTopic, "subscribe", records_in_the_folder)
+    source = "kafka://a:9092/t" if through_kafka else site.source
+    other_options = replace(site.options, checkpoint=f"{site.options.checkpoint}-2")
+    live_trips.start_daily_trip_counts(spark, source, site.topic, site.options).awaitTermination()
+    live_trips.start_average_duration(spark, source, site.table, other_options).awaitTermination()
+    assert published(site.topic) == ['["2016-03-01", 2]']
+    averages = live_trips.average_duration_table(site.table).read(spark)
+    assert [row[1:] for row in rows_of(averages)] == [(2, 90), (1, 600)]
+
+
+def test_the_deduplicated_table_feeds_the_revenue_jobs_with_the_right_lateness(spark, site):
+    def from_unique(start, name):
+        options = replace(site.options, checkpoint=f"{site.topic}/{name}-checkpoint")
+        start(spark, site.table, site.shapes, f"{site.topic}/{name}", options).awaitTermination()
+        return spark.read.parquet(f"{site.topic}/{name}").select("value")
+
+    run = taxi_job(spark, site, live_rides.start_deduplication, site.table)
+    run(message(3, 0, 700), message(1, 0, 1), message(2, 0, 2), message(4, 1, 600, meter_increment=9))
+    assert rows_of(from_unique(live_revenue.start_borough_revenue, "windows")) == [(1.0,)]
+    assert rows_of(from_unique(live_revenue.start_sliding_revenue, "sliding")) == [(1.0,)] * 3
+
+
+def test_a_source_without_arrival_times_is_refused(spark, site):
+    run = taxi_job(spark, site, live_revenue.start_sliding_revenue, site.shapes, site.table)
+    with pytest.raises(StreamingQueryException, match="without publish_time"):
+        run({**message(1, 0), "publish_time": None})
 
 
 def test_a_running_job_reports_a_window_before_it_has_ended(spark, site):
@@ -207,7 +333,7 @@ def test_a_stateful_job_can_be_tried_out_on_the_console(spark, site):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
-def test_a_fast_clock_closes_no_window_but_arrivals_do(spark, site):
+def test_a_fast_clock_closes_no_window_and_no_state_is_kept(spark, site):
     run = taxi_job(spark, site, live_revenue.start_active_rides, site.shapes, site.table)
     site.options = replace(site.options, files_per_batch=1)
     arrivals = [(0, 1), (900_000, 2), (1, 3), (2, 599), (600, 600), (601, 601)]
@@ -220,8 +346,7 @@ def test_a_fast_clock_closes_no_window_but_arrivals_do(spark, site):
         (after(600), 2),
         (after(900_000), 1),
     ]
-    state = [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress]
-    assert state == [1, 2, 2, 2, 3, 2]
+    assert not any(progress.stateOperators for progress in query.recentProgress)
 
 
 def test_copies_are_removed_across_batches_and_crashes(spark, site, crash):
@@ -251,7 +376,7 @@ def test_a_late_message_joins_two_sessions(spark, site, crash):
     run = taxi_job(spark, site, live_rides.start_ride_sessions, site.table)
 
     def sessions():
-        return rows_of(live_rides.read_sessions(spark, site.table, site.options.checkpoint))
+        return rows_of(live_rides.read_sessions(spark, site.table))
 
     run(message(1, 0, ride_id="r"), message(2, 600, ride_id="r"))
     assert len(sessions()) == 2
@@ -260,7 +385,6 @@ def test_a_late_message_joins_two_sessions(spark, site, crash):
     joined = ("r", after(0), after(600), 3, 3.0)
     still_open = ("r", after(1500), after(1500), 1, 1.0)
     assert sessions() == [joined, still_open]
-    assert rows_of(live_rides.session_table(site.table).read(spark)) == [joined]
 
 
 def test_pickups_get_their_first_dropoff_whichever_comes_first(spark, site, crash):
@@ -280,8 +404,8 @@ def test_pickups_get_their_first_dropoff_whichever_comes_first(spark, site, cras
         ("c", after(0), after(7200), 5.0),
         ("d", after(902), None, None),
     ]
-    carried = spark.read.parquet(f"{site.options.checkpoint}/carry-over/commit=3")
-    assert {row.ride_id for row in carried.collect()} == {"c", "d", "x"}
+    written = live_rides.match_table(site.table).history(spark).groupBy("ride_id").count()
+    assert rows_of(written) == [("a", 3), ("b", 1), ("c", 2), ("d", 1)]
 
 
 def test_a_day_is_published_once_when_a_later_trip_is_counted(spark, site, crash):
@@ -313,24 +437,34 @@ def test_a_station_climbs_into_the_ranking_with_all_its_trips(spark, site, crash
     assert leaders == [(0, "a"), (1, "k")]
 
 
-def test_previews_cover_the_open_windows_with_their_totals_so_far(spark, site):
-    land(site.source, "a", trip_lines(("10:00", "a")), "2016-02-20T10:30")
-    land(site.source, "b", trip_lines(("11:00", "a"), ("12:00", "b")), "2016-02-20T12:30")
-    land(site.source, "c", trip_lines(("13:00", "b")), "2016-02-20T14:00")
-    land(site.source, "d", trip_lines(("13:00", "b")), "2016-02-20T14:10")
-    options = replace(site.options, files_per_batch=1)
-    live_stations.start_station_previews(spark, site.source, site.topic, options).awaitTermination()
+def test_previews_cover_the_open_windows_with_their_totals_so_far(spark, site, crash):
+    def run(landed_at, *trips):
+        land(site.source, landed_at.replace(":", ""), trip_lines(*trips), f"2016-02-20T{landed_at}")
+        start = live_stations.start_station_previews
+        start(spark, site.source, site.topic, site.options).awaitTermination()
+
+    land(site.source, "first", trip_lines(("10:00", "a")), "2016-02-20T10:30")
+    run("12:30", ("11:00", "a"), ("12:00", "b"))
+    crash(run, "14:00", ("13:00", "b"))
+    run("13:00", ("10:00", "a"))
     previews = live_stations.read_previews(spark, site.topic)
-    expected = [(0, "a", 1), (1, "a", 2), (1, "b", 1), (2, "a", 2), (2, "b", 2), (3, "b", 3)]
-    assert rows_of(previews.select("preview_no", "station", "trips")) == expected
+    assert rows_of(previews.selectExpr("station", "trips", "is_final", "hour(landed_until)")) == [
+        ("a", 1, False, 10),
+        ("a", 2, False, 12),
+        ("a", 2, True, 14),
+        ("a", 3, True, 14),
+        ("b", 1, False, 12),
+        ("b", 2, False, 14),
+    ]
 
 
-def test_each_windows_last_preview_is_its_final_ranking(spark, data_dir):
-    previews = live_stations.stream_early_station_previews(spark, data_dir)
-    last = previews.selectExpr("*", "max(preview_no) OVER (PARTITION BY window_start) AS last_no")
-    final = last.where("preview_no = last_no").select("window_start", "rank", "station", "trips")
-    assert_matches_sql(final, data_dir, live_stations_sql.FINAL_RANKINGS)
-    assert previews.count() > final.count()
+@pytest.mark.parametrize(("batches", "split_bytes"), [("2", "128m"), ("3", "32k")])
+def test_previews_match_their_statement_in_any_batches(spark, data_dir, batches, split_bytes):
+    settings = {LEAST_BATCHES_SETTING: batches, "spark.sql.files.maxPartitionBytes": split_bytes}
+    with scoped_settings(spark, settings):
+        previews = live_stations.stream_early_station_previews(spark, data_dir)
+    assert_matches_sql(previews, data_dir, live_stations_sql.PREVIEWS)
+    assert previews.where("NOT is_final AND landed_until >= window_end + INTERVAL 2 HOURS").isEmpty()
 
 
 def test_merging_counts_no_file_twice(spark, site, crash):
@@ -375,16 +509,6 @@ def test_a_file_load_skips_what_it_has_loaded(spark, site, start, tables, layout
     assert set_aside == list(zip("ab", faults.split(), "7["))
 
 
-def test_a_run_clears_out_only_the_carried_batches_that_it_wrote(spark, site):
-    rows = spark.sql("SELECT 1 AS n, localtimestamp() AS arrived_at, arrived_at AS expires_at")
-    for numbers in (range(2), range(1, 14)):
-        carry_over = CarryOver(site.options, "n int")
-        for number in numbers:
-            carry_over.save(Batch(rows, number, "unused"), rows)
-    kept = {path.name for path in Path(site.options.checkpoint, "carry-over").iterdir()}
-    assert kept == {f"commit={number}" for number in (0, 1, *range(4, 14))}
-
-
 def test_a_replay_delivers_every_row_in_order_of_arrival(spark, sample_dir):
     archive, batches = ride_messages(spark, sample_dir).repartition(3), []
     replay = Replay(archive, "publish_time", least_batches=4)
