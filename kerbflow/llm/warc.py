@@ -26,6 +26,7 @@ SPANS = "file string, offset long, length long, record_id string, sha256 string"
 
 _SPAN_TYPES = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string()]
 _PLAIN_START, _GZIP_START, _BLANK_LINE = b"WARC/", b"\x1f\x8b\x08", b"\r\n\r\n"
+_VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r\n")
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,18})[ \t]*\r?$")
 _RECORD_ID = re.compile(rb"(?im)^warc-record-id:[ \t]*(\S+)")
 _LONGEST_HEADER = 1 << 18
@@ -99,7 +100,7 @@ def _plain_record(stream: io.BufferedReader, start: int, size: int) -> tuple[int
     header_end = _find(stream, _BLANK_LINE, start, min(start + _LONGEST_HEADER, size))
     header = b"".join(_pieces(stream, start, header_end))
     declared = _CONTENT_LENGTH.search(header)
-    if not header.startswith(_PLAIN_START) or not declared:
+    if not _VERSION_LINE.match(header) or not declared:
         return None
     block_end = header_end + len(_BLANK_LINE) + int(declared[1])
     end = block_end + len(_BLANK_LINE)
@@ -117,6 +118,6 @@ def _gzip_record(stream: io.BufferedReader, start: int, size: int) -> tuple[int,
             return None
         end += len(piece) - len(inflater.unused_data)
         if inflater.eof:
-            is_record = opening.startswith(_PLAIN_START)
+            is_record = _VERSION_LINE.match(opening)
             return (end, opening.partition(_BLANK_LINE)[0]) if is_record else None
     return None
