@@ -138,7 +138,8 @@ def link_tile(rows: pa.Table, similarity: Similarity) -> pa.Table:
     tile = _Tile(rows["text"].combine_chunks(), rows["listed"].combine_chunks(), similarity)
     components = known.copy()
     for document in np.flatnonzero(seeks)[np.argsort(ids[seeks])]:
-        eligible = offered & (settled | (ids > ids[document])) & (components != components[document])
+        is_apart = components != components[document]
+        eligible = offered & is_apart & (settled | (ids > ids[document]))
         if eligible.any() and len(near := tile.near(document, eligible)):
             joined = np.append(components[near], components[document])
             components[np.isin(components, joined)] = joined.min()

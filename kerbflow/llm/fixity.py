@@ -47,9 +47,9 @@ def merkle_trees(spans: DataFrame) -> DataFrame:
 def audit_replica(spark: SparkSession, primary_manifest: str, replica_manifest: str) -> DataFrame:
     """One row for each record in which two replicas differ; none if they agree.
 
-    The ``finding`` is ``altered`` (other bytes at that offset), ``moved`` (the same bytes at another
-    offset), ``missing`` or ``unexpected``. With it come ``file``, ``record_id``, and ``offset``,
-    ``length`` and ``sha256`` on both sides, prefixed by ``primary_`` and ``replica_``.
+    The ``finding`` is ``altered`` (other bytes at that offset), ``moved`` (the same bytes at
+    another offset), ``missing`` or ``unexpected``. With it come ``file``, ``record_id``, and
+    ``offset``, ``length`` and ``sha256`` on both sides, prefixed by ``primary_`` and ``replica_``.
     """
 
     def both(table: str, schema: str) -> DataFrame:

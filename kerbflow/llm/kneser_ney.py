@@ -8,8 +8,8 @@ back off to that pool::
     P(w | h, class) = own(h, w) + rest(h) * (shared(h, w) + shared_rest(h) * P(w | class))
 
 A pooled n-gram is about as likely under either model, so topic, language and chance cancel out of
-their ratio. The word order has the same form. It backs off to the word's *stem*, its longest typical
-beginning, through which rare and unseen forms of a word share their evidence.
+their ratio. The word order has the same form. It backs off to the word's *stem*, its longest
+typical beginning, through which rare and unseen forms of a word share their evidence.
 """
 
 from dataclasses import dataclass
@@ -89,7 +89,7 @@ class ClassModels:
 
 
 def fit_class_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
-    """Count the whole ``text`` of all examples by their ``label``, 0 or 1, and smooth the counts."""
+    """Count the whole ``text`` of all examples by ``label``, 0 or 1, and smooth the counts."""
     counted = (_most_frequent(order, smoothing.max_entries) for order in _count(examples))
     (pairs, pair_totals), (words, word_totals), (stems, _) = counted
     history = pd.Index(words["key"]).get_indexer((pairs["key"].to_numpy() >> 32) & _WORD_MASK)
@@ -112,9 +112,10 @@ def fit_class_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) ->
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased words and ends as 32-bit hashes, their first bytes, and their number in each text."""
+    """Lower-cased words and ends as 32-bit hashes, their first bytes, and their number per text."""
     words = Words(pc.utf8_lower(texts))
-    tokens, heads = (words.with_ends(v).view(np.int64) for v in (words.hashes() >> 32, words.heads()))
+    tokens = words.with_ends(words.hashes() >> 32).view(np.int64)
+    heads = words.with_ends(words.heads()).view(np.int64)
     return tokens, heads, words.counts + 1
 
 
@@ -211,7 +212,11 @@ def _is_typical(ngrams: pd.DataFrame, totals: pd.DataFrame, smoothing: Smoothing
 
 
 def _smooth(
-    ngrams: pd.DataFrame, is_own: np.ndarray, context: np.ndarray, sizes: np.ndarray, discount: float
+    ngrams: pd.DataFrame,
+    is_own: np.ndarray,
+    context: np.ndarray,
+    sizes: np.ndarray,
+    discount: float,
 ) -> _Order:
     """One order of both models; ``sizes`` holds the total count of each context in each class."""
 

@@ -1,13 +1,13 @@
 """Language identification by compression.
 
 Each language gets a zstandard raw-content dictionary of its most common words. A text is compressed
-with every dictionary, and the smallest result names its language. Texts are lower-cased, stripped of
-ASCII digits and punctuation, and compressed in segments, so that the end of a long text weighs as
-much as its start.
+with every dictionary, and the smallest result names its language. Texts are lower-cased, stripped
+of ASCII digits and punctuation, and compressed in segments, so that the end of a long text weighs
+as much as its start.
 
-A text that is null or has no letter is ``und``, as is every text if nothing was learned. Equal sizes
-go to the first language in code point order, and are rejected. Repeated rows get equal results.
-Examples without language or words are ignored. An empty table gives an empty result.
+A text that is null or has no letter is ``und``, as is every text if nothing was learned. Equal
+sizes go to the first language in code point order, and are rejected. Repeated rows get equal
+results. Examples without language or words are ignored. An empty table gives an empty result.
 """
 
 import math
@@ -73,8 +73,8 @@ def identify_languages(
     """For every row: ``doc_id``, the ``closest`` language, a ``score`` and the ``language``.
 
     The score is m / (m + sqrt(s)), for a compressed size s and a margin m over the runner-up, since
-    chance differences grow with the root of the size. With a score below ``least_score`` the closest
-    language is rejected, and ``language`` is ``und``.
+    chance differences grow with the root of the size. With a score below ``least_score`` the
+    closest language is rejected, and ``language`` is ``und``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
     texts = docs.select(doc_id(), text_or_empty())
@@ -111,7 +111,8 @@ def _identify(batches: Batches, dictionaries: Broadcast) -> Batches:
         if not compressors or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         content = b" %b " % _simplified(text)
-        segments = [content[at : at + _SEGMENT_BYTES] for at in range(0, len(content), _SEGMENT_BYTES)]
+        starts = range(0, len(content), _SEGMENT_BYTES)
+        segments = [content[start : start + _SEGMENT_BYTES] for start in starts]
 
         def size_by(compressor: zstandard.ZstdCompressor) -> int:
             return sum(map(len, map(compressor.compress, segments)))

@@ -7,9 +7,10 @@ maximisation on held-out counts: each training document in turn is deleted from
 predicted by the rest. Tokens with nearly the same estimates are tallied together, so one pass over
 the corpus gives a small table on which all iterations run.
 
-Tokens are the words, lower-cased from A to Z, and one end. A null or empty text is just the end, and
-texts of any length count whole. Repeated rows all count and get equal scores, and a null ``doc_id``
-is carried through. Without training rows every score is 0. An empty table gives an empty result.
+Tokens are the words, lower-cased from A to Z, and one end. A null or empty text is just the end,
+and texts of any length count whole. Repeated rows all count and get equal scores, and a null
+``doc_id`` is carried through. Without training rows every score is 0. An empty table gives an empty
+result.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ SCORES = (
     "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
 
+_CELLS = "cell long, tokens long"
 _OCTAVES = 64
 _STEPS_PER_OCTAVE = 2
 _ZERO_STEP = 255
@@ -49,20 +51,23 @@ class DeletedInterpolation:
     """A model of ``order`` 1 to 3, learned from all rows of ``docs`` for which ``trains`` is true.
 
     ``weights[k, b]`` are the weights, from the uniform distribution up, for tokens with ``k`` known
-    contexts of which the longest was seen about 2^b times. ``chunk_tokens`` bounds what a task holds
-    at once and does not change the result.
+    contexts of which the longest was seen about 2^b times. ``chunk_tokens`` bounds what a task
+    holds at once and does not change the result.
     """
 
-    def __init__(self, docs: DataFrame, trains: Column, order: int = 2, chunk_tokens: int = 1_500_000):
+    def __init__(
+        self, docs: DataFrame, trains: Column, order: int = 2, chunk_tokens: int = 1_500_000
+    ):
         if not 1 <= order <= 3:
             raise ValueError("order must be 1, 2 or 3")
         rows = docs.select(doc_id(), trains.eqNullSafe(True).alias("trains"), text_or_empty())
         self._corpus = corpus = CountedCorpus(rows, order, chunk_tokens)
         self._totals = _Totals(corpus.train_tokens, corpus.train_documents, corpus.vocabulary_size)
         with releasing_shuffles(docs.sparkSession):
-            cells = corpus.map_chunks(partial(_tally, totals=self._totals), "cell long, tokens long")
+            cells = corpus.map_chunks(partial(_tally, totals=self._totals), _CELLS)
             tally = cells.groupBy("cell").sum("tokens").toArrow().sort_by("cell")
-        self.weights = _learn_weights(*(c.to_numpy() for c in tally), order, self._totals.vocabulary)
+        cells, tokens = (column.to_numpy() for column in tally)
+        self.weights = _learn_weights(cells, tokens, order, corpus.vocabulary_size)
 
     def scores(self) -> DataFrame:
         """``SCORES`` for every row, held out or not.
@@ -85,7 +90,8 @@ def _estimates(
 
     A context occurs as often as the next shorter n-gram at the token before, or once per document.
     """
-    contexts = np.stack([tokens, *(preceding(shorter, lengths, documents) for shorter in counts[:-1])])
+    longer = [preceding(shorter, lengths, documents) for shorter in counts[:-1]]
+    contexts = np.stack([tokens, *longer])
     known = np.count_nonzero(contexts > 0, axis=0)
     longest = np.maximum(np.take_along_axis(contexts, known[None] - 1, axis=0)[0], 1)
     return np.stack(counts) / np.maximum(contexts, 1), known * _OCTAVES + np.frexp(longest)[1] - 1
@@ -98,7 +104,8 @@ def _tally(chunk: Chunk, totals: _Totals) -> pa.Table:
         document = np.repeat(np.arange(len(part.lengths)), part.lengths)
         elsewhere = []
         for ngrams, counts in zip(part.ngrams, part.counts):
-            _, places, own = np.unique(document << 32 | ngrams, return_inverse=True, return_counts=True)
+            in_document = document << 32 | ngrams
+            _, places, own = np.unique(in_document, return_inverse=True, return_counts=True)
             elsewhere.append(counts.astype(np.int64) - own[places])
         other_tokens = totals.tokens - part.lengths[document]
         estimates, cells = _estimates(elsewhere, part.lengths, other_tokens, totals.documents - 1)
@@ -110,7 +117,9 @@ def _tally(chunk: Chunk, totals: _Totals) -> pa.Table:
     return pa.table({"cell": cells, "tokens": tokens})
 
 
-def _learn_weights(cells: np.ndarray, tokens: np.ndarray, order: int, vocabulary: int) -> np.ndarray:
+def _learn_weights(
+    cells: np.ndarray, tokens: np.ndarray, order: int, vocabulary: int
+) -> np.ndarray:
     """Fit weights for each number of known contexts, and refine them for each bucket."""
     steps = (cells >> 8 * np.arange(order - 1, -1, -1)[:, None]) & 0xFF
     estimates = np.where(steps == _ZERO_STEP, 0, 0.5 ** (steps / _STEPS_PER_OCTAVE))

@@ -140,7 +140,7 @@ def _copies(sized: DataFrame, mixture: Mixture) -> DataFrame:
 
     band_totals = ranked.groupBy("source_key", "band").agg(F.sum(words).alias("total"))
     running = F.sum("total").over(Window.partitionBy("source_key").orderBy("band"))
-    band_starts = band_totals.select("source_key", "band", (running - F.col("total")).alias("start"))
+    band_starts = band_totals.withColumn("start", running - F.col("total")).drop("total")
     in_band = Window.partitionBy("source_key", "band").orderBy("rank", *_IDENTITY)
     midpoint = F.col("start") + F.sum(words).over(in_band) - words / 2
     is_sampled = (words > 0) & (midpoint < F.col("to_sample"))

@@ -23,7 +23,7 @@ TRAINING_MIXTURE = Mixture(weights=(5, 2, 1), volume=1.0, max_copies=3)
 
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates at 85% similarity, and whether it is the one kept."""
+    """Each document's group of near duplicates at 85% similarity, and whether it is kept."""
     return near_duplicates(documents(spark, data_dir), Similarity(percent=85))
 
 

@@ -37,7 +37,7 @@ class ToxicityModel:
     slope: float = 1.0
 
     def likelihoods(self, text: Column) -> Column:
-        """A struct of the ``ordinary`` and ``toxic`` log-likelihood per token, and the ``words``."""
+        """A struct of the ``ordinary`` and ``toxic`` log-likelihood per token, and of ``words``."""
         models = self.models
 
         @F.arrow_udf(_LIKELIHOODS)

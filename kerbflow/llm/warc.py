@@ -2,7 +2,8 @@
 
 Files named ``*.warc`` or, with one gzip member per record, ``*.warc.gz`` are streamed through
 ``pyarrow.fs``, so neither a file nor a record has to fit in memory. Bytes that do not parse form a
-span without ``record_id`` up to the next record that does. Every byte thus lies in exactly one span.
+span without ``record_id`` up to the next record that does. Every byte thus lies in exactly one
+span.
 """
 
 import hashlib
@@ -49,7 +50,8 @@ def _scan_files(batches: Batches, folder: str) -> Batches:
     for location in (name for batch in batches for name in batch["file_path"].to_pylist()):
         system, path = FileSystem.from_uri(quote(location, safe=string.printable))
         name = path.removeprefix(root).lstrip("/")
-        form = (_GZIP_START, _gzip_record) if name.endswith(".gz") else (_PLAIN_START, _plain_record)
+        is_zipped = name.endswith(".gz")
+        form = (_GZIP_START, _gzip_record) if is_zipped else (_PLAIN_START, _plain_record)
         with system.open_input_file(path) as source:
             found = _spans(io.BufferedReader(source, _BUFFER_BYTES), source.size(), *form)
             for rows in batched(((name, *span) for span in found), 10_000):

@@ -34,7 +34,8 @@ def lowered(text):
 
 def prose(chance, count, syllables="ka lo mi nu re sa ti vo".split()):
     """Invented words, of which the short ones are common."""
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(count))
+    words = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(count))
+    return " ".join(words)
 
 
 LONG_TEXT = prose(random.Random(1), 250_000)
@@ -73,7 +74,11 @@ def with_clashing_columns(docs):
 
 def plain_encoder(vocabulary):
     tokenizer = Tokenizer.from_str(vocabulary.definition)
-    return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, vocabulary.end_id]
+
+    def encode(text):
+        return [*tokenizer.encode(text or "", add_special_tokens=False).ids, vocabulary.end_id]
+
+    return encode
 
 
 def ids_in(binary):

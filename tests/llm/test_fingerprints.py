@@ -37,7 +37,8 @@ def test_fingerprints_equal_a_plain_version(spark, minhash):
     probes = spark.range(minhash.bins).selectExpr("hash(int(id))", "hash(int(id), 1)").collect()
     rows = spark.createDataFrame(zip(texts), "text string")
     result = rows.select(as_hex(minhash.fingerprint(F.col("text"))))
-    assert [row[0] for row in result.collect()] == [plain_fingerprint(t, minhash, probes) for t in texts]
+    expected = [plain_fingerprint(text, minhash, probes) for text in texts]
+    assert [row[0] for row in result.collect()] == expected
     assert not any(step in physical_plan(result) for step in ("EvalPython", "Exchange"))
 
 

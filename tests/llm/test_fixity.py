@@ -14,7 +14,8 @@ from tests.support import assert_same_rows
 
 def record(name, block):
     identity = f"WARC-Record-ID: <{name}>\r\n" if name else ""
-    return f"WARC/1.1\r\n{identity}content-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    header = f"WARC/1.1\r\n{identity}content-length: {len(block)}"
+    return b"\r\n\r\n".join([header.encode(), block, b""])
 
 
 def records(prefix, count):
@@ -81,7 +82,7 @@ def test_each_kind_of_damage_is_located_and_only_its_branches_differ(spark, tmp_
         return sum(map(len, parts[:number]))
 
     assert_same_rows(
-        findings.select("file", "record_id", "finding", "primary_offset", "replica_offset").collect(),
+        findings.select(*findings.columns[:3], "primary_offset", "replica_offset").collect(),
         [
             ("a.warc", "<a700>", "altered", start(a, 700), start(a, 700)),
             ("b.warc.gz", "<b0>", "altered", 0, 0),

@@ -19,7 +19,10 @@ SYLLABLES = {
 def texts(seed, count):
     chance = random.Random(seed)
     languages = chance.choices(list(SYLLABLES), [8, 2, 1], k=count)
-    return [(n, prose(chance, chance.randint(30, 200), SYLLABLES[l]), l) for n, l in enumerate(languages)]
+    return [
+        (number, prose(chance, chance.randint(30, 200), SYLLABLES[language]), language)
+        for number, language in enumerate(languages)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +70,8 @@ def test_empty_tables_teach_and_give_nothing(odd_docs, no_docs, dictionaries):
 
 
 def test_a_sample_bounds_large_groups_and_keeps_small_ones_whole(spark):
-    rows = spark.range(9_000).selectExpr("id", "CASE WHEN id < 7 THEN 'a' WHEN id > 9 THEN 'b' END AS k")
+    group = "CASE WHEN id < 7 THEN 'a' WHEN id > 9 THEN 'b' END AS k"
+    rows = spark.range(9_000).selectExpr("id", group)
     sample = bounded_sample(rows, "k", 100).collect()
     assert sorted(row.k for row in sample) == ["a"] * 7 + ["b"] * 100
     assert_same_rows(bounded_sample(rows.repartition(5), "k", 100).collect(), sample)

@@ -21,7 +21,8 @@ def ngrams(text, order):
 class Counts:
     def __init__(self, texts, order):
         self.order = order
-        self.grams = Counter(gram for text in texts for token in ngrams(text, order) for gram in token)
+        tokens = (token for text in texts for token in ngrams(text, order))
+        self.grams = Counter(gram for token in tokens for gram in token)
         self.contexts = Counter()
         for gram, count in self.grams.items():
             self.contexts[gram[:-1]] += count
@@ -36,7 +37,8 @@ class Counts:
             yield (len(known), known[-1].bit_length() - 1), [1 / (self.vocabulary + 1), *ratios]
 
     def row(self, doc_id, text, weights):
-        alone, total = [self.grams[grams[0]] for grams in ngrams(text, self.order)], self.contexts[()]
+        alone = [self.grams[grams[0]] for grams in ngrams(text, self.order)]
+        total = self.contexts[()]
         base = math.fsum(math.log10((count + 1) / (total + self.vocabulary + 1)) for count in alone)
         score = math.fsum(math.log10(weights[bucket] @ p) for bucket, p in self.estimates(text))
         return doc_id, len(alone), sum(map(bool, alone)), total, base, score
@@ -46,7 +48,7 @@ def phrases_corpus():
     chance = random.Random(1)
     phrases = [prose(chance, 3) for _ in range(30)]
     return [
-        (n, " ".join(chance.choice([*phrases, prose(chance, 2)]) for _ in range(chance.randrange(25))))
+        (n, " ".join(chance.choices([*phrases, prose(chance, 2)], k=chance.randrange(25))))
         for n in range(120)
     ]
 
@@ -68,7 +70,9 @@ def test_the_weights_best_predict_each_document_from_the_others(spark):
     texts = [text for _, text in phrases_corpus()]
     weights = DeletedInterpolation(corpus(spark, list(enumerate(texts))), F.lit(True)).weights
     deleted = [
-        token for n, text in enumerate(texts) for token in Counts(texts[:n] + texts[n + 1 :], 2).estimates(text)
+        token
+        for n, text in enumerate(texts)
+        for token in Counts(texts[:n] + texts[n + 1 :], 2).estimates(text)
     ]
     common = [bucket for bucket, count in Counter(b for b, _ in deleted).items() if count > 200]
     assert len(common) > 1
@@ -82,7 +86,8 @@ def test_the_weights_best_predict_each_document_from_the_others(spark):
 def test_odd_rows_are_counted_and_scored(odd_docs):
     model = DeletedInterpolation(odd_docs, F.col("doc_id") != 6)
     counts = Counts([row[1] for row in ODD_ROWS if row[0] not in (6, None)], 2)
-    assert_same_rows(model.scores().collect(), [counts.row(*row[:2], model.weights) for row in ODD_ROWS])
+    expected = [counts.row(*row[:2], model.weights) for row in ODD_ROWS]
+    assert_same_rows(model.scores().collect(), expected)
 
 
 def test_without_training_rows_every_score_is_zero(spark, no_docs):

@@ -34,7 +34,11 @@ def uneven_corpus():
 
 @pytest.mark.parametrize(
     "mixture",
-    [Mixture((5, 2, 1)), Mixture({"a": 1, "b": 3, None: 0.5, "absent": 9}, 0.6), Mixture((1,), 9.0, 2)],
+    [
+        Mixture((5, 2, 1)),
+        Mixture({"a": 1, "b": 3, None: 0.5, "absent": 9}, volume=0.6),
+        Mixture((1,), volume=9.0, max_copies=2),
+    ],
 )
 def test_every_source_comes_within_half_a_document_of_its_target(spark, mixture):
     rows, by_source = uneven_corpus(), defaultdict(list)
@@ -47,9 +51,11 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, mixture)
         own = by_source[source]
         [figures] = {(row.source_size, row.target) for row in own}
         assert figures == (sizes[source], pytest.approx(target))
-        assert abs(sum(row.size * row.copies for row in own) - target) <= max(r.size for r in own) / 2
+        taken = sum(row.size * row.copies for row in own)
+        assert abs(taken - target) <= max(row.size for row in own) / 2
         whole = int(target / (sizes[source] or 1))
-        assert {row.copies for row in own if row.size} <= {whole, min(whole + 1, mixture.max_copies)}
+        allowed = {whole, min(whole + 1, mixture.max_copies)}
+        assert {row.copies for row in own if row.size} <= allowed
 
 
 def test_documents_are_drawn_by_their_odds_and_reruns_agree(spark):
@@ -70,11 +76,13 @@ def test_the_mix_repeats_unchanged_rows_as_planned(odd_docs):
     assert mixed.dtypes == odd_docs.dtypes and "Python" not in physical_plan(mixed)
     rows = [tuple(row[:4]) for row in mixed.collect()]
     assert set(rows) <= set(ODD_ROWS)
-    assert Counter(r[0] for r in rows) == Counter(r.doc_id for r in planned for _ in range(r.copies))
+    expected = Counter(row.doc_id for row in planned for _ in range(row.copies))
+    assert Counter(row[0] for row in rows) == expected
 
 
 def test_an_empty_table_gives_nothing(no_docs):
-    assert plan_mix(no_docs, Mixture((1,))).collect() == mix_sources(no_docs, Mixture((1,))).collect() == []
+    for operator in (plan_mix, mix_sources):
+        assert operator(no_docs, Mixture((1,))).collect() == []
 
 
 def test_weights_must_be_given_and_not_negative():

@@ -27,7 +27,9 @@ def brute_force(rows, percent):
         sets.append((doc_id, {tuple(words[at : at + 5]) for at in starts}))
     linkable = [(doc_id, shingles) for doc_id, shingles in sets if shingles and doc_id is not None]
     links = [
-        (i, j) for (i, a), (j, b) in combinations(linkable, 2) if 100 * len(a & b) >= percent * len(a | b)
+        (i, j)
+        for (i, a), (j, b) in combinations(linkable, 2)
+        if 100 * len(a & b) >= percent * len(a | b)
     ]
     least = least_of_components([doc_id for doc_id, _ in sets], links)
     return [(i, len(shingles), least[i], i == least[i]) for i, shingles in sets]

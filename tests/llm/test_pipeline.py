@@ -12,7 +12,8 @@ from tests.llm.support import ODD_ROWS, corpus, prose, with_clashing_columns
 
 def write_dataset(spark, folder, rows, labels):
     with_clashing_columns(corpus(spark, rows)).write.parquet(f"{folder}/documents.parquet")
-    columns = {"doc_id": pa.array(labels, pa.int64()), "toxic": pa.array(labels.values(), pa.int32())}
+    toxic = pa.array(labels.values(), pa.int32())
+    columns = {"doc_id": pa.array(labels, pa.int64()), "toxic": toxic}
     pq.write_table(pa.table(columns), f"{folder}/labels.parquet")
     return str(folder)
 
@@ -24,19 +25,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     copies = {400: clean[100].upper(), 401: f"{clean[101]} and a little more"}
     rows = [(n, text, "xx", f"s{n % 4}") for n, text in (clean | toxic | copies).items()] + ODD_ROWS
     labels = {n: int(n in toxic) for n in range(100, 360, 2)}
-    pieces = corpus_pipeline.run(spark, write_dataset(spark, tmp_path, rows, labels), f"{tmp_path}/out")
+    data_dir, output = write_dataset(spark, tmp_path, rows, labels), f"{tmp_path}/out"
+    pieces = corpus_pipeline.run(spark, data_dir, output)
 
     documents = spark.read.parquet(f"{tmp_path}/documents.parquet")
-    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == documents.dtypes for stage in stages)
     given, harmless, different, distant, mixed = (
-        Counter(row.doc_id for row in stage.select("doc_id").collect()) for stage in (documents, *stages)
+        Counter(row.doc_id for row in stage.select("doc_id").collect())
+        for stage in (documents, *stages)
     )
     assert given - harmless == Counter(list(toxic))
     assert harmless - different == Counter([100, 1, 4, 8, 8, None, None])
     assert different - distant == Counter([401])
     assert set(mixed) < set(distant) and max(mixed[n] for n in clean) == 3
-    assert Counter(row.doc_id for row in pieces.where("start = 0").select("doc_id").collect()) == mixed
+    firsts = pieces.where("start = 0").select("doc_id").collect()
+    assert Counter(row.doc_id for row in firsts) == mixed
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):

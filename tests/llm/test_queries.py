@@ -60,14 +60,15 @@ def test_toxicity_is_predicted_for_held_out_labels(spark, sample_dir):
     assert all(row.held_out == (remainder(row.doc_id, 5) == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.5) and 0 <= row.score <= 1 for row in rows)
     for label, least_share in [(0, 0.99), (1, 0.9)]:
-        hits = [row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        of_class = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        hits = [row.predicted == label for row in of_class]
         assert sum(hits) >= least_share * len(hits) > 0
 
 
 def test_languages_are_predicted_for_held_out_documents(spark, sample_dir):
     languages = dict(corpus_sql(sample_dir, "SELECT doc_id, lang FROM documents"))
     rows = queries.language_predictions(spark, sample_dir).collect()
-    assert {row.doc_id for row in rows if row.held_out} == {i for i in languages if remainder(i, 3) == 1}
+    assert sorted(row[:2] for row in rows) == [(i, remainder(i, 3) == 1) for i in sorted(languages)]
     hits = [row.lang_pred == languages[row.doc_id] for row in rows if row.held_out]
     assert sum(hits) >= 0.98 * len(hits)
     assert all(row.lang_accepted in ("und", languages[row.doc_id]) for row in rows if row.held_out)

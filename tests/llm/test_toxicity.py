@@ -38,7 +38,8 @@ TRAINING = examples(seed=1, count=300)
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_toxicity(corpus(spark, TRAINING), labels(spark, [(n, int(n % 5 == 0)) for n, _ in TRAINING]))
+    known = labels(spark, [(n, int(n % 5 == 0)) for n, _ in TRAINING])
+    return fit_toxicity(corpus(spark, TRAINING), known)
 
 
 def predictions(spark, model, texts):
