@@ -67,7 +67,7 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
 
 
 def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The visible files at any depth in a folder, by relative path and in order, with their bytes."""
+    """The bytes of the visible files at any depth in a folder, by relative path and in order."""
     found = {}
     for name, status in _entries(spark, folder):
         if status.isDirectory():

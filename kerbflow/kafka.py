@@ -35,7 +35,7 @@ class KafkaTopic:
         return spark.readStream.format("kafka").load(**self.source_options(records_per_batch))
 
     def in_sending_order(self, records: DataFrame) -> DataFrame:
-        """Deal records out in turn, so that one task sends each ``partition`` its share in order."""
+        """Deal records out in turn, so that one task sends each ``partition`` its own in order."""
         numbered = materialize(records.withColumn("place", F.monotonically_increasing_id()))
         dealt = numbered.withColumn("partition", (F.col("place") % self.partitions).cast("int"))
         by_task = dealt.repartitionById(self.partitions, "partition")

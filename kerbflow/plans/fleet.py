@@ -55,7 +55,8 @@ def relocations(trips: DataFrame, trips_per_task: int = 100_000) -> DataFrame:
     its copies combined first and is then sorted in blocks.
     """
     columns = ["starttime", "start_station_id", "end_station_id"]
-    order, value = [F.asc_nulls_last(name) for name in columns], F.struct("starttime", "end_station_id")
+    order = [F.asc_nulls_last(name) for name in columns]
+    value = F.struct("starttime", "end_station_id")
     rides = trips.dropna(subset=["bikeid", "starttime"]).select("bikeid", *columns)
     counts = rides.groupBy("bikeid").count()
     heavy = Lookup(counts.where(F.col("count") > trips_per_task).drop("count"), ["bikeid"])

@@ -109,8 +109,9 @@ def _corrections(totals: DataFrame, ledger: Table, writer: TableWriter) -> DataF
         (F.sum(F.abs("value")) + 1).alias("size"),
         F.count("*").alias("entries"),
     )
-    is_unbooked = F.col("messages") != 0 if counts_messages else F.expr("entries = 1 AND messages > 0")
-    return materialize(differences.where(is_unbooked | (F.abs("value") > _ROUNDING * F.col("size"))))
+    is_unbooked = F.expr("messages != 0" if counts_messages else "entries = 1 AND messages > 0")
+    is_different = F.abs("value") > _ROUNDING * F.col("size")
+    return materialize(differences.where(is_unbooked | is_different))
 
 
 def _same_files(first: DataFrame, second: DataFrame) -> bool:

@@ -24,9 +24,9 @@ class Table:
     """A Parquet folder, or ``table:NAME`` in the catalog, with the declared ``columns`` (DDL).
 
     It is created if it is missing, with a partition for each ``period`` of the column ``time``.
-    Without a ``key``, its rows are simply those written. With one, :meth:`read` combines the rows of
-    each key: by the SQL aggregates in ``totals`` if there are any, and otherwise the latest wins. In
-    the catalog, NAME is then a view of the combined rows of the table ``NAME_history``.
+    Without a ``key``, its rows are simply those written. With one, :meth:`read` combines the rows
+    of each key: by the SQL aggregates in ``totals`` if there are any, and otherwise the latest
+    wins. In the catalog, NAME is then a view of the combined rows of the table ``NAME_history``.
     """
 
     path: str
@@ -46,7 +46,8 @@ class Table:
     @cached_property
     def stored_schema(self) -> StructType:
         """The columns of the files."""
-        return StructType.fromDDL(f"{self.columns}, {VERSION} bigint") if self.upserts else self.schema
+        version = f", {VERSION} bigint" if self.upserts else ""
+        return StructType.fromDDL(self.columns + version)
 
     @property
     def upserts(self) -> bool:
@@ -112,7 +113,8 @@ class ReloadedTable(Table):
 
     def current_rows_sql(self) -> str:
         is_newest = f"{VERSION} = (SELECT max({VERSION}) FROM {{history}})"
-        return f"{super().current_rows_sql()} WHERE {is_newest} AND {self.schema[0].name} IS NOT NULL"
+        is_marker = f"{self.schema[0].name} IS NULL"
+        return f"{super().current_rows_sql()} WHERE {is_newest} AND NOT {is_marker}"
 
 
 class TableWriter:
@@ -174,8 +176,8 @@ class TableWriter:
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of a schema, in a form that the optimizer knows to be empty."""
-    nulls = [f"cast(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema]
-    return spark.range(1).selectExpr(*nulls).limit(0)
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).select(*nulls).limit(0)
 
 
 @dataclass(frozen=True)
@@ -199,7 +201,8 @@ def _find(spark: SparkSession, table: Table) -> _Layout | None:
         if details.get("Provider", "").lower() != "parquet" or "Num Buckets" in details:
             raise ValueError(f"{name} exists and is not a plain Parquet table")
         folder = details["Location"]
-        partitions = {column.name for column in spark.catalog.listColumns(name) if column.isPartition}
+        columns = spark.catalog.listColumns(name)
+        partitions = {column.name for column in columns if column.isPartition}
     elif entry := filesystem.first_data_entry(spark, table.path):
         folder, partitions = table.path, set(entry.split("=")[:-1])
     else:
@@ -210,7 +213,7 @@ def _find(spark: SparkSession, table: Table) -> _Layout | None:
 
 
 def _fitting_fields(spark: SparkSession, table: Table, layout: _Layout) -> list[StructField]:
-    """The columns to write. It is an error if an existing table lacks one or gives it another type."""
+    """The columns to write. An existing table must have each of them, with the same type."""
     if name := _stored_name(table):
         found = dict(spark.table(name).dtypes)
     elif entry := filesystem.first_data_entry(spark, layout.folder):
@@ -220,7 +223,8 @@ def _fitting_fields(spark: SparkSession, table: Table, layout: _Layout) -> list[
         found = dict(spark.read.parquet(sample).dtypes)
     else:
         return table.stored_schema.fields
-    fields = [f for f in table.stored_schema if f.name in found or f.name not in table.optional_columns]
+    absent = set(table.optional_columns) - set(found)
+    fields = [column for column in table.stored_schema if column.name not in absent]
     for column in fields:
         if found.get(column.name) != (kind := column.dataType.simpleString()):
             raise ValueError(f"{table.path} exists and has no column {column.name} of type {kind}")
@@ -230,7 +234,8 @@ def _fitting_fields(spark: SparkSession, table: Table, layout: _Layout) -> list[
 def _create_in_catalog(spark: SparkSession, table: Table) -> None:
     name, stored = catalog_name(table.path), _stored_name(table)
     if table.has_view and spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "VIEW" or not spark.catalog.tableExists(stored):
+        is_view = spark.catalog.getTable(name).tableType == "VIEW"
+        if not is_view or not spark.catalog.tableExists(stored):
             raise ValueError(f"{name} exists and is not a view of {stored}, as this job needs")
     partitioning = f"PARTITIONED BY ({table.period} string)" if table.time else ""
     columns = table.stored_schema.toDDL()

@@ -24,8 +24,8 @@ def publish(
     files keep the order of the rows. A message that a line cannot hold as it is, such as one with a
     line break, is written as U+001E and a JSON array of its text.
 
-    Kafka gets every message unchanged, at least once, and with ``in_order`` in the order of the rows.
-    ``console:`` prints every message.
+    Kafka gets every message unchanged, at least once, and with ``in_order`` in the order of the
+    rows. ``console:`` prints every message.
     """
     message = F.col("message")
     if topic := kafka.parse_address(destination):

@@ -16,7 +16,7 @@ from kerbflow.workspace import materialize_and_measure
 
 
 class History:
-    """A table of totals beside a job's checkpoint, partitioned by the day of the first key column."""
+    """A table of totals beside a job's checkpoint, partitioned by the day of its first key."""
 
     def __init__(
         self,

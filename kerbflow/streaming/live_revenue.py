@@ -62,7 +62,7 @@ def sliding_table(path: str) -> Table:
 
 
 def active_rides_table(path: str) -> Table:
-    """The table that :func:`start_active_rides` writes; reading it turns sketches into estimates."""
+    """The table that :func:`start_active_rides` writes; reading turns sketches into estimates."""
     columns = "window_start timestamp_ntz, borough string, messages bigint, rides binary"
     totals = {"messages": "sum", "rides": "hll_union_agg"}
     return _ActiveRidesTable(path, columns, ("window_start", "borough"), "window_start", totals)
@@ -91,14 +91,15 @@ def start_borough_revenue(
     outcome = f"if({IS_OK} AND too_late, 'too_late', status) AS status"
     counts = tallies("messages", OK, "too_late", *rides.FAULTS)
     figures = [count.alias(name) for name, count in counts.items()]
-    clock = F.floor(times.epoch_seconds(F.max("publish_time"))).cast("bigint").alias("clock")
+    last_arrival = F.max("publish_time")
+    clock = F.floor(times.epoch_seconds(last_arrival)).cast("bigint").alias("clock")
     ledger = revenue_table.IncrementWriter(spark, table)
 
     def append(batch: Batch) -> None:
         observation = Observation()
         increments = (
             batch.rows.groupBy("status", *revenue_table.KEY)
-            .agg(rules.message_count(), rules.revenue(), F.max("publish_time").alias("publish_time"))
+            .agg(rules.message_count(), rules.revenue(), last_arrival.alias("publish_time"))
             .observe(observation, *figures, clock)
             .where(IS_OK)
         )
@@ -127,7 +128,8 @@ def start_revenue_panes(
         times.window_start(F.col("publish_time"), runtime.EARLY_RESULT_SECONDS).alias("pane_start"),
         F.col("meter_increment").alias("value"),
     )
-    history = History(spark, options, f"{_PANE_KEY_COLUMNS}, value double", _PANE_KEY, {"value": "sum"})
+    columns = f"{_PANE_KEY_COLUMNS}, value double"
+    history = History(spark, options, columns, _PANE_KEY, {"value": "sum"})
     writer = runtime.open_table(spark, pane_table(table))
 
     def write(batch: Batch) -> None:

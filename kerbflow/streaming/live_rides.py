@@ -84,8 +84,8 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Append each different event time and payload to a table once, as soon as it is seen.
 
-    Messages that arrive ``horizon_seconds`` or more after their event time are dropped. The table is
-    the job's only memory: a batch looks up its SHA-256 digests in the hours that it touches.
+    Messages that arrive ``horizon_seconds`` or more after their event time are dropped. The table
+    is the job's only memory: a batch looks up its SHA-256 digests in the hours that it touches.
     """
     reports = rides.valid_reports(rides.stream_ride_messages(spark, source, options))
     in_time = reports.where(F.col("publish_time") < F.col("ts") + times.seconds(horizon_seconds))
@@ -100,7 +100,7 @@ def start_deduplication(
         new = firsts.join(known, "digest", "left_anti")
         writer.write(new.withColumn("hour", hour).hint("rebalance", "hour"), batch.commit)
 
-    # Late messages make a batch read the digests of many hours, so batches are rarer than elsewhere.
+    # Late messages make a batch read the digests of many hours, so batches are rarer here.
     return runtime.start(in_time, append, options, every_seconds=times.MINUTE)
 
 
@@ -171,7 +171,9 @@ def start_ride_matching(
         is_dropoff.alias("is_dropoff"),
         F.when(is_dropoff, F.col("meter_reading")).alias("reading"),
     )
-    columns = "ride_id string, ts timestamp_ntz, is_pickup boolean, is_dropoff boolean, reading double"
+    columns = """
+        ride_id string, ts timestamp_ntz, is_pickup boolean, is_dropoff boolean, reading double
+    """
     totals = dict.fromkeys(("is_pickup", "is_dropoff", "reading"), "max")
     history = History(spark, options, columns, ("ts", "ride_id"), totals)
     writer = runtime.open_table(spark, match_table(table))

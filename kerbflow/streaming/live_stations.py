@@ -113,7 +113,8 @@ def start_busiest_stations(
 
     Of a window's messages, the one with the highest ``revision`` is current.
     """
-    history, writer = _count_history(spark, options), runtime.open_table(spark, ranking_table(table))
+    history = _count_history(spark, options)
+    writer = runtime.open_table(spark, ranking_table(table))
 
     def rank(batch: Batch) -> None:
         counts = history.extend(batch, _add_up(batch.rows), _WINDOW)
@@ -141,7 +142,11 @@ def _leaders_after_each_tick(counts: DataFrame) -> DataFrame:
         .where("landed_until IS NOT NULL")
         .selectExpr(*_WINDOW, "landed_until", "posexplode(leaders) AS (place, leader)")
         .selectExpr(
-            *_WINDOW, "landed_until", "place + 1 AS rank", "leader.station", "-leader.fewer AS trips"
+            *_WINDOW,
+            "landed_until",
+            "place + 1 AS rank",
+            "leader.station",
+            "-leader.fewer AS trips",
         )
     )
 
@@ -184,7 +189,8 @@ def start_station_previews(
 
         if closed_windows(clock) > closed_windows(before):
             untouched = history.before(batch).join(counts.where("is_new"), _WINDOW, "left_anti")
-            counts = counts.unionByName(untouched.where(is_open_at(before)), allowMissingColumns=True)
+            were_open = untouched.where(is_open_at(before))
+            counts = counts.unionByName(were_open, allowMissingColumns=True)
         finals = _leaders(counts.where(~is_open_at(clock))).withColumn("landed_until", deadline)
         rankings = previews.withColumn("is_final", F.lit(False)).union(
             finals.select(*previews.columns, F.lit(True))

@@ -74,7 +74,8 @@ def _cuts(archive: DataFrame, tick: Column, least_batches: int) -> list[int]:
     rows = F.sum("count").over(Window.partitionBy())
     before = F.sum("count").over(Window.orderBy("tick")) - F.col("count")
     batches = F.greatest(F.ceil(rows / _ROWS_PER_BATCH), F.lit(least_batches))
-    firsts = ticks.withColumn("batch", F.floor(before * batches / rows)).groupBy("batch").min("tick")
+    placed = ticks.withColumn("batch", F.floor(before * batches / rows))
+    firsts = placed.groupBy("batch").min("tick")
     return sorted(first for _, first in firsts.collect())[1:]
 
 

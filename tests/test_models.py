@@ -63,7 +63,8 @@ def test_durations_are_predicted_better_than_by_the_median(spark, data_dir):
 
 def test_durations_of_any_length_are_learned(spark, sample_dir):
     def typical_prediction(factor):
-        trips = bike_trips(spark, sample_dir).withColumn("tripduration", F.col("tripduration") * factor)
+        longer = F.col("tripduration") * factor
+        trips = bike_trips(spark, sample_dir).withColumn("tripduration", longer)
         predicted = models.predict_durations(trips, models.DURATION_CUTOFF)
         return predicted.agg(F.median("predicted_duration")).first()[0]
 

@@ -72,7 +72,8 @@ def daily_totals(folder):
 
 
 def one_on_each_of_two_days(spark):
-    return spark.range(2, numPartitions=1).selectExpr("DATE '2022-03-01' + int(id) AS at", "1 AS amount")
+    days = spark.range(2, numPartitions=1)
+    return days.selectExpr("DATE '2022-03-01' + int(id) AS at", "1 AS amount")
 
 
 def test_files_do_not_pile_up_and_a_day_is_read_from_its_own(spark, tmp_path):
@@ -151,7 +152,8 @@ def test_each_kafka_partition_is_sent_in_order_by_one_task(spark, monkeypatch, a
     rows = spark.range(300, numPartitions=7).selectExpr("string(id) AS message")
     publish(rows, f"kafka://a:9092/{address}", in_order=True)
     records = sent[0].withColumn("task", F.spark_partition_id()).collect()
-    assert {(record.task, record.partition) for record in records} == {(n, n) for n in range(partitions)}
+    senders = {(record.task, record.partition) for record in records}
+    assert senders == {(number, number) for number in range(partitions)}
     in_tasks = [(record.task, int(record.value)) for record in records]
     assert in_tasks == sorted(in_tasks) and len(set(in_tasks)) == 300
 

@@ -164,7 +164,8 @@ def test_a_plain_sum_of_the_table_stays_right_between_streams_and_backfills(spar
 
 
 def test_a_backfill_finishes_the_windows_of_a_retired_stream(spark, site):
-    taxi_job(spark, site, live_revenue.start_borough_revenue, site.shapes, site.table)(message(1, 10))
+    run = taxi_job(spark, site, live_revenue.start_borough_revenue, site.shapes, site.table)
+    run(message(1, 10))
     deliver(site.source, "ride_messages", [message(2, 20, meter_increment=50)])
     whole = run_revenue_backfill(spark, site.source, site.shapes, site.table, open_windows=True)
     assert [row.value for row in whole.collect()] == [51]
@@ -190,12 +191,14 @@ BEFORE_1970 = -53 * 365 * 86_400
         (live_revenue.start_revenue_panes, live_revenue.pane_table, "sum(running_value)", 5),
         (live_rides.start_deduplication, live_rides.unique_message_table, "count(*)", 4),
         (live_rides.start_ride_sessions, live_rides.session_table, "sum(messages * messages)", 6),
-        (live_rides.start_ride_matching, live_rides.match_table, "count(*) + count(dropoff_time)", 4),
+        (live_rides.start_ride_matching, live_rides.match_table, "sum(nvl2(fare, 2, 1))", 4),
     ],
 )
-def test_a_lagging_file_and_times_before_1970_lose_no_message(spark, site, start, table, figure, expected):
+def test_a_lagging_file_and_times_before_1970_lose_no_message(
+    spark, site, start, table, figure, expected
+):
     def report(ts, status="pickup"):
-        return message(ts, ts, ride_id="r", ride_status=status)
+        return message(ts, ts, ride_id="r", ride_status=status, meter_reading=5)
 
     for messages in ([report(BEFORE_1970), report(0)], [report(200_000)], [report(20, "dropoff")]):
         deliver(site.source, "ride_messages", messages)
@@ -207,10 +210,12 @@ def test_a_lagging_file_and_times_before_1970_lose_no_message(spark, site, start
 
 def test_a_lagging_file_and_times_before_1970_lose_no_trip_from_the_rankings(spark, site):
     old = trip_lines(("10:00", "old")).replace("2016", "1969")
-    arrivals = [(old, "1969-02-20"), (trip_lines(("10:00", "new")), "2016-02-20"), (old, "1969-02-20")]
+    new = trip_lines(("10:00", "new"))
+    arrivals = [(old, "1969-02-20"), (new, "2016-02-20"), (old, "1969-02-20")]
     source = f"{site.source}/lines.parquet"
     for number, (line, day) in enumerate(arrivals):
-        write_table(f"{source}/{number}", "trip_lines", [{"line": line, "landed_at": at(f"{day}T11:00")}])
+        landed = {"line": line, "landed_at": at(f"{day}T11:00")}
+        write_table(f"{source}/{number}", "trip_lines", [landed])
         start = live_stations.start_busiest_stations
         start(spark, source, site.table, site.topic, site.options).awaitTermination()
     ranking = live_stations.ranking_table(site.table).read(spark)
@@ -232,7 +237,7 @@ def test_both_trip_streams_take_the_replayed_messages(spark, site, monkeypatch,
 
     def records_in_the_folder(topic, spark, records_per_batch):
         assert topic.source_options(records_per_batch)["maxOffsetsPerTrigger"] == "10000000"
-        place = "'t' AS topic", "0 AS partition", "0L AS offset", "timestamp_seconds(0) AS timestamp"
+        place = "'t' AS topic", "0 AS partition", "0L AS offset", "timestamp(0) AS timestamp"
         return spark.readStream.text(site.source).selectExpr("binary(value) AS value", *place)
 
     monkeypatch.setattr(kafka.KafkaTopic, "subscribe", records_in_the_folder)
@@ -252,7 +257,8 @@ def test_the_deduplicated_table_feeds_the_revenue_jobs_with_the_right_lateness(s
         return spark.read.parquet(f"{site.topic}/{name}").select("value")
 
     run = taxi_job(spark, site, live_rides.start_deduplication, site.table)
-    run(message(3, 0, 700), message(1, 0, 1), message(2, 0, 2), message(4, 1, 600, meter_increment=9))
+    copies = message(3, 0, 700), message(1, 0, 1), message(2, 0, 2)
+    run(*copies, message(4, 1, 600, meter_increment=9))
     assert rows_of(from_unique(live_revenue.start_borough_revenue, "windows")) == [(1.0,)]
     assert rows_of(from_unique(live_revenue.start_sliding_revenue, "sliding")) == [(1.0,)] * 3
 
@@ -464,7 +470,8 @@ def test_previews_match_their_statement_in_any_batches(spark, data_dir, batches,
     with scoped_settings(spark, settings):
         previews = live_stations.stream_early_station_previews(spark, data_dir)
     assert_matches_sql(previews, data_dir, live_stations_sql.PREVIEWS)
-    assert previews.where("NOT is_final AND landed_until >= window_end + INTERVAL 2 HOURS").isEmpty()
+    is_closed = "landed_until >= window_end + INTERVAL 2 HOURS"
+    assert previews.where(f"is_final != ({is_closed})").isEmpty()
 
 
 def test_merging_counts_no_file_twice(spark, site, crash):
