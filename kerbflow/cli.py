@@ -9,6 +9,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,19 +19,26 @@ from kerbflow.session import build_session
 from kerbflow.streaming.runtime import StreamOptions
 
 
-def _public_functions() -> Iterator[Callable]:
+def _job_modules() -> Iterator[ModuleType]:
     for package in (streaming, plans):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(listed.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == listed.name and not name.startswith("_"):
-                    yield function
+            yield importlib.import_module(listed.name)
 
 
-def commands() -> dict[str, Callable]:
-    """The jobs and named queries: functions of a session that give rows, a stream or nothing."""
+def _public_functions(modules: Sequence[ModuleType]) -> Iterator[Callable]:
+    for module in modules or _job_modules():
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                yield function
+
+
+def commands(modules: Sequence[ModuleType] = ()) -> dict[str, Callable]:
+    """The jobs and named queries: functions of a session that give rows, a stream or nothing.
+
+    They are looked for in ``modules``, by default those on trips and rides.
+    """
     found = {}
-    for function in _public_functions():
+    for function in _public_functions(modules):
         signature = inspect.signature(function)
         takes_session = next(iter(signature.parameters), None) == "spark"
         if takes_session and signature.return_annotation in (DataFrame, StreamingQuery, None):
@@ -68,11 +76,11 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
                 parser.add_argument(flag, type=convert, default=parameter.default, help=shown)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = ()) -> argparse.ArgumentParser:
     """A parser with one subcommand for each of :func:`commands`."""
-    parser = argparse.ArgumentParser("kerbflow", description="Bike trip and taxi ride analytics.")
+    parser = argparse.ArgumentParser("kerbflow", description="Run a job or a named query.")
     subparsers = parser.add_subparsers(metavar="COMMAND", required=True)
-    for name, function in sorted(commands().items()):
+    for name, function in sorted(commands(modules).items()):
         description = inspect.getdoc(function)
         summary = description.splitlines()[0]
         command = subparsers.add_parser(name, help=summary, description=description)
@@ -106,9 +114,9 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
             print(*row, sep="\t")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Parse a command line and run it on the session that spark-submit describes."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("kerbflow").setLevel(logging.INFO)
     execute(build_session(f"kerbflow {arguments.function.__name__}"), arguments)
