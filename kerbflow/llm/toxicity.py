@@ -62,13 +62,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    At most ``documents_per_class`` of each class are used, chosen by hash.
+    At most ``documents_per_class`` of each class are used, chosen by hash, and one text of each. That
+    bounds the ids that are broadcast and the scores that the curve is fitted to.
     """
     known = labels.select(doc_id(), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("label"))
     known = known.join(docs.select(doc_id()).distinct(), "doc_id", "left_semi")
     chosen = bounded_sample(store(known), "label", documents_per_class)
-    examples = docs.select(doc_id(), text_or_empty()).join(F.broadcast(chosen), "doc_id")
+    texts = docs.select(doc_id(), text_or_empty()).join(F.broadcast(chosen), "doc_id")
+    examples = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     examples = store(examples.select("label", "text").distinct())
 
     models = docs.sparkSession.sparkContext.broadcast(fit_class_models(examples, smoothing))
