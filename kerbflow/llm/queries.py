@@ -76,9 +76,9 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
-def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_file_index(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the corpus as token files, and read each document's place and checksum back."""
-    folder = scratch_folder(spark, "token-files")
+    folder = folder or scratch_folder(spark, "token-files")
     vocabulary = Vocabulary.load(TOKENIZER_FILE, TOKEN_FILE_END_ID)
     write_token_files(documents(spark, data_dir), vocabulary, folder)
     return _with_checksum(read_token_files(spark, folder))

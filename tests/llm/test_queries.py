@@ -6,7 +6,9 @@ from itertools import accumulate
 import pyarrow as pa
 import pytest
 
+from kerbflow import cli
 from kerbflow.llm import queries, queries_sql
+from kerbflow.llm.__main__ import COMMAND_MODULES
 from kerbflow.llm.tokens import Vocabulary
 from tests.llm.support import corpus_sql, plain_encoder
 from tests.support import assert_same_rows
@@ -88,3 +90,14 @@ def test_token_files_give_back_every_documents_place_and_checksum(spark, sample_
     starts = accumulate(map(len, ids.values()), initial=0)
     expected = [(i, start, len(own), checksum(own)) for (i, own), start in zip(ids.items(), starts)]
     assert_same_rows(queries.token_file_index(spark, sample_dir).collect(), expected)
+
+
+def test_the_command_line_writes_token_files_and_reads_them(spark, sample_dir, tmp_path):
+    def run(*words):
+        cli.execute(spark, cli.build_parser(COMMAND_MODULES).parse_args(words))
+
+    folder = "--folder", f"{tmp_path}/ids"
+    run("token_file_index", "--data-dir", sample_dir, *folder, "--show", "1")
+    run("read_token_files", *folder, "--output", f"{tmp_path}/rows")
+    [(documents,)] = corpus_sql(sample_dir, "SELECT count(*) FROM documents")
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == documents
