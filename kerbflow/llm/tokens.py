@@ -1,6 +1,7 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -14,8 +15,9 @@ from kerbflow.llm.words import bounded_runs, offsets_of, text_sizes
 
 _IDS = pa.list_(pa.uint32())
 _MEMORY_BYTES = 64 << 20
-_CALL_BYTES = 1 << 16
-_SPACING_PROBE = " It's  one\ttext,\nwith 12\r\nkinds\x0bof\x0cgaps é ́ . "
+_CALL_BYTES = 1 << 12
+_SEPARATOR = " \x01 "
+_PROBE = " It's  one\ttext,\nwith 12\r\nkinds\x0bof\x0cgaps. And é \u0301 more... "
 
 
 @dataclass(frozen=True)
@@ -40,8 +42,9 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, each text's followed by the end id, and their numbers."""
-        ids, counts = _encoder(self.definition).encode(texts.cast(pa.string()).fill_null(""))
-        return np.insert(ids, np.cumsum(counts), self.end_id), counts + 1
+        ids = _encoder(self.definition).encode(texts.cast(pa.string()).fill_null(""))
+        counts = pc.list_value_length(ids).to_numpy().astype(np.int64)
+        return np.insert(ids.flatten().to_numpy(), np.cumsum(counts), self.end_id), counts + 1
 
 
 def as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -54,28 +57,27 @@ def as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
 class _Encoder:
     """A tokenizer with a bounded memory of the words that it has seen.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands, so only new
-    words are passed to it, which is several times faster. Any other is given the whole texts.
+    A tokenizer that drops white space and splits off punctuation gives a word the same ids wherever
+    it stands, so only new words are passed to it, which is several times faster. Any other, as told
+    by a probe, is given the whole texts.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        whole = self._tokenize(pa.array([_SPACING_PROBE])).flatten()
-        self.ignores_spacing = whole == self._tokenize(pa.array(_SPACING_PROBE.split())).flatten()
+        self.separator_ids = self._ids_of([_SEPARATOR])[0]
         self._forget()
+        probe = pa.array([_PROBE])
+        is_exact = self._by_words(probe) == self._whole(probe)
+        self.encode = self._by_words if is_exact else self._whole
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self.ignores_spacing:
-            words = pc.ascii_split_whitespace(texts)
-            coded = words.flatten().dictionary_encode()
-            ids = self._recall(coded.dictionary).take(coded.indices)
-            ends = ids.offsets.to_numpy()[words.offsets.to_numpy()]
-        else:
-            ids = self._tokenize(texts)
-            ends = ids.offsets.to_numpy()
-        return ids.flatten().to_numpy(), np.diff(ends).astype(np.int64)
+    def _by_words(self, texts: pa.Array) -> pa.ListArray:
+        def without_stops(words: pa.Array) -> pa.ListArray:
+            spaced = pc.replace_substring_regex(words, r"([a-z])([.,]+)$", r"\1 \2")
+            return _by_different_parts(spaced, self._recall)
+
+        return _by_different_parts(texts, without_stops)
 
     def _forget(self) -> None:
         self.words, self.ids = pa.array([], pa.string()), pa.array([], _IDS)
@@ -89,18 +91,43 @@ class _Encoder:
         places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         new = words.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new))
-        ids = pa.concat_arrays([self.ids, self._tokenize(new)])
+        ids = pa.concat_arrays([self.ids, self._tokenize_words(new)])
         self.words, self.ids = pa.concat_arrays([self.words, new]), ids
         return ids.take(places)
 
-    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
+    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
+        """Many words as one text, which is faster, if a separator's id tells them apart."""
         parts = [pa.array([], _IDS)]
-        for run in bounded_runs(text_sizes(texts), _CALL_BYTES):
-            some = texts[run].to_pylist()
-            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+        for run in bounded_runs(text_sizes(words), _CALL_BYTES):
+            text = _SEPARATOR.join([*words[run].to_pylist(), ""])
+            ids = np.array(self._ids_of([text])[0], np.uint32)
+            ends = np.flatnonzero(np.isin(ids, self.separator_ids, kind="sort"))
+            if len(self.separator_ids) == 1 and len(ends) == len(words[run]):
+                offsets = np.append(0, ends - np.arange(len(ends)))
+                parts.append(pa.ListArray.from_arrays(offsets, np.delete(ids, ends)))
+            else:
+                parts.append(self._whole(words[run]))
         return pa.concat_arrays(parts)
 
+    def _whole(self, texts: pa.Array) -> pa.ListArray:
+        runs = bounded_runs(text_sizes(texts), _CALL_BYTES)
+        parts = [pa.array(self._ids_of(texts[run].to_pylist()), _IDS) for run in runs]
+        return pa.chunked_array(parts, _IDS).combine_chunks()
+
+    def _ids_of(self, texts: list[str]) -> list[list[int]]:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+
+def _by_different_parts(
+    texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]
+) -> pa.ListArray:
+    """Split texts at white space, encode each different part once, and join the ids again."""
+    parts = pc.ascii_split_whitespace(texts)
+    coded = parts.flatten().dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:

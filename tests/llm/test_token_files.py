@@ -15,7 +15,7 @@ from kerbflow.llm.tokens import Vocabulary
 from kerbflow.session import scoped_settings
 from tests.llm.support import ODD_ROWS, corpus, ids_in, plain_encoder, prose
 
-AWKWARD = st.lists(st.sampled_from([*"aΣ'sé́1. \t\n\x0b\x1c  ", "<|endoftext|>"])).map("".join)
+AWKWARD = st.lists(st.sampled_from([*"aΣ'sé́1. \t\n\x0b\x01,\x1c  ", "<|endoftext|>"])).map("".join)
 
 
 @settings(deadline=None, database=None)
