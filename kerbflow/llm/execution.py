@@ -44,6 +44,11 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """A block whose queries free their shuffle files when they end, not at some later time."""
     return scoped_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
