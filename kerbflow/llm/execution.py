@@ -19,6 +19,7 @@ from kerbflow.workspace import materialize_and_measure, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _PACKAGE = Path(__file__).resolve().parent.parent
 _SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -51,7 +52,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """A block whose queries free their shuffle files when they end, not at some later time."""
-    return scoped_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    return scoped_settings(spark, _SHUFFLE_CLEANUP)
 
 
 def store_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:

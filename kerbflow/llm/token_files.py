@@ -12,9 +12,9 @@ order. A file holds, all little-endian:
 Each attempt of a task writes under new names, and the manifest is committed last, so the files of
 a lost executor are never read. Tasks reach the folder through ``pyarrow.fs``.
 
-Documents are in ascending ``doc_id`` order, null first, and by text where ids tie; repeated rows
-are all written. A null or empty text is just the end id, and a text of any length stays in one
-file. An empty table gives a dataset without files.
+Documents are in ascending ``doc_id`` order, null first, and by a hash of the text where ids tie;
+repeated rows are all written. A null or empty text is just the end id, and a text of any length
+stays in one file. An empty table gives a dataset without files.
 """
 
 import struct
@@ -65,7 +65,8 @@ def write_token_files(
         tokens_per_file=tokens_per_file,
     )
     texts = docs.select(doc_id(), text_or_empty())
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = "doc_id", F.xxhash64("text")
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     written = "task long, number long, file string, documents long, tokens long"
     files = store(map_batches(ordered, write, written))
     start = F.sum("tokens").over(Window.orderBy("task", "number")) - F.col("tokens")

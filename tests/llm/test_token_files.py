@@ -5,6 +5,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -46,13 +47,18 @@ def test_remembering_words_changes_no_id(name, monkeypatch):
     @given(st.lists(st.none() | st.text() | AWKWARD, min_size=1))
     def check(texts):
         ids, counts = vocabulary.encode(pa.array(["skipped", *texts], pa.string())[1:])
-        assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == list(map(encode, texts))
+        per_text = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+        assert per_text == list(map(encode, texts))
 
     check()
 
 
 def assert_round_trip(spark, folder, rows, vocabulary):
-    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    def place(row):
+        signed_order = xxhash.xxh64_intdigest((row[1] or "").encode(), 42) ^ 2**63
+        return row[0] is not None, row[0], signed_order
+
+    ordered = sorted(rows, key=place)
     encoded = list(map(plain_encoder(vocabulary), (row[1] for row in ordered)))
     starts = accumulate(map(len, encoded), initial=0)
     expected = [(row[0], start, len(ids), ids) for row, start, ids in zip(ordered, starts, encoded)]
@@ -67,7 +73,7 @@ def test_odd_rows_come_back_in_order(spark, odd_docs, vocabulary, tmp_path, end_
     assert_round_trip(spark, tmp_path / "with space", ODD_ROWS, vocabulary)
 
 
-def test_many_files_form_one_array_and_leftovers_of_lost_tasks_are_ignored(spark, vocabulary, tmp_path):
+def test_many_files_form_one_array_without_those_of_lost_tasks(spark, vocabulary, tmp_path):
     chance = random.Random(2)
     rows = [(n, prose(chance, chance.randrange(40))) for n in chance.sample(range(10**9), 2_000)]
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
