@@ -20,7 +20,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from kerbflow.llm.corpus import doc_id, text_or_empty
 from kerbflow.llm.execution import releasing_shuffles
