@@ -8,15 +8,18 @@
 3. Lists with the same least document form a *neighbourhood*, so that a text travels once for all
    of them. There the sketch of each pair's union estimates their similarity, and the exact Jaccard
    similarity of the full sets decides. Pairs that are connected already are skipped.
-4. A large neighbourhood is cut into blocks that share a few anchor documents, which connects a
-   group of copies in linear time. What stays outside its largest component is then compared with
-   every block, so cutting loses no link either.
+4. In a large neighbourhood, each member's shingles that no other has are counted first. That rules
+   out, exactly, those that merely share a long passage. The rest is cut into blocks with a few
+   anchor documents in common, which connects a group of copies in linear time. What stays outside
+   its largest component is then compared with every block, so cutting loses no link either.
 
 Words are lower-cased from A to Z, and texts of any length count whole. A null or wordless text has
 no shingles and is linked with nothing, and so is a row without ``doc_id``. Rows that share an id
 are one document with the links of all its texts. An empty table gives an empty result.
 """
 
+import sys
+from dataclasses import replace
 from functools import partial
 
 import pyarrow as pa
@@ -27,7 +30,7 @@ from kerbflow.llm.bottom_k import LINKS, SKETCHES, Similarity, link_tile, sketch
 from kerbflow.llm.components import least_reachable
 from kerbflow.llm.corpus import doc_id, text_or_empty
 from kerbflow.llm.execution import map_batches, store, store_and_measure
-from kerbflow.llm.groups import in_shared_groups
+from kerbflow.llm.groups import in_shared_groups, once_per_salt, salt_of, salts_present
 
 DEFAULT_BLOCK_DOCUMENTS = 512
 _SHINGLES_PER_DOCUMENT = 1024
@@ -62,26 +65,32 @@ def _sketch_and_link(
 ) -> tuple[DataFrame, DataFrame]:
     """The sketches of all rows, and a link from each redundant ``node`` to its kept ``parent``."""
     texts = docs.select(doc_id(), text_or_empty())
-    sketches = store(map_batches(texts, partial(sketch_documents, similarity=similarity), SKETCHES))
+    sketches = store(_sketch(texts, similarity))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
 
     listed = store(_inverted_lists(linkable, similarity))
     sized = in_shared_groups(listed, "hub", blocks=F.ceil(F.sum("load") / block_documents))
-    seats = F.collect_list(F.struct("hub", "members", "blocks", "load", "listed")).alias("seats")
+    seats = F.collect_list(F.struct("hub", "members", "blocks", "n_shingles", "load", "listed"))
+    seated = sized.groupBy("doc_id").agg(seats.alias("seats")).join(texts, "doc_id")
+    in_large = F.array_max("seats.blocks") > 1
     seated, seen = store_and_measure(
-        sized.groupBy("doc_id").agg(seats).join(texts, "doc_id"),
-        in_large=F.count_if(F.array_max("seats.blocks") > 1),
+        seated.dropDuplicates(["doc_id", "text"]), in_large=F.count_if(in_large)
     )
-    members = seated.select("doc_id", "text", F.inline("seats"))
 
-    links = _link(_anchored_blocks(members), similarity).union(_equal_sets(linkable))
-    stars = least_reachable(store(links))
-    if seen["in_large"]:
-        tiles = _strays_with_all_blocks(members.where("blocks > 1"), stars, block_documents)
-        further, seen = store_and_measure(_link(tiles, similarity).distinct())
-        if seen["rows_stored"]:
-            stars = least_reachable(stars.union(further))
-    return sketches, stars
+    small = seated.select("doc_id", "text", F.inline("seats")).where("blocks = 1")
+    links = _link(_in_blocks(small, F.lit([0])), similarity).union(_equal_sets(linkable))
+    if not seen["in_large"]:
+        return sketches, least_reachable(store(links))
+
+    large = store(_able_to_link(seated.where(in_large), similarity, block_documents))
+    stars = least_reachable(store(links.union(_link(_anchored_blocks(large), similarity))))
+    tiles = _strays_with_all_blocks(large, stars, block_documents)
+    further, seen = store_and_measure(_link(tiles, similarity).distinct())
+    return sketches, least_reachable(stars.union(further)) if seen["rows_stored"] else stars
+
+
+def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    return map_batches(texts, partial(sketch_documents, similarity=similarity), SKETCHES)
 
 
 def _equal_sets(sketches: DataFrame) -> DataFrame:
@@ -111,14 +120,56 @@ def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         by_document.select("doc_id", "n_shingles", F.inline(F.slice("shared", 1, needed)))
         .groupBy("doc_id", "n_shingles", "hub")
         .agg(F.collect_list("value").alias("listed"))
-        .select("doc_id", "hub", "listed", load.alias("load"))
+        .withColumn("load", load)
+    )
+
+
+def _able_to_link(seated: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
+    """The members of large neighbourhoods that share enough shingles with others to be linked.
+
+    Sets of the sizes a <= b with the similarity t have t * b and t * (a + b) / (1 + t) shingles in
+    common at least. A neighbourhood's ``centre`` is the member with the fewest of its own.
+    """
+    entry = F.xxhash64("doc_id", "text")
+    whole = replace(similarity, sketch_size=sys.maxsize)
+    sets = _sketch(seated.select(entry.alias("doc_id"), "text"), whole)
+    own_shingles = (
+        sets.select("doc_id", F.explode("sketch").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("entry"))
+        .where("holders = 1")
+        .groupBy("entry")
+        .agg(F.count("*").alias("own"))
+    )
+    size, shared = F.col("n_shingles"), F.col("n_shingles") - F.col("own")
+
+    def reaches(other_size: Column) -> Column:
+        return (100 + similarity.percent) * shared >= similarity.percent * (size + other_size)
+
+    members = (
+        seated.withColumn("entry", entry)
+        .join(own_shingles, "entry", "left")
+        .select("doc_id", "text", F.zeroifnull("own").alias("own"), F.inline("seats"))
+        .where((F.col("blocks") > 1) & (100 * shared >= similarity.percent * size))
     )
+    return in_shared_groups(
+        store(members.drop("members", "blocks")),
+        "hub",
+        blocks=F.ceil(F.sum("load") / block_documents),
+        centre=F.min(F.struct("own", "doc_id"))["doc_id"],
+        least_size=F.min(F.when(reaches(size), size)),
+    ).where(reaches(F.col("least_size")))
 
 
 def _anchored_blocks(members: DataFrame) -> DataFrame:
-    """A tile for each block of a neighbourhood, with about ``_ANCHORS`` members in all of them."""
-    is_anchor = F.pmod(F.xxhash64("doc_id", "hub"), F.col("members")) < _ANCHORS
+    """A tile for each block, all of which hold the centre and about ``_ANCHORS`` others."""
+    is_drawn = F.pmod(F.xxhash64("doc_id", "hub"), F.col("members")) < _ANCHORS
+    is_anchor = is_drawn | (F.col("doc_id") == F.col("centre"))
     blocks = F.when(is_anchor, _all_of("blocks")).otherwise(F.array(_one_of("blocks")))
+    return _in_blocks(members, blocks)
+
+
+def _in_blocks(members: DataFrame, blocks: Column) -> DataFrame:
     placed = members.withColumns({"block": F.explode(blocks), "component": F.col("doc_id")})
     return _as_tiles(placed, F.lit(0), F.col("block"), seeks=True, offered=True, settled=False)
 
@@ -127,21 +178,24 @@ def _strays_with_all_blocks(
     members: DataFrame, stars: DataFrame, block_documents: int
 ) -> DataFrame:
     """A tile for each block of members outside the largest component and each block of all."""
-    members = _with_component(members, stars)
-    components = members.groupBy("hub", "component").agg(F.sum("load").alias("load"))
+    members = _with_component(members, stars).withColumn("salt", salt_of("doc_id"))
+    components = members.groupBy("hub", "component").agg(
+        F.sum("load").alias("load"), salts_present()
+    )
     split = components.groupBy("hub").agg(
         F.max(F.struct("load", "component"))["component"].alias("largest"),
         F.ceil((F.sum("load") - F.max("load")) / block_documents).alias("stray_blocks"),
+        F.bit_or("salts").alias("salts"),
     )
-    members = members.join(split.where("stray_blocks > 0"), "hub")
+    members = members.join(once_per_salt(split.where("stray_blocks > 0")), ["hub", "salt"])
     settled = F.col("component") == F.col("largest")
     strays = members.where(~settled).withColumn("block", F.explode(_all_of("blocks")))
-    everyone = members.withColumn("stray_block", F.explode(_all_of("stray_blocks")))
+    everyone = members.withColumn("block", F.explode(_all_of("stray_blocks")))
     seeking = _as_tiles(
         strays, _one_of("stray_blocks"), F.col("block"), seeks=True, offered=False, settled=False
     )
     offered = _as_tiles(
-        everyone, F.col("stray_block"), _one_of("blocks"), seeks=False, offered=True, settled=settled
+        everyone, F.col("block"), _one_of("blocks"), seeks=False, offered=True, settled=settled
     )
     return seeking.union(offered)
 

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from kerbflow.llm import near_dedup
 from kerbflow.llm.bottom_k import Similarity, union_agreement
 from kerbflow.llm.components import least_reachable
 from kerbflow.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -63,6 +64,22 @@ def test_components_equal_brute_force_however_groups_are_cut(spark, percent, blo
     assert_same_rows(result.collect(), brute_force(rows, percent))
 
 
+def test_a_passage_that_fills_most_of_many_documents_costs_linear_work(spark, monkeypatch):
+    passage, link, compared = " ".join(f"p{n}" for n in range(204)), near_dedup._link, []
+    extras = [5 + number % 80 for number in range(4_000)]
+    rows = [(n, " ".join([passage, *[f"{n}-{w}" for w in range(e)]])) for n, e in enumerate(extras)]
+
+    def counting(tiles, similarity):
+        compared.append(tiles.count())
+        return link(tiles, similarity)
+
+    monkeypatch.setattr(near_dedup, "_link", counting)
+    result = near_duplicates(corpus(spark, rows), Similarity(85), block_documents=64)
+    expected = [0 if 100 * 200 >= 85 * (205 + extra) else n for n, extra in enumerate(extras)]
+    assert [row.component_id for row in sorted(result.collect())] == expected
+    assert sum(compared) < len(rows)
+
+
 def test_the_threshold_is_included_and_the_end_of_a_long_text_counts(spark):
     def counting(letter, shingles):
         return " ".join(f"{letter}{number}" for number in range(shingles + 4))
