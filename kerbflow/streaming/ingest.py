@@ -30,15 +30,15 @@ _PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 def message_tables(table: str, quarantine: str) -> tuple[Table, Table]:
     """The tables that :func:`start_ride_message_load` writes."""
     head = "message_id bigint, publish_time timestamp_ntz, ts timestamp_ntz, status string"
-    typed = Table(table, f"{head}, {schemas.METER_REPORT.toDDL()}")
-    return typed, Table(quarantine, f"{head}, payload string")
+    typed = Table(table, f"{head}, {schemas.METER_REPORT.toDDL()}", time="publish_time")
+    return typed, Table(quarantine, f"{head}, payload string", time="publish_time")
 
 
 def line_tables(table: str, quarantine: str) -> tuple[Table, Table]:
     """The tables that :func:`start_trip_line_load` writes."""
     head = "line_id bigint, file_name string, landed_at timestamp_ntz, status string"
-    typed = Table(table, f"{head}, {schemas.EXPORTED_TRIP.toDDL()}")
-    return typed, Table(quarantine, f"{head}, line string")
+    typed = Table(table, f"{head}, {schemas.EXPORTED_TRIP.toDDL()}", time="landed_at")
+    return typed, Table(quarantine, f"{head}, line string", time="landed_at")
 
 
 def document_tables(table: str, quarantine: str) -> tuple[Table, Table]:

@@ -46,7 +46,7 @@ def start_daily_trip_counts(
     """Publish each day's number of trips once, when a trip of a later day has been read.
 
     The source is a table of trips, or a topic or folder of replayed JSON messages. It must deliver
-    trips in the order of their starts: a day that has been published is not counted again.
+    trips in the order of their starts: those of a closed day are left out, with a warning.
     """
     event_time = F.timestamp_seconds(times.epoch_seconds(F.col("starttime")) + _CLOCK_AHEAD_SECONDS)
     days = (
@@ -58,9 +58,10 @@ def start_daily_trip_counts(
         .withColumn("trip_date", times.day_text(F.col("day")))
         .select(messages.day_figure(F.col("trip_date"), F.col("trips")).alias("message"))
     )
-    return runtime.start(
+    query = runtime.start(
         days, lambda batch: publish(batch.rows, destination, batch.commit), options
     )
+    return runtime.warning_of_late_rows(spark, query)
 
 
 def start_average_duration(

@@ -1,15 +1,18 @@
 """What all streaming jobs share: options, and batches that commit once."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from kerbflow.session import scoped_settings
 from kerbflow.sinks.tables import Table, TableWriter
 from kerbflow.sources.warehouse import Intake
 
+log = logging.getLogger(__name__)
+
 EARLY_RESULT_SECONDS = 5
 
 # A batch without input can close a window, but it has nothing else to write.
@@ -75,6 +78,30 @@ def start(
         return writer.start(checkpointLocation=options.checkpoint)
 
 
+class _LateRowWarning(StreamingQueryListener):
+    def __init__(self, spark: SparkSession, query: StreamingQuery):
+        self._streams, self._run = spark.streams, query.runId
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        dropped = any(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        if dropped and str(progress.runId) == self._run:
+            log.warning("Batch %d had rows of closed windows; they are left out", progress.batchId)
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.runId) == self._run:
+            self._streams.removeListener(self)
+
+
+def warning_of_late_rows(spark: SparkSession, query: StreamingQuery) -> StreamingQuery:
+    """Log every batch of a running query from which its watermark drops rows."""
+    spark.streams.addListener(_LateRowWarning(spark, query))
+    return query
+
+
 def open_table(spark: SparkSession, table: Table) -> TableWriter:
     """A writer for the one stream that fills a table, with the table as its last run left it."""
     writer = TableWriter(spark, table)

@@ -427,6 +427,17 @@ def test_a_day_is_published_once_when_a_later_trip_is_counted(spark, site, crash
     assert published(site.topic) == ['["2016-02-28", 2]']
 
 
+def test_trips_of_a_closed_day_are_warned_of(spark, site, caplog):
+    for day in (1, 2, 3, 1):
+        deliver(site.source, "bike_trips", [trip(f"2016-03-0{day}T10:00")])
+    options = replace(site.options, files_per_batch=1)
+    live_trips.start_daily_trip_counts(spark, site.source, site.topic, options).awaitTermination()
+    give_up = time.monotonic() + 30
+    while "closed windows" not in caplog.text and time.monotonic() < give_up:
+        time.sleep(0.1)
+    assert "Batch 3 had rows of closed windows" in caplog.text
+
+
 def test_a_station_climbs_into_the_ranking_with_all_its_trips(spark, site, crash):
     def run(landed_at, *trips):
         land(site.source, landed_at.replace(":", ""), trip_lines(*trips), f"2016-02-20T{landed_at}")
