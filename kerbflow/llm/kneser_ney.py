@@ -12,19 +12,21 @@ their ratio. The word order has the same form. It backs off to the word's *stem*
 typical beginning, through which rare and unseen forms of a word share their evidence.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.llm.execution import Batches, map_batches, store
+from kerbflow.llm.execution import Batches, map_batches, store, store_and_measure
 from kerbflow.llm.words import BOUNDARY, BYTE_MASKS, Words, offsets_of, preceding, small_batches
 
 _CLASSES = (0, 1)
+_MEASURES = ("count", "holders")
 _WORD_MASK = 0xFFFFFFFF
 # A stem is the first three to eight bytes of a word.
 _STEM_MASKS = BYTE_MASKS[3:].view(np.int64)
@@ -90,29 +92,28 @@ class ClassModels:
 
 def fit_class_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
     """Count the whole ``text`` of all examples by ``label``, 0 or 1, and smooth the counts."""
-    counted = (_most_frequent(order, smoothing.max_entries) for order in _count(examples))
-    (pairs, pair_totals), (words, word_totals), (stems, _) = counted
+    orders, totals = _count(examples, smoothing)
+    pairs, words, stems = (_most_frequent(order, smoothing.max_entries) for order in orders)
     history = pd.Index(words["key"]).get_indexer((pairs["key"].to_numpy() >> 32) & _WORD_MASK)
     pairs, history = pairs[history >= 0], history[history >= 0]
 
-    stems = stems[_is_typical(stems, word_totals, smoothing)]
     stem_keys = pd.Index(stems["key"])
-    own_words = _is_typical(words, word_totals, smoothing)
-    own_words |= _longest_stem(stem_keys, words["head"].to_numpy()) >= 0
-    own_pairs = _is_typical(pairs, pair_totals, smoothing)
-    own_pairs |= np.isin(pairs["key"] & _WORD_MASK, words["key"][own_words])
+    has_stem = _longest_stem(stem_keys, words["head"].to_numpy()) >= 0
+    own_words = words["is_typical"].to_numpy() | has_stem
+    ends_in_own_word = np.isin(pairs["key"] & _WORD_MASK, words["key"][own_words])
+    own_pairs = pairs["is_typical"].to_numpy() | ends_in_own_word
 
-    no_context = np.zeros(len(words), int), _by_class(word_totals, "count")
+    no_context = np.zeros(len(words), int), _by_class(totals, "count")
     return ClassModels(
         _smooth(pairs, own_pairs, history, _by_class(words, "followers"), smoothing.discount),
         _smooth(words, own_words, *no_context, smoothing.discount),
         stem_keys,
-        _spelling(stems, word_totals),
+        _spelling(stems, totals),
     )
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased words and ends as 32-bit hashes, their first bytes, and their number per text."""
+    """Lower-cased words and ends as 32-bit hashes, their first bytes, and each text's count."""
     words = Words(pc.utf8_lower(texts))
     tokens = words.with_ends(words.hashes() >> 32).view(np.int64)
     heads = words.with_ends(words.heads()).view(np.int64)
@@ -143,8 +144,8 @@ def _trigrams(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pandas(grouped[["head", "pair_holders", "word_holders"]].sum())
 
 
-def _count(examples: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The pairs, words and stems by ``key``, with ``count`` and ``holders`` in each class."""
+def _count(examples: DataFrame, smoothing: Smoothing) -> tuple[list[DataFrame], pd.DataFrame]:
+    """The pairs, words and typical stems with each class's counts, and the totals of the words."""
 
     def per_class(**templates: str) -> list[Column]:
         return [
@@ -159,6 +160,7 @@ def _count(examples: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in (*keys, "head")]
         return rows.groupBy(*keys).agg(head, *sums)
 
+    sums = {f"{m}_{c}": F.zeroifnull(F.sum(f"{m}_{c}")) for m in _MEASURES for c in _CLASSES}
     trigrams = map_batches(examples.select("label", "text"), _trigrams, _TRIGRAMS)
     pair_counts = per_class(
         count="count_if(label = {c})",
@@ -166,7 +168,7 @@ def _count(examples: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         word_holders="sum(if(label = {c}, word_holders, 0))",
     )
     different = added_up(trigrams.repartition("key"), "key", "before", "label")
-    pairs = store(different.groupBy("key").agg(head, *pair_counts))
+    pairs, in_pairs = store_and_measure(different.groupBy("key").agg(head, *pair_counts), **sums)
 
     as_word = pairs.select(
         F.col("key").bitwiseAND(_WORD_MASK).alias("key"),
@@ -177,40 +179,46 @@ def _count(examples: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         F.shiftrightunsigned("key", 32).alias("key"), *per_class(followers="count_{c}")
     )
     uses = as_word.unionByName(as_history, allowMissingColumns=True).fillna(0)
-    words = store(added_up(uses, "key").withColumn("forms", F.lit(1)))
+    words, in_words = store_and_measure(added_up(uses, "key"), **sums)
 
     beginnings = F.array(*(F.col("head").bitwiseAND(mask) for mask in _STEM_MASKS.tolist()))
-    stems = added_up(words.withColumn("key", F.explode(F.array_distinct(beginnings))), "key")
-    return pairs, words, store(stems)
+    forms = words.withColumns({"key": F.explode(F.array_distinct(beginnings)), "forms": F.lit(1)})
+    typical_pair, typical_word = (_is_typical(totals, smoothing) for totals in (in_pairs, in_words))
+    counts = per_class(count="count_{c}")
+    orders = [
+        pairs.select("key", *counts, typical_pair),
+        words.select("key", *counts, typical_word, "head", *per_class(followers="followers_{c}")),
+        store(added_up(forms, "key").where(typical_word).select("key", *counts, "forms")),
+    ]
+    return orders, pd.DataFrame([{**in_words, "forms": in_words["rows_stored"]}])
+
+
+def _is_typical(totals: Mapping[str, int], smoothing: Smoothing) -> Column:
+    is_typical = F.lit(True)
+    for measure in _MEASURES:
+        seen = [F.col(f"{measure}_{c}") for c in _CLASSES]
+        sizes = [totals[f"{measure}_{c}"] for c in _CLASSES]
+        expected = [sum(seen) * (size / max(sum(sizes), 1)) for size in sizes]
+        excess = [F.zeroifnull(F.try_divide(*both)) for both in zip(seen, expected)]
+        evidence = 2 * sum(F.zeroifnull(n * F.log(ratio)) for n, ratio in zip(seen, excess))
+        is_typical &= evidence >= smoothing.least_evidence
+        is_typical &= excess[1] >= smoothing.least_ratio * excess[0]
+    return is_typical.alias("is_typical")
 
 
-def _most_frequent(ngrams: DataFrame, limit: int) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """At most ``limit`` n-grams, those above some count, and one row with the totals of all."""
+def _most_frequent(ngrams: DataFrame, limit: int) -> pd.DataFrame:
+    """At most ``limit`` n-grams: all those above some count."""
     pooled = (F.col("count_0") + F.col("count_1")).alias("pooled")
-    sums = [F.sum(name).alias(name) for name in ngrams.columns if name not in ("key", "head")]
-    by_count = ngrams.groupBy(pooled).agg(F.count("*").alias("ngrams"), *sums).toArrow().to_pandas()
-    by_count = by_count.sort_values("pooled", ascending=False)
-    too_rare = by_count["pooled"][by_count["ngrams"].cumsum() > limit].to_numpy().max(initial=-1)
-    kept = ngrams.where(pooled > int(too_rare)).toArrow().sort_by("key").to_pandas()
-    return kept, by_count.sum().to_frame().T
+    by_count = ngrams.groupBy(pooled).count()
+    as_frequent = by_count.withColumn("all", F.sum("count").over(Window.orderBy(F.desc("pooled"))))
+    too_rare = as_frequent.where(F.col("all") > limit).agg(F.max("pooled")).first()[0] or 0
+    return ngrams.where(pooled > too_rare).toArrow().sort_by("key").to_pandas()
 
 
 def _by_class(table: pd.DataFrame, name: str) -> np.ndarray:
     return table[[f"{name}_{c}" for c in _CLASSES]].to_numpy(float)
 
 
-def _is_typical(ngrams: pd.DataFrame, totals: pd.DataFrame, smoothing: Smoothing) -> np.ndarray:
-    is_typical = np.ones(len(ngrams), bool)
-    for measure in ("count", "holders"):
-        seen, sizes = _by_class(ngrams, measure), _by_class(totals, measure)
-        expected = seen.sum(axis=1, keepdims=True) * sizes / max(sizes.sum(), 1)
-        excess = np.divide(seen, expected, out=np.zeros_like(seen), where=seen > 0)
-        evidence = 2 * (seen * np.log(np.where(seen > 0, excess, 1))).sum(axis=1)
-        is_typical &= evidence >= smoothing.least_evidence
-        is_typical &= excess[:, 1] >= smoothing.least_ratio * excess[:, 0]
-    return is_typical
-
-
 def _smooth(
     ngrams: pd.DataFrame,
     is_own: np.ndarray,
