@@ -62,8 +62,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    At most ``documents_per_class`` of each class are used, chosen by hash, and one text of each. That
-    bounds the ids that are broadcast and the scores that the curve is fitted to.
+    At most ``documents_per_class`` of each class are used, chosen by hash, and one text of each.
+    That bounds the ids that are broadcast and the scores that the curve is fitted to.
     """
     known = labels.select(doc_id(), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("label"))
