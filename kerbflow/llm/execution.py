@@ -19,7 +19,10 @@ from kerbflow.workspace import materialize_and_measure, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 _PACKAGE = Path(__file__).resolve().parent.parent
 _SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -50,14 +53,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """A block whose queries free their shuffle files when they end, not at some later time."""
-    return scoped_settings(spark, _SHUFFLE_CLEANUP)
+def step_settings(spark: SparkSession) -> AbstractContextManager:
+    """A block whose queries split every skewed join and free their shuffle files when they end."""
+    return scoped_settings(spark, _STEP_SETTINGS)
 
 
 def store_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` in the shared folder, with some aggregates, and free their shuffles."""
-    with releasing_shuffles(rows.sparkSession):
+    with step_settings(rows.sparkSession):
         return materialize_and_measure(rows, rows_stored=F.count("*"), **figures)
 
 

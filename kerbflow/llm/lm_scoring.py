@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from kerbflow.llm.corpus import doc_id, text_or_empty
-from kerbflow.llm.execution import releasing_shuffles
+from kerbflow.llm.execution import step_settings
 from kerbflow.llm.ngram_counts import Chunk, CountedCorpus
 from kerbflow.llm.words import bounded_runs, offsets_of, preceding
 
@@ -62,7 +62,7 @@ class DeletedInterpolation:
         rows = docs.select(doc_id(), trains.eqNullSafe(True).alias("trains"), text_or_empty())
         self._corpus = corpus = CountedCorpus(rows, order, chunk_tokens)
         self._totals = _Totals(corpus.train_tokens, corpus.train_documents, corpus.vocabulary_size)
-        with releasing_shuffles(docs.sparkSession):
+        with step_settings(docs.sparkSession):
             cells = corpus.map_chunks(partial(_tally, totals=self._totals), _CELLS)
             tally = cells.groupBy("cell").sum("tokens").toArrow().sort_by("cell")
         cells, tokens = (column.to_numpy() for column in tally)

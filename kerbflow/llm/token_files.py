@@ -65,8 +65,10 @@ def write_token_files(
         tokens_per_file=tokens_per_file,
     )
     texts = docs.select(doc_id(), text_or_empty())
-    order = "doc_id", F.xxhash64("text")
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The input split breaks the last ties, so that even a flood of one row spreads over tasks.
+    order = "doc_id", F.xxhash64("text"), "split"
+    ranges = texts.withColumn("split", F.spark_partition_id()).repartitionByRange(*order)
+    ordered = ranges.sortWithinPartitions(*order)
     written = "task long, number long, file string, documents long, tokens long"
     files = store(map_batches(ordered, write, written))
     start = F.sum("tokens").over(Window.orderBy("task", "number")) - F.col("tokens")
