@@ -26,6 +26,11 @@ def subset(schema: StructType, *names: str) -> StructType:
     return StructType([field for field in schema if field.name in names])
 
 
+def ddl(schema: StructType) -> str:
+    """A schema's columns as SQL text. Unlike ``toDDL``, this needs no session."""
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+
+
 def shapes(name_column: str) -> StructType:
     """A stored boundary file: each feature's place, name and GeoJSON geometry."""
     return _schema(**{"feature_no": _BIGINT, name_column: _TEXT, "geometry": _TEXT})

@@ -111,6 +111,14 @@ class ReloadedTable(Table):
         marker = rows.sparkSession.range(1, numPartitions=1).drop("id")
         super().write(rows.unionByName(marker, allowMissingColumns=True), commit)
 
+    def write_if_changed(self, rows: DataFrame) -> None:
+        """Write materialized ``rows``, unless they are what the last load has left."""
+        spark, rows = rows.sparkSession, rows.select(*self.schema.names)
+        current = self.read(spark)
+        differences = rows.exceptAll(current).union(current.exceptAll(rows))
+        if self.history(spark).isEmpty() or differences.take(1):
+            self.write(rows)
+
     def current_rows_sql(self) -> str:
         is_newest = f"{VERSION} = (SELECT max({VERSION}) FROM {{history}})"
         is_marker = f"{self.schema[0].name} IS NULL"
