@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.geometry import great_circle_km, has_fix
 from kerbflow.operators.polygons import PolygonIndex
-from kerbflow.operators.sequences import with_previous
+from kerbflow.operators.sequences import with_neighbours, with_previous
 from kerbflow.sources.boundaries import borough_index
 from kerbflow.sources.rides import valid_reports
 from kerbflow.sources.warehouse import ride_messages
+from kerbflow.workspace import materialize
 
 # A reading may differ from the previous one plus the increment by this much money.
 READING_TOLERANCE = 0.005
 
+# A point is a jump if it lies more degrees than this from two neighbours that lie closer together.
+JUMP_DEGREES = 1 / 32
+
 # A stuck meter reports under one ride id for ever, so rides are sorted in blocks of 2^12 points.
 _BLOCK_BITS = 12
 
@@ -102,6 +106,43 @@ def doubtful_rides(messages: DataFrame) -> DataFrame:
     )
 
 
+def _with_neighbouring_points(points: DataFrame, eligible: Column) -> DataFrame:
+    block = F.shiftright("point_idx", _BLOCK_BITS)
+    point = F.when(eligible, F.struct("point_idx", "latitude", "longitude"))
+    return with_neighbours(points, ["ride_id"], "point_idx", block, point)
+
+
+def repair_tracks(messages: DataFrame, jump_degrees: float = JUMP_DEGREES) -> DataFrame:
+    """Every point of every ride with its ``fault``, and with a repaired position if it has one.
+
+    The fault is 'missing' without a fix, 'jump' for a lone outlier among the ride's other points,
+    and otherwise 'none'. A faulty point is put on the line between the nearest sound ones, by its
+    index. Where a ride begins or ends with faulty points, their position is null.
+    """
+    axes = ("latitude", "longitude")
+    before, here, after = F.col("before"), F.struct("point_idx", *axes), F.col("after")
+
+    def is_far(first: Column, second: Column) -> Column:
+        north, east = (first[axis] - second[axis] for axis in axes)
+        return F.sqrt(north * north + east * east) > jump_degrees
+
+    def steps_to(point: Column) -> Column:
+        # As a decimal, the difference of any two indexes fits.
+        return (point["point_idx"].cast("decimal(20)") - before["point_idx"]).cast("double")
+
+    is_located, is_sound = has_fix(*map(F.col, axes)), F.col("fault") == "none"
+    is_jump = is_far(here, before) & is_far(here, after) & ~is_far(before, after)
+    fault = F.when(~is_located, "missing").when(is_jump, "jump").otherwise("none")
+    kept = "ride_id", "point_idx", "ts", "meter_increment"
+    points = _with_neighbouring_points(materialize(ride_points(messages)), is_located)
+    judged = points.select(*kept, fault.alias("fault"), *axes)
+
+    share = F.try_divide(steps_to(here), steps_to(after))
+    between = {axis: before[axis] + (after[axis] - before[axis]) * share for axis in axes}
+    position = [F.when(is_sound, F.col(axis)).otherwise(between[axis]).alias(axis) for axis in axes]
+    return _with_neighbouring_points(judged, is_sound).select(*kept, "fault", *position)
+
+
 def ride_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per taxi ride, with its times, fare and driven distance."""
     return summarize_rides(ride_messages(spark, data_dir))
@@ -115,3 +156,10 @@ def ride_borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def meter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides whose revenue is in doubt."""
     return doubtful_rides(ride_messages(spark, data_dir))
+
+
+def repair_ride_tracks(
+    spark: SparkSession, data_dir: str, jump_degrees: float = JUMP_DEGREES
+) -> DataFrame:
+    """Each ride's track, with missing positions and jumps replaced from the points around them."""
+    return repair_tracks(ride_messages(spark, data_dir), jump_degrees)

@@ -53,3 +53,33 @@ DOUBTFUL_RIDES = f"""
       ON earlier.ride_id = this.ride_id AND earlier.point_idx = this.point_idx - 1
     GROUP BY this.ride_id HAVING missing_points > 0 OR mismatches > 0
 """
+
+REPAIRED_TRACKS = f"""
+    WITH {_RIDE_POINTS},
+    located AS (
+        SELECT ride_id, point_idx, latitude AS y, longitude AS x,
+               lag(latitude) OVER along AS y0, lag(longitude) OVER along AS x0,
+               lead(latitude) OVER along AS y1, lead(longitude) OVER along AS x1
+        FROM ride_points
+        WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND (latitude <> 0 OR longitude <> 0)
+        WINDOW along AS (PARTITION BY ride_id ORDER BY point_idx)),
+    judged AS MATERIALIZED (
+        SELECT ride_id, point_idx, ts, meter_increment, y, x,
+               CASE WHEN x IS NULL THEN 'missing'
+                    WHEN sqrt(pow(x - x0, 2) + pow(y - y0, 2)) > 1 / 32
+                     AND sqrt(pow(x - x1, 2) + pow(y - y1, 2)) > 1 / 32
+                     AND sqrt(pow(x1 - x0, 2) + pow(y1 - y0, 2)) <= 1 / 32 THEN 'jump'
+                    ELSE 'none' END AS fault
+        FROM ride_points LEFT JOIN located USING (ride_id, point_idx)),
+    sound AS (FROM judged WHERE fault = 'none'),
+    framed AS (
+        SELECT p.*, a.y AS y0, a.x AS x0, b.y AS y1, b.x AS x1,
+               (p.point_idx::HUGEINT - a.point_idx) / (b.point_idx::HUGEINT - a.point_idx) AS part
+        FROM judged p
+        ASOF LEFT JOIN sound a ON a.ride_id = p.ride_id AND p.point_idx > a.point_idx
+        ASOF LEFT JOIN sound b ON b.ride_id = p.ride_id AND p.point_idx < b.point_idx)
+    SELECT ride_id, point_idx, ts, meter_increment, fault,
+           if(fault = 'none', y, y0 + (y1 - y0) * part) AS latitude,
+           if(fault = 'none', x, x0 + (x1 - x0) * part) AS longitude
+    FROM framed
+"""
