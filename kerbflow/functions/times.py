@@ -33,11 +33,16 @@ def time_literal(moment: datetime) -> Column:
 
 def window_border(moment: datetime, length_seconds: int) -> Column:
     """Like :func:`time_literal`, for a moment that must be the start of an epoch-aligned window."""
-    if (_in_utc(moment) - datetime(1970, 1, 1)) % timedelta(seconds=length_seconds):
+    if since_epoch(moment) % timedelta(seconds=length_seconds):
         raise ValueError(f"{moment} lies inside a window of {length_seconds} seconds")
     return time_literal(moment)
 
 
+def since_epoch(moment: datetime) -> timedelta:
+    """The time from 1970 to a moment, which is in UTC unless it has a zone."""
+    return _in_utc(moment) - datetime(1970, 1, 1)
+
+
 def _in_utc(moment: datetime) -> datetime:
     return moment if moment.tzinfo is None else moment.astimezone(UTC).replace(tzinfo=None)
 

@@ -147,22 +147,26 @@ def run_revenue_backfill(
     since: datetime | None = None,
     until: datetime | None = None,
     open_windows: bool = False,
+    paused_at: datetime | None = None,
 ) -> DataFrame:
     """Recompute revenue from the archive, late messages included, and replace it in the table.
 
     ``since`` and ``until`` (excluded) narrow the backfill to a span of event time. They must be
     window borders, because a window is only ever replaced whole. Windows that the table's stream
     has not finished are left to it, unless ``open_windows`` says that it has stopped for good.
-    Returns the whole table.
+    If it is paused, having read just the messages published before ``paused_at``, all windows are
+    recomputed from those messages, and it can resume afterwards. Returns the whole table.
     """
     messages = with_arrival_checked(read_table(spark, source, schemas.RIDE_MESSAGES))
+    if paused_at is not None:
+        messages = messages.where(F.col("publish_time") < times.time_literal(paused_at))
     if since is not None:
         messages = messages.where(F.col("ts") >= times.window_border(since, rules.REVENUE_WINDOW))
     if until is not None:
         messages = messages.where(F.col("ts") < times.window_border(until, rules.REVENUE_WINDOW))
     boroughs = PolygonIndex(read_boundaries(spark, boundary_file))
     totals = window_revenue(valid_reports(spread(messages)), boroughs)
-    revenue_table.replace_windows(totals, table, open_windows)
+    revenue_table.replace_windows(totals, table, open_windows, paused_at)
     return revenue_table.read_revenue(spark, table)
 
 

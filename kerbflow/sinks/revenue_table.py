@@ -6,6 +6,7 @@ running it again appends nothing. An existing table needs only the first four co
 """
 
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,16 +66,22 @@ class IncrementWriter:
             self._note, self._read_until = note, epoch_seconds
 
 
-def replace_windows(totals: DataFrame, table: str, open_windows: bool = False) -> None:
+def replace_windows(
+    totals: DataFrame, table: str, open_windows: bool = False, paused_at: datetime | None = None
+) -> None:
     """Make every window that ``totals`` has a row for add up to them, and keep the others.
 
     Windows that the table's stream can still add to are left to it, or the messages that it has not
-    read yet would be booked twice. Set ``open_windows`` if that stream will never run again.
+    read yet would be booked twice. Set ``open_windows`` if that stream will never run again, or
+    ``paused_at`` if both it and ``totals`` cover just the messages published before that time.
     """
     spark, ledger = totals.sparkSession, _table(table)
     writer = TableWriter(spark, ledger)
     read_until = _read_until(spark, writer)
-    if read_until is not None and not open_windows:
+    if read_until is not None and paused_at is not None:
+        if read_until > times.since_epoch(paused_at).total_seconds():
+            raise ValueError(f"the stream of {table} has read beyond {paused_at}")
+    elif read_until is not None and not open_windows:
         deadline = times.epoch_seconds(F.col("window_end")) + rules.REVENUE_LATENESS
         totals = totals.where(deadline <= read_until)
     if filesystem.first_data_entry(spark, writer.folder):

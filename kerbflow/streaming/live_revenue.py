@@ -1,16 +1,20 @@
 """Taxi revenue per borough, kept up to date from the message stream."""
 
 import logging
+import uuid
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from kerbflow import rules
+from kerbflow import filesystem, rules
 from kerbflow.functions import times
 from kerbflow.functions.sketches import distinct_sketch
 from kerbflow.operators.polygons import PolygonIndex
+from kerbflow.plans.revenue import run_revenue_backfill
 from kerbflow.sinks import revenue_table
 from kerbflow.sinks.tables import Table
 from kerbflow.sources import rides
@@ -27,6 +31,9 @@ log = logging.getLogger(__name__)
 
 SLIDING_WINDOW = 15 * times.MINUTE
 
+# When the named query on an existing table pauses its stream for a backfill.
+MAINTENANCE_TIME = datetime(2022, 3, 2, 18, 2)
+
 _PANE_KEY = ("window_start", "borough", "pane_start")
 _PANE_KEY_COLUMNS = "window_start timestamp_ntz, borough string, pane_start timestamp_ntz"
 
@@ -230,6 +237,32 @@ def stream_borough_revenue_5min(spark: SparkSession, data_dir: str) -> DataFrame
     return revenue_table.read_revenue(spark, table).drop("recovered_value")
 
 
+def maintain_existing_revenue_table(
+    spark: SparkSession, data_dir: str, pause_at: datetime = MAINTENANCE_TIME
+) -> DataFrame:
+    """The plain sums of a four-column table after a stream, a backfill and the resumed stream.
+
+    Messages published before ``pause_at`` all count, and later ones unless they are too late. The
+    table is in the catalog only while the jobs run; its files stay.
+    """
+    columns = "borough string, value double, window_start timestamp_ntz, window_end timestamp_ntz"
+    name, folder = f"revenue_{uuid.uuid4().hex}", scratch_folder(spark, "revenue")
+    archive = table_path(data_dir, "ride_messages")
+    locations = table_path(data_dir, "borough_shapes"), f"table:{name}"
+    replay = replay_rides(spark, data_dir, pause_at)
+    filesystem.make_folder(spark, folder)
+    spark.catalog.createTable(name, folder, "parquet", StructType.fromDDL(columns))
+    try:
+        replay.feed(start_borough_revenue(spark, replay.source, *locations, replay.options))
+        run_revenue_backfill(spark, archive, *locations, paused_at=pause_at)
+        replay.feed(start_borough_revenue(spark, replay.source, *locations, replay.options))
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+    stored = spark.read.schema(columns).parquet(folder)
+    sums = stored.groupBy(*revenue_table.KEY).agg(F.sum("value").alias("value"))
+    return sums.select(*stored.columns)
+
+
 def stream_revenue_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute revenue per borough as early and late panes with their running totals."""
     return pane_table(_replay_through(start_revenue_panes, spark, data_dir)).read(spark)

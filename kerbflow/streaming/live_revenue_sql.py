@@ -8,6 +8,13 @@ BOROUGH_REVENUE = f"""
     FROM located WHERE NOT is_too_late GROUP BY ALL
 """
 
+MAINTAINED_REVENUE = f"""
+    WITH {LOCATED_REPORTS}
+    SELECT borough, sum(meter_increment) AS value, window_start, window_end
+    FROM located WHERE NOT is_too_late OR publish_time < TIMESTAMP '2022-03-02 18:02:00'
+    GROUP BY ALL
+"""
+
 REVENUE_PANES = f"""
     WITH {LOCATED_REPORTS}
     SELECT window_start, borough, pane_start,

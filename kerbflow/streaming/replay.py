@@ -1,5 +1,7 @@
 """Sending an archived table through a streaming job in the order in which it arrived."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,19 +24,31 @@ class Replay:
     """A copy of an archive, cut by the time in column ``arrival`` into batches of about equal size.
 
     The cuts fall on multiples of ten seconds and depend only on the rows, not on their files or on
-    the cluster. Start a job on ``source`` with ``options``, and pass it to :meth:`feed`.
+    the cluster. Start a job on ``source`` with ``options``, and pass it to :meth:`feed`. With
+    ``pause_at``, that feeds only what arrived strictly earlier, and a second call the rest.
     """
 
-    def __init__(self, archive: DataFrame, arrival: str, least_batches: int | None = None):
+    def __init__(
+        self,
+        archive: DataFrame,
+        arrival: str,
+        least_batches: int | None = None,
+        pause_at: datetime | None = None,
+    ):
         self._spark = archive.sparkSession
         configured = int(self._spark.conf.get(LEAST_BATCHES_SETTING, str(DEFAULT_LEAST_BATCHES)))
-        tick = F.floor(times.epoch_seconds(F.col(arrival)) / _CUT_SECONDS).cast("bigint")
-        cuts = _cuts(archive, tick, least_batches or configured)
-        self._batches = len(cuts) + 1
+        cuts = _cuts(archive, _tick(F.col(arrival)), least_batches or configured)
+        batch, batches = _batch_of(F.col(arrival), cuts), len(cuts) + 1
+        self._legs = [range(batches)]
+        if pause_at is not None:
+            pause = times.time_literal(pause_at)
+            batch, batches = batch + F.when(F.col(arrival) >= pause, 1).otherwise(0), batches + 1
+            resumed = self._spark.range(1).select(_batch_of(pause, cuts)).first()[0] + 1
+            self._legs = [range(resumed), range(resumed, batches)]
 
         cores = self._spark.sparkContext.defaultParallelism
         splits = archive.rdd.getNumPartitions()
-        files = min(max(splits // self._batches, cores // 2, 1), cores * _FILES_PER_CORE)
+        files = min(max(splits // batches, cores // 2, 1), cores * _FILES_PER_CORE)
         self._copy = scratch_folder(self._spark, "replay")
         self.source = f"{self._copy}/arrived/*.parquet"
         checkpoint = scratch_folder(self._spark, "checkpoint")
@@ -42,18 +56,17 @@ class Replay:
             checkpoint, trigger_seconds=0, partitions=files, disorder_seconds=0, files_per_batch=0
         )
 
-        batch = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut <= tick))
         # With the input split in it, even a flood of equal rows spreads over many files.
         file = F.pmod(F.hash(arrival, F.spark_partition_id()), F.lit(files))
         dealt = archive.withColumn("batch", batch).withColumn("task", F.col("batch") * files + file)
-        dealt = dealt.repartitionById(self._batches * files, "task").drop("task")
+        dealt = dealt.repartitionById(batches * files, "task").drop("task")
         dealt.write.parquet(self._copy, partitionBy="batch")
         filesystem.make_folder(self._spark, f"{self._copy}/arrived")
 
     def feed(self, query: StreamingQuery) -> None:
-        """Let the batches arrive one after the other; then stop the job and remove the copy."""
+        """Let the batches arrive in turn and stop the job. After the last, remove the copy."""
         try:
-            for number in range(self._batches):
+            for number in self._legs.pop(0):
                 waiting = f"{self._copy}/batch={number}"
                 if filesystem.exists(self._spark, waiting):
                     arrived = f"{self._copy}/arrived/{number}.parquet"
@@ -65,7 +78,16 @@ class Replay:
                 raise query.exception() or RuntimeError("the job was stopped during the replay")
         finally:
             query.stop()
-        filesystem.remove(self._spark, self._copy)
+        if not self._legs:
+            filesystem.remove(self._spark, self._copy)
+
+
+def _tick(time: Column) -> Column:
+    return F.floor(times.epoch_seconds(time) / _CUT_SECONDS).cast("bigint")
+
+
+def _batch_of(time: Column, cuts: list[int]) -> Column:
+    return F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut <= _tick(time)))
 
 
 def _cuts(archive: DataFrame, tick: Column, least_batches: int) -> list[int]:
@@ -79,10 +101,10 @@ def _cuts(archive: DataFrame, tick: Column, least_batches: int) -> list[int]:
     return sorted(first for _, first in firsts.collect())[1:]
 
 
-def replay_rides(spark: SparkSession, data_dir: str) -> Replay:
+def replay_rides(spark: SparkSession, data_dir: str, pause_at: datetime | None = None) -> Replay:
     """The taxi messages of a dataset folder, in the order in which they were published."""
     messages = read_table(spark, table_path(data_dir, "ride_messages"), schemas.RIDE_MESSAGES)
-    return Replay(messages, "publish_time")
+    return Replay(messages, "publish_time", pause_at=pause_at)
 
 
 def replay_trip_lines(spark: SparkSession, data_dir: str) -> Replay:
