@@ -9,6 +9,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow import filesystem
 from kerbflow.functions.times import seconds
 from kerbflow.sinks.tables import Table
 from kerbflow.streaming.runtime import Batch, StreamOptions, open_table
@@ -56,3 +57,40 @@ class History:
         near = self.before(batch, span["days"]).where(time.between(first, last))
         related = near.join(new, list(same), "left_semi").withColumn("is_new", F.lit(False))
         return new.withColumn("is_new", F.lit(True)).unionByName(related, allowMissingColumns=True)
+
+
+class Progress:
+    """A number that a job raises from batch to batch, noted in file names beside its checkpoint.
+
+    A batch that is repeated after a failure gets the same numbers as it did the first time.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self._spark, self._folder = spark, f"{checkpoint}/progress"
+        notes = (name.split("_") for name in filesystem.data_files(spark, self._folder))
+        self._reached = {int(number): int(value) for number, value in notes}
+        self._own_notes: list[int] = []
+
+    def latest(self) -> int | None:
+        """The number that the last batch has reached, if there was one."""
+        return max(self._reached.values(), default=None)
+
+    def before(self, batch: Batch) -> int | None:
+        """The number that the batches before this one have reached, if there were any."""
+        earlier = (value for number, value in self._reached.items() if number < batch.number)
+        return max(earlier, default=None)
+
+    def advance(self, batch: Batch, value: int) -> int:
+        """Let a batch raise the number to ``value``, and return where it then stands."""
+        if batch.number not in self._reached:
+            self._reached[batch.number] = max([value, *self._reached.values()])
+            filesystem.write_bytes(self._spark, self._note(batch.number), b"")
+            self._own_notes.append(batch.number)
+            if len(self._own_notes) > 2:
+                outdated = self._own_notes.pop(0)
+                filesystem.remove(self._spark, self._note(outdated))
+                del self._reached[outdated]
+        return self._reached[batch.number]
+
+    def _note(self, number: int) -> str:
+        return f"{self._folder}/{number}_{self._reached[number]}"

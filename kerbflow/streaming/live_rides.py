@@ -1,6 +1,6 @@
 """Following single rides in the taxi stream: copies, sessions, and pickups with their dropoffs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -104,9 +104,10 @@ def start_deduplication(
     return runtime.start(in_time, append, options, every_seconds=times.MINUTE)
 
 
-def _timely_rides(reports: DataFrame) -> DataFrame:
+def is_timely_ride_report() -> Column:
+    """Whether a report names its ride and has arrived soon enough to count as a part of it."""
     in_time = F.col("publish_time") < F.col("ts") + times.seconds(RIDE_LATENESS)
-    return reports.where(in_time & F.col("ride_id").isNotNull())
+    return in_time & F.col("ride_id").isNotNull()
 
 
 def start_ride_sessions(
@@ -114,7 +115,7 @@ def start_ride_sessions(
 ) -> StreamingQuery:
     """Keep a table of each ride's stretches of unbroken reporting current."""
     messages = rides.stream_ride_messages(spark, source, options)
-    reports = _timely_rides(rides.valid_reports(messages, "ride_id"))
+    reports = rides.valid_reports(messages, "ride_id").where(is_timely_ride_report())
 
     def per_slot(batch: DataFrame) -> DataFrame:
         slot = times.window_start(F.col("ts"), SESSION_GAP).alias("slot")
@@ -164,7 +165,7 @@ def start_ride_matching(
     messages = rides.stream_ride_messages(spark, source, options)
     reports = rides.reports_with_status(messages, ["pickup", "dropoff"], "ride_id", "meter_reading")
     is_dropoff = F.col("ride_status") == "dropoff"
-    ends = _timely_rides(reports).select(
+    ends = reports.where(is_timely_ride_report()).select(
         "ride_id",
         "ts",
         (~is_dropoff).alias("is_pickup"),
