@@ -97,6 +97,12 @@ def move_file(spark: SparkSession, location: str, target: str) -> None:
     rename(spark, location, target)
 
 
+def set_modified(spark: SparkSession, location: str, epoch_millis: int) -> None:
+    """Set a file's time. Object stores ignore this, and date a file by when it was last moved."""
+    system, path = _resolve(spark, location)
+    system.setTimes(path, epoch_millis, -1)
+
+
 def remove(spark: SparkSession, location: str) -> None:
     """Remove a file or folder that the caller has made itself in this run."""
     system, path = _resolve(spark, location)

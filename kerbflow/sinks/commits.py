@@ -1,6 +1,7 @@
 """Appending to a plain folder of files, once per commit name even after a crash."""
 
 import posixpath
+import time
 import uuid
 from collections import defaultdict
 from collections.abc import Callable
@@ -30,10 +31,13 @@ class FolderWriter:
         self._last_staging: str | None = None
         self._small_files: dict[str, list[str]] = defaultdict(list)
 
-    def append(self, rows: DataFrame, commit: str | None = None) -> set[str]:
+    def append(
+        self, rows: DataFrame, commit: str | None = None, in_order: bool = False
+    ) -> set[str]:
         """Add ``rows`` unless this commit has been added; returns its partition subfolders.
 
         Only the latest commit of a run can be repeated, as it is for the batches of a stream.
+        With ``in_order``, each file is dated after the one before it, as streams read by date.
         """
         spark, attempt = self._spark, uuid.uuid4().hex
         staging = f"{self._folder}/_commits/{commit or attempt}"
@@ -47,10 +51,13 @@ class FolderWriter:
             rows.write.save(staged, self._format, partitionBy=self._partition)
             filesystem.write_bytes(spark, f"{staged}/{_COMPLETE}", b"")
 
-        partitions = set(filesystem.subfolders(spark, staged))
+        partitions, date = set(filesystem.subfolders(spark, staged)), 0
         for name, size in filesystem.data_files(spark, staged).items():
             subfolder, file_name = posixpath.split(name)
             placed = posixpath.join(subfolder, f"{commit or attempt}-{file_name}")
+            if in_order:
+                date = max(date + 1, time.time_ns() // 1_000_000)
+                filesystem.set_modified(spark, f"{staged}/{name}", date)
             filesystem.move_file(spark, f"{staged}/{name}", f"{self._folder}/{placed}")
             if size < _SMALL_FILE_BYTES and not is_repeated:
                 self._small_files[subfolder].append(placed)

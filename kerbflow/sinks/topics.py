@@ -1,16 +1,20 @@
 """Publishing UTF-8 messages to a Kafka topic, a folder or the console."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow import filesystem, kafka
 from kerbflow.sinks.commits import FolderWriter
 from kerbflow.sinks.tables import empty_rows
+from kerbflow.sources.warehouse import Intake, file_stream, streamable
 from kerbflow.workspace import materialize
 
 CONSOLE = "console:"
 
+# The columns that name and order the stretches in which a topic is read, each by one task.
+SEGMENT = ("sent_at", "origin", "part")
+
 # Marks a line as a JSON text, as in RFC 7464.
 _RECORD_SEPARATOR = "\x1e"
 
@@ -22,7 +26,8 @@ def publish(
 
     A folder gets text files with one message per line, once per ``commit`` name. Taken by name, the
     files keep the order of the rows. A message that a line cannot hold as it is, such as one with a
-    line break, is written as U+001E and a JSON array of its text.
+    line break, is written as U+001E and a JSON array of its text. With ``in_order``, a stream gets
+    the files in that order too, whatever the size of its batches.
 
     Kafka gets every message unchanged, at least once, and with ``in_order`` in the order of the
     rows. ``console:`` prints every message.
@@ -37,14 +42,44 @@ def publish(
     else:
         escaped = F.concat(F.lit(_RECORD_SEPARATOR), F.to_json(F.array(message)))
         line = F.when(message.rlike(r"[\r\n]|\A[\x1e﻿]"), escaped).otherwise(message)
-        FolderWriter(rows.sparkSession, destination, "text").append(rows.select(line), commit)
+        folder = FolderWriter(rows.sparkSession, destination, "text")
+        folder.append(rows.select(line), commit, in_order)
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``message`` that was published to a folder, unchanged; none if nothing was."""
     if not filesystem.exists(spark, folder):
         return empty_rows(spark, StructType.fromDDL("message string"))
+    return spark.read.text(folder, recursiveFileLookup=True).select(_message_in_line())
+
+
+def stream_published(spark: SparkSession, source: str, intake: Intake = Intake()) -> DataFrame:
+    """Every ``message`` of a Kafka topic or folder as it arrives, with its ``SEGMENT``.
+
+    A segment is a split of a file or a partition of a topic, and its messages keep their order.
+    """
+    if topic := kafka.parse_address(source):
+        return in_segments(topic.subscribe(spark, intake.records_per_batch))
+    lines = file_stream(spark, intake).text(streamable(spark, source), recursiveFileLookup=True)
+    return lines.select(
+        F.unix_millis("_metadata.file_modification_time").alias("sent_at"),
+        F.col("_metadata.file_path").alias("origin"),
+        F.col("_metadata.file_block_start").alias("part"),
+        _message_in_line(),
+    )
+
+
+def in_segments(records: DataFrame) -> DataFrame:
+    """Kafka records as messages. Partitions have no order among them, so they follow by number."""
+    return records.selectExpr(
+        "0L AS sent_at",
+        "topic AS origin",
+        "bigint(partition) AS part",
+        "coalesce(string(value), '') AS message",
+    )
+
+
+def _message_in_line() -> Column:
     line = F.col("value")
     unescaped = F.from_json(F.substr(line, F.lit(2)), "array<string>")[0]
-    message = F.when(line.startswith(_RECORD_SEPARATOR), unescaped).otherwise(line)
-    return spark.read.text(folder, recursiveFileLookup=True).select(message.alias("message"))
+    return F.when(line.startswith(_RECORD_SEPARATOR), unescaped).otherwise(line).alias("message")
