@@ -21,6 +21,8 @@ from kerbflow.plans import (
     trip_calendar_sql,
     trip_checks,
     trip_checks_sql,
+    trip_cleaning,
+    trip_cleaning_sql,
     trip_exports,
     trip_exports_sql,
     trip_geography,
@@ -28,6 +30,8 @@ from kerbflow.plans import (
 )
 from kerbflow.session import scoped_settings
 from kerbflow.streaming import (
+    crossings,
+    crossings_sql,
     ingest,
     ingest_sql,
     live_revenue,
@@ -111,6 +115,11 @@ STATEMENTS = {
     rides.ride_borough_flows: rides_sql.FARE_FLOWS,
     rides.meter_audit: rides_sql.DOUBTFUL_RIDES,
     station_network.station_travel_times: station_network_sql.TRAVEL_TIMES,
+    trip_cleaning.build_clean_trip_table: trip_cleaning_sql.CLEAN_TRIPS,
+    trip_cleaning.build_station_history: trip_cleaning_sql.STATION_VERSIONS,
+    rides.repair_ride_tracks: rides_sql.REPAIRED_TRACKS,
+    crossings.stream_borough_crossings: crossings_sql.BOROUGH_CROSSINGS,
+    live_revenue.maintain_existing_revenue_table: live_revenue_sql.MAINTAINED_REVENUE,
 }
 
 
@@ -127,6 +136,7 @@ def crowded_dir(tmp_path_factory):
 @pytest.mark.parametrize(
     "query",
     [
+        crossings.stream_borough_crossings,
         live_revenue.stream_revenue_panes,
         live_revenue.stream_sliding_borough_revenue,
         live_rides.stream_ride_sessions,
@@ -136,6 +146,7 @@ def crowded_dir(tmp_path_factory):
         fleet.bike_relocations,
         fleet.station_net_flow,
         rides.meter_audit,
+        rides.repair_ride_tracks,
         trip_calendar.trips_under_way_peak,
         trip_checks.reconcile_trip_export,
     ],

@@ -16,9 +16,11 @@ from kerbflow.plans.last_week import run_trip_replay
 from kerbflow.plans.revenue import run_revenue_backfill
 from kerbflow.session import scoped_settings
 from kerbflow.sinks.revenue_table import read_revenue
+from kerbflow.sinks.topics import in_segments, publish
 from kerbflow.sources.rides import stream_ride_messages
 from kerbflow.sources.warehouse import ride_messages
 from kerbflow.streaming import (
+    crossings,
     ingest,
     live_revenue,
     live_rides,
@@ -27,6 +29,8 @@ from kerbflow.streaming import (
     live_stations_sql,
     live_trips,
     runtime,
+    trip_archive,
+    trip_archive_sql,
 )
 from kerbflow.streaming.replay import LEAST_BATCHES_SETTING, Replay, replay_rides
 from kerbflow.streaming.runtime import StreamOptions
@@ -543,3 +547,99 @@ def test_a_replay_into_a_stopped_job_fails_rather_than_lose_rows(spark, sample_d
     query.stop()
     with pytest.raises(RuntimeError, match="stopped during the replay"):
         replay.feed(query)
+
+
+def test_a_backfill_at_a_pause_books_open_windows_and_the_stream_resumes(spark, site):
+    def backfill(paused_at):
+        run_revenue_backfill(spark, site.source, site.shapes, site.table, paused_at=paused_at)
+        return rows_of(spark.read.parquet(site.table).select("value"))
+
+    run = taxi_job(spark, site, live_revenue.start_borough_revenue, site.shapes, site.table)
+    run(message(1, 10), message(2, 20, 700, meter_increment=20), message(3, 700, meter_increment=3))
+    deliver(site.source, "ride_messages", [message(4, 701, meter_increment=400)])
+    assert backfill(after(701)) == backfill(after(701)) == [(1,), (3,), (20,)]
+    run()
+    assert rows_of(read_revenue(spark, site.table).select("value")) == [(21,), (403,)]
+    with pytest.raises(ValueError, match="has read beyond"):
+        backfill(after(600))
+
+
+@pytest.fixture
+def crossing_job(spark, site, tmp_path):
+    boroughs = [("West", polygon(box(1, 1, 2, 2))), ("East", polygon(box(2, 1, 3, 2)))]
+    shapes = write_feature_collection(tmp_path / "two-boroughs", boroughs)
+    return taxi_job(spark, site, crossings.start_borough_crossings, shapes, site.table)
+
+
+def ride_point(ts, longitude, published=None):
+    return message(ts, ts, published, ride_id="r", longitude=longitude)
+
+
+def test_a_crossing_is_stored_once_and_only_when_nothing_can_change_it(
+    spark, site, crossing_job, crash
+):
+    def entries(rows):
+        return rows_of(rows.select("message_id", "to_borough"))
+
+    table = crossings.crossing_table(site.table)
+    crossing_job(ride_point(0, 1.5), ride_point(100, 2.5), message(1, 649))
+    assert entries(table.read(spark)) == []
+    crash(crossing_job, ride_point(50, 2.5, 649), ride_point(40, 2.5, 650), message(2, 700))
+    crossing_job(ride_point(1000, 9.0), ride_point(1900, 1.5), ride_point(3701, 2.5))
+    crossing_job(ride_point(3702, 1.5), ride_point(3702, 1.5))
+    assert entries(table.read(spark)) == [(50, "East"), (1900, "West")]
+    so_far = crossings.read_crossings(spark, site.table, site.options.checkpoint)
+    assert entries(so_far) == [(50, "East"), (1900, "West"), (3702, "West")]
+
+
+def test_points_of_a_lagging_file_are_warned_of(crossing_job, caplog):
+    crossing_job(ride_point(0, 1.5), ride_point(900, 1.5))
+    with caplog.at_level(logging.WARNING):
+        crossing_job(ride_point(10, 2.5))
+    assert "had 1 points in settled spans" in caplog.text
+
+
+def test_the_archive_holds_the_replayed_week_in_order(spark, data_dir):
+    archived = trip_archive.stream_archive_trip_topic(spark, data_dir)
+    assert_matches_sql(archived.drop("arrival_no"), data_dir, trip_archive_sql.ARCHIVED_TRIPS)
+    numbers, starts = zip(*rows_of(archived.select("arrival_no", "shifted_start")))
+    assert numbers == tuple(range(1, len(numbers) + 1)) and starts == tuple(sorted(starts))
+
+
+def test_trips_are_numbered_as_sent_over_splits_batches_and_a_crash(spark, site, crash, capsys):
+    def send(first, last):
+        # Later messages start earlier, so that numbering by time would show.
+        trips = spark.range(first, last + 1, numPartitions=3).selectExpr(
+            "id AS tripduration",
+            "concat('2016-02-20T10:00:', 59 - id) AS starttime",
+            "double('inf') AS end_station_latitude",
+        )
+        publish(trips.selectExpr("to_json(struct(*)) AS message"), site.source, in_order=True)
+
+    def run(print_trips=False):
+        locations = site.source, site.table, site.topic
+        options = replace(site.options, files_per_batch=2)
+        with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+            query = trip_archive.start_trip_archive(spark, *locations, options, print_trips)
+        query.awaitTermination()
+
+    send(1, 15)
+    land(site.source, "counts", '["2016-02-20", 15]\n')
+    crash(run)
+    send(16, 30)
+    run(print_trips=True)
+    stored = spark.read.parquet(site.table)
+    shown = stored.select("arrival_no", "tripduration", "end_station_latitude")
+    assert rows_of(shown) == [(number, number, float("inf")) for number in range(1, 31)]
+    printed = map(json.loads, capsys.readouterr().out.splitlines())
+    assert [sent["tripduration"] for sent in printed] == list(range(1, 31))
+    assert rows_of(spark.read.parquet(site.topic).select("message")) == [('["2016-02-20", 15]',)]
+
+
+def test_the_records_of_a_topic_are_numbered_partition_by_partition(spark):
+    records = spark.range(4, numPartitions=2).selectExpr(
+        "'trips' AS topic", "1 - id DIV 2 AS partition", "binary(string(id)) AS value"
+    )
+    numbered = trip_archive.with_arrival_no(in_segments(records), earlier=10)
+    expected = [(11, "2"), (12, "3"), (13, "0"), (14, "1")]
+    assert rows_of(numbered.select("arrival_no", "message")) == expected
