@@ -34,25 +34,26 @@ def with_previous(
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: str, block: Column, value: Column
+    rows: DataFrame, keys: Sequence[str], order: str, block: str, value: Column
 ) -> DataFrame:
     """Add ``before`` and ``after``: the key's nearest non-null ``value`` on either side of a row.
 
     ``order`` must have no ties within a key, and ``block`` must never fall along it. Rows are
     sorted only within their block. Its first and last value reach the other blocks through a window
-    over one row per block, however long a run of nulls is. ``rows`` are read twice.
+    over one row per block, however long a run of nulls is. ``rows`` are read twice, and come back
+    partitioned by key and block, which a second call makes use of.
     """
 
     def nearest(earlier: str, later: str, window: WindowSpec) -> tuple[Column, Column]:
         lag, lead = F.expr(f"lag({earlier}) IGNORE NULLS"), F.expr(f"lead({later}) IGNORE NULLS")
         return lag.over(window), lead.over(window)
 
-    placed, block_key = rows.withColumns({"_block": block, "_value": value}), [*keys, "_block"]
+    placed, block_key = rows.withColumn("_value", value), [*keys, block]
     place = F.when(F.col("_value").isNotNull(), F.col(order))
     ends = placed.groupBy(*block_key).agg(
         F.min_by("_value", place).alias("first"), F.max_by("_value", place).alias("last")
     )
-    before, after = nearest("last", "first", Window.partitionBy(*keys).orderBy("_block"))
+    before, after = nearest("last", "first", Window.partitionBy(*keys).orderBy(block))
     beyond = ends.select(*block_key, before.alias("_before"), after.alias("_after"))
     beyond = beyond.where("_before IS NOT NULL OR _after IS NOT NULL")
 
@@ -61,7 +62,7 @@ def with_neighbours(
         placed.withColumns({"before": before, "after": after})
         .join(beyond, block_key, "left")
         .withColumns({side: F.coalesce(side, f"_{side}") for side in ("before", "after")})
-        .drop("_block", "_value", "_before", "_after")
+        .drop("_value", "_before", "_after")
     )
 
 

@@ -107,9 +107,8 @@ def doubtful_rides(messages: DataFrame) -> DataFrame:
 
 
 def _with_neighbouring_points(points: DataFrame, eligible: Column) -> DataFrame:
-    block = F.shiftright("point_idx", _BLOCK_BITS)
     point = F.when(eligible, F.struct("point_idx", "latitude", "longitude"))
-    return with_neighbours(points, ["ride_id"], "point_idx", block, point)
+    return with_neighbours(points, ["ride_id"], "point_idx", "block", point)
 
 
 def repair_tracks(messages: DataFrame, jump_degrees: float = JUMP_DEGREES) -> DataFrame:
@@ -134,8 +133,10 @@ def repair_tracks(messages: DataFrame, jump_degrees: float = JUMP_DEGREES) -> Da
     is_jump = is_far(here, before) & is_far(here, after) & ~is_far(before, after)
     fault = F.when(~is_located, "missing").when(is_jump, "jump").otherwise("none")
     kept = "ride_id", "point_idx", "ts", "meter_increment"
-    points = _with_neighbouring_points(materialize(ride_points(messages)), is_located)
-    judged = points.select(*kept, fault.alias("fault"), *axes)
+    block = F.shiftright("point_idx", _BLOCK_BITS)
+    points = materialize(ride_points(messages).withColumn("block", block))
+    framed = _with_neighbouring_points(points, is_located)
+    judged = framed.select(*kept, "block", fault.alias("fault"), *axes)
 
     share = F.try_divide(steps_to(here), steps_to(after))
     between = {axis: before[axis] + (after[axis] - before[axis]) * share for axis in axes}

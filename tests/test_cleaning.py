@@ -102,8 +102,9 @@ def test_neighbours_are_found_across_blocks_without_any_value(spark):
         after = min((v for v in values if v > place), default=None)
         expected.append((key, place, value, before, after))
     given = spark.createDataFrame(rows, "key int, place int, value int")
-    found = with_neighbours(given, ["key"], "place", F.shiftright("place", 2), F.col("value"))
-    assert rows_of(found) == expected
+    in_blocks = given.withColumn("block", F.shiftright("place", 2))
+    found = with_neighbours(in_blocks, ["key"], "place", "block", F.col("value"))
+    assert rows_of(found.drop("block")) == expected
 
 
 def test_a_track_is_repaired_by_point_index_across_blocks_but_not_beyond_its_ends(spark):

@@ -73,3 +73,10 @@ def test_copies_of_a_message_meet_without_their_payload(spark, sample_dir):
     plan = physical_plan(revenue.double_counted_revenue(spark, sample_dir))
     above_first_shuffle, _, below = plan.rpartition("Exchange hashpartitioning")
     assert "payload" not in above_first_shuffle + "".join(below.splitlines()[:2])
+
+
+def test_both_passes_of_the_track_repair_share_one_shuffle_of_the_points(spark, sample_dir):
+    plan = physical_plan(rides.repair_ride_tracks(spark, sample_dir))
+    down_to_first_scan = plan.split("Scan ExistingRDD")[0]
+    assert down_to_first_scan.count(" Window ") == 2
+    assert down_to_first_scan.count(" Exchange ") == 1
