@@ -51,16 +51,23 @@ class DeletedInterpolation:
 
     ``weights[k, b]`` are the weights, from the uniform distribution up, for tokens with ``k`` known
     contexts of which the longest was seen about 2^b times. ``chunk_tokens`` bounds what a task
-    holds at once and does not change the result.
+    holds at once, and ``fan_out`` into how many messages it cuts that. Neither changes the result.
     """
 
     def __init__(
-        self, docs: DataFrame, trains: Column, order: int = 2, chunk_tokens: int = 1_500_000
+        self,
+        docs: DataFrame,
+        trains: Column,
+        order: int = 2,
+        chunk_tokens: int = 1_500_000,
+        fan_out: int = 4096,
     ):
         if not 1 <= order <= 3:
             raise ValueError("order must be 1, 2 or 3")
+        if chunk_tokens < 1 or fan_out < 2:
+            raise ValueError("chunk_tokens must be positive and fan_out at least 2")
         rows = docs.select(doc_id(), trains.eqNullSafe(True).alias("trains"), text_or_empty())
-        self._corpus = corpus = CountedCorpus(rows, order, chunk_tokens)
+        self._corpus = corpus = CountedCorpus(rows, order, chunk_tokens, fan_out)
         self._totals = _Totals(corpus.train_tokens, corpus.train_documents, corpus.vocabulary_size)
         with step_settings(docs.sparkSession):
             cells = corpus.map_chunks(partial(_tally, totals=self._totals), _CELLS)

@@ -4,13 +4,18 @@ Documents are stored in *chunks* of a bounded number of tokens. Each chunk combi
 and sends the different ones, with their counts, to *shards* of the hash range. A shard adds up what
 it receives and answers every chunk with the totals. A frequent n-gram thus reaches its shard once
 per chunk, and neither the model nor any part of it is broadcast. The arrays travel compressed.
+
+Chunks and shards both grow with the corpus, so the messages between them would grow with its
+square. Where there are more shards than the *fan-out*, the chunks therefore ask *relays*. A relay
+combines what some chunks ask about a wider range of hashes, asks on as a chunk would, and hands the
+totals back. The counts are the same either way.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.execution import Batches, map_batches, store_and_measure
+from kerbflow.llm.execution import Batches, map_batches, store, store_and_measure
 from kerbflow.llm.words import (
     BOUNDARY,
     GOLDEN,
@@ -34,8 +39,8 @@ _CHUNKS = (
     "documents array<struct<doc_id long, trains boolean, length long>>,"
     " vocabulary binary, words binary, tokens long, train_tokens long"
 )
-_QUESTIONS = "n long, shard long, chunk long, keys binary, counts binary"
-_ANSWERS = "n long, shard long, chunk long, counts binary, new_ngrams long"
+_QUESTIONS = "n long, shard long, asker long, keys binary, counts binary"
+_ANSWERS = "n long, shard long, asker long, counts binary, new_ngrams long"
 
 
 @dataclass(frozen=True)
@@ -63,7 +68,7 @@ class Chunk:
 class CountedCorpus:
     """The ``text`` of all rows, counted up to ``order`` in those where ``trains`` is true."""
 
-    def __init__(self, rows: DataFrame, order: int, chunk_tokens: int):
+    def __init__(self, rows: DataFrame, order: int, chunk_tokens: int, fan_out: int):
         self.order = order
         chunks = map_batches(rows, partial(_make_chunks, limit=chunk_tokens), _CHUNKS)
         self._chunks, seen = store_and_measure(
@@ -75,13 +80,10 @@ class CountedCorpus:
         self.train_tokens = seen["train_tokens"] or 0
         self.train_documents = seen["train_documents"] or 0
 
-        shards = math.ceil((seen["tokens"] or 1) / chunk_tokens)
-        questions = map_batches(self._chunks, partial(_ask, order=order, shards=shards), _QUESTIONS)
-        self._answers, seen = store_and_measure(
-            questions.groupBy("n", "shard").applyInArrow(_answer, _ANSWERS),
-            words=F.sum(F.when(F.col("n") == 1, F.col("new_ngrams"))),
-        )
-        self.vocabulary_size = seen["words"] or 0
+        route = shards_per_hop(math.ceil((seen["tokens"] or 1) / chunk_tokens), fan_out)
+        ask = partial(_ask, order=order, shards=route[0])
+        questions = map_batches(self._chunks, ask, _QUESTIONS)
+        self._answers, self.vocabulary_size = _exchange(questions, route)
 
     def map_chunks(self, function: Callable[[Chunk], pa.Table], schema: str) -> DataFrame:
         """The rows that ``function`` makes of every chunk."""
@@ -91,15 +93,43 @@ class CountedCorpus:
             doc_ids, trains, lengths = _documents(stored)
             ngrams, counts = [], []
             for n, _, places in _ngrams(stored, lengths, order):
-                answered = answers.filter(pc.field("n") == n).sort_by("shard")["counts"]
                 ngrams.append(places)
-                counts.append(np.concatenate([_unpack(part) for part in answered])[places])
+                counts.append(_totals(answers.filter(pc.field("n") == n))[places])
             return function(Chunk(doc_ids, trains, lengths, ngrams, counts))
 
-        by_chunk = self._chunks.groupBy("chunk").cogroup(self._answers.groupBy("chunk"))
+        by_chunk = self._chunks.groupBy("chunk").cogroup(self._answers.groupBy("asker"))
         return by_chunk.applyInArrow(apply, schema)
 
 
+def shards_per_hop(shards: int, fan_out: int) -> list[int]:
+    """The fewest cuts of the hash range, each into at most ``fan_out``, that reach ``shards``."""
+    hops = next(hops for hops in count(1) if fan_out**hops >= shards)
+    branching = next(branching for branching in count(1) if branching**hops >= shards)
+    return [branching**hop for hop in range(1, hops + 1)]
+
+
+def _exchange(questions: DataFrame, route: list[int]) -> tuple[DataFrame, int]:
+    """The answers to questions about ``route[0]`` shards, and the different training words."""
+    if len(route) == 1:
+        answers, seen = store_and_measure(
+            questions.groupBy("n", "shard").applyInArrow(_answer, _ANSWERS),
+            words=F.sum(F.when(F.col("n") == 1, F.col("new_ngrams"))),
+        )
+        return answers, seen["words"] or 0
+
+    def ask_on(received: pa.Table) -> pa.Table:
+        keys, _, totals = _added_up(received)
+        n, relay = (received[name][0].as_py() for name in ("n", "relay"))
+        return pa.Table.from_batches([_questions(n, relay, keys, totals, route[1])])
+
+    relay = F.pmod(F.xxhash64("asker"), F.lit(route[-1] // route[0]))
+    relays = store(questions.withColumn("relay", relay)).groupBy("n", "shard", "relay")
+    answers, words = _exchange(relays.applyInArrow(ask_on, _QUESTIONS), route[1:])
+    returned = answers.withColumn("wider_shard", F.expr(f"shard div {route[1] // route[0]}"))
+    answered = relays.cogroup(returned.groupBy("n", "wider_shard", "asker"))
+    return store(answered.applyInArrow(_hand_back, _ANSWERS)), words
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Unsigned integers at their least width, compressed with like-placed bytes together."""
     width = np.min_scalar_type(values.max()).itemsize
@@ -168,31 +198,57 @@ def _ask(batches: Batches, order: int, shards: int) -> Batches:
         _, trains, lengths = _documents(stored)
         for n, keys, places in _ngrams(stored, lengths, order):
             counts = np.bincount(places[np.repeat(trains, lengths)], minlength=len(keys))
-            shard_of = (((keys >> 32).astype(np.uint64) * shards) >> 32).view(np.int64)
-            firsts = np.flatnonzero(np.diff(shard_of, prepend=-1))
-            runs = [slice(*ends) for ends in pairwise([*firsts, len(keys)])]
-            yield pa.record_batch(
-                {
-                    "n": [n] * len(runs),
-                    "shard": shard_of[firsts],
-                    "chunk": [stored["chunk"][0].as_py()] * len(runs),
-                    "keys": [_pack(np.diff(keys[run], prepend=np.uint64(0))) for run in runs],
-                    "counts": [_pack(counts[run]) for run in runs],
-                }
-            )
+            yield _questions(n, stored["chunk"][0].as_py(), keys, counts, shards)
+
+
+def _questions(
+    n: int, asker: int, keys: np.ndarray, counts: np.ndarray, shards: int
+) -> pa.RecordBatch:
+    """Ascending ``keys`` and their ``counts``, cut into one row for each shard that they lie in."""
+    shard_of = (((keys >> 32).astype(np.uint64) * shards) >> 32).view(np.int64)
+    firsts = np.flatnonzero(np.diff(shard_of, prepend=-1))
+    runs = [slice(*ends) for ends in pairwise([*firsts, len(keys)])]
+    return pa.record_batch(
+        {
+            "n": [n] * len(runs),
+            "shard": shard_of[firsts],
+            "asker": [asker] * len(runs),
+            "keys": [_pack(np.diff(keys[run], prepend=np.uint64(0))) for run in runs],
+            "counts": [_pack(counts[run]) for run in runs],
+        }
+    )
+
+
+def _added_up(questions: pa.Table) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The different keys in ascending order, each question's places among them, and their sums."""
+    asked = [np.cumsum(_unpack(part), dtype=np.uint64) for part in questions["keys"]]
+    keys, places = _numbered(np.concatenate(asked))
+    counts = np.concatenate([_unpack(part) for part in questions["counts"]])
+    per_question = np.split(places, np.cumsum([len(part) for part in asked])[:-1])
+    return keys, per_question, np.bincount(places, counts).astype(np.uint64)
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    """One shard's totals for every chunk; the first row also counts its training n-grams."""
-    counts = [_unpack(part) for part in questions["counts"]]
-    keys = np.concatenate([np.cumsum(_unpack(part), dtype=np.uint64) for part in questions["keys"]])
-    _, places = _numbered(keys)
-    totals = np.bincount(places, np.concatenate(counts)).astype(np.uint64)
-    answers = np.split(totals[places], np.cumsum([len(part) for part in counts])[:-1])
+    _, places, totals = _added_up(questions)
+    return _replies(questions, places, totals)
+
+
+def _hand_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    _, places, _ = _added_up(questions)
+    return _replies(questions, places, _totals(answers))
+
+
+def _replies(questions: pa.Table, places: list[np.ndarray], totals: np.ndarray) -> pa.Table:
+    """The totals for every question; the first row also counts the training n-grams."""
     return pa.table(
         {
-            **{name: questions[name] for name in ("n", "shard", "chunk")},
-            "counts": [_pack(answer) for answer in answers],
-            "new_ngrams": [int(np.count_nonzero(totals))] + [0] * (len(answers) - 1),
+            **{name: questions[name] for name in ("n", "shard", "asker")},
+            "counts": [_pack(totals[asked]) for asked in places],
+            "new_ngrams": [int(np.count_nonzero(totals))] + [0] * (len(places) - 1),
         }
     )
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    """What one asker is told about the n-grams of one order, in the order of their keys."""
+    return np.concatenate([_unpack(part) for part in answers.sort_by("shard")["counts"]])
