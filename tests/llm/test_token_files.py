@@ -1,3 +1,4 @@
+import json
 import math
 import random
 from itertools import accumulate
@@ -53,6 +54,39 @@ def test_remembering_words_changes_no_id(name, monkeypatch):
     check()
 
 
+def test_plain_words_skip_the_patterns_and_keep_their_ids(vocabulary, monkeypatch):
+    letters = [chr(code) for code in (*range(65, 123), *range(192, 256)) if chr(code).isalpha()]
+    plain = [*letters, *(a + b for a in letters for b in letters), "".join(letters) * 50]
+    others = ["it's", "a1", "a×b", "e\u0301", "ΟΔΟΣ", "İ", "a</w>", "<|endoftext|>"]
+    words = random.Random(4).sample(plain + others, len(plain) + len(others))
+    encoder, passed = tokens._Encoder(vocabulary.definition), []
+    ids_of, encode = encoder._ids_of, plain_encoder(vocabulary)
+
+    def recording(texts):
+        passed.extend(word for text in texts for word in text.split())
+        return ids_of(texts)
+
+    monkeypatch.setattr(encoder, "_ids_of", recording)
+    assert encoder.encode(pa.array(words)).to_pylist() == [encode(word)[:-1] for word in words]
+    assert set(passed) & set(words) == set(others)
+
+
+@pytest.mark.parametrize("part", ["normalizer", "pre_tokenizer", "added_tokens", "model"])
+def test_a_tokenizer_with_other_rules_applies_them_to_plain_words(vocabulary, part):
+    rules, text = json.loads(vocabulary.definition), "Straße kalomi"
+    if part == "normalizer":
+        rules[part]["normalizers"][0] = dict(type="Replace", pattern={"String": "ß"}, content="ss")
+    elif part == "pre_tokenizer":
+        rules[part]["pretokenizers"][0]["pattern"] = {"Regex": r"\p{L}{1,3}|\S"}
+    elif part == "added_tokens":
+        rules[part].append({**rules[part][0], "id": 49408, "content": "kalomi"})
+    else:
+        rules[part]["end_of_word_suffix"] = None
+    changed = Vocabulary(json.dumps(rules), vocabulary.end_id)
+    ids, _ = changed.encode(pa.array([text]))
+    assert ids.tolist() == plain_encoder(changed)(text) != plain_encoder(vocabulary)(text)
+
+
 def assert_round_trip(spark, folder, rows, vocabulary):
     def place(row):
         signed_order = xxhash.xxh64_intdigest((row[1] or "").encode(), 42) ^ 2**63
